@@ -7,13 +7,14 @@ from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from typing import Self
 
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.feature_sets import FeatureSet
 from panelcast.models.ensemble import ModelError, Node, TreeEnsemble
+from panelcast.operators.features import feature_vector
 from panelcast.operators.panel import PANEL_KEY
 from panelcast.sources.scratch import shared_root
 from panelcast.sources.table import Table
@@ -118,8 +119,11 @@ def fit(rows: DataFrame, features: FeatureSet, settings: BoostingSettings) -> Tr
     cores = spark.sparkContext.defaultParallelism
     tasks = max(min(cores, math.ceil(count / _MIN_ROWS_PER_TASK)), math.ceil(count / _MAX_ROWS_PER_TASK))
     arranged = rows.repartition(tasks, *PANEL_KEY).sortWithinPartitions(PANEL_KEY)
-    vectors = VectorAssembler(inputCols=list(features.names), outputCol="features").transform(arranged)
-    fitted = settings.estimator(features.target).fit(vectors)
+    vectors = arranged.select(array_to_vector(feature_vector(features)).alias("features"), features.target)
+    try:
+        fitted = settings.estimator(features.target).fit(vectors.persist())
+    finally:
+        vectors.unpersist()
     importances = fitted.featureImportances.toArray().tolist()
     return TrainedModel(to_ensemble(fitted, features), settings, count, mean, importances)
 

@@ -100,12 +100,20 @@ def error_breakdown(scored: DataFrame, register: DataFrame) -> DataFrame:
 
 
 def with_actuals(predictions: DataFrame, readings: DataFrame) -> DataFrame:
-    """Add the ``actual`` for each row's ``grain``: its hour's consumption or its month's total."""
-    hours = build_panel(readings).select(F.lit(True), *PANEL_KEY, HOURLY.target)
-    months = sum_by_month(distinct_readings(readings)).select(F.lit(False), *PANEL_KEY, MONTHLY.target)
-    key = ["is_hourly", "group_id", "period"]
+    """Add the ``actual`` for each row's ``grain``: its hour's consumption or its month's total.
+
+    Each grain's span of time is looked up first, so that only the readings within it are scanned.
+    """
     is_hourly, time = F.col("grain") == HOURLY.grain, F.col("measured_at")
-    keyed = predictions.withColumns(
-        {"is_hourly": is_hourly, "period": F.when(is_hourly, time).otherwise(month_start(time))}
+    hour, month = F.when(is_hourly, time), F.when(~is_hourly, time)
+    spans = predictions.agg(F.min(hour), F.max(hour), month_start(F.min(month)), month_start(F.max(month), 1))
+    first_hour, last_hour, first_month, after_months = map(time_literal, spans.first())
+    hours = build_panel(readings.where(time.between(first_hour, last_hour)))
+    months = sum_by_month(distinct_readings(readings.where((time >= first_month) & (time < after_months))))
+
+    key = ["grain", "group_id", "period"]
+    actuals = hours.select(F.lit(HOURLY.grain), *PANEL_KEY, HOURLY.target).union(
+        months.select(F.lit(MONTHLY.grain), *PANEL_KEY, MONTHLY.target)
     )
-    return keyed.join(hours.union(months).toDF(*key, "actual"), key, "left").drop("is_hourly", "period")
+    keyed = predictions.withColumn("period", F.coalesce(hour, month_start(month)))
+    return keyed.join(actuals.toDF(*key, "actual"), key, "left").drop("period")

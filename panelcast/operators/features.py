@@ -1,8 +1,6 @@
 """Lag and rolling features as window functions. Offsets count a series' rows, not elapsed time."""
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
@@ -41,7 +39,7 @@ def with_history_features(panel: DataFrame, features: FeatureSet, order: WindowS
 
 def any_missing(names: Sequence[str]) -> Column:
     """Whether any of the named columns is null."""
-    return reduce(or_, (F.col(name).isNull() for name in names), F.lit(False))
+    return F.expr(" OR ".join(f"`{name}` IS NULL" for name in names) or "false")
 
 
 def is_incomplete(features: FeatureSet) -> Column:

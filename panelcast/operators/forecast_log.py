@@ -40,7 +40,7 @@ def merge_into_serving(serving: Table, log: DataFrame) -> None:
         *SERVING_KEY, "origin_at", "forecast_id", "prediction", F.array("origin_at").alias("origins_seen")
     )
     if serving.exists():
-        rows = rows.unionByName(serving.read().join(rows.select(SERVING_KEY).distinct(), SERVING_KEY, "semi"))
+        rows = rows.unionByName(serving.read(rows.select(SERVING_KEY)))
     sightings = rows.withColumn("seen", F.explode("origins_seen")).drop("origins_seen")
     origins_seen = F.sort_array(F.collect_set("seen")).alias("origins_seen")
     newest = last_per_key(sightings, SERVING_KEY, ["origin_at", "forecast_id"], origins_seen)

@@ -6,7 +6,7 @@ from dataclasses import dataclass, replace
 from datetime import datetime, timedelta
 from typing import Self
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.feature_sets import HOURLY, MONTHLY, FeatureSet
@@ -15,7 +15,7 @@ from panelcast.functions.clock import add_hours, month_start, months_from, time_
 from panelcast.models.ensemble import TreeEnsemble
 from panelcast.operators.features import feature_columns, is_incomplete, with_history_features
 from panelcast.operators.horizon import hours_ahead, months_ahead, origin_rows, with_prices_or_day_before
-from panelcast.operators.panel import latest_time
+from panelcast.operators.panel import latest_time, newest_rows
 from panelcast.operators.prices import with_prices
 from panelcast.operators.recursion import roll_forward, series_trails
 from panelcast.operators.splits import HOURLY_CUTOFF, month_index_cutoff, split_at
@@ -121,9 +121,7 @@ class HourlyHistory(History):
     def next_hour_features(self, origin: datetime | None = None) -> DataFrame:
         """Each group's feature row for the hour after ``origin``, or else after its own last row."""
         time = F.col("measured_at")
-        known = self.until(origin).rows if origin else self.rows
-        age = F.row_number().over(Window.partitionBy("group_id").orderBy(time.desc()))
-        recent = known.withColumn("age", age).where(F.col("age") <= self.features.depth)
+        recent = newest_rows(self.until(origin).rows if origin else self.rows, self.features.depth)
         # The newest row is doubled, and its copy becomes the placeholder for the next hour.
         copies = F.explode(F.when(F.col("age") == 1, F.lit([False, True])).otherwise(F.lit([False])))
         next_hour = add_hours(time_literal(origin) if origin else time, 1)

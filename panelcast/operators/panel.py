@@ -1,16 +1,20 @@
 """From raw readings to the panel (one row per group and hour) and its monthly totals."""
 
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from panelcast.functions.calendar import month_calendar
-from panelcast.functions.clock import month_start
+from panelcast.functions.clock import month_start, time_literal
 from panelcast.functions.numbers import nan_to_null
+from panelcast.sources.scratch import materialize
 
 PANEL_KEY = ["group_id", "measured_at"]
+MONTH_KEY = ["group_id", "ym_index"]
+
+MAX_BROADCAST_GROUPS = 5_000_000
 
 
 def series_order(series: str = "group_id", time: str = "measured_at") -> WindowSpec:
@@ -59,6 +63,12 @@ def with_position(panel: DataFrame) -> DataFrame:
     return panel.withColumn("position", F.row_number().over(series_order()).cast("bigint"))
 
 
+def newest_rows(panel: DataFrame, count: int) -> DataFrame:
+    """The last ``count`` rows of each group, with their ``age``: 1 for the newest."""
+    age = F.row_number().over(Window.partitionBy("group_id").orderBy(F.desc("measured_at")))
+    return panel.withColumn("age", age).where(F.col("age") <= count)
+
+
 def distinct_groups(rows: DataFrame) -> DataFrame:
     """The groups that have a timed row."""
     return timed(rows).select("group_id").distinct()
@@ -69,6 +79,27 @@ def latest_time(rows: DataFrame) -> datetime | None:
     return rows.agg(F.max("measured_at")).first()[0]
 
 
+def trim_history(
+    rows: DataFrame, start: datetime | None, depth: int, max_broadcast: int = MAX_BROADCAST_GROUPS
+) -> DataFrame:
+    """Leave out old readings or panel rows that no lag of up to ``depth`` rows reaches from ``start`` on.
+
+    Lags count rows, so a plain time filter would be wrong for sparse or ended series. A group only
+    loses its older rows if it has ``depth`` times in a short stretch before ``start``. Those groups
+    are broadcast, which drops years of history ahead of any shuffle; with too many, all rows stay.
+    """
+    if start is None:
+        return rows
+    time = F.col("measured_at")
+    is_recent = time >= time_literal(start) - F.lit(timedelta(hours=2 * depth))
+    stretch = rows.where(is_recent & (time < time_literal(start))).select(PANEL_KEY).distinct()
+    counts = stretch.groupBy(F.col("group_id").alias("dense_group")).count()
+    dense = materialize(counts.where(F.col("count") >= depth).drop("count"))
+    if dense.count() > max_broadcast:
+        return rows
+    return rows.join(F.broadcast(dense), (F.col("group_id") == F.col("dense_group")) & ~is_recent, "anti")
+
+
 def last_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str], *aggregates: Column) -> DataFrame:
     """Each key's last row by ``order``, and any further aggregates over all its rows."""
     others = [name for name in rows.columns if name not in key]

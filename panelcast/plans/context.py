@@ -2,15 +2,23 @@
 
 import logging
 from collections.abc import Sequence
+from datetime import datetime, timedelta
 from functools import cached_property
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from panelcast.feature_sets import FeatureSet
+from panelcast.feature_sets import HOURLY, FeatureSet
 from panelcast.models.ensemble import TreeEnsemble
 from panelcast.operators.history import HourlyHistory, MonthlyHistory
-from panelcast.operators.panel import build_panel, distinct_readings, sum_by_month
+from panelcast.operators.panel import (
+    PANEL_KEY,
+    build_panel,
+    distinct_readings,
+    latest_time,
+    sum_by_month,
+    trim_history,
+)
 from panelcast.operators.prices import first_prices
 from panelcast.sources.schemas import read_input
 from panelcast.sources.scratch import scratch_folder
@@ -44,19 +52,36 @@ class Inputs:
         """One price per hour."""
         return first_prices(self.table("spot_prices"))
 
+    @cached_property
+    def _readings_on_all_cores(self) -> DataFrame:
+        """A feed of so few splits that most cores would idle is dealt out by group and hour first."""
+        if 2 * self.readings.rdd.getNumPartitions() > self.spark.sparkContext.defaultParallelism:
+            return self.readings
+        return self.readings.repartition(*PANEL_KEY)
+
     @cached_property
     def panel(self) -> DataFrame:
-        return build_panel(self.readings)
+        return build_panel(self._readings_on_all_cores)
 
     @cached_property
     def totals(self) -> DataFrame:
         """Monthly totals, summed straight from the readings without building the panel."""
-        return sum_by_month(distinct_readings(self.readings))
+        return sum_by_month(distinct_readings(self._readings_on_all_cores))
 
     @cached_property
     def hourly(self) -> HourlyHistory:
         return HourlyHistory(rows=self.panel, prices=self.prices)
 
+    def hourly_origins(self, hours_back: Sequence[int] = (0,)) -> list[datetime]:
+        """Times that many hours before the latest reading; none without readings."""
+        latest = latest_time(self.readings)
+        return [latest - timedelta(hours=hours) for hours in hours_back] if latest else []
+
+    def hourly_since(self, *starts: datetime) -> HourlyHistory:
+        """Just enough hourly history for features and forecasts from the earliest of ``starts`` on."""
+        needed = trim_history(self.readings, min(starts, default=None), HOURLY.depth)
+        return HourlyHistory(rows=build_panel(needed), prices=self.prices)
+
     @cached_property
     def monthly(self) -> MonthlyHistory:
         """The monthly history, stored at once: it is small, and its users read it several times."""

@@ -112,8 +112,9 @@ def monthly_training_sets(spark: SparkSession, data_dir: str, output_dir: str |
 
 def next_hour_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every group's features for the first hour after the history; missing ones stay null."""
-    history = Inputs(spark, data_dir).hourly
-    return history.next_hour_features(latest_time(history.rows))
+    inputs = Inputs(spark, data_dir)
+    origins = inputs.hourly_origins()
+    return inputs.hourly_since(*origins).next_hour_features(*origins)
 
 
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from panelcast.feature_sets import HOURLY, MONTHLY
 from panelcast.functions.clock import month_index, month_start, time_literal
 from panelcast.functions.numbers import nan_to_null
+from panelcast.models.ensemble import TreeEnsemble
 from panelcast.models.scoring import prediction
 from panelcast.operators.forecast_log import logged_forecasts
 from panelcast.operators.horizon import hours_ahead, months_ahead
@@ -51,13 +52,19 @@ def score_monthly(spark: SparkSession, data_dir: str, output_dir: str | None = N
     return Outputs(spark, output_dir).write("monthly_scores", scored)
 
 
+def next_hours(inputs: Inputs, model: TreeEnsemble) -> DataFrame:
+    """The hourly forecast from the latest reading, built from only as much history as it needs."""
+    origins = inputs.hourly_origins()
+    return inputs.hourly_since(*origins).forecast(model, origins)
+
+
 def forecast_hourly(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store a recursive 48-hour forecast for every group, short and ended ones too.
 
     Predictions feed later lags and rolling statistics. Prices are looked up, never predicted.
     """
     inputs = Inputs(spark, data_dir)
-    forecast = inputs.hourly.forecast(inputs.stored_model(HOURLY))
+    forecast = next_hours(inputs, inputs.stored_model(HOURLY))
     return Outputs(spark, output_dir).write("hourly_forecast", forecast).drop("origin_at")
 
 
@@ -73,8 +80,8 @@ def forecast_monthly(spark: SparkSession, data_dir: str, output_dir: str | None
 def forecast_with_price_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the 48-hour forecast beside one in which unknown prices repeat the day before, not 0."""
     inputs = Inputs(spark, data_dir)
-    history, model = inputs.hourly, inputs.stored_model(HOURLY)
-    origins = history.origins()
+    origins, model = inputs.hourly_origins(), inputs.stored_model(HOURLY)
+    history = inputs.hourly_since(*origins)
     trails = materialize(history.trails(origins))
     filled_horizon = replace(history, fill_prices=True).horizon(origins)
     plain = roll_forward(trails, history.horizon(origins), model).withColumnRenamed(HOURLY.target, "plain")

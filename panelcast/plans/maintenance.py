@@ -11,14 +11,13 @@ from panelcast.functions.clock import month_index, time_literal
 from panelcast.operators.corrections import correctable, merge_corrections, refresh_feature_table
 from panelcast.operators.forecast_log import SERVING_KEY, merge_into_serving
 from panelcast.operators.history import HourlyHistory
-from panelcast.operators.panel import PANEL_KEY, distinct_groups, timed, untimed
+from panelcast.operators.panel import MONTH_KEY, PANEL_KEY, timed, untimed
 from panelcast.plans.context import Inputs, Outputs
 from panelcast.plans.loading import totals_table
 from panelcast.session import run_together
 from panelcast.sources.table import Table
 
 SERVING_BATCHES = 3
-_MONTH_KEY = ["group_id", "ym_index"]
 
 
 def _store_panel(inputs: Inputs, outputs: Outputs) -> tuple[Table, DataFrame]:
@@ -51,7 +50,7 @@ def hourly_features_refresh(spark: SparkSession, data_dir: str, output_dir: str
         lambda: features.replace(history.feature_table(), features=HOURLY.names),
         lambda: merge_corrections(panel, corrections),
     )
-    affected = panel.read().join(distinct_groups(corrections), "group_id", "semi")
+    affected = panel.read(corrections.select("group_id"))
     refresh_feature_table(features, replace(history, rows=affected), F.col("correction_id").isNotNull())
     return features.read()
 
@@ -60,7 +59,7 @@ def monthly_totals_refresh(spark: SparkSession, data_dir: str, output_dir: str |
     """Store the monthly totals, sum the corrected months again, and report each one's old and new total."""
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
     panel, corrections = _store_panel(inputs, outputs)
-    totals, first_totals = outputs.table("monthly_totals", _MONTH_KEY), totals_table(panel.read())
+    totals, first_totals = outputs.table("monthly_totals", MONTH_KEY), totals_table(panel.read())
     before, _ = run_together(
         spark, lambda: totals.replace(first_totals), lambda: merge_corrections(panel, corrections)
     )
@@ -68,10 +67,10 @@ def monthly_totals_refresh(spark: SparkSession, data_dir: str, output_dir: str |
     month = month_index(F.col("measured_at")).alias("ym_index")
     times = F.count_distinct("measured_at").alias("corrected_times")
     restated = corrections.groupBy("group_id", month).agg(times)
-    totals.upsert(totals_table(panel.read().select("*", month).join(restated, _MONTH_KEY, "semi")))
-    old = before.select(*_MONTH_KEY, F.col("month_consumption").alias("old_total"))
-    new = totals.read().select(*_MONTH_KEY, F.col("month_consumption").alias("new_total"))
-    return restated.join(old, _MONTH_KEY, "left").join(new, _MONTH_KEY)
+    totals.upsert(totals_table(panel.read().select("*", month).join(restated, MONTH_KEY, "semi")))
+    old = before.select(*MONTH_KEY, F.col("month_consumption").alias("old_total"))
+    new = totals.read().select(*MONTH_KEY, F.col("month_consumption").alias("new_total"))
+    return restated.join(old, MONTH_KEY, "left").join(new, MONTH_KEY)
 
 
 def reforecast_after_corrections(
@@ -95,7 +94,7 @@ def reforecast_after_corrections(
         lambda: merge_corrections(panel, corrections),
     )
     counted = corrections.where(F.col("measured_at") <= time_literal(max(origins, default=None)))
-    affected = replace(history, rows=panel.read().join(distinct_groups(counted), "group_id", "semi"))
+    affected = replace(history, rows=panel.read(counted.select("group_id")))
     revised = affected.forecast(model, origins).join(first.select(*table.key, "previous"), table.key, "left")
     table.upsert(revised.withColumn("affected", F.lit(True)))
     return table.read().drop("origin_at")

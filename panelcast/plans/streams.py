@@ -4,8 +4,6 @@ Started again on the same ``output_dir``, a job resumes after its last finished
 a folder that keeps filling, pass its stream and the same live table to ``streaming.feeds.follow``.
 """
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,13 +20,14 @@ REPLAY_BATCHES = 3
 
 
 def _replay_readings(inputs: Inputs, live: feeds.LiveTable) -> DataFrame:
-    spark = inputs.spark
-    inbox = VersionedFolder(spark, f"{live.table.path}/inbox")
-    if not inbox.exists():
-        files = REPLAY_BATCHES * spark.sparkContext.defaultParallelism
-        rows_per_file = math.ceil(inputs.readings.count() / files)
-        inbox.publish(inputs.readings.write.option("maxRecordsPerFile", rows_per_file).parquet)
-    folder = inbox.current_folder()
+    """Stream the readings' own files or, if they are too few for several batches, a copy cut by arrival."""
+    spark, folder = inputs.spark, inputs.path("meter_readings")
+    if len(inputs.readings.inputFiles()) < REPLAY_BATCHES:
+        inbox = VersionedFolder(spark, f"{live.table.path}/inbox")
+        if not inbox.exists():
+            files = REPLAY_BATCHES * spark.sparkContext.defaultParallelism
+            inbox.publish(inputs.readings.repartitionByRange(files, "received_at", "reading_id").write.parquet)
+        folder = inbox.current_folder()
     stream = feeds.reading_stream(spark, folder, feeds.files_per_batch(spark, folder, REPLAY_BATCHES))
     feeds.follow(stream, live).awaitTermination()
     return live.table.read()
@@ -37,7 +36,7 @@ def _replay_readings(inputs: Inputs, live: feeds.LiveTable) -> DataFrame:
 def stream_panel(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep the priced panel current from a stream of readings, however late or often they arrive."""
     inputs, path = Inputs(spark, data_dir), Outputs(spark, output_dir).path("live_panel")
-    return _replay_readings(inputs, readings.LivePanel(spark, path, inputs.prices)).drop("batch_id")
+    return _replay_readings(inputs, readings.LivePanel(spark, path, inputs.prices))
 
 
 def stream_monthly_totals(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -75,4 +74,5 @@ def stream_workbook_panel(
     folder = workbook_dir or unpack_workbooks(inputs.table("workbooks"), f"{path}/inbox")
     stream = feeds.workbook_stream(spark, folder, feeds.files_per_batch(spark, folder, REPLAY_BATCHES))
     feeds.follow(stream, live).awaitTermination()
+    live.set_aside_empty_files(folder)
     return live.table.read()

@@ -20,6 +20,7 @@ from panelcast.operators.export import render_submissions
 from panelcast.operators.history import History, HourlyHistory, MonthlyHistory
 from panelcast.operators.panel import PANEL_KEY, sum_by_month
 from panelcast.plans.context import Inputs, Outputs, report
+from panelcast.plans.forecasting import next_hours
 from panelcast.plans.training import train
 from panelcast.plans.workbooks import load_workbook_folder
 from panelcast.session import run_together
@@ -135,7 +136,7 @@ def stored_model_submissions(
     run = _Run(Outputs(spark, output_dir), fingerprint(spark, sources))
     hourly, monthly = run_together(
         spark,
-        lambda: run.forecast(HOURLY, lambda: inputs.hourly.forecast(inputs.stored_model(HOURLY, trees))),
+        lambda: run.forecast(HOURLY, lambda: next_hours(inputs, inputs.stored_model(HOURLY, trees))),
         lambda: run.forecast(MONTHLY, lambda: inputs.monthly.forecast(inputs.stored_model(MONTHLY, trees))),
     )
     listing = run.write_files(hourly.unionByName(monthly), templates)

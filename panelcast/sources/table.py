@@ -97,15 +97,26 @@ class Table(VersionedFolder):
         self.sort_by = list(sort_by)
         self.partition_by = list(partition_by)
 
-    def read(self) -> DataFrame:
-        """The table as it is now; later writes do not affect the returned rows."""
+    def read(self, matching: DataFrame | None = None) -> DataFrame:
+        """The table as it is now; later writes do not affect the returned rows.
+
+        With ``matching``, which has some of the key columns, only rows equal to one of its rows are
+        read. While it is small enough for Spark to broadcast, the rest of the table is not shuffled.
+        """
         state = self._state()
-        stored = self._scan(StructType.fromJson(state["schema"]), [state["snapshot"]]).drop("version")
+
+        def scan(schema: StructType, versions: list[str]) -> DataFrame:
+            rows = self._scan(schema, versions)
+            if matching is None:
+                return rows
+            return rows.join(matching.distinct(), matching.columns, "semi").select(rows.columns)
+
+        stored = scan(StructType.fromJson(state["schema"]), [state["snapshot"]]).drop("version")
         if not state["changes"]:
             return stored
-        changed_keys = self._scan_changes(state).select(state["key"])
-        unchanged = stored.join(changed_keys, state["key"], "left_anti").select(stored.columns)
-        return unchanged.unionByName(self._newest_changes(state).where(~F.col("_deleted")).drop("_deleted"))
+        changes = scan(_change_schema(state), state["changes"])
+        unchanged = stored.join(changes.select(state["key"]), state["key"], "anti").select(stored.columns)
+        return unchanged.unionByName(_newest(changes, state).where("NOT _deleted").drop("_deleted"))
 
     def replace(self, rows: DataFrame, **properties: Any) -> DataFrame:
         """Make ``rows`` the table's content and return them as stored."""
@@ -139,7 +150,7 @@ class Table(VersionedFolder):
             self.replace(rows.where(~deleted))
             return
         state = {**self._state(), "key": self.key}
-        change_set = self._write(rows.withColumn("_deleted", deleted).to(self._change_schema(state)))
+        change_set = self._write(rows.withColumn("_deleted", deleted).to(_change_schema(state)))
         state["changes"].append(change_set)
         self._commit(state)
         if len(state["changes"]) >= MAX_CHANGE_SETS:
@@ -154,7 +165,8 @@ class Table(VersionedFolder):
         if sum(changed) > MAX_CHANGED_SHARE * stored:
             self.replace(self.read(), **state["properties"])
         else:
-            self._commit({**state, "changes": [self._write(self._newest_changes(state))]})
+            folded = _newest(self._scan(_change_schema(state), state["changes"]), state)
+            self._commit({**state, "changes": [self._write(folded)]})
 
     def _write(self, rows: DataFrame) -> str:
         ordered = rows.sortWithinPartitions(self.partition_by + self.sort_by) if self.sort_by else rows
@@ -162,17 +174,16 @@ class Table(VersionedFolder):
 
     def _scan(self, schema: StructType, versions: list[str]) -> DataFrame:
         reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*(f"{self.path}/{name}" for name in versions)).select(*schema.names, "version")
+        rows = reader.parquet(*(f"{self.path}/{name}" for name in versions))
+        return rows.selectExpr(*(f"`{name}`" for name in schema.names), "version")
+
 
-    def _change_schema(self, state: dict[str, Any]) -> StructType:
-        return StructType.fromJson(state["schema"]).add("_deleted", "boolean")
+def _change_schema(state: dict[str, Any]) -> StructType:
+    return StructType.fromJson(state["schema"]).add("_deleted", "boolean")
 
-    def _scan_changes(self, state: dict[str, Any]) -> DataFrame:
-        return self._scan(self._change_schema(state), state["changes"])
 
-    def _newest_changes(self, state: dict[str, Any]) -> DataFrame:
-        changes = self._scan_changes(state)
-        if len(state["changes"]) > 1:
-            recency = F.row_number().over(Window.partitionBy(state["key"]).orderBy(F.desc("version")))
-            changes = changes.withColumn("_recency", recency).where(F.col("_recency") == 1)
-        return changes.drop("version", "_recency")
+def _newest(changes: DataFrame, state: dict[str, Any]) -> DataFrame:
+    if len(state["changes"]) > 1:
+        recency = F.row_number().over(Window.partitionBy(state["key"]).orderBy(F.desc("version")))
+        changes = changes.withColumn("_recency", recency).where("_recency = 1")
+    return changes.drop("version", "_recency")

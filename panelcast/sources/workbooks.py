@@ -142,16 +142,15 @@ def rejected_workbooks(blocks: DataFrame) -> DataFrame:
     return rejected.select("workbook_id", "file_name", F.col("status").alias("reason"))
 
 
-def quarantine(blocks: DataFrame) -> DataFrame:
+def quarantine(blocks: DataFrame, sheets: Sequence[str] = SHEETS) -> DataFrame:
     """Everything set aside, with a ``reason``. A whole workbook has an empty sheet name and row 0."""
-    parts = [
-        _timed_rows(blocks, CONSUMPTION).where("measured_at IS NULL").withColumn("reason", F.lit("bad_time")),
-        _timed_rows(blocks, PRICES).where("measured_at IS NULL").withColumn("reason", F.lit("bad_time")),
-        group_rows(blocks).where("group_id IS NULL").withColumn("reason", F.lit("bad_group_id")),
-    ]
     everything = rejected_workbooks(blocks).withColumns({"sheet": F.lit(""), "row_no": F.lit(0)})
-    for part in parts:
-        everything = everything.unionByName(part.select(everything.columns))
+    for sheet in sheets:
+        if sheet == GROUPS:
+            rows, reason = group_rows(blocks).where("group_id IS NULL"), "bad_group_id"
+        else:
+            rows, reason = _timed_rows(blocks, sheet).where("measured_at IS NULL"), "bad_time"
+        everything = everything.union(rows.withColumn("reason", F.lit(reason)).select(everything.columns))
     return everything
 
 

@@ -20,7 +20,7 @@ class LiveTable(Protocol):
 
     table: Table
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None: ...
+    def apply(self, batch: DataFrame) -> None: ...
 
 
 def _file_stream(spark: SparkSession, schema: str, batch_size: int) -> DataStreamReader:
@@ -49,5 +49,5 @@ def follow(stream: DataFrame, live: LiveTable, interval: str | None = None) -> S
     Progress is kept with the table, so a query that is started again carries on where it stopped.
     """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    writer = stream.writeStream.foreachBatch(live.apply).trigger(**trigger)
+    writer = stream.writeStream.foreachBatch(lambda batch, _: live.apply(batch)).trigger(**trigger)
     return writer.option("checkpointLocation", f"{live.table.path}/_progress").start()

@@ -1,10 +1,9 @@
 """Tables that are kept current from a stream of late, resent and out-of-order readings."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelcast.feature_sets import HOURLY
 from panelcast.functions.clock import month_index
 from panelcast.functions.metrics import mean_absolute_error
 from panelcast.models.ensemble import TreeEnsemble
@@ -12,12 +11,15 @@ from panelcast.models.scoring import prediction
 from panelcast.operators.corrections import refresh_feature_table
 from panelcast.operators.history import HourlyHistory
 from panelcast.operators.panel import (
+    MONTH_KEY,
     PANEL_KEY,
     build_panel,
     distinct_groups,
     distinct_readings,
+    newest_rows,
     sum_by_month,
     timed,
+    trim_history,
     untimed,
 )
 from panelcast.operators.prices import with_prices
@@ -26,8 +28,6 @@ from panelcast.sources.filesystem import child_names
 from panelcast.sources.schemas import schema_text
 from panelcast.sources.table import Table
 
-_MONTH_KEY = ["group_id", "ym_index"]
-
 
 def _with_month(rows: DataFrame) -> DataFrame:
     return rows.withColumn("ym_index", month_index(F.col("measured_at")))
@@ -43,68 +43,74 @@ class ReadingLog:
     def append(self, readings: DataFrame) -> None:
         _with_month(timed(readings)).write.mode("append").partitionBy("ym_index").parquet(self.path)
 
-    def completing(self, readings: DataFrame, wanted: DataFrame, key: list[str]) -> DataFrame:
-        """``readings`` plus the logged ones that share ``key`` with a row of ``wanted``.
+    def completing(self, batch: DataFrame, wanted: DataFrame, key: list[str]) -> DataFrame:
+        """``batch`` plus the logged readings that share ``key`` with a row of ``wanted``.
 
         Only the months that ``wanted`` touches are listed and read.
         """
-        logged = child_names(self.spark, self.path)
-        keys = _with_month(timed(wanted))
-        months = keys.select("ym_index").distinct().collect() if logged else []
-        touched = {f"ym_index={month.ym_index}" for month in months}.intersection(logged)
-        if not touched:
-            return readings
-        reader = self.spark.read.schema(schema_text("meter_readings")).option("basePath", self.path)
-        earlier = reader.parquet(*(f"{self.path}/{name}" for name in touched))
-        return readings.unionByName(earlier.join(keys.select(key).distinct(), key, "semi").drop("ym_index"))
+        keys, months = _with_month(timed(wanted)), self._months()
+        if months:
+            months &= {f"ym_index={row.ym_index}" for row in keys.select("ym_index").distinct().collect()}
+        if not months:
+            return batch
+        earlier = self._read(months).join(keys.select(key).distinct(), key, "semi")
+        return batch.unionByName(earlier.drop("ym_index"))
+
+    def surrounding(self, batch: DataFrame, depth: int) -> DataFrame:
+        """``batch`` plus the logged readings from at least ``depth`` hours of each group before it on."""
+        months = self._months()
+        start = months and batch.agg(F.min("measured_at")).first()[0]
+        if not start:
+            return batch
+        return batch.unionByName(trim_history(self._read(months), start, depth).drop("ym_index"))
+
+    def _months(self) -> set[str]:
+        return {name for name in child_names(self.spark, self.path) if name.startswith("ym_index=")}
+
+    def _read(self, months: set[str]) -> DataFrame:
+        reader = self.spark.read.schema(f"{schema_text('meter_readings')}, ym_index int")
+        return reader.option("basePath", self.path).parquet(*(f"{self.path}/{name}" for name in months))
 
 
 class LivePanel:
-    """The priced panel. ``batch_id`` tells which micro-batch last wrote a row."""
+    """The priced panel, with each hour's number of readings and the arrival of its latest one."""
 
     def __init__(self, spark: SparkSession, path: str, prices: DataFrame):
         self.spark = spark
         self.prices = prices
-        self.table = Table(spark, path, PANEL_KEY, sort_by=["measured_at"])
+        self.table = Table(spark, path, PANEL_KEY)
         self.log = ReadingLog(spark, f"{path}/readings")
         self.rejected = Table(spark, f"{path}/rejected_readings", ["reading_id"])
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
+    def apply(self, batch: DataFrame) -> None:
         hours = build_panel(
             self.log.completing(batch, batch, PANEL_KEY),
             F.count("*").alias("readings"),
             F.max("received_at").alias("last_received_at"),
         )
-        changed = with_prices(hours, self.prices).select(*hours.columns, "eur_per_mwh")
         run_together(
             self.spark,
-            lambda: self.table.upsert(changed.withColumn("batch_id", F.lit(batch_id).cast("bigint"))),
+            lambda: self.table.upsert(with_prices(hours, self.prices).select(*hours.columns, "eur_per_mwh")),
             lambda: self.log.append(batch),
             lambda: self.rejected.upsert(untimed(batch).distinct()),
         )
 
-    def history_of(self, batch: DataFrame) -> HourlyHistory:
-        """The current history of the groups that have readings in ``batch``."""
-        rows = self.table.read().select(*PANEL_KEY, "consumption", "batch_id")
-        history = HourlyHistory(rows=rows, prices=self.prices)
-        return replace(history, rows=history.rows.join(distinct_groups(batch), "group_id", "semi"))
-
 
 class LiveMonthlyTotals:
     """Month-to-date consumption per group; a late reading counts in the month it was measured."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self.table = Table(spark, path, _MONTH_KEY)
+        self.table = Table(spark, path, MONTH_KEY)
         self.log = ReadingLog(spark, f"{path}/readings")
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
+    def apply(self, batch: DataFrame) -> None:
         months = sum_by_month(
-            distinct_readings(self.log.completing(batch, batch, _MONTH_KEY)),
+            distinct_readings(self.log.completing(batch, batch, MONTH_KEY)),
             F.count("*").alias("readings"),
             F.max("measured_at").alias("last_time"),
         )
-        changed = months.select(*_MONTH_KEY, "month_consumption", "readings", "last_time")
+        changed = months.select(*MONTH_KEY, "month_consumption", "readings", "last_time")
         run_together(self.spark, lambda: self.table.upsert(changed), lambda: self.log.append(batch))
 
 
@@ -112,26 +118,53 @@ class LiveHourlyFeatures:
     """The hourly feature table; a late reading revises, adds or removes the rows within its reach."""
 
     def __init__(self, spark: SparkSession, path: str, prices: DataFrame):
+        self.spark = spark
+        self.prices = prices
         self.table = Table(spark, path, PANEL_KEY)
-        self.panel = LivePanel(spark, f"{path}/panel", prices)
+        self.log = ReadingLog(spark, f"{path}/readings")
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.panel.apply(batch, batch_id)
-        refresh_feature_table(self.table, self.panel.history_of(batch), F.col("batch_id") == batch_id)
+    def apply(self, batch: DataFrame) -> None:
+        touched = timed(batch).select(PANEL_KEY).distinct().withColumn("touched", F.lit(True))
+        panel = build_panel(self.log.surrounding(batch, HOURLY.depth)).join(touched, PANEL_KEY, "left")
+        history = HourlyHistory(rows=panel.join(distinct_groups(batch), "group_id", "semi"), prices=self.prices)
+        run_together(
+            self.spark,
+            lambda: refresh_feature_table(self.table, history, F.col("touched")),
+            lambda: self.log.append(batch),
+        )
 
 
 class LiveNextHourForecast:
-    """Each group's prediction for the hour after its own latest reading."""
+    """Each group's prediction for the hour after its own latest reading.
+
+    Only a group's newest panel rows can matter, so just those are kept between batches.
+    """
 
     def __init__(self, spark: SparkSession, path: str, prices: DataFrame, model: TreeEnsemble):
-        self.table = Table(spark, path, ["group_id"])
-        self.panel = LivePanel(spark, f"{path}/panel", prices)
+        self.spark = spark
+        self.prices = prices
+        self.features = model.features
         self.prediction = prediction(model).alias("prediction")
+        self.table = Table(spark, path, ["group_id"])
+        self.log = ReadingLog(spark, f"{path}/readings")
+        self.recent = Table(spark, f"{path}/recent_hours", ["group_id"])
+
+    def apply(self, batch: DataFrame) -> None:
+        groups = distinct_groups(batch)
+        hours = build_panel(self.log.completing(batch, batch, PANEL_KEY))
+        if self.recent.exists():
+            stored = self._recent_hours(groups).withColumn("is_new", F.lit(False))
+            both = hours.withColumn("is_new", F.lit(True)).unionByName(stored)
+            hours = both.groupBy(PANEL_KEY).agg(F.max_by("consumption", "is_new").alias("consumption"))
+        listed = F.collect_list(F.struct("measured_at", "consumption")).alias("hours")
+        newest = newest_rows(hours, self.features.depth).groupBy("group_id").agg(listed)
+        run_together(self.spark, lambda: self.recent.upsert(newest), lambda: self.log.append(batch))
+
+        history = HourlyHistory(rows=self._recent_hours(groups), prices=self.prices, features=self.features)
+        self.table.upsert(history.next_hour_features().select(*PANEL_KEY, self.prediction))
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.panel.apply(batch, batch_id)
-        features = self.panel.history_of(batch).next_hour_features()
-        self.table.upsert(features.select(*PANEL_KEY, self.prediction))
+    def _recent_hours(self, groups: DataFrame) -> DataFrame:
+        return self.recent.read(groups).select("group_id", F.inline("hours"))
 
 
 class LiveForecastError:
@@ -143,7 +176,7 @@ class LiveForecastError:
         self.table = Table(spark, path, ["origin_at", "group_id"])
         self.log = ReadingLog(spark, f"{path}/readings")
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
+    def apply(self, batch: DataFrame) -> None:
         relevant = batch.join(self.forecasts.select(PANEL_KEY), PANEL_KEY, "semi")
         touched = self.forecasts.join(relevant.select(PANEL_KEY).distinct(), PANEL_KEY, "semi")
         due = self.forecasts.join(touched.select(self.table.key), self.table.key, "semi")

@@ -3,11 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.operators.panel import PANEL_KEY, latest_deliveries
+from panelcast.operators.corrections import merge_deliveries
+from panelcast.operators.panel import PANEL_KEY
 from panelcast.session import run_together
 from panelcast.sources import workbooks
+from panelcast.sources.files import empty_files
 from panelcast.sources.table import Table
 
+_SHEETS = [workbooks.CONSUMPTION]
+
 
 class LiveWorkbookPanel:
     """One reading per group and time. A workbook that arrives late never overrides a newer one."""
@@ -17,18 +21,21 @@ class LiveWorkbookPanel:
         self.table = Table(spark, path, PANEL_KEY)
         self.quarantine = Table(spark, f"{path}/quarantine", ["workbook_id", "sheet", "row_no"])
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        blocks = workbooks.open_workbooks(batch, [workbooks.CONSUMPTION]).persist()
+    def apply(self, batch: DataFrame) -> None:
+        blocks = workbooks.open_workbooks(batch, _SHEETS).persist()
         try:
-            readings = latest_deliveries(workbooks.consumption_rows(blocks), PANEL_KEY)
-            if self.table.exists():
-                in_force = self.table.read().select(*PANEL_KEY, F.col("workbook_id").alias("in_force"))
-                compared = readings.join(in_force, PANEL_KEY, "left")
-                readings = compared.where("in_force IS NULL OR workbook_id > in_force").drop("in_force")
+            blocks.count()  # Decode once, and let the joins be planned with the real size.
             run_together(
                 self.spark,
-                lambda: self.table.upsert(readings),
-                lambda: self.quarantine.upsert(workbooks.quarantine(blocks)),
+                lambda: merge_deliveries(self.table, workbooks.consumption_rows(blocks)),
+                lambda: self.quarantine.upsert(workbooks.quarantine(blocks, _SHEETS)),
             )
         finally:
             blocks.unpersist()
+
+    def set_aside_empty_files(self, folder: str) -> None:
+        """Quarantine the folder's files of zero bytes, which a file stream never delivers."""
+        empty = empty_files(self.spark, folder).withColumn("content", F.lit(b""))
+        if not empty.isEmpty():
+            blocks = workbooks.open_workbooks(workbooks.identify_workbooks(empty), [])
+            self.quarantine.upsert(workbooks.quarantine(blocks, []))
