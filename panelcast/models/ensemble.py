@@ -17,7 +17,7 @@ from panelcast.feature_sets import FeatureSet
 # A model travels to every task. Its size follows from the training settings, never from the data.
 MAX_TREES = 20_000
 
-_NODE = pa.struct(
+NODE_TYPE = pa.struct(
     {
         "feature": pa.string(),
         "threshold": pa.float64(),
@@ -71,6 +71,6 @@ class TreeEnsemble:
             "tree_id": pa.array(range(1, len(self.trees) + 1), pa.int64()),
             "grain": pa.array([self.features.grain] * len(self.trees), pa.string()),
             "round_no": pa.array(self.round_numbers, pa.int32()),
-            "nodes": pa.array(self.trees, pa.list_(_NODE)),
+            "nodes": pa.array(self.trees, pa.list_(NODE_TYPE)),
         }
         return spark.createDataFrame(pa.table(columns)).coalesce(1)

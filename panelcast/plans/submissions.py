@@ -157,7 +157,7 @@ def forecast_workbooks(
     outputs, templates = Outputs(spark, output_dir), read_template_folder(spark, template_dir)
     delivery, table = fingerprint(spark, [workbook_dir]), outputs.table("panel")
     if not table.was_built_from(delivery):
-        load_workbook_folder(spark, workbook_dir, outputs)
+        load_workbook_folder(spark, workbook_dir, output_dir)
         table.annotate(built_from=delivery)
 
     panel = table.read().select(*PANEL_KEY, "consumption")

@@ -11,12 +11,19 @@ T = TypeVar("T")
 
 MAX_CONCURRENT_ACTIONS = 8
 
+_DEFAULT_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    # Recording the Python call site of every column expression takes a dozen calls into the JVM.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Streams and multi-stage runs repeat more plans than the default cache of generated code holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Return a session; whatever is not given here comes from ``spark-submit`` and the cluster."""
-    builder = SparkSession.builder.appName("panelcast").config(
-        map={"spark.ui.enabled": "false", "spark.ui.showConsoleProgress": "false", **(settings or {})}
-    )
+    builder = SparkSession.builder.appName("panelcast").config(map=_DEFAULT_SETTINGS | (settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()
 
 

@@ -173,9 +173,9 @@ class Table(VersionedFolder):
         return self._new_version(ordered.write.partitionBy(self.partition_by).parquet)
 
     def _scan(self, schema: StructType, versions: list[str]) -> DataFrame:
-        reader = self.spark.read.schema(schema).option("basePath", self.path)
-        rows = reader.parquet(*(f"{self.path}/{name}" for name in versions))
-        return rows.selectExpr(*(f"`{name}`" for name in schema.names), "version")
+        versioned = StructType([*schema]).add("version", "string")
+        reader = self.spark.read.schema(versioned).option("basePath", self.path)
+        return reader.parquet(*(f"{self.path}/{name}" for name in versions)).to(versioned)
 
 
 def _change_schema(state: dict[str, Any]) -> StructType:
