@@ -11,6 +11,7 @@ from panelcast.functions.clock import iso_text
 from panelcast.functions.numbers import MISSING_TEXT, ZERO_TEXT, decimal_comma
 from panelcast.functions.text import SEPARATOR, TIME_LABEL
 from panelcast.operators.forecast_log import RUN_KEY
+from panelcast.operators.joins import salted_join
 from panelcast.sources.templates import template_labels
 
 
@@ -35,8 +36,7 @@ def render_submissions(forecasts: DataFrame, templates: DataFrame) -> DataFrame:
     column = F.struct("position", "label", zero_filled.alias("zero_filled"), cells.alias("cells"))
     file_key = ["template_id", "file_name", *RUN_KEY, "times"]
     files = (
-        template_labels(templates)
-        .join(runs, "grain")
+        salted_join(template_labels(templates), runs, "grain", spread_by="template_id")
         .join(series, [*RUN_KEY, "group_id"], "left")
         .groupBy(file_key)
         .agg(F.sort_array(F.collect_list(column)).alias("columns"))

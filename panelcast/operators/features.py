@@ -37,6 +37,18 @@ def with_history_features(panel: DataFrame, features: FeatureSet, order: WindowS
     return panel.withColumns(columns).withColumns({name: snap_to_zero(F.col(name)) for name in statistics})
 
 
+def next_row_features(features: FeatureSet) -> list[Column]:
+    """Aggregates over a series' ``newest_rows`` that give the features of the row that would come next."""
+    age = F.col("age")
+    columns = [F.max(F.when(age == lag.rows, F.col(lag.source))).alias(lag.name) for lag in features.lags]
+    for rolling in features.rollings:
+        value = F.when(age <= rolling.rows, F.col(rolling.source))
+        enough = F.count(value) >= rolling.min_values
+        statistics = {rolling.mean: F.avg(value), rolling.std: F.stddev_samp(value)}
+        columns += [F.when(enough, snap_to_zero(found)).alias(name) for name, found in statistics.items()]
+    return columns
+
+
 def any_missing(names: Sequence[str]) -> Column:
     """Whether any of the named columns is null."""
     return F.expr(" OR ".join(f"`{name}` IS NULL" for name in names) or "false")

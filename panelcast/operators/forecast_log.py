@@ -45,3 +45,8 @@ def merge_into_serving(serving: Table, log: DataFrame) -> None:
     origins_seen = F.sort_array(F.collect_set("seen")).alias("origins_seen")
     newest = last_per_key(sightings, SERVING_KEY, ["origin_at", "forecast_id"], origins_seen)
     serving.upsert(newest.drop("seen"))
+
+
+def served_forecasts(serving: Table) -> DataFrame:
+    """The serving table's rows, each with the number of ``origins`` that forecast its time."""
+    return serving.read().withColumn("origins", F.size("origins_seen").cast("bigint")).drop("origins_seen")

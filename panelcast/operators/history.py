@@ -13,7 +13,7 @@ from panelcast.feature_sets import HOURLY, MONTHLY, FeatureSet
 from panelcast.functions.calendar import hour_calendar
 from panelcast.functions.clock import add_hours, month_start, months_from, time_literal
 from panelcast.models.ensemble import TreeEnsemble
-from panelcast.operators.features import feature_columns, is_incomplete, with_history_features
+from panelcast.operators.features import feature_columns, is_incomplete, next_row_features, with_history_features
 from panelcast.operators.horizon import hours_ahead, months_ahead, origin_rows, with_prices_or_day_before
 from panelcast.operators.panel import latest_time, newest_rows
 from panelcast.operators.prices import with_prices
@@ -120,16 +120,16 @@ class HourlyHistory(History):
 
     def next_hour_features(self, origin: datetime | None = None) -> DataFrame:
         """Each group's feature row for the hour after ``origin``, or else after its own last row."""
-        time = F.col("measured_at")
-        recent = newest_rows(self.until(origin).rows if origin else self.rows, self.features.depth)
-        # The newest row is doubled, and its copy becomes the placeholder for the next hour.
-        copies = F.explode(F.when(F.col("age") == 1, F.lit([False, True])).otherwise(F.lit([False])))
-        next_hour = add_hours(time_literal(origin) if origin else time, 1)
-        extended = recent.withColumn("is_next", copies).withColumn(
-            "measured_at", F.when(F.col("is_next"), next_hour).otherwise(time)
+        known = with_prices(self.until(origin).rows if origin else self.rows, self.prices)
+        next_hour = add_hours(time_literal(origin) if origin else F.max("measured_at"), 1)
+        return (
+            newest_rows(known, self.features.depth)
+            .groupBy("group_id", *self.constants)
+            .agg(next_hour.alias("measured_at"), *next_row_features(self.features))
+            .transform(with_prices, self.prices)
+            .withColumns(hour_calendar(F.col("measured_at")))
+            .select([name for name in feature_columns(self.features) if name != self.features.target])
         )
-        placeholders = replace(self, rows=extended).with_features().where("is_next")
-        return placeholders.select(feature_columns(self.features)).drop(self.features.target)
 
 
 @dataclass(frozen=True, kw_only=True)

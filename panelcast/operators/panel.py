@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from panelcast.functions.calendar import month_calendar
 from panelcast.functions.clock import month_start, time_literal
 from panelcast.functions.numbers import nan_to_null
-from panelcast.sources.scratch import materialize
 
 PANEL_KEY = ["group_id", "measured_at"]
 MONTH_KEY = ["group_id", "ym_index"]
@@ -58,6 +57,19 @@ def sum_by_month(rows: DataFrame, *aggregates: Column) -> DataFrame:
     return totals.withColumns(month_calendar(F.col("measured_at")))
 
 
+def totals_table(panel: DataFrame) -> DataFrame:
+    """Monthly totals in their published form, with the number of times that had a value."""
+    return sum_by_month(panel, F.count("consumption").alias("measured_times")).select(
+        "group_id",
+        "ym_index",
+        "year",
+        "month",
+        F.col("measured_at").alias("month_start"),
+        "month_consumption",
+        "measured_times",
+    )
+
+
 def with_position(panel: DataFrame) -> DataFrame:
     """Number each group's rows in time order, from 1. The rows come out in that order."""
     return panel.withColumn("position", F.row_number().over(series_order()).cast("bigint"))
@@ -92,11 +104,11 @@ def trim_history(
         return rows
     time = F.col("measured_at")
     is_recent = time >= time_literal(start) - F.lit(timedelta(hours=2 * depth))
-    stretch = rows.where(is_recent & (time < time_literal(start))).select(PANEL_KEY).distinct()
-    counts = stretch.groupBy(F.col("group_id").alias("dense_group")).count()
-    dense = materialize(counts.where(F.col("count") >= depth).drop("count"))
-    if dense.count() > max_broadcast:
+    stretch = rows.where(is_recent & (time < time_literal(start)))
+    if distinct_groups(stretch).count() > max_broadcast:
         return rows
+    counts = stretch.select(PANEL_KEY).distinct().groupBy(F.col("group_id").alias("dense_group")).count()
+    dense = counts.where(F.col("count") >= depth)
     return rows.join(F.broadcast(dense), (F.col("group_id") == F.col("dense_group")) & ~is_recent, "anti")
 
 

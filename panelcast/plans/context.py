@@ -9,6 +9,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from panelcast.feature_sets import HOURLY, FeatureSet
+from panelcast.models.boosting import TrainedModel
 from panelcast.models.ensemble import TreeEnsemble
 from panelcast.operators.history import HourlyHistory, MonthlyHistory
 from panelcast.operators.panel import (
@@ -20,6 +21,7 @@ from panelcast.operators.panel import (
     trim_history,
 )
 from panelcast.operators.prices import first_prices
+from panelcast.sources.filesystem import fingerprint
 from panelcast.sources.schemas import read_input
 from panelcast.sources.scratch import scratch_folder
 from panelcast.sources.table import Table
@@ -28,6 +30,8 @@ from panelcast.sources.workbooks import unpack_workbooks
 
 logger = logging.getLogger(__name__)
 
+_FEW_SPLITS = 4
+
 
 class Inputs:
     """A folder with one ``<name>.parquet`` per input table, and the views that most jobs start from."""
@@ -43,6 +47,10 @@ class Inputs:
         """An input table, checked against its schema."""
         return read_input(self.spark, self.path(name), name)
 
+    def fingerprint(self, *names: str) -> str:
+        """A short text that changes whenever one of the named tables does."""
+        return fingerprint(self.spark, [self.path(name) for name in names])
+
     @cached_property
     def readings(self) -> DataFrame:
         return self.table("meter_readings")
@@ -53,20 +61,21 @@ class Inputs:
         return first_prices(self.table("spot_prices"))
 
     @cached_property
-    def _readings_on_all_cores(self) -> DataFrame:
-        """A feed of so few splits that most cores would idle is dealt out by group and hour first."""
-        if 2 * self.readings.rdd.getNumPartitions() > self.spark.sparkContext.defaultParallelism:
+    def spread_readings(self) -> DataFrame:
+        """The readings for a full pass. A feed of just a few splits is first dealt out over all cores."""
+        splits = self.readings.rdd.getNumPartitions()
+        if splits > _FEW_SPLITS or splits >= self.spark.sparkContext.defaultParallelism:
             return self.readings
         return self.readings.repartition(*PANEL_KEY)
 
     @cached_property
     def panel(self) -> DataFrame:
-        return build_panel(self._readings_on_all_cores)
+        return build_panel(self.spread_readings)
 
     @cached_property
     def totals(self) -> DataFrame:
         """Monthly totals, summed straight from the readings without building the panel."""
-        return sum_by_month(distinct_readings(self._readings_on_all_cores))
+        return sum_by_month(distinct_readings(self.spread_readings))
 
     @cached_property
     def hourly(self) -> HourlyHistory:
@@ -88,7 +97,9 @@ class Inputs:
         return MonthlyHistory(rows=self.totals).stored()
 
     def stored_model(self, features: FeatureSet, path: str | None = None) -> TreeEnsemble:
-        """One grain's model from ``model_trees``, or from another Parquet table of trees."""
+        """One grain's model from ``model_trees``, or from ``path``: such a table, or a training job's output."""
+        if path and (saved := Outputs(self.spark, path).model_table(features)).exists():
+            return TrainedModel.load(saved, features).ensemble
         trees = read_input(self.spark, path or self.path("model_trees"), "model_trees")
         return TreeEnsemble.from_rows(trees, features)
 
@@ -120,6 +131,9 @@ class Outputs:
     def table(self, name: str, key: Sequence[str] = (), **layout: Sequence[str]) -> Table:
         return Table(self.spark, self.path(name), key, **layout)
 
+    def model_table(self, features: FeatureSet) -> Table:
+        return self.table(f"{features.grain}_model")
+
     def write(self, name: str, rows: DataFrame, **properties: Any) -> DataFrame:
         """Replace the named table and return its rows as stored."""
         return self.table(name).replace(rows, **properties)

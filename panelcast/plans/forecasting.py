@@ -36,18 +36,22 @@ def future_grid_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     return months_ahead(groups, MONTHLY.horizon).drop("origin_at")
 
 
-def score_hourly(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the stored model's one-step prediction for every complete hourly feature row."""
+def score_hourly(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_path: str | None = None
+) -> DataFrame:
+    """Predict every complete hourly feature row one step ahead, from its true lags, and store the result."""
     inputs = Inputs(spark, data_dir)
-    predicted = prediction(inputs.stored_model(HOURLY)).alias("prediction")
+    predicted = prediction(inputs.stored_model(HOURLY, model_path)).alias("prediction")
     scored = inputs.hourly.split_table().select(*PANEL_KEY, "split", HOURLY.target, predicted)
     return Outputs(spark, output_dir).write("hourly_scores", scored)
 
 
-def score_monthly(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the stored model's one-step prediction for every complete monthly feature row."""
+def score_monthly(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_path: str | None = None
+) -> DataFrame:
+    """Predict every complete monthly feature row one step ahead, from its true lags, and store the result."""
     inputs = Inputs(spark, data_dir)
-    predicted = prediction(inputs.stored_model(MONTHLY)).alias("prediction")
+    predicted = prediction(inputs.stored_model(MONTHLY, model_path)).alias("prediction")
     scored = inputs.monthly.split_table().select("group_id", "ym_index", "split", MONTHLY.target, predicted)
     return Outputs(spark, output_dir).write("monthly_scores", scored)
 
@@ -58,20 +62,24 @@ def next_hours(inputs: Inputs, model: TreeEnsemble) -> DataFrame:
     return inputs.hourly_since(*origins).forecast(model, origins)
 
 
-def forecast_hourly(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def forecast_hourly(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_path: str | None = None
+) -> DataFrame:
     """Store a recursive 48-hour forecast for every group, short and ended ones too.
 
     Predictions feed later lags and rolling statistics. Prices are looked up, never predicted.
     """
     inputs = Inputs(spark, data_dir)
-    forecast = next_hours(inputs, inputs.stored_model(HOURLY))
+    forecast = next_hours(inputs, inputs.stored_model(HOURLY, model_path))
     return Outputs(spark, output_dir).write("hourly_forecast", forecast).drop("origin_at")
 
 
-def forecast_monthly(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def forecast_monthly(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_path: str | None = None
+) -> DataFrame:
     """Store a recursive 12-month forecast for every group; predictions feed the later lags."""
     inputs = Inputs(spark, data_dir)
-    model = inputs.stored_model(MONTHLY)
+    model = inputs.stored_model(MONTHLY, model_path)
     forecast = Outputs(spark, output_dir).write("monthly_forecast", inputs.monthly.forecast(model))
     ym_index = month_index(F.col("measured_at")).alias("ym_index")
     return forecast.select("group_id", "step", ym_index, "measured_at", MONTHLY.target)

@@ -1,4 +1,8 @@
-"""Jobs that keep stored tables current by merging in what changed, instead of rebuilding them."""
+"""Jobs that keep stored tables current by merging in what changed, instead of rebuilding them.
+
+The first run on an ``output_dir`` stores the uncorrected tables. Later runs only merge, for as long
+as the readings and other inputs that those tables were built from stay the same.
+"""
 
 from dataclasses import replace
 from itertools import pairwise
@@ -9,93 +13,95 @@ from pyspark.sql import functions as F
 from panelcast.feature_sets import HOURLY
 from panelcast.functions.clock import month_index, time_literal
 from panelcast.operators.corrections import correctable, merge_corrections, refresh_feature_table
-from panelcast.operators.forecast_log import SERVING_KEY, merge_into_serving
+from panelcast.operators.forecast_log import SERVING_KEY, merge_into_serving, served_forecasts
 from panelcast.operators.history import HourlyHistory
-from panelcast.operators.panel import MONTH_KEY, PANEL_KEY, timed, untimed
+from panelcast.operators.panel import MONTH_KEY, PANEL_KEY, timed, totals_table, untimed
 from panelcast.plans.context import Inputs, Outputs
-from panelcast.plans.loading import totals_table
 from panelcast.session import run_together
-from panelcast.sources.table import Table
 
 SERVING_BATCHES = 3
 
 
-def _store_panel(inputs: Inputs, outputs: Outputs) -> tuple[Table, DataFrame]:
-    """Store the uncorrected panel and quarantine the corrections without a time; return the others."""
-    table = outputs.table("corrected_panel", PANEL_KEY)
-    corrections = inputs.table("panel_corrections")
-    run_together(
-        inputs.spark,
-        lambda: table.replace(correctable(inputs.panel)),
-        lambda: outputs.write("rejected_corrections", untimed(corrections)),
-    )
-    return table, timed(corrections)
+class _StoredPanel:
+    """The panel table of an output folder, and the corrections that are due to be merged into it."""
+
+    def __init__(self, inputs: Inputs, outputs: Outputs):
+        self.table = outputs.table("corrected_panel", PANEL_KEY)
+        self.fingerprint = inputs.fingerprint("meter_readings")
+        self.uncorrected = inputs.panel
+        if not self.table.was_built_from(self.fingerprint):
+            self.uncorrected = self.table.replace(correctable(inputs.panel), built_from=self.fingerprint)
+        self._outputs, self._delivered = outputs, inputs.table("panel_corrections")
+        self.corrections = timed(self._delivered)
+
+    def merge(self) -> None:
+        """Merge the corrections and quarantine those without a time."""
+        run_together(
+            self.table.spark,
+            lambda: merge_corrections(self.table, self.corrections),
+            lambda: self._outputs.write("rejected_corrections", untimed(self._delivered)),
+        )
 
 
 def panel_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the panel and merge the corrections into it; ``outcome`` is kept, updated or inserted."""
-    panel, corrections = _store_panel(Inputs(spark, data_dir), Outputs(spark, output_dir))
-    merge_corrections(panel, corrections)
-    return panel.read().drop("issued_at")
+    panel = _StoredPanel(Inputs(spark, data_dir), Outputs(spark, output_dir))
+    panel.merge()
+    return panel.table.read().drop("issued_at")
 
 
 def hourly_features_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the hourly features, then rewrite only the rows that the corrections reach."""
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
-    panel, corrections = _store_panel(inputs, outputs)
-    history = HourlyHistory(rows=panel.read(), prices=inputs.prices)
-    features = outputs.table("hourly_features", PANEL_KEY)
-    run_together(
-        spark,
-        lambda: features.replace(history.feature_table(), features=HOURLY.names),
-        lambda: merge_corrections(panel, corrections),
-    )
-    affected = panel.read(corrections.select("group_id"))
-    refresh_feature_table(features, replace(history, rows=affected), F.col("correction_id").isNotNull())
+    panel, features = _StoredPanel(inputs, outputs), outputs.table("corrected_hourly_features", PANEL_KEY)
+    history = HourlyHistory(rows=panel.uncorrected, prices=inputs.prices)
+    sources = inputs.fingerprint("meter_readings", "spot_prices")
+    run_together(spark, lambda: features.build_once(sources, history.feature_table), panel.merge)
+
+    affected = replace(history, rows=panel.table.read(panel.corrections.select("group_id")))
+    refresh_feature_table(features, affected, F.col("correction_id").isNotNull())
     return features.read()
 
 
 def monthly_totals_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the monthly totals, sum the corrected months again, and report each one's old and new total."""
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
-    panel, corrections = _store_panel(inputs, outputs)
-    totals, first_totals = outputs.table("monthly_totals", MONTH_KEY), totals_table(panel.read())
-    before, _ = run_together(
-        spark, lambda: totals.replace(first_totals), lambda: merge_corrections(panel, corrections)
-    )
+    panel, totals = _StoredPanel(inputs, outputs), outputs.table("corrected_monthly_totals", MONTH_KEY)
+
+    def store_totals() -> DataFrame:
+        first = outputs.table("monthly_totals").build_once(panel.fingerprint, lambda: totals_table(panel.uncorrected))
+        totals.build_once(panel.fingerprint, lambda: first)
+        return first
 
+    uncorrected, _ = run_together(spark, store_totals, panel.merge)
     month = month_index(F.col("measured_at")).alias("ym_index")
     times = F.count_distinct("measured_at").alias("corrected_times")
-    restated = corrections.groupBy("group_id", month).agg(times)
-    totals.upsert(totals_table(panel.read().select("*", month).join(restated, MONTH_KEY, "semi")))
-    old = before.select(*MONTH_KEY, F.col("month_consumption").alias("old_total"))
+    restated = panel.corrections.groupBy("group_id", month).agg(times)
+    totals.upsert(totals_table(panel.table.read().select("*", month).join(restated, MONTH_KEY, "semi")))
+    old = uncorrected.select(*MONTH_KEY, F.col("month_consumption").alias("old_total"))
     new = totals.read().select(*MONTH_KEY, F.col("month_consumption").alias("new_total"))
     return restated.join(old, MONTH_KEY, "left").join(new, MONTH_KEY)
 
 
-def reforecast_after_corrections(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
+def reforecast_after_corrections(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the 48-hour forecast, then replace it for the groups whose history was corrected.
 
     The origin stays where it was, so corrections after it do not count.
     """
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
-    model = inputs.stored_model(HOURLY)
-    panel, corrections = _store_panel(inputs, outputs)
-    history = HourlyHistory(rows=panel.read(), prices=inputs.prices)
-    origins = history.origins()
-
-    table = outputs.table("hourly_forecast", ["group_id", "step"])
-    unrevised = {"previous": F.col(HOURLY.target), "affected": F.lit(False)}
-    first, _ = run_together(
-        spark,
-        lambda: table.replace(history.forecast(model, origins).withColumns(unrevised)),
-        lambda: merge_corrections(panel, corrections),
-    )
-    counted = corrections.where(F.col("measured_at") <= time_literal(max(origins, default=None)))
-    affected = replace(history, rows=panel.read(counted.select("group_id")))
-    revised = affected.forecast(model, origins).join(first.select(*table.key, "previous"), table.key, "left")
+    model, origins = inputs.stored_model(HOURLY), inputs.hourly_origins()
+    panel, table = _StoredPanel(inputs, outputs), outputs.table("corrected_hourly_forecast", ["group_id", "step"])
+    history = HourlyHistory(rows=panel.uncorrected, prices=inputs.prices)
+
+    def first_forecast() -> DataFrame:
+        unrevised = {"previous": F.col(HOURLY.target), "affected": F.lit(False)}
+        return history.forecast(model, origins).withColumns(unrevised)
+
+    sources = inputs.fingerprint("meter_readings", "spot_prices", "model_trees")
+    stored, _ = run_together(spark, lambda: table.build_once(sources, first_forecast), panel.merge)
+    counted = panel.corrections.where(F.col("measured_at") <= time_literal(max(origins, default=None)))
+    affected = replace(history, rows=panel.table.read(counted.select("group_id")))
+    revised = affected.forecast(model, origins).join(stored.select(*table.key, "previous"), table.key, "left")
     table.upsert(revised.withColumn("affected", F.lit(True)))
     return table.read().drop("origin_at")
 
@@ -110,4 +116,4 @@ def latest_forecast_upsert(
     bounds = [first + (last + 1 - first) * batch // batches for batch in range(batches + 1)]
     for start, end in pairwise(bounds):
         merge_into_serving(serving, log.where(F.col("forecast_id").between(start, end - 1)))
-    return serving.read().withColumn("origins", F.size("origins_seen").cast("bigint")).drop("origins_seen")
+    return served_forecasts(serving)

@@ -54,7 +54,7 @@ class _Run:
         self, features: FeatureSet, open_history: Callable[[], History], settings: BoostingSettings
     ) -> DataFrame:
         """Train, save and validate one grain's model, then store the saved model's forecast."""
-        table = self.outputs.table(f"{features.grain}_model")
+        table = self.outputs.model_table(features)
 
         def build() -> DataFrame:
             history = open_history()
@@ -68,7 +68,7 @@ class _Run:
         return self.forecast(features, build)
 
     def validation(self, features: FeatureSet) -> dict[str, Any]:
-        return self.outputs.table(f"{features.grain}_model").properties()["validation"]
+        return self.outputs.model_table(features).properties()["validation"]
 
     def write_files(self, forecasts: DataFrame, templates: DataFrame) -> DataFrame:
         """Write one file per template, under the template's name, and return their listing."""
@@ -101,8 +101,7 @@ def hourly_submission(
     """Train on the readings, forecast 48 hours and write a file per hourly template; return its cells."""
     inputs = Inputs(spark, data_dir)
     history, templates = inputs.hourly, inputs.templates(template_dir)
-    sources = [inputs.path("meter_readings"), inputs.path("spot_prices")]
-    run = _Run(Outputs(spark, output_dir), fingerprint(spark, sources, settings))
+    run = _Run(Outputs(spark, output_dir), f"{inputs.fingerprint('meter_readings', 'spot_prices')} {settings}")
     forecast = run.train_and_forecast(HOURLY, history.stored, settings)
     return run.read_cells(run.write_files(forecast, templates))
 
@@ -117,7 +116,7 @@ def monthly_submission(
     """Train on the readings, forecast 12 months and write a file per monthly template; return its cells."""
     inputs = Inputs(spark, data_dir)
     templates = inputs.templates(template_dir)
-    run = _Run(Outputs(spark, output_dir), fingerprint(spark, [inputs.path("meter_readings")], settings))
+    run = _Run(Outputs(spark, output_dir), f"{inputs.fingerprint('meter_readings')} {settings}")
     forecast = run.train_and_forecast(MONTHLY, lambda: inputs.monthly, settings)
     return run.read_cells(run.write_files(forecast, templates))
 
@@ -193,7 +192,7 @@ def workbooks_to_submissions(
 ) -> DataFrame:
     """Restore the workbook and template tables to folders and run ``forecast_workbooks`` on them."""
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
-    delivery = fingerprint(spark, [inputs.path("workbooks"), inputs.path("submission_templates")])
+    delivery = inputs.fingerprint("workbooks", "submission_templates")
     folders = run_together(
         spark,
         lambda: unpack_workbooks(inputs.table("workbooks"), outputs.path(f"inbox/{delivery}/workbooks")),

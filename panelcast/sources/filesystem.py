@@ -1,6 +1,5 @@
 """Small metadata operations on whichever file system Spark itself would use for a path."""
 
-import hashlib
 import json
 import uuid
 from typing import Any
@@ -72,11 +71,7 @@ def read_json(spark: SparkSession, path: str) -> dict[str, Any]:
         stream.close()
 
 
-def fingerprint(spark: SparkSession, paths: list[str], *settings: object) -> str:
-    """A short text that changes with the settings or when a file under ``paths`` changes.
-
-    Only names, sizes and modification times are read.
-    """
+def fingerprint(spark: SparkSession, paths: list[str]) -> str:
+    """A short text that changes with the name, size or modification time of any file under ``paths``."""
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
-    listing = files.selectExpr("count(*)", "bit_xor(xxhash64(path, length, modificationTime))").first()
-    return hashlib.sha256(repr((*listing, *settings)).encode()).hexdigest()[:16]
+    return files.selectExpr("hex(coalesce(bit_xor(xxhash64(path, length, modificationTime)), 0))").first()[0]

@@ -7,6 +7,7 @@ from panelcast.feature_sets import HOURLY, MONTHLY
 from panelcast.functions.clock import add_hours, month_start, parse_iso_text
 from panelcast.functions.numbers import is_decimal_comma, parse_decimal_comma
 from panelcast.functions.text import TIME_LABEL, file_lines, header_labels, label_group_id, line_fields
+from panelcast.operators.joins import salted_join
 from panelcast.sources import files
 
 
@@ -25,10 +26,11 @@ def read_submission_folder(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def submission_lines(submissions: DataFrame) -> DataFrame:
-    """One row per data line: its ``fields``, its time, and the ``reason`` if it cannot be used."""
+    """Replace ``content`` with a row per data line: its ``fields``, its time, and the ``reason`` if unusable."""
+    carried = submissions.drop("content").columns
     labels = line_fields(F.get("lines", 0))
-    headed = submissions.select("file_id", file_lines(F.col("content")).alias("lines")).select(
-        "file_id",
+    headed = submissions.select(*carried, file_lines(F.col("content")).alias("lines")).select(
+        *carried,
         F.transform(labels, label_group_id).alias("group_ids"),
         (F.array_position(labels, TIME_LABEL) - 1).cast("int").alias("time_place"),
         "lines",
@@ -39,7 +41,7 @@ def submission_lines(submissions: DataFrame) -> DataFrame:
         .when(F.col("measured_at").isNull(), "bad_time")
     )
     return (
-        headed.select("file_id", "group_ids", "time_place", F.posexplode("lines").alias("line_no", "line"))
+        headed.select(*carried, "group_ids", "time_place", F.posexplode("lines").alias("line_no", "line"))
         .where(F.col("line_no") > 0)
         .withColumn("fields", line_fields(F.col("line")))
         .withColumn("measured_at", parse_iso_text(F.get("fields", "time_place")))
@@ -47,17 +49,18 @@ def submission_lines(submissions: DataFrame) -> DataFrame:
     )
 
 
-def submission_cells(lines: DataFrame) -> DataFrame:
+def submission_cells(lines: DataFrame, *carried: str) -> DataFrame:
     """One row per usable line and group column; the prediction is null unless it is a plain number."""
     usable = lines.where(F.col("reason").isNull())
     columns = F.posexplode(F.arrays_zip("group_ids", "fields")).alias("place", "cell")
-    cells = usable.select("file_id", "line_no", "measured_at", columns).select(
+    cells = usable.select("file_id", "line_no", "measured_at", *carried, columns).select(
         "file_id",
         "line_no",
         (F.col("place") + 1).alias("position"),
         F.col("cell.group_ids").alias("group_id"),
         "measured_at",
         parse_decimal_comma(F.col("cell.fields")).alias("prediction"),
+        *carried,
     )
     return cells.where(F.col("group_id").isNotNull())
 
@@ -71,12 +74,10 @@ def validate_submissions(submissions: DataFrame, templates: DataFrame) -> DataFr
     """One row per file with the first rule of the output format that it breaks, or ``ok``."""
     expected = templates.select("template_id", "grain", header_labels(F.col("content")).alias("labels"))
     labels, lines, rows = F.col("labels"), F.col("lines"), F.col("rows")
-    split = (
-        files.spread(submissions)
-        .select("file_id", "template_id", file_lines(F.coalesce("content", F.lit(""))).alias("lines"))
-        .join(expected, "template_id", "left")
-        .withColumn("rows", F.transform(F.slice(lines, 2, F.size(lines)), line_fields))
-    )
+    sent = files.spread(submissions).withColumn("lines", file_lines(F.coalesce("content", F.lit(""))))
+    paired = salted_join(sent, expected, "template_id", spread_by="file_id", how="left")
+    split = paired.withColumn("rows", F.transform(F.slice(lines, 2, F.size(lines)), line_fields))
+    hourly = F.col("grain") == HOURLY.grain
 
     def any_field(is_bad) -> Column:
         return F.exists(rows, lambda row: F.array_contains(F.zip_with(labels, row, is_bad), True))
@@ -89,7 +90,6 @@ def validate_submissions(submissions: DataFrame, templates: DataFrame) -> DataFr
         hour = add_hours(first.cast("date").cast("timestamp_ntz"), F.hour(first) + steps)
         return time_of(row) == F.when(hourly, hour).otherwise(month_start(first, steps))
 
-    hourly = F.col("grain") == HOURLY.grain
     status = (
         F.when(labels.isNull(), "no_template")
         .when(F.size(lines) == 0, "empty")

@@ -150,8 +150,8 @@ class Table(VersionedFolder):
             self.replace(rows.where(~deleted))
             return
         state = {**self._state(), "key": self.key}
-        change_set = self._write(rows.withColumn("_deleted", deleted).to(_change_schema(state)))
-        state["changes"].append(change_set)
+        schema = _change_schema(state)
+        state["changes"].append(self._write(rows.withColumn("_deleted", deleted).select(schema.names).to(schema)))
         self._commit(state)
         if len(state["changes"]) >= MAX_CHANGE_SETS:
             self._compact(state)
@@ -175,7 +175,8 @@ class Table(VersionedFolder):
     def _scan(self, schema: StructType, versions: list[str]) -> DataFrame:
         versioned = StructType([*schema]).add("version", "string")
         reader = self.spark.read.schema(versioned).option("basePath", self.path)
-        return reader.parquet(*(f"{self.path}/{name}" for name in versions)).to(versioned)
+        rows = reader.parquet(*(f"{self.path}/{name}" for name in versions))
+        return rows.selectExpr(*(f"`{name}`" for name in versioned.names))
 
 
 def _change_schema(state: dict[str, Any]) -> StructType:

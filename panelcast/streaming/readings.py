@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.feature_sets import HOURLY
-from panelcast.functions.clock import month_index
+from panelcast.functions.clock import month_index, time_literal
 from panelcast.functions.metrics import mean_absolute_error
 from panelcast.models.ensemble import TreeEnsemble
 from panelcast.models.scoring import prediction
@@ -28,6 +28,8 @@ from panelcast.sources.filesystem import child_names
 from panelcast.sources.schemas import schema_text
 from panelcast.sources.table import Table
 
+MAX_BROADCAST_KEYS = 2_000_000
+
 
 def _with_month(rows: DataFrame) -> DataFrame:
     return rows.withColumn("ym_index", month_index(F.col("measured_at")))
@@ -46,14 +48,16 @@ class ReadingLog:
     def completing(self, batch: DataFrame, wanted: DataFrame, key: list[str]) -> DataFrame:
         """``batch`` plus the logged readings that share ``key`` with a row of ``wanted``.
 
-        Only the months that ``wanted`` touches are listed and read.
+        Only the months that ``wanted`` touches are listed and read. If it has too many rows to
+        broadcast, those months are returned whole, so a busy key never piles up in a shuffled join.
         """
-        keys, months = _with_month(timed(wanted)), self._months()
-        if months:
-            months &= {f"ym_index={row.ym_index}" for row in keys.select("ym_index").distinct().collect()}
-        if not months:
+        keys, logged = _with_month(timed(wanted)), self._months()
+        sizes = dict(keys.groupBy("ym_index").count().collect()) if logged else {}
+        if logged.isdisjoint(sizes):
             return batch
-        earlier = self._read(months).join(keys.select(key).distinct(), key, "semi")
+        earlier = self._read(logged.intersection(sizes))
+        if sum(sizes.values()) <= MAX_BROADCAST_KEYS:
+            earlier = earlier.join(F.broadcast(keys.select(key).distinct()), key, "semi")
         return batch.unionByName(earlier.drop("ym_index"))
 
     def surrounding(self, batch: DataFrame, depth: int) -> DataFrame:
@@ -64,12 +68,13 @@ class ReadingLog:
             return batch
         return batch.unionByName(trim_history(self._read(months), start, depth).drop("ym_index"))
 
-    def _months(self) -> set[str]:
-        return {name for name in child_names(self.spark, self.path) if name.startswith("ym_index=")}
+    def _months(self) -> set[int]:
+        folders = (name.partition("=") for name in child_names(self.spark, self.path))
+        return {int(month) for column, _, month in folders if column == "ym_index"}
 
-    def _read(self, months: set[str]) -> DataFrame:
+    def _read(self, months: set[int]) -> DataFrame:
         reader = self.spark.read.schema(f"{schema_text('meter_readings')}, ym_index int")
-        return reader.option("basePath", self.path).parquet(*(f"{self.path}/{name}" for name in months))
+        return reader.option("basePath", self.path).parquet(*(f"{self.path}/ym_index={month}" for month in months))
 
 
 class LivePanel:
@@ -151,7 +156,7 @@ class LiveNextHourForecast:
 
     def apply(self, batch: DataFrame) -> None:
         groups = distinct_groups(batch)
-        hours = build_panel(self.log.completing(batch, batch, PANEL_KEY))
+        hours = build_panel(self.log.completing(batch, batch, PANEL_KEY)).join(groups, "group_id", "semi")
         if self.recent.exists():
             stored = self._recent_hours(groups).withColumn("is_new", F.lit(False))
             both = hours.withColumn("is_new", F.lit(True)).unionByName(stored)
@@ -173,11 +178,12 @@ class LiveForecastError:
     def __init__(self, spark: SparkSession, path: str, forecasts: DataFrame):
         self.spark = spark
         self.forecasts = forecasts
+        self.span = forecasts.agg(F.min("measured_at"), F.max("measured_at")).first()
         self.table = Table(spark, path, ["origin_at", "group_id"])
         self.log = ReadingLog(spark, f"{path}/readings")
 
     def apply(self, batch: DataFrame) -> None:
-        relevant = batch.join(self.forecasts.select(PANEL_KEY), PANEL_KEY, "semi")
+        relevant = batch.where(F.col("measured_at").between(*map(time_literal, self.span)))
         touched = self.forecasts.join(relevant.select(PANEL_KEY).distinct(), PANEL_KEY, "semi")
         due = self.forecasts.join(touched.select(self.table.key), self.table.key, "semi")
         actuals = build_panel(self.log.completing(relevant, due, PANEL_KEY)).dropna(subset=["consumption"])

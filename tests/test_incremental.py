@@ -6,15 +6,13 @@ from datetime import datetime
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import functions as F
 
 from panelcast.feature_sets import HOURLY
 from panelcast.operators.corrections import correctable, merge_corrections
-from panelcast.operators.forecast_log import SERVING_KEY, logged_forecasts, merge_into_serving
-from panelcast.operators.panel import PANEL_KEY
+from panelcast.operators.forecast_log import SERVING_KEY, logged_forecasts, merge_into_serving, served_forecasts
+from panelcast.operators.panel import PANEL_KEY, totals_table
 from panelcast.plans import features_sql, maintenance, maintenance_sql, streams, streams_sql
 from panelcast.plans.context import Inputs
-from panelcast.plans.loading import totals_table
 from panelcast.sources.table import Table
 from panelcast.streaming import feeds, readings
 from tests import datasets
@@ -36,22 +34,33 @@ def test_forecast_runs_merge_in_any_order_and_twice(spark, odd_tables, tmp_path)
     log = sorted(datasets.forecast_log(), key=lambda row: (row[2], row[0]), reverse=True)
     for batch in (log[:300], log[300:4000], log[200:], log[:400]):
         merge_into_serving(serving, frame(spark, "forecast_log", batch))
-    served = serving.read().withColumn("origins", F.size("origins_seen").cast("bigint")).drop("origins_seen")
-    assert_same_rows(served, run_sql(maintenance_sql.NEWEST_FORECASTS, odd_tables))
-
-
-def test_refreshed_totals_equal_a_rebuild_even_after_a_rerun(spark, odd_tables, tmp_path):
-    for _ in range(2):
-        maintenance.monthly_totals_refresh(spark, odd_tables, str(tmp_path))
-    totals, panel = (Table(spark, str(tmp_path / name)).read() for name in ("monthly_totals", "corrected_panel"))
-    assert_same_rows(totals, totals_table(panel))
+    assert_same_rows(served_forecasts(serving), run_sql(maintenance_sql.NEWEST_FORECASTS, odd_tables))
+
+
+def test_jobs_sharing_a_folder_merge_later_corrections_without_rebuilding(spark, tmp_path):
+    definitions = {
+        maintenance.panel_upsert: maintenance_sql.CORRECTED_PANEL,
+        maintenance.monthly_totals_refresh: maintenance_sql.RESTATED_MONTHS,
+        maintenance.hourly_features_refresh: maintenance_sql.CORRECTED_HOURLY_FEATURES,
+        maintenance.reforecast_after_corrections: maintenance_sql.CORRECTED_FORECAST,
+    }
+    data_dir, output_dir = datasets.write_tables(tmp_path, **datasets.odd_tables()), str(tmp_path / "out")
+    panel, totals = (Table(spark, f"{output_dir}/corrected_{name}") for name in ("panel", "monthly_totals"))
+    full_writes = set()
+    for delivered in (datasets.panel_corrections()[1:5], datasets.panel_corrections()):
+        pq.write_table(datasets.arrow_table("panel_corrections", delivered), tmp_path / "panel_corrections.parquet")
+        for job, definition in definitions.items():
+            assert_same_rows(job(spark, data_dir, output_dir), run_sql(definition, data_dir))
+            full_writes.add(panel.current_folder())
+    assert len(full_writes) == 1
+    assert_same_rows(totals.read(), totals_table(panel.read()))
 
 
 def test_a_correction_rewrites_only_the_feature_rows_within_its_reach(spark, tmp_path):
     correction = (1, datasets.END, 1, datetime(2024, 9, 10), 3.0)
     data_dir = datasets.write_tables(tmp_path, **datasets.odd_tables() | {"panel_corrections": [correction]})
     maintenance.hourly_features_refresh(spark, data_dir, str(tmp_path / "out"))
-    _, change_set = sorted(tmp_path.glob("out/hourly_features/version=*"))
+    _, change_set = sorted(tmp_path.glob("out/corrected_hourly_features/version=*"))
     assert tuples(spark.read.parquet(str(change_set)).groupBy("group_id").count()) == [(1, 1 + HOURLY.depth)]
 
 
@@ -103,3 +112,28 @@ def test_an_archive_of_many_files_is_streamed_in_place_in_several_batches(spark,
     assert_same_rows(totals, run_sql(streams_sql.FINAL_MONTHLY_TOTALS, odd_tables))
     assert len(list(tmp_path.glob("live_monthly_totals/version=*"))) == streams.REPLAY_BATCHES
     assert not (tmp_path / "live_monthly_totals/inbox").exists()
+
+
+@pytest.mark.parametrize(
+    ("job", "definition"),
+    [
+        (streams.stream_panel, streams_sql.FINAL_PANEL),
+        (streams.stream_monthly_totals, streams_sql.FINAL_MONTHLY_TOTALS),
+        (streams.stream_next_hour_forecast, streams_sql.NEXT_HOUR_PREDICTIONS),
+        (streams.stream_forecast_error, streams_sql.HOURLY_RUN_ERRORS),
+    ],
+    ids=["panel", "totals", "next hour", "errors"],
+)
+def test_batches_too_large_to_broadcast_give_the_same_tables(spark, odd_tables, monkeypatch, job, definition):
+    monkeypatch.setattr(readings, "MAX_BROADCAST_KEYS", 0)
+    assert_same_rows(job(spark, odd_tables), run_sql(definition, odd_tables))
+
+
+def test_a_large_batch_leaves_the_recent_hours_of_other_groups_whole(spark, odd_tables, tmp_path, monkeypatch):
+    monkeypatch.setattr(readings, "MAX_BROADCAST_KEYS", 0)
+    inputs = Inputs(spark, odd_tables)
+    live = readings.LiveNextHourForecast(spark, str(tmp_path), inputs.prices, inputs.stored_model(HOURLY))
+    for condition in ("true", "group_id = 4", "group_id = 6 AND month(measured_at) = 9"):
+        live.apply(inputs.readings.where(condition))
+    assert tuples(live.recent.read().where("group_id = 6").selectExpr("size(hours)")) == [(HOURLY.depth,)]
+    assert_same_rows(live.table.read(), run_sql(streams_sql.NEXT_HOUR_PREDICTIONS, odd_tables))
