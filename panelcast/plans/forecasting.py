@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from panelcast.feature_sets import HOURLY, MONTHLY
 from panelcast.functions.clock import month_index, month_start, time_literal
 from panelcast.functions.numbers import nan_to_null
+from panelcast.functions.text import category
 from panelcast.models.ensemble import TreeEnsemble
 from panelcast.models.scoring import prediction
 from panelcast.operators.forecast_log import logged_forecasts
@@ -99,6 +100,25 @@ def forecast_with_price_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     return both.select("group_id", *prices.columns, "plain", "filled")
 
 
+def regional_purchase_plan(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Add the 48-hour forecast up to the energy to buy per region and hour, with its expected spot cost.
+
+    Hours without a published price are forecast and valued at the price of the day before.
+    """
+    inputs = Inputs(spark, data_dir)
+    origins = inputs.hourly_origins()
+    history = replace(inputs.hourly_since(*origins), fill_prices=True)
+    return (
+        history.forecast(inputs.stored_model(HOURLY, model_path), origins)
+        .join(inputs.table("customer_groups"), "group_id", "left")
+        .groupBy(category(F.col("region")).alias("region"), "measured_at")
+        .agg(F.count("*").alias("group_count"), F.sum(HOURLY.target).alias(HOURLY.target))
+        .join(history.horizon(origins), "measured_at")
+        .select("region", "measured_at", "group_count", HOURLY.target, "eur_per_mwh")
+        .withColumn("cost_eur", F.col(HOURLY.target) * F.col("eur_per_mwh"))
+    )
+
+
 def prediction_writeback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extend the monthly history by 12 months, filled by key from the latest logged monthly run."""
     inputs = Inputs(spark, data_dir)

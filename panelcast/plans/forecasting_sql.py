@@ -25,6 +25,19 @@ month_grid AS (
     )
 )"""
 
+_FILLED_PRICES = """
+first_day AS (
+    SELECT h.measured_at, coalesce(own.eur_per_mwh, earlier.eur_per_mwh) AS eur_per_mwh
+    FROM (SELECT (SELECT max(measured_at) FROM panel) + to_hours(unnest(range(1, 25))) AS measured_at) h
+    LEFT JOIN prices own ON own.measured_at = h.measured_at
+    LEFT JOIN prices earlier ON earlier.measured_at = h.measured_at - INTERVAL 24 HOUR
+), filled_prices AS (
+    SELECT * FROM first_day
+    UNION ALL
+    SELECT d.measured_at + INTERVAL 24 HOUR, coalesce(own.eur_per_mwh, d.eur_per_mwh)
+    FROM first_day d LEFT JOIN prices own ON own.measured_at = d.measured_at + INTERVAL 24 HOUR
+)"""
+
 NEXT_HOURS = statement(
     PANEL,
     PRICES,
@@ -76,18 +89,7 @@ MONTHLY_FORECAST = statement(
 FORECAST_WITH_FILLED_PRICES = statement(
     PANEL,
     PRICES,
-    """
-    first_day AS (
-        SELECT h.measured_at, coalesce(own.eur_per_mwh, earlier.eur_per_mwh) AS eur_per_mwh
-        FROM (SELECT (SELECT max(measured_at) FROM panel) + to_hours(unnest(range(1, 25))) AS measured_at) h
-        LEFT JOIN prices own ON own.measured_at = h.measured_at
-        LEFT JOIN prices earlier ON earlier.measured_at = h.measured_at - INTERVAL 24 HOUR
-    ), filled_prices AS (
-        SELECT * FROM first_day
-        UNION ALL
-        SELECT d.measured_at + INTERVAL 24 HOUR, coalesce(own.eur_per_mwh, d.eur_per_mwh)
-        FROM first_day d LEFT JOIN prices own ON own.measured_at = d.measured_at + INTERVAL 24 HOUR
-    )""",
+    _FILLED_PRICES,
     leaves(HOURLY),
     hourly_forecast("unfilled"),
     hourly_forecast("refilled", future_prices="filled_prices"),
@@ -97,6 +99,20 @@ FORECAST_WITH_FILLED_PRICES = statement(
     FROM unfilled JOIN refilled USING (group_id, step, measured_at) JOIN filled_prices USING (measured_at)""",
 )
 
+REGIONAL_PURCHASES = statement(
+    PANEL,
+    PRICES,
+    _FILLED_PRICES,
+    leaves(HOURLY),
+    hourly_forecast(future_prices="filled_prices"),
+    """
+    SELECT coalesce(nullif(lower(trim(region, ' ')), ''), 'unknown') AS region, measured_at,
+           count(*) AS group_count, sum(prediction) AS consumption, any_value(eur_per_mwh) AS eur_per_mwh,
+           sum(prediction * eur_per_mwh) AS cost_eur
+    FROM hourly_forecast JOIN filled_prices USING (measured_at) LEFT JOIN customer_groups USING (group_id)
+    GROUP BY 1, 2""",
+)
+
 HISTORY_WITH_LOGGED_MONTHS = statement(
     PANEL,
     TOTALS,

@@ -20,7 +20,8 @@ winners AS (
     QUALIFY row_number() OVER hour = 1
 ), corrected AS (
     SELECT group_id, measured_at,
-           if(correction_id IS NULL, panel.consumption, if(isnan(winners.consumption), NULL, winners.consumption)) AS consumption,
+           CASE WHEN correction_id IS NULL THEN panel.consumption
+                WHEN NOT isnan(winners.consumption) THEN winners.consumption END AS consumption,
            correction_id,
            CASE WHEN correction_id IS NULL THEN 'kept' WHEN readings IS NULL THEN 'inserted'
                 ELSE 'updated' END AS outcome

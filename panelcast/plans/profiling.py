@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.operators import profiles, sketches
+from panelcast.operators import profiles, quality, sketches
 from panelcast.operators.gaps import find_gaps
 from panelcast.operators.prices import with_prices
 from panelcast.operators.ranking import exact_median
@@ -28,6 +28,16 @@ def series_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_gaps(Inputs(spark, data_dir).panel)
 
 
+def reading_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each group's resent, untimed, missing and negative readings, and find its longest delay."""
+    return quality.feed_faults(Inputs(spark, data_dir).spread_readings)
+
+
+def stuck_meters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find meters that repeat one non-zero value for six hours or more, which a group's sum conceals."""
+    return quality.stuck_stretches(Inputs(spark, data_dir).spread_readings)
+
+
 def global_median(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row: the number and exact median of all monthly totals, which stands in for a missing lag."""
     totals = Inputs(spark, data_dir).monthly.rows

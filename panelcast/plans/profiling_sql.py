@@ -50,6 +50,30 @@ SERIES_GAPS = statement(
     WHERE gap_start <= gap_end GROUP BY 1, 2, 3""",
 )
 
+FEED_FAULTS = """
+    SELECT group_id, count(DISTINCT reading_id) AS readings, count(*) - readings AS resent_rows,
+           count(DISTINCT reading_id) FILTER (measured_at IS NULL) AS missing_times,
+           count(DISTINCT reading_id) FILTER (consumption IS NULL OR isnan(consumption)) AS missing_values,
+           count(DISTINCT reading_id) FILTER (consumption < 0) AS negative_values,
+           max(date_sub('hour', measured_at, received_at)) AS longest_delay_hours
+    FROM meter_readings GROUP BY 1"""
+
+STUCK_STRETCHES = statement(
+    """
+    meter_hours AS (
+        SELECT group_id, meter_id, measured_at, sum(consumption) AS total
+        FROM (SELECT DISTINCT * FROM meter_readings WHERE measured_at IS NOT NULL AND NOT isnan(consumption))
+        GROUP BY ALL HAVING total <> 0
+    ), islands AS (
+        SELECT *, measured_at - to_hours(row_number() OVER same_value) AS island FROM meter_hours
+        WINDOW same_value AS (PARTITION BY group_id, meter_id, total ORDER BY measured_at)
+    )""",
+    """
+    SELECT group_id, meter_id, min(measured_at) AS first_time, max(measured_at) AS last_time,
+           count(*) AS hours, total AS consumption
+    FROM islands GROUP BY group_id, meter_id, total, island HAVING hours >= 6""",
+)
+
 MEDIAN_TOTAL = statement(
     PANEL, TOTALS, "SELECT count(*) AS totals, median(month_consumption) AS median_consumption FROM totals"
 )

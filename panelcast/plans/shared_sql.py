@@ -25,7 +25,8 @@ def decimal_comma(value: str) -> str:
 
 
 def file_lines(content: str) -> str:
-    return rf"list_filter(regexp_split_to_array(regexp_replace({content}, '^\x{{FEFF}}', ''), '\r?\n'), lambda l: l <> '')"
+    unmarked = rf"regexp_replace({content}, '^\x{{FEFF}}', '')"
+    return rf"list_filter(regexp_split_to_array({unmarked}, '\r?\n'), lambda line: line <> '')"
 
 
 def label_group_id(label: str) -> str:

@@ -51,10 +51,14 @@ def file_number(name: Column) -> Column:
     return F.regexp_extract(name, r"\A(-?[0-9]+)__", 1).try_cast("bigint")
 
 
+def decoding_tasks(files: DataFrame) -> int:
+    """How many tasks to deal files out to: decoding costs far more than their stored size suggests."""
+    return max(files.sparkSession.sparkContext.defaultParallelism, files.rdd.getNumPartitions())
+
+
 def spread(files: DataFrame) -> DataFrame:
-    """Deal files out over all cores; decoding them costs far more than their stored size suggests."""
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    return files.repartition(max(cores, files.rdd.getNumPartitions()))
+    """Deal files out evenly, large and small ones mixed."""
+    return files.repartition(decoding_tasks(files))
 
 
 def write_files(files: DataFrame, folder: str) -> DataFrame:

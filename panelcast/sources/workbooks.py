@@ -1,7 +1,7 @@
 """Training workbooks: find them, check them, and turn their three sheets into long tables.
 
 ``open_workbooks`` gives *blocks* of sheet rows that carry their workbook's headers and status, so
-everything derived from them needs no shuffle until rows from different workbooks must meet.
+each block is checked and reshaped on its own, without a join.
 """
 
 from collections.abc import Sequence
@@ -45,9 +45,14 @@ def read_workbook_folder(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def open_workbooks(workbooks: DataFrame, sheets: Sequence[str] = SHEETS) -> DataFrame:
-    """Decode the given sheets into blocks and judge each workbook. A bad file never raises."""
-    headers = F.col("headers")
-    blocks = decode_sheets(files.spread(workbooks), SHEETS, sheets)
+    """Decode the given sheets into blocks and judge each workbook. A bad file never raises.
+
+    A zip file cannot be split, but its blocks can: they are dealt out again, so that all cores
+    share the further work on a very large workbook.
+    """
+    headers, tasks = F.col("headers"), files.decoding_tasks(workbooks)
+    decoded = decode_sheets(workbooks.repartition(tasks), SHEETS, sheets)
+    blocks = decoded.repartition(tasks, "workbook_id", F.get("rows", 0)["row_no"])
     labels = headers[CONSUMPTION]
     label_count = F.size(F.array_compact(labels["texts"])) + F.size(F.array_compact(labels["numbers"]))
     distinct_groups = F.size(F.array_distinct(F.array_compact("group_ids")))

@@ -140,10 +140,10 @@ def forecast_log() -> list[tuple]:
 def submission_templates() -> list[tuple]:
     return [
         (1, "hourly", "plain.csv", "measured_at;2;1\r\n2024-10-01T00:00:00.000Z;1,0;2,0\r\n"),
-        (2, "monthly", "plain.csv", f"﻿\n5;measured_at;{HUGE_ID};5"),
+        (2, "monthly", "plain.csv", f"\ufeff\n5;measured_at;{HUGE_ID};5"),
         (3, "hourly", "../monthly ä%.csv", "measured_at; 1;01;+1;-8;Σ övrigt;;404;99999999999999999999;3;10\n"),
         (4, "monthly", "empty.csv", ""),
-        (5, "hourly", "blank.csv", "﻿\r\n\r\n"),
+        (5, "hourly", "blank.csv", "\ufeff\r\n\r\n"),
         (6, "monthly", "untimed.csv", "1;11;Measured_At\n"),
         (-7, "monthly", "_twice.csv", "measured_at;1;measured_at\n"),
     ]
@@ -156,7 +156,7 @@ def submission_files() -> list[tuple]:
     monthly = "\n".join([f"5;measured_at;{HUGE_ID};5", *(line + ";2,000000000" * 2 for line in months)])
     contents = [
         (1, hourly),
-        (2, "﻿" + monthly + "\n\n"),
+        (2, "\ufeff" + monthly + "\n\n"),
         (None, hourly),
         (404, hourly),
         (4, hourly),

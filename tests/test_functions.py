@@ -79,7 +79,7 @@ def test_only_exact_decimal_labels_name_a_group(spark):
 
 
 def test_lines_lose_only_the_leading_mark_and_their_ends(spark):
-    expected = {"﻿\r\na; b\n\n﻿c\rd\r\n \r": ["a; b", "﻿c\rd", " \r"], "": []}
+    expected = {"\ufeff\r\na; b\n\n\ufeffc\rd\r\n \r": ["a; b", "\ufeffc\rd", " \r"], "": []}
     assert_maps(spark, text.file_lines, "string", expected)
 
 

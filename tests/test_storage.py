@@ -127,7 +127,8 @@ def test_the_stored_panel_is_ordered_reported_and_accounts_for_rejects(spark, od
 
 def test_inputs_are_widened_or_refused(spark):
     narrow = frame(spark, "price_id int, measured_at timestamp_ntz, eur_per_mwh float, note string", [])
-    assert [kind for _, kind in conform(narrow, "spot_prices").dtypes] == ["bigint", "timestamp_ntz", "double", "string"]
+    widened = conform(narrow, "spot_prices")
+    assert [kind for _, kind in widened.dtypes] == ["bigint", "timestamp_ntz", "double", "string"]
     with pytest.raises(SchemaError, match="measured_at should be timestamp_ntz but is timestamp;.* is missing"):
         conform(frame(spark, "price_id bigint, measured_at timestamp", []), "spot_prices")
 

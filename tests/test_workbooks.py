@@ -69,6 +69,7 @@ def delivery(tmp_path_factory):
     return write_tables(
         tmp_path_factory.mktemp("delivery"),
         workbooks=[(number, "../same name.xlsx", content) for number, content in contents.items()],
+        meter_readings=[(1, 7, 1, ONE, 0.5, ONE), (2, 7, 2, ONE, 0.75, ONE), (3, 7, 1, TWO, 9.0, TWO)],
         spot_prices=[(1, TWO, NAN), (2, TWO, 22.0), (3, None, 1.0)],
         customer_groups=[(7, "seven", "north", "mill", "fixed"), (9, "nine", None, None, None)],
     )
@@ -100,6 +101,13 @@ def test_later_workbooks_and_rows_win_but_the_first_price_does(spark, delivery,
     ]
 
 
+def test_reported_and_metered_figures_are_compared_where_both_exist(spark, delivery):
+    assert tuples(workbooks.workbook_reconciliation(spark, delivery)) == [
+        (7, 202403, 2, 1, 1.0, 1.25, 0.25),
+        (8, 202403, 1, 0, None, None, None),
+    ]
+
+
 def test_workbooks_only_fill_the_prices_that_are_not_published(spark, delivery):
     assert tuples(workbooks.price_merge(spark, delivery)) == [
         (ONE, 11, 2, 1, 1),
@@ -122,7 +130,8 @@ def test_the_register_keeps_the_latest_delivery_whatever_is_merged_later(spark,
 @pytest.mark.parametrize("shared_strings", [False, True])
 def test_cells_come_back_exactly_as_written(spark, tmp_path, monkeypatch, shared_strings):
     monkeypatch.setattr(xlsx_module, "CELLS_PER_BLOCK", 4)
-    rows = [["12", 12, " a\n&b\t", "🔌", " "], [], [None] * 26 + [1e-7, "", ERROR_CELL], *([at, None, 0] for at in range(9))]
+    rows = [["12", 12, " a\n&b\t", "🔌", " "], [], [None] * 26 + [1e-7, "", ERROR_CELL]]
+    rows += [[at, None, 0] for at in range(9)]
     content = xlsx({"notes": rows, "groups": rows}, shared_strings)
     data_dir = write_tables(tmp_path, workbooks=[(1, "a.xlsx", content), (2, "a.xlsx", content), (3, "b", None)])
     assert tuples(workbooks.workbook_cells(spark, data_dir, str(tmp_path / "out"))) == [
