@@ -51,9 +51,8 @@ def backtest(
     """Replay the recursive forecast from past origins and summarise its error per origin and step."""
     target = history.features.target
     predicted = history.forecast(model, origins).withColumnRenamed(target, "prediction")
-    later = history.rows.where(F.col("measured_at") > time_literal(min(origins, default=None)))
-    compared = predicted.join(later.select(*PANEL_KEY, F.col(target).alias("actual")), PANEL_KEY, "left")
-    steps = compared.groupBy("origin_at", "step", "measured_at")
+    actuals = history.rows_after(origins).select(*PANEL_KEY, F.col(target).alias("actual"))
+    steps = predicted.join(actuals, PANEL_KEY, "left").groupBy("origin_at", "step", "measured_at")
     return steps.agg(*error_summary(F.col("prediction"), F.col("actual")), *aggregates)
 
 

@@ -15,10 +15,10 @@ from panelcast.functions.clock import add_hours, month_start, months_from, time_
 from panelcast.models.ensemble import TreeEnsemble
 from panelcast.operators.features import feature_columns, is_incomplete, next_row_features, with_history_features
 from panelcast.operators.horizon import hours_ahead, months_ahead, origin_rows, with_prices_or_day_before
-from panelcast.operators.panel import latest_time, newest_rows
+from panelcast.operators.panel import latest_time, newest_rows, trim_history
 from panelcast.operators.prices import with_prices
 from panelcast.operators.recursion import roll_forward, series_trails
-from panelcast.operators.splits import HOURLY_CUTOFF, month_index_cutoff, split_at
+from panelcast.operators.splits import HOURLY_CUTOFF, month_index_cutoff, split_at, validation_rows
 from panelcast.sources.scratch import materialize
 
 
@@ -39,7 +39,7 @@ class History(ABC):
         """One row per origin and step, with the features that all groups share."""
 
     @abstractmethod
-    def time_of_step(self, origin: Column, step: Column) -> Column:
+    def _time_of_step(self, origin: Column, step: Column) -> Column:
         """The time some steps after an origin."""
 
     @abstractmethod
@@ -59,6 +59,13 @@ class History(ABC):
         latest = latest_time(self.rows)
         return [self._steps_before(latest, steps) for steps in steps_back] if latest else []
 
+    def rows_after(self, origins: Sequence[datetime]) -> DataFrame:
+        """The rows within the horizon of any of the origins: what their forecasts should have said."""
+        time, is_due = F.col("measured_at"), F.lit(False)
+        for origin in map(time_literal, origins):
+            is_due |= (time > origin) & (time <= self._time_of_step(origin, F.lit(self.features.horizon)))
+        return self.rows.where(is_due)
+
     def with_features(self) -> DataFrame:
         """Every row with its features, missing ones included."""
         return with_history_features(self.rows, self.features)
@@ -72,6 +79,10 @@ class History(ABC):
         """The feature table with its ``split``. Validation rows keep their true lags."""
         return self.feature_table().withColumn("split", split_at(self.validation_start()))
 
+    def validation_table(self) -> DataFrame:
+        """Only the validation rows of ``split_table``."""
+        return validation_rows(self.split_table())
+
     def trails(self, origins: Sequence[datetime]) -> DataFrame:
         """What a forecast needs to know about each group at each origin."""
         return series_trails(self.rows, origins, self.features, self.constants)
@@ -84,7 +95,7 @@ class History(ABC):
         """
         origins = self.origins() if origins is None else sorted(set(origins))
         predicted = roll_forward(self.trails(origins), self.horizon(origins), model)
-        time = self.time_of_step(F.col("origin_at"), F.col("step")).alias("measured_at")
+        time = self._time_of_step(F.col("origin_at"), F.col("step")).alias("measured_at")
         return predicted.select("origin_at", "group_id", "step", time, self.features.target)
 
 
@@ -105,7 +116,7 @@ class HourlyHistory(History):
         priced = (with_prices_or_day_before if self.fill_prices else with_prices)(hours, self.prices)
         return priced.withColumns(hour_calendar(F.col("measured_at")))
 
-    def time_of_step(self, origin: Column, step: Column) -> Column:
+    def _time_of_step(self, origin: Column, step: Column) -> Column:
         return add_hours(origin, step)
 
     def _steps_before(self, moment: datetime, steps: int) -> datetime:
@@ -115,12 +126,20 @@ class HourlyHistory(History):
         rows = with_history_features(with_prices(self.rows, self.prices), self.features)
         return rows.withColumns(hour_calendar(F.col("measured_at")))
 
+    def since(self, start: datetime | None) -> Self:
+        """Just enough of the history for features and forecasts from ``start`` on."""
+        return replace(self, rows=trim_history(self.rows, start, self.features.depth))
+
+    def validation_table(self) -> DataFrame:
+        return validation_rows(self.since(self.cutoff).split_table())
+
     def trails(self, origins: Sequence[datetime]) -> DataFrame:
-        return series_trails(with_prices(self.rows, self.prices), origins, self.features, self.constants)
+        needed = self.since(min(origins, default=None)).rows
+        return series_trails(with_prices(needed, self.prices), origins, self.features, self.constants)
 
     def next_hour_features(self, origin: datetime | None = None) -> DataFrame:
         """Each group's feature row for the hour after ``origin``, or else after its own last row."""
-        known = with_prices(self.until(origin).rows if origin else self.rows, self.prices)
+        known = with_prices(self.until(origin).since(origin).rows if origin else self.rows, self.prices)
         next_hour = add_hours(time_literal(origin) if origin else F.max("measured_at"), 1)
         return (
             newest_rows(known, self.features.depth)
@@ -144,7 +163,7 @@ class MonthlyHistory(History):
     def horizon(self, origins: Sequence[datetime]) -> DataFrame:
         return months_ahead(origin_rows(self.rows.sparkSession, origins), self.features.horizon)
 
-    def time_of_step(self, origin: Column, step: Column) -> Column:
+    def _time_of_step(self, origin: Column, step: Column) -> Column:
         return month_start(origin, step)
 
     def _steps_before(self, moment: datetime, steps: int) -> datetime:

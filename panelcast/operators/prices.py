@@ -32,7 +32,8 @@ def with_prices(rows: DataFrame, prices: DataFrame) -> DataFrame:
 
     A time that ``prices`` holds twice doubles the row, so pass ``first_prices`` to keep the grain.
     """
-    return rows.join(prices.withColumn("eur_per_mwh", nan_to_null("eur_per_mwh")), "measured_at", "left")
+    cleaned = prices.withColumn("eur_per_mwh", nan_to_null("eur_per_mwh"))
+    return rows.drop("eur_per_mwh").join(cleaned, "measured_at", "left")
 
 
 def merge_price_offers(published: DataFrame, workbook_prices: DataFrame) -> DataFrame:

@@ -8,18 +8,11 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from panelcast.feature_sets import HOURLY, FeatureSet
+from panelcast.feature_sets import FeatureSet
 from panelcast.models.boosting import TrainedModel
 from panelcast.models.ensemble import TreeEnsemble
 from panelcast.operators.history import HourlyHistory, MonthlyHistory
-from panelcast.operators.panel import (
-    PANEL_KEY,
-    build_panel,
-    distinct_readings,
-    latest_time,
-    sum_by_month,
-    trim_history,
-)
+from panelcast.operators.panel import PANEL_KEY, build_panel, distinct_readings, latest_time, sum_by_month
 from panelcast.operators.prices import first_prices
 from panelcast.sources.filesystem import fingerprint
 from panelcast.sources.schemas import read_input
@@ -82,15 +75,10 @@ class Inputs:
         return HourlyHistory(rows=self.panel, prices=self.prices)
 
     def hourly_origins(self, hours_back: Sequence[int] = (0,)) -> list[datetime]:
-        """Times that many hours before the latest reading; none without readings."""
+        """``hourly.origins``, found from the time column of the raw readings alone."""
         latest = latest_time(self.readings)
         return [latest - timedelta(hours=hours) for hours in hours_back] if latest else []
 
-    def hourly_since(self, *starts: datetime) -> HourlyHistory:
-        """Just enough hourly history for features and forecasts from the earliest of ``starts`` on."""
-        needed = trim_history(self.readings, min(starts, default=None), HOURLY.depth)
-        return HourlyHistory(rows=build_panel(needed), prices=self.prices)
-
     @cached_property
     def monthly(self) -> MonthlyHistory:
         """The monthly history, stored at once: it is small, and its users read it several times."""

@@ -113,8 +113,7 @@ def monthly_training_sets(spark: SparkSession, data_dir: str, output_dir: str |
 def next_hour_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every group's features for the first hour after the history; missing ones stay null."""
     inputs = Inputs(spark, data_dir)
-    origins = inputs.hourly_origins()
-    return inputs.hourly_since(*origins).next_hour_features(*origins)
+    return inputs.hourly.next_hour_features(latest_time(inputs.readings))
 
 
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:

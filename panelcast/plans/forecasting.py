@@ -9,7 +9,6 @@ from panelcast.feature_sets import HOURLY, MONTHLY
 from panelcast.functions.clock import month_index, month_start, time_literal
 from panelcast.functions.numbers import nan_to_null
 from panelcast.functions.text import category
-from panelcast.models.ensemble import TreeEnsemble
 from panelcast.models.scoring import prediction
 from panelcast.operators.forecast_log import logged_forecasts
 from panelcast.operators.horizon import hours_ahead, months_ahead
@@ -57,12 +56,6 @@ def score_monthly(
     return Outputs(spark, output_dir).write("monthly_scores", scored)
 
 
-def next_hours(inputs: Inputs, model: TreeEnsemble) -> DataFrame:
-    """The hourly forecast from the latest reading, built from only as much history as it needs."""
-    origins = inputs.hourly_origins()
-    return inputs.hourly_since(*origins).forecast(model, origins)
-
-
 def forecast_hourly(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, model_path: str | None = None
 ) -> DataFrame:
@@ -71,7 +64,7 @@ def forecast_hourly(
     Predictions feed later lags and rolling statistics. Prices are looked up, never predicted.
     """
     inputs = Inputs(spark, data_dir)
-    forecast = next_hours(inputs, inputs.stored_model(HOURLY, model_path))
+    forecast = inputs.hourly.forecast(inputs.stored_model(HOURLY, model_path), inputs.hourly_origins())
     return Outputs(spark, output_dir).write("hourly_forecast", forecast).drop("origin_at")
 
 
@@ -89,8 +82,7 @@ def forecast_monthly(
 def forecast_with_price_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the 48-hour forecast beside one in which unknown prices repeat the day before, not 0."""
     inputs = Inputs(spark, data_dir)
-    origins, model = inputs.hourly_origins(), inputs.stored_model(HOURLY)
-    history = inputs.hourly_since(*origins)
+    history, origins, model = inputs.hourly, inputs.hourly_origins(), inputs.stored_model(HOURLY)
     trails = materialize(history.trails(origins))
     filled_horizon = replace(history, fill_prices=True).horizon(origins)
     plain = roll_forward(trails, history.horizon(origins), model).withColumnRenamed(HOURLY.target, "plain")
@@ -106,8 +98,7 @@ def regional_purchase_plan(spark: SparkSession, data_dir: str, model_path: str |
     Hours without a published price are forecast and valued at the price of the day before.
     """
     inputs = Inputs(spark, data_dir)
-    origins = inputs.hourly_origins()
-    history = replace(inputs.hourly_since(*origins), fill_prices=True)
+    history, origins = replace(inputs.hourly, fill_prices=True), inputs.hourly_origins()
     return (
         history.forecast(inputs.stored_model(HOURLY, model_path), origins)
         .join(inputs.table("customer_groups"), "group_id", "left")

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from panelcast.feature_sets import HOURLY
 from panelcast.operators.forecast_log import logged_forecasts
 from panelcast.plans.context import Inputs, Outputs
+from panelcast.sources.filesystem import child_names, create_json
 from panelcast.sources.scratch import materialize
-from panelcast.sources.table import VersionedFolder
 from panelcast.sources.workbooks import unpack_workbooks
 from panelcast.streaming import feeds, readings
 from panelcast.streaming.workbooks import LiveWorkbookPanel
@@ -19,15 +19,21 @@ from panelcast.streaming.workbooks import LiveWorkbookPanel
 REPLAY_BATCHES = 3
 
 
+def _reading_folder(inputs: Inputs, inbox: str) -> str:
+    """The readings' own folder or, if it has too few files for several batches, a copy cut by arrival."""
+    spark = inputs.spark
+    if len(inputs.readings.inputFiles()) >= REPLAY_BATCHES:
+        return inputs.path("meter_readings")
+    receipt = f"_copied_{inputs.fingerprint('meter_readings')}.json"
+    if receipt not in child_names(spark, inbox):
+        files = REPLAY_BATCHES * spark.sparkContext.defaultParallelism
+        inputs.readings.repartitionByRange(files, "received_at", "reading_id").write.parquet(inbox, mode="append")
+        create_json(spark, f"{inbox}/{receipt}", {"source": inputs.path("meter_readings")})
+    return inbox
+
+
 def _replay_readings(inputs: Inputs, live: feeds.LiveTable) -> DataFrame:
-    """Stream the readings' own files or, if they are too few for several batches, a copy cut by arrival."""
-    spark, folder = inputs.spark, inputs.path("meter_readings")
-    if len(inputs.readings.inputFiles()) < REPLAY_BATCHES:
-        inbox = VersionedFolder(spark, f"{live.table.path}/inbox")
-        if not inbox.exists():
-            files = REPLAY_BATCHES * spark.sparkContext.defaultParallelism
-            inbox.publish(inputs.readings.repartitionByRange(files, "received_at", "reading_id").write.parquet)
-        folder = inbox.current_folder()
+    spark, folder = inputs.spark, _reading_folder(inputs, f"{live.table.path}/inbox")
     stream = feeds.reading_stream(spark, folder, feeds.files_per_batch(spark, folder, REPLAY_BATCHES))
     feeds.follow(stream, live).awaitTermination()
     return live.table.read()

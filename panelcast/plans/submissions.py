@@ -15,12 +15,12 @@ from panelcast.feature_sets import HOURLY, MONTHLY, FeatureSet
 from panelcast.functions.clock import iso_text
 from panelcast.functions.text import TIME_LABEL, line_fields
 from panelcast.models.boosting import QUICK_FIT, BoostingSettings, TrainedModel
+from panelcast.models.ensemble import TreeEnsemble
 from panelcast.operators.evaluation import validation_report
 from panelcast.operators.export import render_submissions
 from panelcast.operators.history import History, HourlyHistory, MonthlyHistory
-from panelcast.operators.panel import PANEL_KEY, sum_by_month
+from panelcast.operators.panel import sum_by_month
 from panelcast.plans.context import Inputs, Outputs, report
-from panelcast.plans.forecasting import next_hours
 from panelcast.plans.training import train
 from panelcast.plans.workbooks import load_workbook_folder
 from panelcast.session import run_together
@@ -50,22 +50,15 @@ class _Run:
         renamed = stored.withColumnRenamed(features.target, "prediction")
         return renamed.withColumn("grain", F.lit(features.grain))
 
-    def train_and_forecast(
-        self, features: FeatureSet, open_history: Callable[[], History], settings: BoostingSettings
-    ) -> DataFrame:
-        """Train, save and validate one grain's model, then store the saved model's forecast."""
+    def model(self, features: FeatureSet, history: Callable[[], History], settings: BoostingSettings) -> TreeEnsemble:
+        """Train, save and validate one grain's model, and return it as saved."""
         table = self.outputs.model_table(features)
-
-        def build() -> DataFrame:
-            history = open_history()
-            if not table.was_built_from(self.fingerprint):
-                rows, model = train(history, settings)
-                model.save(table)
-                report(table, "validation", validation_report(rows, model))
-                table.annotate(built_from=self.fingerprint)
-            return history.forecast(TrainedModel.load(table, features).ensemble)
-
-        return self.forecast(features, build)
+        if not table.was_built_from(self.fingerprint):
+            rows, model = train(history(), settings)
+            model.save(table)
+            report(table, "validation", validation_report(rows, model))
+            table.annotate(built_from=self.fingerprint)
+        return TrainedModel.load(table, features).ensemble
 
     def validation(self, features: FeatureSet) -> dict[str, Any]:
         return self.outputs.model_table(features).properties()["validation"]
@@ -102,7 +95,8 @@ def hourly_submission(
     inputs = Inputs(spark, data_dir)
     history, templates = inputs.hourly, inputs.templates(template_dir)
     run = _Run(Outputs(spark, output_dir), f"{inputs.fingerprint('meter_readings', 'spot_prices')} {settings}")
-    forecast = run.train_and_forecast(HOURLY, history.stored, settings)
+    model = run.model(HOURLY, lambda: history, settings)
+    forecast = run.forecast(HOURLY, lambda: history.forecast(model, inputs.hourly_origins()))
     return run.read_cells(run.write_files(forecast, templates))
 
 
@@ -117,7 +111,8 @@ def monthly_submission(
     inputs = Inputs(spark, data_dir)
     templates = inputs.templates(template_dir)
     run = _Run(Outputs(spark, output_dir), f"{inputs.fingerprint('meter_readings')} {settings}")
-    forecast = run.train_and_forecast(MONTHLY, lambda: inputs.monthly, settings)
+    model = run.model(MONTHLY, lambda: inputs.monthly, settings)
+    forecast = run.forecast(MONTHLY, lambda: inputs.monthly.forecast(model))
     return run.read_cells(run.write_files(forecast, templates))
 
 
@@ -133,10 +128,11 @@ def stored_model_submissions(
     trees, templates = model_path or inputs.path("model_trees"), inputs.templates(template_dir)
     sources = [inputs.path("meter_readings"), inputs.path("spot_prices"), trees]
     run = _Run(Outputs(spark, output_dir), fingerprint(spark, sources))
+    for_hours, for_months = (inputs.stored_model(features, trees) for features in (HOURLY, MONTHLY))
     hourly, monthly = run_together(
         spark,
-        lambda: run.forecast(HOURLY, lambda: next_hours(inputs, inputs.stored_model(HOURLY, trees))),
-        lambda: run.forecast(MONTHLY, lambda: inputs.monthly.forecast(inputs.stored_model(MONTHLY, trees))),
+        lambda: run.forecast(HOURLY, lambda: inputs.hourly.forecast(for_hours, inputs.hourly_origins())),
+        lambda: run.forecast(MONTHLY, lambda: inputs.monthly.forecast(for_months)),
     )
     listing = run.write_files(hourly.unionByName(monthly), templates)
     return run.read_lines(listing).select("template_id", "line_no", "line")
@@ -159,20 +155,25 @@ def forecast_workbooks(
         load_workbook_folder(spark, workbook_dir, output_dir)
         table.annotate(built_from=delivery)
 
-    panel = table.read().select(*PANEL_KEY, "consumption")
-    hours = HourlyHistory(rows=panel, prices=outputs.table("prices").read())
-    months = MonthlyHistory(rows=sum_by_month(panel))
     run = _Run(outputs, f"{delivery} {settings}")
+
+    def train_and_forecast(history: History) -> DataFrame:
+        model = run.model(history.features, lambda: history, settings)
+        return run.forecast(history.features, lambda: history.forecast(model))
+
+    totals = outputs.table("panel_by_month").build_once(delivery, lambda: sum_by_month(table.read()))
     hourly, monthly = run_together(
         spark,
-        lambda: run.train_and_forecast(HOURLY, lambda: hours, settings),
-        lambda: run.train_and_forecast(MONTHLY, months.stored, settings),
+        lambda: train_and_forecast(HourlyHistory(rows=table.read(), prices=outputs.table("prices").read())),
+        lambda: train_and_forecast(MonthlyHistory(rows=totals)),
     )
     listing = run.write_files(hourly.unionByName(monthly), templates)
+    return _describe_files(listing, run.validation(HOURLY), run.validation(MONTHLY))
+
 
-    is_hourly, of_hours, of_months = F.col("grain") == HOURLY.grain, *map(run.validation, (HOURLY, MONTHLY))
+def _describe_files(listing: DataFrame, hourly: dict[str, Any], monthly: dict[str, Any]) -> DataFrame:
     validation = [
-        F.when(is_hourly, of_hours[name]).otherwise(of_months[name]).cast(kind).alias(name)
+        F.when(F.col("grain") == HOURLY.grain, hourly[name]).otherwise(monthly[name]).cast(kind).alias(name)
         for name, kind in _VALIDATION_TYPES.items()
     ]
     return listing.select(

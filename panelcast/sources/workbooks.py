@@ -45,7 +45,7 @@ def read_workbook_folder(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def open_workbooks(workbooks: DataFrame, sheets: Sequence[str] = SHEETS) -> DataFrame:
-    """Decode the given sheets into blocks and judge each workbook. A bad file never raises.
+    """Decode the given sheets into blocks with each workbook's status. A bad file never raises.
 
     A zip file cannot be split, but its blocks can: they are dealt out again, so that all cores
     share the further work on a very large workbook.

@@ -61,10 +61,10 @@ class ReadingLog:
         return batch.unionByName(earlier.drop("ym_index"))
 
     def surrounding(self, batch: DataFrame, depth: int) -> DataFrame:
-        """``batch`` plus the logged readings from at least ``depth`` hours of each group before it on."""
+        """``batch`` plus the logged readings that follow its earliest time or lie within ``depth`` rows before."""
         months = self._months()
-        start = months and batch.agg(F.min("measured_at")).first()[0]
-        if not start:
+        start = batch.agg(F.min("measured_at")).first()[0] if months else None
+        if start is None:
             return batch
         return batch.unionByName(trim_history(self._read(months), start, depth).drop("ym_index"))
 
