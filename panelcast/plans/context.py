@@ -2,7 +2,6 @@
 
 import logging
 from collections.abc import Sequence
-from datetime import datetime, timedelta
 from functools import cached_property
 from typing import Any
 
@@ -12,7 +11,7 @@ from panelcast.feature_sets import FeatureSet
 from panelcast.models.boosting import TrainedModel
 from panelcast.models.ensemble import TreeEnsemble
 from panelcast.operators.history import HourlyHistory, MonthlyHistory
-from panelcast.operators.panel import PANEL_KEY, build_panel, distinct_readings, latest_time, sum_by_month
+from panelcast.operators.panel import PANEL_KEY, build_panel, distinct_readings, sum_by_month
 from panelcast.operators.prices import first_prices
 from panelcast.sources.filesystem import fingerprint
 from panelcast.sources.schemas import read_input
@@ -72,12 +71,13 @@ class Inputs:
 
     @cached_property
     def hourly(self) -> HourlyHistory:
+        """The hourly history, laid out for a pass over all of it."""
         return HourlyHistory(rows=self.panel, prices=self.prices)
 
-    def hourly_origins(self, hours_back: Sequence[int] = (0,)) -> list[datetime]:
-        """``hourly.origins``, found from the time column of the raw readings alone."""
-        latest = latest_time(self.readings)
-        return [latest - timedelta(hours=hours) for hours in hours_back] if latest else []
+    @cached_property
+    def hourly_for_forecasts(self) -> HourlyHistory:
+        """The same history straight from the scan, for jobs that skip all but its end."""
+        return HourlyHistory(rows=build_panel(self.readings), prices=self.prices)
 
     @cached_property
     def monthly(self) -> MonthlyHistory:

@@ -112,8 +112,8 @@ def monthly_training_sets(spark: SparkSession, data_dir: str, output_dir: str |
 
 def next_hour_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every group's features for the first hour after the history; missing ones stay null."""
-    inputs = Inputs(spark, data_dir)
-    return inputs.hourly.next_hour_features(latest_time(inputs.readings))
+    history = Inputs(spark, data_dir).hourly_for_forecasts
+    return history.next_hour_features(latest_time(history.rows))
 
 
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -64,7 +64,7 @@ def forecast_hourly(
     Predictions feed later lags and rolling statistics. Prices are looked up, never predicted.
     """
     inputs = Inputs(spark, data_dir)
-    forecast = inputs.hourly.forecast(inputs.stored_model(HOURLY, model_path), inputs.hourly_origins())
+    forecast = inputs.hourly_for_forecasts.forecast(inputs.stored_model(HOURLY, model_path))
     return Outputs(spark, output_dir).write("hourly_forecast", forecast).drop("origin_at")
 
 
@@ -82,7 +82,8 @@ def forecast_monthly(
 def forecast_with_price_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the 48-hour forecast beside one in which unknown prices repeat the day before, not 0."""
     inputs = Inputs(spark, data_dir)
-    history, origins, model = inputs.hourly, inputs.hourly_origins(), inputs.stored_model(HOURLY)
+    history, model = inputs.hourly_for_forecasts, inputs.stored_model(HOURLY)
+    origins = history.origins()
     trails = materialize(history.trails(origins))
     filled_horizon = replace(history, fill_prices=True).horizon(origins)
     plain = roll_forward(trails, history.horizon(origins), model).withColumnRenamed(HOURLY.target, "plain")
@@ -98,7 +99,8 @@ def regional_purchase_plan(spark: SparkSession, data_dir: str, model_path: str |
     Hours without a published price are forecast and valued at the price of the day before.
     """
     inputs = Inputs(spark, data_dir)
-    history, origins = replace(inputs.hourly, fill_prices=True), inputs.hourly_origins()
+    history = replace(inputs.hourly_for_forecasts, fill_prices=True)
+    origins = history.origins()
     return (
         history.forecast(inputs.stored_model(HOURLY, model_path), origins)
         .join(inputs.table("customer_groups"), "group_id", "left")

@@ -89,7 +89,7 @@ def reforecast_after_corrections(spark: SparkSession, data_dir: str, output_dir:
     The origin stays where it was, so corrections after it do not count.
     """
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
-    model, origins = inputs.stored_model(HOURLY), inputs.hourly_origins()
+    model, origins = inputs.stored_model(HOURLY), inputs.hourly_for_forecasts.origins()
     panel, table = _StoredPanel(inputs, outputs), outputs.table("corrected_hourly_forecast", ["group_id", "step"])
     history = HourlyHistory(rows=panel.uncorrected, prices=inputs.prices)
 

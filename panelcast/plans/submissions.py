@@ -93,10 +93,10 @@ def hourly_submission(
 ) -> DataFrame:
     """Train on the readings, forecast 48 hours and write a file per hourly template; return its cells."""
     inputs = Inputs(spark, data_dir)
-    history, templates = inputs.hourly, inputs.templates(template_dir)
+    templates = inputs.templates(template_dir)
     run = _Run(Outputs(spark, output_dir), f"{inputs.fingerprint('meter_readings', 'spot_prices')} {settings}")
-    model = run.model(HOURLY, lambda: history, settings)
-    forecast = run.forecast(HOURLY, lambda: history.forecast(model, inputs.hourly_origins()))
+    model = run.model(HOURLY, lambda: inputs.hourly, settings)
+    forecast = run.forecast(HOURLY, lambda: inputs.hourly_for_forecasts.forecast(model))
     return run.read_cells(run.write_files(forecast, templates))
 
 
@@ -131,7 +131,7 @@ def stored_model_submissions(
     for_hours, for_months = (inputs.stored_model(features, trees) for features in (HOURLY, MONTHLY))
     hourly, monthly = run_together(
         spark,
-        lambda: run.forecast(HOURLY, lambda: inputs.hourly.forecast(for_hours, inputs.hourly_origins())),
+        lambda: run.forecast(HOURLY, lambda: inputs.hourly_for_forecasts.forecast(for_hours)),
         lambda: run.forecast(MONTHLY, lambda: inputs.monthly.forecast(for_months)),
     )
     listing = run.write_files(hourly.unionByName(monthly), templates)

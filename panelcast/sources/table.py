@@ -10,7 +10,7 @@ import uuid
 from collections.abc import Callable, Sequence
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -111,12 +111,12 @@ class Table(VersionedFolder):
                 return rows
             return rows.join(matching.distinct(), matching.columns, "semi").select(rows.columns)
 
-        stored = scan(StructType.fromJson(state["schema"]), [state["snapshot"]]).drop("version")
-        if not state["changes"]:
-            return stored
-        changes = scan(_change_schema(state), state["changes"])
-        unchanged = stored.join(changes.select(state["key"]), state["key"], "anti").select(stored.columns)
-        return unchanged.unionByName(_newest(changes, state).where("NOT _deleted").drop("_deleted"))
+        rows = scan(StructType.fromJson(state["schema"]), [state["snapshot"]])
+        if state["changes"]:
+            changes = scan(_change_schema(state), state["changes"])
+            written = rows.unionByName(changes.where("NOT _deleted").drop("_deleted"))
+            rows = _not_superseded(written, changes, state["key"])
+        return rows.drop("version")
 
     def replace(self, rows: DataFrame, **properties: Any) -> DataFrame:
         """Make ``rows`` the table's content and return them as stored."""
@@ -165,7 +165,8 @@ class Table(VersionedFolder):
         if sum(changed) > MAX_CHANGED_SHARE * stored:
             self.replace(self.read(), **state["properties"])
         else:
-            folded = _newest(self._scan(_change_schema(state), state["changes"]), state)
+            changes = self._scan(_change_schema(state), state["changes"])
+            folded = _not_superseded(changes, changes, self.key).drop("version")
             self._commit({**state, "changes": [self._write(folded)]})
 
     def _write(self, rows: DataFrame) -> str:
@@ -183,8 +184,7 @@ def _change_schema(state: dict[str, Any]) -> StructType:
     return StructType.fromJson(state["schema"]).add("_deleted", "boolean")
 
 
-def _newest(changes: DataFrame, state: dict[str, Any]) -> DataFrame:
-    if len(state["changes"]) > 1:
-        recency = F.row_number().over(Window.partitionBy(state["key"]).orderBy(F.desc("version")))
-        changes = changes.withColumn("_recency", recency).where("_recency = 1")
-    return changes.drop("version", "_recency")
+def _not_superseded(rows: DataFrame, changes: DataFrame, key: list[str]) -> DataFrame:
+    same_key = (f"own.`{name}` = later.`{name}`" for name in key)
+    is_superseded = F.expr(" AND ".join([*same_key, "own.version < later.version"]))
+    return rows.alias("own").join(changes.alias("later"), is_superseded, "anti")
