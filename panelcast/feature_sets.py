@@ -102,5 +102,9 @@ def monthly_feature_set(lags: Sequence[int] = (1, 12), horizon: int = 12) -> Fea
     return FeatureSet("monthly", "month_consumption", horizon, names, every)
 
 
+# The 16 standard hourly features, in order: group_id, hour, dayofweek, month, year, is_weekend, hour_sin,
+# hour_cos, lag_1, lag_24, lag_168, rolling_24h_mean, rolling_24h_std, eur_per_mwh, price_lag_1, price_lag_24.
 HOURLY = hourly_feature_set()
+
+# The 6 standard monthly features, in order: group_id, year, month, ym_index, lag_1m, lag_12m.
 MONTHLY = monthly_feature_set()

@@ -31,7 +31,10 @@ def template_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def submission_read(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, submission_dir: str | None = None
 ) -> DataFrame:
-    """Read a folder of forecast files into one stored long table, and quarantine unusable lines."""
+    """Read a folder of forecast files into one stored long table, and quarantine unusable lines.
+
+    One row per file, line and group column. A line needs as many fields as its header and a real time.
+    """
     outputs = Outputs(spark, output_dir)
     folder = submission_dir or submissions.unpack_submissions(
         Inputs(spark, data_dir).table("submission_files"), f"{scratch_folder(spark)}/submissions"
@@ -46,13 +49,21 @@ def submission_read(
 
 
 def submission_validate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check every forecast file against its template and the output format."""
+    """Check every forecast file against its template and the output format.
+
+    ``status`` is the first that applies of no_template, empty, bad_header, ragged, bad_length,
+    bad_time, bad_sequence, bad_number and ok.
+    """
     inputs = Inputs(spark, data_dir)
     return submissions.validate_submissions(inputs.table("submission_files"), inputs.templates())
 
 
 def pivot_wide(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reshape each logged run to one row per time with a value per group, in pages of 112 groups."""
+    """Reshape each logged run to one row per time with a value per group, in pages of 112 groups.
+
+    Pages keep a row's width bounded however many groups there are. ``group_ids`` and ``predictions``
+    run in parallel, with null where a group has no value at that time.
+    """
     forecasts = logged_forecasts(Inputs(spark, data_dir).table("forecast_log"))
     return pivot_pages(forecasts, RUN_KEY, "prediction").withColumnRenamed("values", "predictions")
 
@@ -60,7 +71,11 @@ def pivot_wide(spark: SparkSession, data_dir: str) -> DataFrame:
 def eu_csv_sink(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, line_end: str = CRLF
 ) -> DataFrame:
-    """Publish the forecast log as a folder of European CSV files and return the line of each entry."""
+    """Publish the forecast log as a folder of European CSV files and return the line of each entry.
+
+    A rerun replaces the folder in one step; ``VersionedFolder.current_folder`` gives the files in
+    force.
+    """
     columns = [*RUN_KEY, *PANEL_KEY, "prediction"]
     entries = Inputs(spark, data_dir).table("forecast_log").select("forecast_id", *columns).distinct()
     texts = materialize(entries.select("forecast_id", *eu_csv.eu_text_columns(entries.select(columns))))
@@ -76,7 +91,11 @@ def export_submissions(
     template_dir: str | None = None,
     line_end: str = CRLF,
 ) -> DataFrame:
-    """Write one forecast file per template and logged run of its grain, and return the written lines."""
+    """Write one forecast file per template and logged run of its grain, and return the written lines.
+
+    Columns follow the template. A label that names no forecast group gets zeros, and a time that a
+    forecast group lacks gets ``nan``. Files are named after their origin and template.
+    """
     inputs, folder = Inputs(spark, data_dir), Outputs(spark, output_dir).path("submissions")
     forecasts, templates = run_together(
         spark,

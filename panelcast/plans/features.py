@@ -28,7 +28,10 @@ FEATURE_RANK_ERROR = 0.0025
 
 
 def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every distinct reading the calendar, cyclical and month columns of its time."""
+    """Give every distinct reading the calendar, cyclical and month columns of its time.
+
+    A reading without a time keeps its row, with ``is_weekend`` 0 and the other columns null.
+    """
     time = F.col("measured_at")
     months = {
         "ym_index": month_index(time),
@@ -60,7 +63,11 @@ def price_lags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hourly_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the model-ready hourly table: consumption and its 16 features, complete rows only."""
+    """Store the model-ready hourly table: consumption and its 16 features, complete rows only.
+
+    The features are the group id, the calendar, consumption 1, 24 and 168 rows earlier, its mean and
+    deviation over the previous 24 rows, and the price now and 1 and 24 rows earlier.
+    """
     rows = Inputs(spark, data_dir).hourly.feature_table()
     return Outputs(spark, output_dir).write("hourly_features", rows, features=HOURLY.names)
 
@@ -81,7 +88,11 @@ def monthly_lag_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def incomplete_rows_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how many rows each group loses before hourly training, and why."""
+    """Show how many rows each group loses before hourly training, and why.
+
+    A row is in the warm-up before the longest lag, or lacks its target, a lag, the rolling statistics
+    or a price, or is complete. The six counts add up to ``panel_rows``.
+    """
     inputs = Inputs(spark, data_dir)
     return incomplete_row_counts(with_prices(inputs.panel, inputs.prices), HOURLY)
 
@@ -117,7 +128,11 @@ def next_hour_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare each hourly feature's spread, and its link to consumption, between the two splits."""
+    """Compare each hourly feature's spread, and its link to consumption, between the two splits.
+
+    One row per split and feature. A large shift warns that the model is being used outside the
+    conditions that it was trained on.
+    """
     names = [name for name in HOURLY.names if name != "group_id"]
     return describe_features(Inputs(spark, data_dir).hourly.split_table(), names, HOURLY.target)
 

@@ -113,7 +113,11 @@ def regional_purchase_plan(spark: SparkSession, data_dir: str, model_path: str |
 
 
 def prediction_writeback(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Extend the monthly history by 12 months, filled by key from the latest logged monthly run."""
+    """Extend the monthly history by 12 months, filled by key from the latest logged monthly run.
+
+    ``source`` is history, forecast, or open for a month without a usable prediction. Predictions never
+    overwrite history or add rows.
+    """
     inputs = Inputs(spark, data_dir)
     log = inputs.table("forecast_log").where(F.col("grain") == MONTHLY.grain)
     latest_run = log.where(F.col("origin_at") == log.agg(F.max("origin_at")).scalar())

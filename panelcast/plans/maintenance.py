@@ -44,7 +44,11 @@ class _StoredPanel:
 
 
 def panel_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the panel and merge the corrections into it; ``outcome`` is kept, updated or inserted."""
+    """Store the panel and merge the corrections into it; ``outcome`` is kept, updated or inserted.
+
+    Of several corrections for one hour, the one issued last wins. One without a value withdraws the
+    stored value and keeps the row.
+    """
     panel = _StoredPanel(Inputs(spark, data_dir), Outputs(spark, output_dir))
     panel.merge()
     return panel.table.read().drop("issued_at")
@@ -109,7 +113,11 @@ def reforecast_after_corrections(spark: SparkSession, data_dir: str, output_dir:
 def latest_forecast_upsert(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = SERVING_BATCHES
 ) -> DataFrame:
-    """Merge the forecast log, batch by batch as it was written, into a table of the newest forecasts."""
+    """Merge the forecast log, batch by batch as it was written, into a table of the newest forecasts.
+
+    Per grain, group and time the latest origin wins, then the last entry. A failed prediction never
+    erases an older one.
+    """
     log = Inputs(spark, data_dir).table("forecast_log")
     serving = Outputs(spark, output_dir).table("latest_forecasts", SERVING_KEY)
     first, last = log.agg(F.min("forecast_id"), F.max("forecast_id")).fillna(0).first()

@@ -19,12 +19,19 @@ def panel_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def series_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Number the groups and show how much history each has, and whether that fills the longest lags."""
+    """Number the groups and show how much history each has, and whether that fills the longest lags.
+
+    ``hours_behind`` is the distance from a group's last reading to the panel's, so a large value means
+    that its forecast starts from stale lags.
+    """
     return profiles.describe_series(Inputs(spark, data_dir).readings)
 
 
 def series_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every stretch without a value inside a series, split into null and absent hours."""
+    """List every stretch without a value inside a series, split into null and absent hours.
+
+    Null hours only make features missing. Absent hours also shift every lag that spans them.
+    """
     return find_gaps(Inputs(spark, data_dir).panel)
 
 
@@ -46,13 +53,20 @@ def global_median(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monthly_spot_cost(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each group's hourly consumption cost at spot prices, month by month."""
+    """What each group's hourly consumption cost at spot prices, month by month.
+
+    Monthly meter readings cannot be priced by the hour and are left out. Hours without a price are
+    counted, but add nothing to the cost.
+    """
     inputs = Inputs(spark, data_dir)
     return profiles.spot_cost(with_prices(inputs.panel, inputs.prices))
 
 
 def weekly_load_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each group's mean, median and peak consumption for every hour of the week."""
+    """Each group's mean, median and peak consumption for every hour of the week.
+
+    This is the pattern that the calendar features let the model learn. Monday is day 0.
+    """
     return profiles.weekly_pattern(Inputs(spark, data_dir).panel)
 
 

@@ -52,7 +52,10 @@ def stream_monthly_totals(spark: SparkSession, data_dir: str, output_dir: str |
 
 
 def stream_hourly_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Keep the hourly feature table current from a stream of readings."""
+    """Keep the hourly feature table current from a stream of readings.
+
+    A late reading changes or inserts an hour, so the 168 rows after it are revised, added or removed.
+    """
     inputs, path = Inputs(spark, data_dir), Outputs(spark, output_dir).path("live_hourly_features")
     return _replay_readings(inputs, readings.LiveHourlyFeatures(spark, path, inputs.prices))
 
@@ -65,7 +68,10 @@ def stream_next_hour_forecast(spark: SparkSession, data_dir: str, output_dir: st
 
 
 def stream_forecast_error(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Track each logged hourly forecast's error per group as the actual readings arrive."""
+    """Track each logged hourly forecast's error per group as the actual readings arrive.
+
+    Errors compare whole group hours, so a late reading revises the hour's actual and the run's error.
+    """
     inputs, path = Inputs(spark, data_dir), Outputs(spark, output_dir).path("live_forecast_error")
     forecasts = logged_forecasts(inputs.table("forecast_log").where(F.col("grain") == HOURLY.grain))
     return _replay_readings(inputs, readings.LiveForecastError(spark, path, materialize(forecasts)))
@@ -74,7 +80,10 @@ def stream_forecast_error(spark: SparkSession, data_dir: str, output_dir: str |
 def stream_workbook_panel(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, workbook_dir: str | None = None
 ) -> DataFrame:
-    """Merge each workbook that appears in a folder into the stored long readings."""
+    """Merge each workbook that appears in a folder into the stored long readings.
+
+    The latest delivery wins whatever the order of arrival. Rejected workbooks are quarantined.
+    """
     inputs, path = Inputs(spark, data_dir), Outputs(spark, output_dir).path("live_workbook_panel")
     live = LiveWorkbookPanel(spark, path)
     folder = workbook_dir or unpack_workbooks(inputs.table("workbooks"), f"{path}/inbox")

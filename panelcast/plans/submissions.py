@@ -91,7 +91,11 @@ def hourly_submission(
     template_dir: str | None = None,
     settings: BoostingSettings = QUICK_FIT,
 ) -> DataFrame:
-    """Train on the readings, forecast 48 hours and write a file per hourly template; return its cells."""
+    """Train on the readings, forecast 48 hours and write a file per hourly template; return its cells.
+
+    The model, its validation error and the long forecast of all groups are stored beside the files. The
+    result is read back from the files: one row per template, step and group label.
+    """
     inputs = Inputs(spark, data_dir)
     templates = inputs.templates(template_dir)
     run = _Run(Outputs(spark, output_dir), f"{inputs.fingerprint('meter_readings', 'spot_prices')} {settings}")
@@ -107,7 +111,11 @@ def monthly_submission(
     template_dir: str | None = None,
     settings: BoostingSettings = QUICK_FIT,
 ) -> DataFrame:
-    """Train on the readings, forecast 12 months and write a file per monthly template; return its cells."""
+    """Train on the readings, forecast 12 months and write a file per monthly template; return its cells.
+
+    The model, its validation error and the long forecast of all groups are stored beside the files. The
+    result is read back from the files: one row per template, step and group label.
+    """
     inputs = Inputs(spark, data_dir)
     templates = inputs.templates(template_dir)
     run = _Run(Outputs(spark, output_dir), f"{inputs.fingerprint('meter_readings')} {settings}")
@@ -123,7 +131,11 @@ def stored_model_submissions(
     template_dir: str | None = None,
     model_path: str | None = None,
 ) -> DataFrame:
-    """The routine run: forecast both grains with stored models, write all files and return their lines."""
+    """The routine run: forecast both grains with stored models, write all files and return their lines.
+
+    ``model_path`` is a Parquet table of trees or the output folder of the training jobs. Both long
+    forecasts are stored beside the files. Line 0 of each file is its template's header.
+    """
     inputs = Inputs(spark, data_dir)
     trees, templates = model_path or inputs.path("model_trees"), inputs.templates(template_dir)
     sources = [inputs.path("meter_readings"), inputs.path("spot_prices"), trees]
