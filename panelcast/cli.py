@@ -5,6 +5,7 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import fields
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 
@@ -62,7 +63,7 @@ def _add_options(command: argparse.ArgumentParser, job: Callable[..., DataFrame]
         elif parameter.name == "line_end":
             command.add_argument("--lf", dest="line_end", action="store_const", const="\n", default=CRLF)
         else:
-            kind = int if parameter.annotation is int else str
+            kind = {int: int, datetime: datetime.fromisoformat}.get(parameter.annotation, str)
             command.add_argument(_flag(parameter.name), type=kind, required=parameter.default is parameter.empty)
 
 

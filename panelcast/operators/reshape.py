@@ -35,6 +35,11 @@ def pivot_groups(long: DataFrame, value: str, columns: Mapping[str, int]) -> Dat
     return wide.select("measured_at", *(F.col(str(group_id)).alias(name) for name, group_id in columns.items()))
 
 
+def align_columns(wide: DataFrame, labels: Sequence[str]) -> DataFrame:
+    """Give a wide table exactly a template's columns, in its order; those that it lacks are zero."""
+    return wide.select(*((wide[label] if label in wide.columns else F.lit(0.0)).alias(label) for label in labels))
+
+
 def pivot_pages(
     long: DataFrame, within: Sequence[str], value: str, page_size: int = GROUPS_PER_PAGE
 ) -> DataFrame:

@@ -5,7 +5,8 @@ started again skips the stages that it finished, and redoes them once anything h
 """
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from datetime import datetime
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,7 @@ from panelcast.operators.evaluation import validation_report
 from panelcast.operators.export import render_submissions
 from panelcast.operators.history import History, HourlyHistory, MonthlyHistory
 from panelcast.operators.panel import sum_by_month
+from panelcast.operators.splits import HOURLY_CUTOFF
 from panelcast.plans.context import Inputs, Outputs, report
 from panelcast.plans.training import train
 from panelcast.plans.workbooks import load_workbook_folder
@@ -90,6 +92,7 @@ def hourly_submission(
     output_dir: str | None = None,
     template_dir: str | None = None,
     settings: BoostingSettings = QUICK_FIT,
+    cutoff: datetime = HOURLY_CUTOFF,
 ) -> DataFrame:
     """Train on the readings, forecast 48 hours and write a file per hourly template; return its cells.
 
@@ -98,8 +101,9 @@ def hourly_submission(
     """
     inputs = Inputs(spark, data_dir)
     templates = inputs.templates(template_dir)
-    run = _Run(Outputs(spark, output_dir), f"{inputs.fingerprint('meter_readings', 'spot_prices')} {settings}")
-    model = run.model(HOURLY, lambda: inputs.hourly, settings)
+    sources = inputs.fingerprint("meter_readings", "spot_prices")
+    run = _Run(Outputs(spark, output_dir), f"{sources} {settings} {cutoff}")
+    model = run.model(HOURLY, lambda: replace(inputs.hourly, cutoff=cutoff), settings)
     forecast = run.forecast(HOURLY, lambda: inputs.hourly_for_forecasts.forecast(model))
     return run.read_cells(run.write_files(forecast, templates))
 
@@ -156,6 +160,7 @@ def forecast_workbooks(
     template_dir: str,
     output_dir: str,
     settings: BoostingSettings = BoostingSettings(),
+    cutoff: datetime = HOURLY_CUTOFF,
 ) -> DataFrame:
     """From a folder of workbooks and one of templates to two saved models and all forecast files.
 
@@ -167,16 +172,17 @@ def forecast_workbooks(
         load_workbook_folder(spark, workbook_dir, output_dir)
         table.annotate(built_from=delivery)
 
-    run = _Run(outputs, f"{delivery} {settings}")
+    run = _Run(outputs, f"{delivery} {settings} {cutoff}")
 
     def train_and_forecast(history: History) -> DataFrame:
         model = run.model(history.features, lambda: history, settings)
         return run.forecast(history.features, lambda: history.forecast(model))
 
-    totals = outputs.table("panel_by_month").build_once(delivery, lambda: sum_by_month(table.read()))
+    panel, prices = table.read(), outputs.table("prices").read()
+    totals = outputs.table("panel_by_month").build_once(delivery, lambda: sum_by_month(panel))
     hourly, monthly = run_together(
         spark,
-        lambda: train_and_forecast(HourlyHistory(rows=table.read(), prices=outputs.table("prices").read())),
+        lambda: train_and_forecast(HourlyHistory(rows=panel, prices=prices, cutoff=cutoff)),
         lambda: train_and_forecast(MonthlyHistory(rows=totals)),
     )
     listing = run.write_files(hourly.unionByName(monthly), templates)

@@ -1,13 +1,20 @@
 import os
 
 import pytest
-from hypothesis import Phase, settings
+from hypothesis import HealthCheck, Phase, settings
 
 from panelcast.session import build_session
 from tests import datasets
 
 # Every example runs Spark jobs, so there are few of them and a failure is reported unshrunk.
-settings.register_profile("spark", max_examples=10, deadline=None, database=None, phases=[Phase.generate])
+settings.register_profile(
+    "spark",
+    max_examples=10,
+    derandomize=True,
+    deadline=None,
+    phases=[Phase.generate],
+    suppress_health_check=[HealthCheck.too_slow],
+)
 settings.load_profile("spark")
 
 

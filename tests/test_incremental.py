@@ -105,6 +105,22 @@ def test_a_stream_that_dies_in_mid_batch_neither_loses_nor_doubles_rows(
     assert_same_rows(deliver("late and resent", [*stragglers, *rows[::50]]), run_sql(definition, odd_tables))
 
 
+def test_a_running_stream_is_current_after_every_delivery(spark, tmp_path):
+    (inbox := tmp_path / "inbox").mkdir()
+    live = readings.LiveMonthlyTotals(spark, str(tmp_path / "live"))
+    query = feeds.follow(feeds.reading_stream(spark, str(inbox), batch_size=10), live, interval="100 milliseconds")
+    try:
+        for number, (reading_id, value, total) in enumerate([(1, 2.0, 2.0), (1, 2.0, 2.0), (2, 0.5, 2.5)]):
+            reading = (reading_id, 7, 1, datasets.END, value, datasets.END)
+            pq.write_table(datasets.arrow_table("meter_readings", [reading]), tmp_path / "upload")
+            (tmp_path / "upload").rename(inbox / f"{number}.parquet")
+            for _ in range(2):  # The first wait may end on a listing that was made just before the upload.
+                query.processAllAvailable()
+            assert tuples(live.table.read(), "group_id", "month_consumption") == [(7, total)]
+    finally:
+        query.stop()
+
+
 def test_an_archive_of_many_files_is_streamed_in_place_in_several_batches(spark, odd_tables, tmp_path):
     Inputs(spark, odd_tables).readings.repartition(6).write.parquet(str(tmp_path / "meter_readings.parquet"))
     for _ in range(2):

@@ -2,6 +2,7 @@
 
 import io
 import os
+import random
 import zipfile
 from datetime import datetime, timedelta
 
@@ -83,6 +84,18 @@ def test_audit_names_the_first_fault_and_counts_the_rest(spark, delivery):
     ]
 
 
+def test_no_damage_to_a_file_stops_the_audit(spark, tmp_path):
+    chance, files = random.Random(1), []
+    for number in range(1000):
+        damaged = bytearray(FIRST)
+        for _ in range(chance.randint(1, 4)):
+            damaged[chance.randrange(len(damaged))] = chance.randrange(256)
+        files.append((number, "damaged.xlsx", bytes(damaged)))
+    audit = tuples(workbooks.workbook_audit(spark, write_tables(tmp_path, workbooks=files)).drop("workbook_id"))
+    assert len(audit) == len(files)
+    assert set(audit) == {("unreadable", *[None] * 6), ("ok", 2, 6, 2, 1, ONE, THREE)}
+
+
 def test_later_workbooks_and_rows_win_but_the_first_price_does(spark, delivery, tmp_path):
     assert tuples(workbooks.load_workbook_panel(spark, delivery, str(tmp_path))) == [
         (7, ONE, 1.0, None, 2),
