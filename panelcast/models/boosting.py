@@ -111,7 +111,7 @@ def fit(rows: DataFrame, features: FeatureSet, settings: BoostingSettings) -> Tr
     spark = rows.sparkSession
     count, mean = rows.agg(F.count("*"), F.avg(features.target)).first()
     if count == 0:
-        logger.warning("There are no %s training rows; the model predicts 0.", features.grain)
+        logger.warning("No complete %s rows lie before the validation cutoff; the model predicts 0.", features.grain)
         constant = TreeEnsemble(features, [[Node(leaf_value=0.0)]], [1])
         return TrainedModel(constant, settings, 0, None, [0.0] * len(features.names))
 

@@ -35,8 +35,7 @@ def _reading_folder(inputs: Inputs, inbox: str) -> str:
 def _replay_readings(inputs: Inputs, live: feeds.LiveTable) -> DataFrame:
     spark, folder = inputs.spark, _reading_folder(inputs, f"{live.table.path}/inbox")
     stream = feeds.reading_stream(spark, folder, feeds.files_per_batch(spark, folder, REPLAY_BATCHES))
-    feeds.follow(stream, live).awaitTermination()
-    return live.table.read()
+    return feeds.catch_up(stream, live)
 
 
 def stream_panel(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -88,6 +87,6 @@ def stream_workbook_panel(
     live = LiveWorkbookPanel(spark, path)
     folder = workbook_dir or unpack_workbooks(inputs.table("workbooks"), f"{path}/inbox")
     stream = feeds.workbook_stream(spark, folder, feeds.files_per_batch(spark, folder, REPLAY_BATCHES))
-    feeds.follow(stream, live).awaitTermination()
+    rows = feeds.catch_up(stream, live)
     live.set_aside_empty_files(folder)
-    return live.table.read()
+    return rows

@@ -80,8 +80,8 @@ class VersionedFolder:
 class Table(VersionedFolder):
     """A Parquet table with full replacement and upserts by ``key``, whose columns are never null.
 
-    An upsert writes only the changed rows, and ``read`` lays them over the last full write, so the
-    cost of a merge follows the size of the change rather than that of the table.
+    An upsert writes only the changed rows, and ``read`` lays them over the last full write, so a
+    small merge never rewrites a large table.
     """
 
     def __init__(

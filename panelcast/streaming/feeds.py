@@ -51,3 +51,11 @@ def follow(stream: DataFrame, live: LiveTable, interval: str | None = None) -> S
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(lambda batch, _: live.apply(batch)).trigger(**trigger)
     return writer.option("checkpointLocation", f"{live.table.path}/_progress").start()
+
+
+def catch_up(stream: DataFrame, live: LiveTable) -> DataFrame:
+    """Apply all that the stream holds now and return the live table, which is empty if nothing ever came."""
+    follow(stream, live).awaitTermination()
+    if not live.table.exists():
+        live.apply(stream.sparkSession.createDataFrame([], stream.schema))
+    return live.table.read()

@@ -177,6 +177,21 @@ def test_an_older_workbook_arriving_after_a_restart_only_adds_what_is_new(spark,
     assert tuples(rejected, "workbook_id", "reason") == [(20, "unreadable"), (21, "unreadable")]
 
 
+@pytest.mark.parametrize(
+    "job",
+    [
+        workbooks.workbook_cells,
+        workbooks.workbook_audit,
+        workbooks.workbook_reconciliation,
+        workbooks.price_merge,
+        workbooks.group_upsert,
+        streams.stream_workbook_panel,
+    ],
+)
+def test_no_workbooks_give_no_rows(spark, empty_tables, job):
+    assert job(spark, empty_tables).isEmpty()
+
+
 def test_the_given_workbooks_load_as_a_plain_pass_over_their_cells_does(spark, medium_tables):
     accepted = workbooks.workbook_audit(spark, medium_tables).where("status = 'ok'")
     cells = workbooks.workbook_cells(spark, medium_tables).join(accepted, "workbook_id", "semi")
