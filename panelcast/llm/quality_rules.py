@@ -1,7 +1,8 @@
 """Filter by word statistics and by how much more a text resembles trusted documents than the raw corpus.
 
-Both are modelled as multinomials over hashed tokens and token pairs (Xie et al., 2023). Everything here
-is a Spark expression, and no text is shuffled.
+Both are modelled as multinomials over hashed n-grams (Xie et al., 2023): words, pairs of words, and the
+pairs' last characters, by which a junk mark is known whichever word it clings to. Everything here is a
+Spark expression, and no text is shuffled.
 """
 
 from dataclasses import dataclass
@@ -9,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelcast.llm.frames import bind, constant_array, sample_ids
+from panelcast.llm.frames import bind, constant_array, row_key, sample_ids
 from panelcast.llm.words import WORD, split_words, text_or_empty
 from panelcast.sources.scratch import materialize
 
@@ -18,8 +19,6 @@ MAX_TRUSTED = 1_000_000
 # Log ratios are kept in whole millionths, so that a score does not depend on the order of additions.
 RATIO_UNITS = 1_000_000
 SYMBOLS = "#*$%&|<>"
-# Punctuation is a token of its own, so that a junk mark is known whichever word it clings to.
-TOKEN = r"[^\s\p{Punct}]+|\p{Punct}+"
 
 
 @dataclass(frozen=True)
@@ -32,7 +31,7 @@ class QualityRules:
 
     min_words: int = 50
     max_repeat_percent: int = 50
-    min_log_ratio: float = -0.2
+    min_log_ratio: float = -0.3
 
 
 def fit_log_ratios(
@@ -45,9 +44,9 @@ def fit_log_ratios(
     with ``smoothing`` imagined n-grams per bucket, so without trusted documents every ratio is 0.
     """
     flags = F.broadcast(sample_ids(trusted, max_trusted).withColumn("is_trusted", F.lit(True)))
-    flagged = docs.select("doc_id", "text").join(flags, "doc_id", "left")
-    hashed = flagged.select("is_trusted", _token_hashes().alias("hashes"))
-    grams = hashed.select("is_trusted", F.explode(_gram_buckets(F.col("hashes"), buckets)).alias("bucket"))
+    split = docs.select("doc_id", split_words("text").alias("words")).join(flags, "doc_id", "left")
+    pairs = split.select("is_trusted", F.inline(_word_pairs(F.col("words"))))
+    grams = pairs.select("is_trusted", F.explode(F.array(_gram_buckets(buckets))).alias("bucket"))
     counts = materialize(grams.groupBy("bucket").agg(F.count("*").alias("raw"), F.count("is_trusted").alias("target")))
 
     raw_total, target_total = (total or 0 for total in counts.agg(F.sum("raw"), F.sum("target")).first())
@@ -68,13 +67,9 @@ def apply_quality_rules(docs: DataFrame, log_ratios: list[int], rules: QualityRu
     A null or empty text has all figures 0 and fails for its length. A figure exactly on its limit
     passes. Repeated rows get the same result each, and other columns are ignored.
     """
-    text, words, hashes = F.col("text"), F.col("words"), F.col("hashes")
-    split = docs.select("doc_id", text_or_empty().alias("text")).withColumn("words", split_words(text))
-    indexed = split.withColumn("hashes", _token_hashes()).withColumn("windows", _sorted_windows(_hashes(words)))
-
-    table = constant_array(log_ratios)
-    grams = _gram_buckets(hashes, len(log_ratios))
-    total_ratio = F.aggregate(grams, F.lit(0).cast("bigint"), lambda total, bucket: total + table[bucket])
+    text, words = F.col("text"), F.col("words")
+    texts = docs.select("doc_id", row_key().alias("row_key"), text_or_empty().alias("text"))
+    split = texts.withColumn("words", split_words(text)).withColumn("windows", _sorted_windows(words))
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
     counts = {
         "n_words": F.size(words),
@@ -83,10 +78,20 @@ def apply_quality_rules(docs: DataFrame, log_ratios: list[int], rules: QualityRu
         "n_dup_lines": bind(lines, lambda filled: F.size(filled) - F.size(F.array_distinct(filled))),
         "n_repeat_words": _words_in_repeats(F.col("windows")),
     }
-    measured = indexed.select(
-        "doc_id",
-        *[count.cast("bigint").alias(name) for name, count in counts.items()],
-        (total_ratio / RATIO_UNITS / F.greatest(2 * F.size(hashes) - 1, F.lit(1))).alias("log_ratio"),
+    counted = split.withColumns({name: count.cast("bigint") for name, count in counts.items()})
+
+    # A row per word keeps the lookups in generated code, and is summed away again before the shuffle.
+    table = constant_array(log_ratios)
+    ratios = [table[bucket] for bucket in _gram_buckets(len(log_ratios))]
+    measured = (
+        counted.select("doc_id", "row_key", *counts, F.inline_outer(_word_pairs(words)))
+        .groupBy("doc_id", "row_key", *counts)
+        .agg(
+            (F.sum(sum(ratios)) / (F.count("*") * len(ratios) * RATIO_UNITS)).alias("log_ratio"),
+            F.count_if(F.col("following").isNull()).alias("copies"),
+        )
+        .withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
+        .select("doc_id", *counts, F.when(F.col("n_words") > 0, F.col("log_ratio")).otherwise(0.0).alias("log_ratio"))
     )
 
     too_repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
@@ -94,37 +99,27 @@ def apply_quality_rules(docs: DataFrame, log_ratios: list[int], rules: QualityRu
     return measured.withColumns({"base_failed": failed, "kept": ~failed & (F.col("log_ratio") >= rules.min_log_ratio)})
 
 
-def _hashes(words: Column) -> Column:
-    return F.transform(words, lambda word: F.xxhash64(word))
-
+def _word_pairs(words: Column) -> Column:
+    """Every ``word`` with the one ``following`` it, which is null at the end of the text."""
+    return F.arrays_zip(words.alias("word"), F.slice(words, 2, F.size(words)).alias("following"))
 
-def _token_hashes() -> Column:
-    return _hashes(F.regexp_extract_all(text_or_empty(), F.lit(TOKEN), 0))
 
-
-def _gram_buckets(hashes: Column, buckets: int) -> Column:
-    """The bucket of every token and of every pair of neighbouring tokens."""
-
-    def bucket(*values: Column) -> Column:
-        return F.pmod(F.hash(*values), F.lit(buckets))
-
-    pairs = F.greatest(F.size(hashes) - 1, F.lit(0))
-    return F.concat(
-        F.transform(hashes, lambda token: bucket(token)),
-        F.zip_with(F.slice(hashes, 1, pairs), F.slice(hashes, 2, pairs), lambda first, second: bucket(first, second)),
-    )
+def _gram_buckets(buckets: int) -> list[Column]:
+    pair = [F.col("word"), F.col("following")]
+    grams = [pair[:1], pair, [F.lit("endings"), *(F.substring(word, -1, 1) for word in pair)]]
+    return [F.pmod(F.hash(*gram), F.lit(buckets)) for gram in grams]
 
 
-def _sorted_windows(hashes: Column) -> Column:
+def _sorted_windows(words: Column) -> Column:
     """Every run of three words as its 64-bit ``hash`` and ``start``, sorted so that equal runs are neighbours."""
 
-    def windows(words: Column) -> Column:
+    def windows(listed: Column) -> Column:
         def window(third: Column, start: Column) -> Column:
-            return F.struct(F.xxhash64(words[start], words[start + 1], third).alias("hash"), start.alias("start"))
+            return F.struct(F.xxhash64(listed[start], listed[start + 1], third).alias("hash"), start.alias("start"))
 
-        return F.transform(F.slice(words, 3, F.size(words)), window)
+        return F.transform(F.slice(listed, 3, F.size(listed)), window)
 
-    return F.sort_array(bind(hashes, windows))
+    return F.sort_array(bind(words, windows))
 
 
 def _words_in_repeats(windows: Column) -> Column:

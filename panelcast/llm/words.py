@@ -11,8 +11,9 @@ def text_or_empty(text: Column | str = "text") -> Column:
 
 
 def split_words(text: Column | str) -> Column:
-    """The words in order; none for a null text."""
-    return F.regexp_extract_all(text_or_empty(text), F.lit(WORD), 0)
+    """The words in order; none for a null text. Splitting at a plain space is faster than matching ``WORD``."""
+    spaced = F.regexp_replace(text_or_empty(text), r"[\x09-\x0D]", " ")
+    return F.array_remove(F.split(spaced, " "), "")
 
 
 def count_words(text: Column | str) -> Column:
