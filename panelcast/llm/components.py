@@ -24,7 +24,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     for parents in reversed(contractions):
         # A node that was contracted in this round lends later rounds only its name.
         roots = materialize(_follow(parents, "root", roots).unionByName(roots.join(parents, "node", "anti")))
-    return roots
+    return roots.select("node", "root")
 
 
 def _descending(edges: DataFrame) -> DataFrame:

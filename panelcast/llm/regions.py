@@ -54,8 +54,8 @@ def divide(members: pa.Table, pivots: pa.Table, region: int, threshold: Fraction
     window = distances.min(axis=1) + 2 * float(1 - threshold) + 1e-9
     children = scramble(scramble(np.array([region]).view(np.uint64)) + np.arange(1, len(centres) + 1, dtype=np.uint64))
     for number, child in enumerate(children.view(np.int64).tolist()):
-        if (homes == number).any():
-            rows = np.flatnonzero((homes >= number) & (distances[:, number] <= window))
+        rows = np.flatnonzero((homes >= number) & (distances[:, number] <= window))
+        if len(rows):
             yield child, _with_tag(members.take(rows), homes[rows] != number, child)
 
 
