@@ -43,9 +43,14 @@ def shard_key(text: Column | str = "text", identity: Column | str = "doc_id", se
 
 
 def assign_shards(
-    rows: DataFrame, shards: int, key: Column, size: Column, ranges_per_shard: int = RANGES_PER_SHARD
+    rows: DataFrame,
+    shards: int,
+    key: Column,
+    size: Column,
+    tie_break: str = "doc_id",
+    ranges_per_shard: int = RANGES_PER_SHARD,
 ) -> DataFrame:
-    """Add each row's ``shard`` and its ``slot`` there, gapless from 0 in order of ``key``.
+    """Add each row's ``shard`` and its ``slot`` there, gapless from 0 in order of ``key`` and then ``tie_break``.
 
     ``key`` and ``size`` are longs, such as ``shard_key`` and ``text_size``; a null key counts as 0 and a
     size as at least 1. A shard misses the mean size by at most ``2 / ranges_per_shard`` of it, or by
@@ -73,7 +78,8 @@ def assign_shards(
         filled[shard] += part.rows
 
     ranged = keyed.withColumn("range", range_number(F.col("key"), [part.lowest for part in ranges[1:]]))
-    numbered = ranged.withColumn("place", F.row_number().over(Window.partitionBy("range").orderBy("key")) - 1)
+    in_order = Window.partitionBy("range").orderBy("key", F.col("row")[tie_break])
+    numbered = ranged.withColumn("place", F.row_number().over(in_order) - 1)
     placed = F.col("row").withField("shard", constant_array(shard_of_range)[F.col("range")].cast("int"))
     placed = placed.withField("slot", constant_array(first_slots)[F.col("range")] + F.col("place"))
     return numbered.select(placed.alias("row")).select("row.*")
