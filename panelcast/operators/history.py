@@ -1,10 +1,11 @@
 """The hourly and the monthly view of the past, behind one interface for training and forecasting."""
 
+import math
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from datetime import datetime, timedelta
-from typing import Self
+from typing import Any, Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,8 +16,9 @@ from panelcast.functions.clock import add_hours, month_start, months_from, time_
 from panelcast.models.ensemble import TreeEnsemble
 from panelcast.operators.features import feature_columns, is_incomplete, next_row_features, with_history_features
 from panelcast.operators.horizon import hours_ahead, months_ahead, origin_rows, with_prices_or_day_before
-from panelcast.operators.panel import latest_time, newest_rows, trim_history
+from panelcast.operators.panel import build_panel, latest_time, newest_rows, trim_history
 from panelcast.operators.prices import with_prices
+from panelcast.operators.ranking import exact_median
 from panelcast.operators.recursion import roll_forward, series_trails
 from panelcast.operators.splits import HOURLY_CUTOFF, month_index_cutoff, split_at, validation_rows
 from panelcast.sources.scratch import materialize
@@ -46,6 +48,10 @@ class History(ABC):
     def _steps_before(self, moment: datetime, steps: int) -> datetime:
         """The time some steps before a moment."""
 
+    def _missing_lag(self, origin: datetime | None) -> float:
+        """What stands in for a missing first lag when forecasting; NaN leaves it missing."""
+        return math.nan
+
     def stored(self) -> Self:
         """The same history computed once, for jobs that go over it repeatedly."""
         return replace(self, rows=materialize(self.rows))
@@ -94,7 +100,8 @@ class History(ABC):
         origin affects its predictions.
         """
         origins = self.origins() if origins is None else sorted(set(origins))
-        predicted = roll_forward(self.trails(origins), self.horizon(origins), model)
+        missing_lag = self._missing_lag(min(origins, default=None))
+        predicted = roll_forward(self.trails(origins), self.horizon(origins), model, missing_lag)
         time = self._time_of_step(F.col("origin_at"), F.col("step")).alias("measured_at")
         return predicted.select("origin_at", "group_id", "step", time, self.features.target)
 
@@ -107,6 +114,14 @@ class HourlyHistory(History):
     features: FeatureSet = HOURLY
     cutoff: datetime = HOURLY_CUTOFF
     fill_prices: bool = False
+    # The raw readings and the panel that was built from them, which counts only while it is still ``rows``.
+    _built_from: tuple[DataFrame, DataFrame] | tuple[None, None] = (None, None)
+
+    @classmethod
+    def from_readings(cls, readings: DataFrame, **fields: Any) -> Self:
+        """The history of raw readings, of which ``since`` drops the old ones before they are summed."""
+        panel = build_panel(readings)
+        return cls(rows=panel, _built_from=(readings, panel), **fields)
 
     def validation_start(self) -> datetime:
         return self.cutoff
@@ -128,6 +143,9 @@ class HourlyHistory(History):
 
     def since(self, start: datetime | None) -> Self:
         """Just enough of the history for features and forecasts from ``start`` on."""
+        readings, panel = self._built_from
+        if panel is self.rows:
+            return replace(self, rows=build_panel(trim_history(readings, start, self.features.depth)))
         return replace(self, rows=trim_history(self.rows, start, self.features.depth))
 
     def validation_table(self) -> DataFrame:
@@ -139,7 +157,7 @@ class HourlyHistory(History):
 
     def next_hour_features(self, origin: datetime | None = None) -> DataFrame:
         """Each group's feature row for the hour after ``origin``, or else after its own last row."""
-        known = with_prices(self.until(origin).since(origin).rows if origin else self.rows, self.prices)
+        known = with_prices(self.since(origin).until(origin).rows if origin else self.rows, self.prices)
         next_hour = add_hours(time_literal(origin) if origin else F.max("measured_at"), 1)
         return (
             newest_rows(known, self.features.depth)
@@ -168,3 +186,9 @@ class MonthlyHistory(History):
 
     def _steps_before(self, moment: datetime, steps: int) -> datetime:
         return months_from(moment, -steps)
+
+    def _missing_lag(self, origin: datetime | None) -> float:
+        """The median of all totals up to the origin. Only totals from elsewhere than ``sum_by_month`` need it."""
+        is_complete = self.rows.where(F.col(self.features.target).isNull()).isEmpty()
+        median = None if is_complete else exact_median(self.until(origin).rows, self.features.target)
+        return math.nan if median is None else median

@@ -7,13 +7,15 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from panelcast.functions.calendar import month_calendar
-from panelcast.functions.clock import month_start, time_literal
+from panelcast.functions.clock import month_index, month_start, time_literal
 from panelcast.functions.numbers import nan_to_null
+from panelcast.sources.scratch import materialize
 
 PANEL_KEY = ["group_id", "measured_at"]
 MONTH_KEY = ["group_id", "ym_index"]
 
-MAX_BROADCAST_GROUPS = 5_000_000
+# The 744 hours of the longest month fit into this many 64-bit words.
+_WORDS_PER_MONTH = 12
 
 
 def series_order(series: str = "group_id", time: str = "measured_at") -> WindowSpec:
@@ -91,25 +93,40 @@ def latest_time(rows: DataFrame) -> datetime | None:
     return rows.agg(F.max("measured_at")).first()[0]
 
 
-def trim_history(
-    rows: DataFrame, start: datetime | None, depth: int, max_broadcast: int = MAX_BROADCAST_GROUPS
-) -> DataFrame:
+def with_month(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("ym_index", month_index(F.col("measured_at")))
+
+
+def in_months(rows: DataFrame, months: DataFrame) -> DataFrame:
+    """The rows of the groups and months that ``months`` lists. A busy group is split over its months."""
+    return with_month(rows).join(months.select(MONTH_KEY), MONTH_KEY, "semi").select(rows.columns)
+
+
+def trim_history(rows: DataFrame, start: datetime | None, depth: int) -> DataFrame:
     """Leave out old readings or panel rows that no lag of up to ``depth`` rows reaches from ``start`` on.
 
-    Lags count rows, so a plain time filter would be wrong for sparse or ended series. A group only
-    loses its older rows if it has ``depth`` times in a short stretch before ``start``. Those groups
-    are broadcast, which drops years of history ahead of any shuffle; with too many, all rows stay.
+    A short stretch before ``start`` is read with a plain time filter, and is all that most groups need.
+    Lags count rows, however, so sparse and ended groups reach further back. A pass over the keys alone
+    finds the older months that they need, and only those are fetched.
     """
     if start is None:
         return rows
     time = F.col("measured_at")
-    is_recent = time >= time_literal(start) - F.lit(timedelta(hours=2 * depth))
-    stretch = rows.where(is_recent & (time < time_literal(start)))
-    if distinct_groups(stretch).count() > max_broadcast:
-        return rows
-    counts = stretch.select(PANEL_KEY).distinct().groupBy(F.col("group_id").alias("dense_group")).count()
-    dense = counts.where(F.col("count") >= depth)
-    return rows.join(F.broadcast(dense), (F.col("group_id") == F.col("dense_group")) & ~is_recent, "anti")
+    is_recent = time >= time_literal(start - timedelta(hours=2 * depth))
+    periods = with_month(rows.where(time < time_literal(start))).groupBy(*MONTH_KEY, is_recent.alias("is_recent"))
+    newest_first = Window.partitionBy("group_id").orderBy(F.desc("ym_index"), F.desc("is_recent"))
+    sizes = periods.agg(_distinct_hours(time).alias("hours"))
+    ranked = sizes.withColumn("later_hours", F.sum("hours").over(newest_first) - F.col("hours"))
+    needed = materialize(ranked.where(~F.col("is_recent") & (F.col("later_hours") < depth)).select(MONTH_KEY))
+    return rows.where(is_recent).union(in_months(rows.where(~is_recent), needed))
+
+
+def _distinct_hours(time: Column) -> Column:
+    """An aggregate over one month: its different hours, counted in a bitmap so that none is shuffled."""
+    hour = (F.dayofmonth(time) - 1) * 24 + F.hour(time)
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), hour % 64)
+    words = [F.bit_or(bit * (F.shiftright(hour, 6) == word).cast("int")) for word in range(_WORDS_PER_MONTH)]
+    return sum(map(F.bit_count, words))
 
 
 def last_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str], *aggregates: Column) -> DataFrame:

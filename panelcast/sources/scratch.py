@@ -25,9 +25,12 @@ def scratch_folder(spark: SparkSession) -> str:
     return make_temporary_folder(spark, shared_root(spark), "panelcast")
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into a scratch table, for results that several actions go on to read."""
+def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
+    """Compute ``rows`` once into a scratch table, for results that several actions go on to read.
+
+    An action that filters on the ``partition_by`` columns reads only their folders.
+    """
     spark = rows.sparkSession
     path = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(path)
+    rows.write.parquet(path, partitionBy=list(partition_by) or None)
     return spark.read.schema(rows.schema).parquet(path)
