@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
-from panelcast.sources.filesystem import qualified
+from panelcast.sources.filesystem import empty_children, qualified
 from panelcast.sources.scratch import materialize
 
 FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
@@ -30,12 +30,10 @@ def read_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def empty_files(spark: SparkSession, folder: str) -> DataFrame:
     """The folder's files of zero bytes, which Spark's own file sources pass over in silence."""
-    system, root = _open_folder(qualified(spark, folder))
-    entries = system.get_file_info(pyarrow.fs.FileSelector(root))
-    empty = [entry for entry in entries if entry.size == 0 and not entry.base_name.startswith((".", "_"))]
+    empty = {name: time for name, time in empty_children(spark, folder) if not name.startswith((".", "_"))}
     listing = {
-        "file_name": pa.array([entry.base_name for entry in empty], pa.string()),
-        "modificationTime": pa.array([entry.mtime for entry in empty], pa.timestamp("us", "UTC")),
+        "file_name": pa.array(list(empty), pa.string()),
+        "modificationTime": pa.array(list(empty.values()), pa.timestamp("ms", "UTC")),
     }
     return spark.createDataFrame(pa.table(listing))
 

@@ -2,6 +2,7 @@
 
 import json
 import uuid
+from collections.abc import Iterator
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -26,6 +27,16 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def empty_children(spark: SparkSession, folder: str) -> Iterator[tuple[str, int]]:
+    """The name and modification time, in milliseconds, of each file of zero bytes. The listing is streamed."""
+    system, location = _locate(spark, folder)
+    listing = system.listStatusIterator(location)
+    while listing.hasNext():
+        status = listing.next()
+        if status.getLen() == 0 and status.isFile():
+            yield status.getPath().getName(), status.getModificationTime()
+
+
 def last_match(spark: SparkSession, pattern: str) -> str | None:
     """The path that sorts last among those matching a glob pattern."""
     system, location = _locate(spark, pattern)
@@ -54,7 +65,7 @@ def create_json(spark: SparkSession, path: str, document: dict[str, Any]) -> Non
     draft = location.suffix(f".{uuid.uuid4().hex}.draft")
     stream = system.create(draft, False)
     try:
-        stream.write(json.dumps(document, indent=2, default=str).encode())
+        stream.write(json.dumps(document, default=str).encode())
     finally:
         stream.close()
     if system.exists(location) or not system.rename(draft, location):
