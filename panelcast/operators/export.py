@@ -12,6 +12,7 @@ from panelcast.functions.numbers import MISSING_TEXT, ZERO_TEXT, decimal_comma
 from panelcast.functions.text import SEPARATOR, TIME_LABEL
 from panelcast.operators.forecast_log import RUN_KEY
 from panelcast.operators.joins import salted_join
+from panelcast.sources.scratch import materialize
 from panelcast.sources.templates import template_labels
 
 
@@ -22,32 +23,35 @@ def render_submissions(forecasts: DataFrame, templates: DataFrame) -> DataFrame:
     A label that names no forecast group is filled with zeros, and a listed group's missing time is
     written as ``nan``. ``columns`` describes each label and ``times`` lists the data lines' times.
     """
-    runs = forecasts.groupBy(RUN_KEY).agg(F.sort_array(F.collect_set("measured_at")).alias("times"))
-    texts = F.collect_list(F.struct("measured_at", decimal_comma(F.col("prediction"))))
-    series = forecasts.groupBy(*RUN_KEY, "group_id").agg(F.map_from_entries(texts).alias("by_time"))
+    runs = materialize(forecasts.groupBy(RUN_KEY).agg(F.sort_array(F.collect_set("measured_at")).alias("times")))
+    texts = F.map_from_entries(F.collect_list(F.struct("measured_at", decimal_comma(F.col("prediction")))))
+    series = forecasts.groupBy(*RUN_KEY, "group_id").agg(texts.alias("by_time"))
 
-    is_time = F.col("label") == TIME_LABEL
-    zero_filled = ~is_time & F.col("by_time").isNull()
-    cells = (
-        F.when(is_time, F.transform("times", iso_text))
-        .when(zero_filled, F.array_repeat(F.lit(ZERO_TEXT), F.size("times")))
-        .otherwise(F.transform("times", lambda time: F.coalesce(F.col("by_time")[time], F.lit(MISSING_TEXT))))
-    )
-    column = F.struct("position", "label", zero_filled.alias("zero_filled"), cells.alias("cells"))
-    file_key = ["template_id", "file_name", *RUN_KEY, "times"]
+    labels = salted_join(template_labels(templates), runs.select(RUN_KEY), "grain", spread_by="template_id")
+    # Every template has labels that name no group. In the join they would all share one null key.
+    names_group = F.col("group_id").isNotNull()
+    matched = labels.where(names_group).join(series, [*RUN_KEY, "group_id"], "left")
+    zero_filled = (F.col("label") != TIME_LABEL) & F.col("by_time").isNull()
+    column = F.struct("position", "label", zero_filled.alias("zero_filled"), "by_time")
+    in_order = F.array_sort(F.collect_list(column), lambda left, right: left["position"] - right["position"])
+    file_key = ["template_id", "file_name", *RUN_KEY]
     files = (
-        salted_join(template_labels(templates), runs, "grain", spread_by="template_id")
-        .join(series, [*RUN_KEY, "group_id"], "left")
+        matched.unionByName(labels.where(~names_group), allowMissingColumns=True)
         .groupBy(file_key)
-        .agg(F.sort_array(F.collect_list(column)).alias("columns"))
+        .agg(in_order.alias("columns"))
+        .transform(salted_join, runs, RUN_KEY, spread_by="template_id")
     )
 
-    def data_line(_: Column, place: Column) -> Column:
-        return F.array_join(F.transform("columns", lambda entry: entry["cells"][place]), SEPARATOR)
+    def data_line(time: Column) -> Column:
+        def cell(entry: Column) -> Column:
+            filler = F.when(entry["zero_filled"], ZERO_TEXT).when(entry["label"] == TIME_LABEL, iso_text(time))
+            return F.coalesce(entry["by_time"][time], filler, F.lit(MISSING_TEXT))
+
+        return F.array_join(F.transform("columns", cell), SEPARATOR)
 
     lines = F.array_prepend(F.transform("times", data_line), F.array_join("columns.label", SEPARATOR))
-    described = F.transform("columns", lambda entry: entry.dropFields("cells"))
-    return files.select(*file_key, lines.alias("lines"), described.alias("columns"))
+    described = F.transform("columns", lambda entry: entry.dropFields("by_time"))
+    return files.select(*file_key, "times", lines.alias("lines"), described.alias("columns"))
 
 
 def coverage(templates: DataFrame, readings: DataFrame) -> DataFrame:

@@ -1,13 +1,18 @@
 """A join that stays balanced when one key owns a large share of the rows."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SALTS = 32
 
 
-def salted_join(rows: DataFrame, lookup: DataFrame, key: str, spread_by: str, how: str = "inner") -> DataFrame:
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, key: str | Sequence[str], spread_by: str, how: str = "inner"
+) -> DataFrame:
     """An inner or left join that splits each key's ``rows`` by ``spread_by`` and repeats ``lookup`` to match."""
     salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(SALTS)))
     repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    return salted.join(repeated, [key, "_salt"], how).drop("_salt")
+    columns = [key] if isinstance(key, str) else key
+    return salted.join(repeated, [*columns, "_salt"], how).drop("_salt")
