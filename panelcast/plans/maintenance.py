@@ -15,7 +15,7 @@ from panelcast.functions.clock import month_index, time_literal
 from panelcast.operators.corrections import correctable, merge_corrections, refresh_feature_table
 from panelcast.operators.forecast_log import SERVING_KEY, merge_into_serving, served_forecasts
 from panelcast.operators.history import HourlyHistory
-from panelcast.operators.panel import MONTH_KEY, PANEL_KEY, timed, totals_table, untimed
+from panelcast.operators.panel import MONTH_KEY, PANEL_KEY, in_months, timed, totals_table, untimed
 from panelcast.plans.context import Inputs, Outputs
 from panelcast.session import run_together
 
@@ -26,7 +26,7 @@ class _StoredPanel:
     """The panel table of an output folder, and the corrections that are due to be merged into it."""
 
     def __init__(self, inputs: Inputs, outputs: Outputs):
-        self.table = outputs.table("corrected_panel", PANEL_KEY)
+        self.table = outputs.table("corrected_panel", PANEL_KEY, cluster_by=PANEL_KEY)
         self.fingerprint = inputs.fingerprint("meter_readings")
         self.uncorrected = inputs.panel
         if not self.table.was_built_from(self.fingerprint):
@@ -57,7 +57,8 @@ def panel_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = No
 def hourly_features_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the hourly features, then rewrite only the rows that the corrections reach."""
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
-    panel, features = _StoredPanel(inputs, outputs), outputs.table("corrected_hourly_features", PANEL_KEY)
+    panel = _StoredPanel(inputs, outputs)
+    features = outputs.table("corrected_hourly_features", PANEL_KEY, cluster_by=PANEL_KEY)
     history = HourlyHistory(rows=panel.uncorrected, prices=inputs.prices)
     sources = inputs.fingerprint("meter_readings", "spot_prices")
     run_together(spark, lambda: features.build_once(sources, history.feature_table), panel.merge)
@@ -70,7 +71,8 @@ def hourly_features_refresh(spark: SparkSession, data_dir: str, output_dir: str
 def monthly_totals_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the monthly totals, sum the corrected months again, and report each one's old and new total."""
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
-    panel, totals = _StoredPanel(inputs, outputs), outputs.table("corrected_monthly_totals", MONTH_KEY)
+    panel = _StoredPanel(inputs, outputs)
+    totals = outputs.table("corrected_monthly_totals", MONTH_KEY, cluster_by=["group_id"])
 
     def store_totals() -> DataFrame:
         first = outputs.table("monthly_totals").build_once(panel.fingerprint, lambda: totals_table(panel.uncorrected))
@@ -81,9 +83,9 @@ def monthly_totals_refresh(spark: SparkSession, data_dir: str, output_dir: str |
     month = month_index(F.col("measured_at")).alias("ym_index")
     times = F.count_distinct("measured_at").alias("corrected_times")
     restated = panel.corrections.groupBy("group_id", month).agg(times)
-    totals.upsert(totals_table(panel.table.read().select("*", month).join(restated, MONTH_KEY, "semi")))
+    totals.upsert(totals_table(in_months(panel.table.read(near=panel.corrections), restated)))
     old = uncorrected.select(*MONTH_KEY, F.col("month_consumption").alias("old_total"))
-    new = totals.read().select(*MONTH_KEY, F.col("month_consumption").alias("new_total"))
+    new = totals.read(near=restated).select(*MONTH_KEY, F.col("month_consumption").alias("new_total"))
     return restated.join(old, MONTH_KEY, "left").join(new, MONTH_KEY)
 
 
@@ -93,8 +95,9 @@ def reforecast_after_corrections(spark: SparkSession, data_dir: str, output_dir:
     The origin stays where it was, so corrections after it do not count.
     """
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
-    model, origins = inputs.stored_model(HOURLY), inputs.hourly_for_forecasts.origins()
-    panel, table = _StoredPanel(inputs, outputs), outputs.table("corrected_hourly_forecast", ["group_id", "step"])
+    model, origins = inputs.stored_model(HOURLY), inputs.hourly.origins()
+    panel = _StoredPanel(inputs, outputs)
+    table = outputs.table("corrected_hourly_forecast", ["group_id", "step"], cluster_by=["group_id"])
     history = HourlyHistory(rows=panel.uncorrected, prices=inputs.prices)
 
     def first_forecast() -> DataFrame:
@@ -119,7 +122,7 @@ def latest_forecast_upsert(
     erases an older one.
     """
     log = Inputs(spark, data_dir).table("forecast_log")
-    serving = Outputs(spark, output_dir).table("latest_forecasts", SERVING_KEY)
+    serving = Outputs(spark, output_dir).table("latest_forecasts", SERVING_KEY, cluster_by=PANEL_KEY)
     first, last = log.agg(F.min("forecast_id"), F.max("forecast_id")).fillna(0).first()
     bounds = [first + (last + 1 - first) * batch // batches for batch in range(batches + 1)]
     for start, end in pairwise(bounds):

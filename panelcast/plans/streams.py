@@ -20,14 +20,19 @@ REPLAY_BATCHES = 3
 
 
 def _reading_folder(inputs: Inputs, inbox: str) -> str:
-    """The readings' own folder or, if it has too few files for several batches, a copy cut by arrival."""
+    """The readings' own folder or, if it has too few files for several batches, a copy cut by arrival.
+
+    When such a source changes, only its new readings are added to the copy.
+    """
     spark = inputs.spark
     if len(inputs.readings.inputFiles()) >= REPLAY_BATCHES:
         return inputs.path("meter_readings")
     receipt = f"_copied_{inputs.fingerprint('meter_readings')}.json"
-    if receipt not in child_names(spark, inbox):
+    if receipt not in (present := child_names(spark, inbox)):
         files = REPLAY_BATCHES * spark.sparkContext.defaultParallelism
-        inputs.readings.repartitionByRange(files, "received_at", "reading_id").write.parquet(inbox, mode="append")
+        delivered = spark.read.schema(inputs.readings.schema).parquet(*([inbox] if present else []))
+        fresh = inputs.readings.join(delivered, "reading_id", "anti")
+        fresh.repartitionByRange(files, "received_at", "reading_id").write.parquet(inbox, mode="append")
         create_json(spark, f"{inbox}/{receipt}", {"source": inputs.path("meter_readings")})
     return inbox
 

@@ -18,6 +18,8 @@ _DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Streams and multi-stage runs repeat more plans than the default cache of generated code holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Listing a table's few dozen month folders is quicker without starting a job for it.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
 }
 
 

@@ -7,17 +7,19 @@ the previous result in force. One job at a time may write to a path. Nothing is
 """
 
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructType, TimestampNTZType
 
+from panelcast.functions.clock import month_index
 from panelcast.sources import filesystem
 
 MAX_CHANGE_SETS = 16
 MAX_CHANGED_SHARE = 0.25
+BUCKETS = 32
 
 
 class VersionedFolder:
@@ -82,6 +84,10 @@ class Table(VersionedFolder):
 
     An upsert writes only the changed rows, and ``read`` lays them over the last full write, so a
     small merge never rewrites a large table.
+
+    ``cluster_by`` names key columns that divide the table into *cells*: a time gives a folder per month,
+    and one other column a hash bucket by which files are sorted. The commit lists each write's cells,
+    so a lookup opens only those that it can match, and only cells with changes are joined with them.
     """
 
     def __init__(
@@ -91,44 +97,44 @@ class Table(VersionedFolder):
         key: Sequence[str] = (),
         sort_by: Sequence[str] = (),
         partition_by: Sequence[str] = (),
+        cluster_by: Sequence[str] = (),
     ):
         super().__init__(spark, path)
         self.key = list(key)
         self.sort_by = list(sort_by)
         self.partition_by = list(partition_by)
+        self.cluster_by = list(cluster_by)
 
-    def read(self, matching: DataFrame | None = None) -> DataFrame:
+    def read(self, matching: DataFrame | None = None, near: DataFrame | None = None) -> DataFrame:
         """The table as it is now; later writes do not affect the returned rows.
 
         With ``matching``, which has some of the key columns, only rows equal to one of its rows are
-        read. While it is small enough for Spark to broadcast, the rest of the table is not shuffled.
+        read. With ``near``, the whole cells into which its rows fall are.
         """
         state = self._state()
-
-        def scan(schema: StructType, versions: list[str]) -> DataFrame:
-            rows = self._scan(schema, versions)
+        wanted = _cells_of(state, [state["snapshot"], *state["changes"]])
+        if state.get("cluster_by") and (probe := near if matching is None else matching) is not None:
+            places = set(map(tuple, probe.select(_month_and_bucket(probe, state["cluster_by"])).distinct().collect()))
+            wanted = {cell for cell in wanted if _is_among(cell, places)}
+        changed = wanted & _cells_of(state, state["changes"])
+
+        def scan(schema: StructType, versions: list[str], cells: set[int]) -> DataFrame:
+            rows = self._scan(state, schema, versions, cells)
             if matching is None:
                 return rows
             return rows.join(matching.distinct(), matching.columns, "semi").select(rows.columns)
 
-        rows = scan(StructType.fromJson(state["schema"]), [state["snapshot"]])
-        if state["changes"]:
-            changes = scan(_change_schema(state), state["changes"])
-            written = rows.unionByName(changes.where("NOT _deleted").drop("_deleted"))
-            rows = _not_superseded(written, changes, state["key"])
+        schema, snapshot = StructType.fromJson(state["schema"]), [state["snapshot"]]
+        rows = scan(schema, snapshot, wanted - changed)
+        if changed:
+            changes = scan(_change_schema(state), state["changes"], changed)
+            written = scan(schema, snapshot, changed).unionByName(changes.where("NOT _deleted").drop("_deleted"))
+            rows = rows.unionByName(_not_superseded(written, changes, state["key"]))
         return rows.drop("version")
 
     def replace(self, rows: DataFrame, **properties: Any) -> DataFrame:
         """Make ``rows`` the table's content and return them as stored."""
-        self._commit(
-            {
-                "snapshot": self._write(rows),
-                "changes": [],
-                "key": self.key,
-                "schema": rows.schema.toNullable().jsonValue(),
-                "properties": properties,
-            }
-        )
+        self._store(rows, self.cluster_by, properties)
         return self.read()
 
     def was_built_from(self, fingerprint: str) -> bool:
@@ -147,39 +153,87 @@ class Table(VersionedFolder):
             raise ValueError(f"The table at {self.path} needs a key to take upserts")
         deleted = F.lit(False) if delete_where is None else F.coalesce(delete_where, F.lit(False))
         if not self.exists():
-            self.replace(rows.where(~deleted))
+            self._store(rows.where(~deleted), self.cluster_by, {})
             return
         state = {**self._state(), "key": self.key}
         schema = _change_schema(state)
-        state["changes"].append(self._write(rows.withColumn("_deleted", deleted).select(schema.names).to(schema)))
+        change_set = self._write(rows.withColumn("_deleted", deleted).select(schema.names).to(schema), state)
+        state["changes"].append(change_set)
         self._commit(state)
         if len(state["changes"]) >= MAX_CHANGE_SETS:
             self._compact(state)
 
+    def _store(self, rows: DataFrame, cluster_by: list[str], properties: dict[str, Any]) -> None:
+        schema = rows.schema.toNullable().jsonValue()
+        state = {"changes": [], "key": self.key, "cluster_by": cluster_by, "schema": schema, "properties": properties}
+        state["snapshot"] = self._write(rows, state)
+        self._commit(state)
+
     def _compact(self, state: dict[str, Any]) -> None:
-        """Keep reads cheap: fold the change sets into one, or into the table once they are large."""
-        stored, *changed = (
-            filesystem.folder_bytes(self.spark, f"{self.path}/{name}")
-            for name in [state["snapshot"], *state["changes"]]
-        )
-        if sum(changed) > MAX_CHANGED_SHARE * stored:
-            self.replace(self.read(), **state["properties"])
-        else:
-            changes = self._scan(_change_schema(state), state["changes"])
-            folded = _not_superseded(changes, changes, self.key).drop("version")
-            self._commit({**state, "changes": [self._write(folded)]})
+        """Keep reads cheap: fold the newest change sets into one, or all into the table once they are large.
 
-    def _write(self, rows: DataFrame) -> str:
-        ordered = rows.sortWithinPartitions(self.partition_by + self.sort_by) if self.sort_by else rows
-        return self._new_version(ordered.write.partitionBy(self.partition_by).parquet)
+        An older set is left alone while it outweighs all later ones, so a row is not rewritten at every fold.
+        """
+        names = state["changes"]
+        stored, *sizes = (filesystem.folder_bytes(self.spark, f"{self.path}/{n}") for n in [state["snapshot"], *names])
+        if sum(sizes) > MAX_CHANGED_SHARE * stored:
+            self._store(self.read(), state.get("cluster_by", []), state["properties"])
+            return
+        kept = next((at for at, size in enumerate(sizes) if size <= sum(sizes[at + 1 :])), len(names) // 2)
+        changes = self._scan(state, _change_schema(state), names[kept:], _cells_of(state, names))
+        folded = self._write(_not_superseded(changes, changes, self.key).drop("version"), state)
+        cells = {name: found for name, found in state.get("cells", {}).items() if name not in names[kept:]}
+        self._commit({**state, "changes": [*names[:kept], folded], "cells": cells})
+
+    def _write(self, rows: DataFrame, state: dict[str, Any]) -> str:
+        """Write a new version folder, note its cells in ``state``, and return its name."""
+        if not state.get("cluster_by"):
+            ordered = rows.sortWithinPartitions(self.partition_by + self.sort_by) if self.sort_by else rows
+            return self._new_version(ordered.write.partitionBy(self.partition_by).parquet)
+        month, bucket = (F.coalesce(part, F.lit(0)) for part in _month_and_bucket(rows, state["cluster_by"]))
+        placed = rows.withColumns({"_month": month, "_cell": month * BUCKETS + bucket}).hint("rebalance", "_month")
+        name = self._new_version(placed.sortWithinPartitions("_month", "_cell").write.partitionBy("_month").parquet)
+        written = self.spark.read.schema("_cell int").parquet(f"{self.path}/{name}").select("_cell")
+        state.setdefault("cells", {})[name] = sorted(cell for (cell,) in written.distinct().collect())
+        return name
 
-    def _scan(self, schema: StructType, versions: list[str]) -> DataFrame:
+    def _scan(self, state: dict[str, Any], schema: StructType, versions: list[str], cells: set[int]) -> DataFrame:
         versioned = StructType([*schema]).add("version", "string")
-        reader = self.spark.read.schema(versioned).option("basePath", self.path)
-        rows = reader.parquet(*(f"{self.path}/{name}" for name in versions))
+        if state.get("cluster_by"):
+            found = {(name, cell // BUCKETS) for name in versions for cell in cells.intersection(state["cells"][name])}
+            folders = [f"{self.path}/{name}/_month={month}" for name, month in sorted(found)]
+            reader = self.spark.read.schema(StructType([*versioned]).add("_cell", "integer").add("_month", "integer"))
+        else:
+            folders, reader = [f"{self.path}/{name}" for name in versions if cells], self.spark.read.schema(versioned)
+        rows = reader.option("basePath", self.path).parquet(*folders)
+        if not folders:
+            rows = rows.where("false")
+        elif not _cells_of(state, versions) <= cells:
+            rows = rows.where(f"_cell IN ({', '.join(map(str, sorted(cells)))})")
         return rows.selectExpr(*(f"`{name}`" for name in versioned.names))
 
 
+def _month_and_bucket(rows: DataFrame, cluster_by: list[str]) -> list[Column]:
+    """The two parts of each row's cell; a part is null if ``rows`` lacks its column."""
+    month = bucket = F.lit(None).cast("int")
+    for field in rows.schema:
+        if field.name in cluster_by and isinstance(field.dataType, TimestampNTZType):
+            month = month_index(F.col(field.name))
+        elif field.name in cluster_by:
+            bucket = F.pmod(F.hash(F.col(field.name).cast("string")), F.lit(BUCKETS))
+    return [month.alias("month"), bucket.alias("bucket")]
+
+
+def _is_among(cell: int, places: set[tuple[int | None, int | None]]) -> bool:
+    month, bucket = divmod(cell, BUCKETS)
+    return not places.isdisjoint([(month, bucket), (month, None), (None, bucket), (None, None)])
+
+
+def _cells_of(state: dict[str, Any], versions: Iterable[str]) -> set[int]:
+    """The cells that the versions have rows in. A table that is not clustered is the one cell 0."""
+    return {cell for name in versions for cell in state.get("cells", {}).get(name, [0])}
+
+
 def _change_schema(state: dict[str, Any]) -> StructType:
     return StructType.fromJson(state["schema"]).add("_deleted", "boolean")
 

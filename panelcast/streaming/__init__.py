@@ -1,7 +1,7 @@
 """Tables that follow a stream of readings or workbooks.
 
 Readings may be late or resent without limit, so no watermark could ever release them from a state
-store. They are logged by month instead, and each micro-batch recomputes just the keys that it
-touches from the months that it touches. Recomputing and upserting are idempotent: a batch that is
+store. They are logged by month and group bucket instead, and each micro-batch sums just the hours
+that it touches. Recomputing and upserting are idempotent: a batch that is
 replayed after a stop leaves the same tables.
 """

@@ -1,10 +1,10 @@
 """Tables that are kept current from a stream of late, resent and out-of-order readings."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelcast.feature_sets import HOURLY
-from panelcast.functions.clock import month_index, time_literal
+from panelcast.functions.clock import time_literal
 from panelcast.functions.metrics import mean_absolute_error
 from panelcast.models.ensemble import TreeEnsemble
 from panelcast.models.scoring import prediction
@@ -16,65 +16,35 @@ from panelcast.operators.panel import (
     build_panel,
     distinct_groups,
     distinct_readings,
+    in_months,
     newest_rows,
-    sum_by_month,
     timed,
-    trim_history,
     untimed,
+    with_month,
 )
 from panelcast.operators.prices import with_prices
 from panelcast.session import run_together
-from panelcast.sources.filesystem import child_names
-from panelcast.sources.schemas import schema_text
+from panelcast.sources.scratch import materialize
 from panelcast.sources.table import Table
 
-MAX_BROADCAST_KEYS = 2_000_000
-
-
-def _with_month(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("ym_index", month_index(F.col("measured_at")))
-
 
 class ReadingLog:
-    """Every timed reading seen so far, in a folder per month. Copies are harmless: readers drop them."""
+    """Every timed reading seen so far, by month and group bucket."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path
+        self.table = Table(spark, path, ["reading_id", *PANEL_KEY], cluster_by=PANEL_KEY)
 
     def append(self, readings: DataFrame) -> None:
-        _with_month(timed(readings)).write.mode("append").partitionBy("ym_index").parquet(self.path)
+        self.table.upsert(distinct_readings(readings))
 
-    def completing(self, batch: DataFrame, wanted: DataFrame, key: list[str]) -> DataFrame:
-        """``batch`` plus the logged readings that share ``key`` with a row of ``wanted``.
+    def sum_hours(self, batch: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
+        """The panel rows of the hours that ``batch`` touches, from its own and the logged readings.
 
-        Only the months that ``wanted`` touches are listed and read. If it has too many rows to
-        broadcast, those months are returned whole, so a busy key never piles up in a shuffled join.
+        With ``wanted``, it is the hours of that table's rows which are completed from the log.
         """
-        keys, logged = _with_month(timed(wanted)), self._months()
-        sizes = dict(keys.groupBy("ym_index").count().collect()) if logged else {}
-        if logged.isdisjoint(sizes):
-            return batch
-        earlier = self._read(logged.intersection(sizes))
-        if sum(sizes.values()) <= MAX_BROADCAST_KEYS:
-            earlier = earlier.join(F.broadcast(keys.select(key).distinct()), key, "semi")
-        return batch.unionByName(earlier.drop("ym_index"))
-
-    def surrounding(self, batch: DataFrame, depth: int) -> DataFrame:
-        """``batch`` plus the logged readings that follow its earliest time or lie within ``depth`` rows before."""
-        months = self._months()
-        start = batch.agg(F.min("measured_at")).first()[0] if months else None
-        if start is None:
-            return batch
-        return batch.unionByName(trim_history(self._read(months), start, depth).drop("ym_index"))
-
-    def _months(self) -> set[int]:
-        folders = (name.partition("=") for name in child_names(self.spark, self.path))
-        return {int(month) for column, _, month in folders if column == "ym_index"}
-
-    def _read(self, months: set[int]) -> DataFrame:
-        reader = self.spark.read.schema(f"{schema_text('meter_readings')}, ym_index int")
-        return reader.option("basePath", self.path).parquet(*(f"{self.path}/ym_index={month}" for month in months))
+        keys = timed(batch if wanted is None else wanted).select(PANEL_KEY)
+        readings = batch.unionByName(self.table.read(keys)) if self.table.exists() else batch
+        return build_panel(readings, F.count("*").alias("readings"), F.max("received_at").alias("last_received_at"))
 
 
 class LivePanel:
@@ -83,16 +53,12 @@ class LivePanel:
     def __init__(self, spark: SparkSession, path: str, prices: DataFrame):
         self.spark = spark
         self.prices = prices
-        self.table = Table(spark, path, PANEL_KEY)
+        self.table = Table(spark, path, PANEL_KEY, cluster_by=PANEL_KEY)
         self.log = ReadingLog(spark, f"{path}/readings")
         self.rejected = Table(spark, f"{path}/rejected_readings", ["reading_id"])
 
     def apply(self, batch: DataFrame) -> None:
-        hours = build_panel(
-            self.log.completing(batch, batch, PANEL_KEY),
-            F.count("*").alias("readings"),
-            F.max("received_at").alias("last_received_at"),
-        )
+        hours = self.log.sum_hours(batch)
         run_together(
             self.spark,
             lambda: self.table.upsert(with_prices(hours, self.prices).select(*hours.columns, "eur_per_mwh")),
@@ -101,41 +67,80 @@ class LivePanel:
         )
 
 
-class LiveMonthlyTotals:
-    """Month-to-date consumption per group; a late reading counts in the month it was measured."""
+class LiveMonths:
+    """Aggregates per group and month over a stored panel, so that only touched hours are summed from readings."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, *aggregates: Column):
         self.spark = spark
-        self.table = Table(spark, path, MONTH_KEY)
+        self.aggregates = aggregates
+        self.table = Table(spark, path, MONTH_KEY, cluster_by=["group_id"])
         self.log = ReadingLog(spark, f"{path}/readings")
+        self.panel = Table(spark, f"{path}/panel", PANEL_KEY, cluster_by=PANEL_KEY)
 
     def apply(self, batch: DataFrame) -> None:
-        months = sum_by_month(
-            distinct_readings(self.log.completing(batch, batch, MONTH_KEY)),
-            F.count("*").alias("readings"),
-            F.max("measured_at").alias("last_time"),
+        changed = months = materialize(self.log.sum_hours(batch).drop("last_received_at"))
+        if self.panel.exists():
+            stored = in_months(self.panel.read(near=changed), with_month(changed).select(MONTH_KEY).distinct())
+            months = changed.unionByName(stored.join(changed, PANEL_KEY, "anti"))
+        run_together(
+            self.spark,
+            lambda: self.table.upsert(with_month(months).groupBy(MONTH_KEY).agg(*self.aggregates)),
+            lambda: self.panel.upsert(changed),
+            lambda: self.log.append(batch),
         )
-        changed = months.select(*MONTH_KEY, "month_consumption", "readings", "last_time")
-        run_together(self.spark, lambda: self.table.upsert(changed), lambda: self.log.append(batch))
+
+
+class LiveMonthlyTotals(LiveMonths):
+    """Month-to-date consumption per group; a late reading counts in the month it was measured."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        total = F.coalesce(F.sum("consumption"), F.lit(0.0)).alias("month_consumption")
+        extent = F.sum("readings").alias("readings"), F.max("measured_at").alias("last_time")
+        super().__init__(spark, path, total, *extent)
 
 
 class LiveHourlyFeatures:
-    """The hourly feature table; a late reading revises, adds or removes the rows within its reach."""
+    """The hourly feature table; a late reading revises, adds or removes the rows within its reach.
+
+    Each group's number of rows per month is kept too. It tells which months a change can reach.
+    """
 
     def __init__(self, spark: SparkSession, path: str, prices: DataFrame):
-        self.spark = spark
         self.prices = prices
-        self.table = Table(spark, path, PANEL_KEY)
-        self.log = ReadingLog(spark, f"{path}/readings")
+        self.table = Table(spark, path, PANEL_KEY, cluster_by=PANEL_KEY)
+        extent = F.count("*").alias("hours"), F.min("measured_at").alias("measured_at")
+        self.months = LiveMonths(spark, f"{path}/months", *extent)
+        self.log = self.months.log
 
     def apply(self, batch: DataFrame) -> None:
-        touched = timed(batch).select(PANEL_KEY).distinct().withColumn("touched", F.lit(True))
-        panel = build_panel(self.log.surrounding(batch, HOURLY.depth)).join(touched, PANEL_KEY, "left")
-        history = HourlyHistory(rows=panel.join(distinct_groups(batch), "group_id", "semi"), prices=self.prices)
-        run_together(
-            self.spark,
-            lambda: refresh_feature_table(self.table, history, F.col("touched")),
-            lambda: self.log.append(batch),
+        self.months.apply(batch)
+        touched = materialize(timed(batch).select(PANEL_KEY).distinct()).withColumn("touched", F.lit(True))
+        needed = materialize(self._months_in_reach(touched))
+        panel = in_months(self.months.panel.read(near=needed), needed).join(touched, PANEL_KEY, "left")
+        refresh_feature_table(self.table, HourlyHistory(rows=panel, prices=self.prices), F.col("touched"))
+
+    def _months_in_reach(self, touched: DataFrame) -> DataFrame:
+        """Per group, the months with a row that is at most the longest lag away from a touched hour."""
+        time = F.col("measured_at")
+        spans = with_month(touched).groupBy(MONTH_KEY).agg(F.min(time).alias("first"), F.max(time).alias("last"))
+        places = (
+            with_month(self.months.panel.read(near=touched))
+            .join(spans, MONTH_KEY)
+            .groupBy(MONTH_KEY)
+            .agg(*(F.count_if(time < F.col(end)).alias(end) for end in ("first", "last")))
+        )
+        oldest_first = Window.partitionBy("group_id").orderBy("ym_index")
+        newest_first = Window.partitionBy("group_id").orderBy(F.desc("ym_index"))
+        start, hours = F.col("start"), F.col("hours")
+        is_read_by_change = F.min(start + F.col("first")).over(newest_first) - HOURLY.depth < start + hours
+        reads_change = F.max(start + F.col("last")).over(oldest_first) + HOURLY.depth >= start
+        return (
+            self.months.table.read(touched.select("group_id"))
+            .join(places, MONTH_KEY, "left")
+            .withColumn("start", F.sum(hours).over(oldest_first) - hours)
+            .withColumn("in_reach", is_read_by_change | reads_change)
+            .where("in_reach")
+            .select(*MONTH_KEY, time)
         )
 
 
@@ -150,13 +155,12 @@ class LiveNextHourForecast:
         self.prices = prices
         self.features = model.features
         self.prediction = prediction(model).alias("prediction")
-        self.table = Table(spark, path, ["group_id"])
+        self.table = Table(spark, path, ["group_id"], cluster_by=["group_id"])
         self.log = ReadingLog(spark, f"{path}/readings")
-        self.recent = Table(spark, f"{path}/recent_hours", ["group_id"])
+        self.recent = Table(spark, f"{path}/recent_hours", ["group_id"], cluster_by=["group_id"])
 
     def apply(self, batch: DataFrame) -> None:
-        groups = distinct_groups(batch)
-        hours = build_panel(self.log.completing(batch, batch, PANEL_KEY)).join(groups, "group_id", "semi")
+        groups, hours = distinct_groups(batch), self.log.sum_hours(batch).select(*PANEL_KEY, "consumption")
         if self.recent.exists():
             stored = self._recent_hours(groups).withColumn("is_new", F.lit(False))
             both = hours.withColumn("is_new", F.lit(True)).unionByName(stored)
@@ -179,16 +183,15 @@ class LiveForecastError:
         self.spark = spark
         self.forecasts = forecasts
         self.span = forecasts.agg(F.min("measured_at"), F.max("measured_at")).first()
-        self.table = Table(spark, path, ["origin_at", "group_id"])
+        self.table = Table(spark, path, ["origin_at", "group_id"], cluster_by=["origin_at", "group_id"])
         self.log = ReadingLog(spark, f"{path}/readings")
 
     def apply(self, batch: DataFrame) -> None:
         relevant = batch.where(F.col("measured_at").between(*map(time_literal, self.span)))
         touched = self.forecasts.join(relevant.select(PANEL_KEY).distinct(), PANEL_KEY, "semi")
-        due = self.forecasts.join(touched.select(self.table.key), self.table.key, "semi")
-        actuals = build_panel(self.log.completing(relevant, due, PANEL_KEY)).dropna(subset=["consumption"])
+        due = materialize(self.forecasts.join(touched.select(self.table.key), self.table.key, "semi"))
         errors = (
-            due.join(actuals, PANEL_KEY)
+            due.join(self.log.sum_hours(relevant, due).dropna(subset=["consumption"]), PANEL_KEY)
             .groupBy(self.table.key)
             .agg(
                 F.count("*").alias("scored_hours"),

@@ -18,7 +18,7 @@ class LiveWorkbookPanel:
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self.table = Table(spark, path, PANEL_KEY)
+        self.table = Table(spark, path, PANEL_KEY, cluster_by=PANEL_KEY)
         self.quarantine = Table(spark, f"{path}/quarantine", ["workbook_id", "sheet", "row_no"])
 
     def apply(self, batch: DataFrame) -> None:

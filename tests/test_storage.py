@@ -15,9 +15,9 @@ from tests.builders import NAN, PANEL, frame, hour
 from tests.compare import run_sql, tuples
 
 
-@pytest.fixture
-def table(spark, tmp_path):
-    return Table(spark, str(tmp_path / "a table"), key=["id"])
+@pytest.fixture(params=[[], ["id"]], ids=["plain", "clustered"])
+def table(spark, tmp_path, request):
+    return Table(spark, str(tmp_path / "a table"), key=["id"], cluster_by=request.param)
 
 
 def items(spark, *rows):
