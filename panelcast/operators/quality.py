@@ -1,11 +1,12 @@
 """Faults in the raw feed that summing to the panel hides, and disagreement between two panels."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelcast.functions.clock import hours_between, month_index
+from panelcast.functions.clock import hours_between
 from panelcast.functions.numbers import nan_to_null
-from panelcast.operators.panel import PANEL_KEY, distinct_readings
+from panelcast.operators.grain import with_grain
+from panelcast.operators.panel import MONTH_KEY, PANEL_KEY, distinct_readings, with_month
 
 STUCK_HOURS = 6
 
@@ -42,15 +43,38 @@ def stuck_stretches(readings: DataFrame, min_hours: int = STUCK_HOURS) -> DataFr
 
 
 def reconcile(reported: DataFrame, metered: DataFrame) -> DataFrame:
-    """Per group and month of ``reported``: how its values differ from ``metered`` where both have one."""
-    own, other = F.col("consumption"), F.col("metered")
-    paired = reported.dropna(subset=["consumption"]).join(
-        metered.select(*PANEL_KEY, own.alias("metered")), PANEL_KEY, "left"
-    )
-    return paired.groupBy("group_id", month_index(F.col("measured_at")).alias("ym_index")).agg(
-        F.count("*").alias("reported_times"),
-        F.count(other).alias("compared_times"),
-        F.sum(F.when(other.isNotNull(), own)).alias("reported_total"),
-        F.sum(other).alias("metered_total"),
-        F.max(F.abs(own - other)).alias("largest_difference"),
+    """Per group and month with a value in ``reported``: both panels' totals over the same number of hours.
+
+    If either side has a monthly reading, the ``basis`` is month and the monthly totals are compared; a
+    side that covers more hours than the other is cut down pro rata. Otherwise the basis is hour, and only
+    the hours in which both sides have a value count. Totals are null where nothing can be compared.
+    """
+
+    def values(panel: DataFrame, name: str) -> DataFrame:
+        measured = with_grain(panel).dropna(subset=["consumption"])
+        return measured.select(*PANEL_KEY, F.struct("consumption", "is_monthly", "covered_hours").alias(name))
+
+    sides = own, other = F.col("reported"), F.col("metered")
+    in_both = own.isNotNull() & other.isNotNull()
+    by_month = F.count_if(own["is_monthly"] | other["is_monthly"]) > 0
+    shorter = F.least(*(F.coalesce(F.sum(side["covered_hours"]), F.lit(0)) for side in sides))
+    compared = F.when(by_month, shorter).otherwise(F.count_if(in_both))
+
+    def total(side: Column) -> Column:
+        monthly = F.sum(side["consumption"]) * F.when(compared > 0, compared / F.sum(side["covered_hours"]))
+        return F.when(by_month, monthly).otherwise(F.sum(F.when(in_both, side["consumption"])))
+
+    paired = values(reported, "reported").join(values(metered, "metered"), PANEL_KEY, "full")
+    return (
+        with_month(paired)
+        .groupBy(MONTH_KEY)
+        .agg(
+            F.when(by_month, "month").otherwise("hour").alias("basis"),
+            F.sum(own["covered_hours"]).alias("reported_hours"),
+            compared.alias("compared_hours"),
+            total(own).alias("reported_total"),
+            total(other).alias("metered_total"),
+        )
+        .dropna(subset=["reported_hours"])
+        .withColumn("difference", F.col("reported_total") - F.col("metered_total"))
     )

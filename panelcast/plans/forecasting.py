@@ -1,6 +1,7 @@
 """Jobs that score and forecast with the stored models, and join forecasts to history."""
 
 from dataclasses import replace
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,10 +12,12 @@ from panelcast.functions.numbers import nan_to_null
 from panelcast.functions.text import category
 from panelcast.models.scoring import prediction
 from panelcast.operators.forecast_log import logged_forecasts
+from panelcast.operators.grain import active_groups
 from panelcast.operators.horizon import hours_ahead, months_ahead
 from panelcast.operators.panel import PANEL_KEY, distinct_groups, latest_time
 from panelcast.operators.prices import with_prices
 from panelcast.operators.recursion import roll_forward
+from panelcast.operators.splits import HOURLY_CUTOFF
 from panelcast.plans.context import Inputs, Outputs
 from panelcast.sources.scratch import materialize
 
@@ -37,10 +40,14 @@ def future_grid_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_hourly(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_path: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    model_path: str | None = None,
+    cutoff: datetime = HOURLY_CUTOFF,
 ) -> DataFrame:
     """Predict every complete hourly feature row one step ahead, from its true lags, and store the result."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, cutoff)
     predicted = prediction(inputs.stored_model(HOURLY, model_path)).alias("prediction")
     scored = inputs.hourly.split_table().select(*PANEL_KEY, "split", HOURLY.target, predicted)
     return Outputs(spark, output_dir).write("hourly_scores", scored)
@@ -64,7 +71,7 @@ def forecast_hourly(
     Predictions feed later lags and rolling statistics. Prices are looked up, never predicted.
     """
     inputs = Inputs(spark, data_dir)
-    forecast = inputs.hourly_for_forecasts.forecast(inputs.stored_model(HOURLY, model_path))
+    forecast = inputs.hourly.forecast(inputs.stored_model(HOURLY, model_path))
     return Outputs(spark, output_dir).write("hourly_forecast", forecast).drop("origin_at")
 
 
@@ -82,7 +89,7 @@ def forecast_monthly(
 def forecast_with_price_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the 48-hour forecast beside one in which unknown prices repeat the day before, not 0."""
     inputs = Inputs(spark, data_dir)
-    history, model = inputs.hourly_for_forecasts, inputs.stored_model(HOURLY)
+    history, model = inputs.hourly, inputs.stored_model(HOURLY)
     origins = history.origins()
     trails = materialize(history.trails(origins))
     filled_horizon = replace(history, fill_prices=True).horizon(origins)
@@ -94,22 +101,28 @@ def forecast_with_price_fill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def regional_purchase_plan(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
-    """Add the 48-hour forecast up to the energy to buy per region and hour, with its expected spot cost.
+    """The energy to buy per region for each of the next 48 hours, with its expected spot cost.
 
-    Hours without a published price are forecast and valued at the price of the day before.
+    ``hourly_groups`` had an hourly value in the last week, and count with their forecast.
+    ``monthly_groups`` were last read for this month or the one before, and count with that reading's
+    mean per hour. Nothing is bought for the other, ``ended_groups``. Hours without a published price
+    are forecast and valued at the price of the day before.
     """
     inputs = Inputs(spark, data_dir)
-    history = replace(inputs.hourly_for_forecasts, fill_prices=True)
+    history = replace(inputs.hourly, fill_prices=True)
     origins = history.origins()
-    return (
+    metering = F.coalesce("metering", F.lit("ended"))
+    energy = F.when(metering == "hourly", F.col(HOURLY.target)).when(metering == "monthly", F.col("last_rate"))
+    counts = [F.count_if(metering == kind).alias(f"{kind}_groups") for kind in ("hourly", "monthly", "ended")]
+    totals = (
         history.forecast(inputs.stored_model(HOURLY, model_path), origins)
+        .join(active_groups(inputs.readings, max(origins, default=None)), "group_id", "left")
         .join(inputs.table("customer_groups"), "group_id", "left")
         .groupBy(category(F.col("region")).alias("region"), "measured_at")
-        .agg(F.count("*").alias("group_count"), F.sum(HOURLY.target).alias(HOURLY.target))
-        .join(history.horizon(origins), "measured_at")
-        .select("region", "measured_at", "group_count", HOURLY.target, "eur_per_mwh")
-        .withColumn("cost_eur", F.col(HOURLY.target) * F.col("eur_per_mwh"))
+        .agg(*counts, F.sum(energy.otherwise(0.0)).alias(HOURLY.target))
     )
+    priced = totals.join(history.horizon(origins), "measured_at").select(*totals.columns, "eur_per_mwh")
+    return priced.withColumn("cost_eur", F.col(HOURLY.target) * F.col("eur_per_mwh"))
 
 
 def prediction_writeback(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from panelcast.feature_sets import HOURLY, MONTHLY
 from panelcast.plans.shared_sql import (
+    GRAINED_PANEL,
     MONTH_CALENDAR,
     MONTHLY_ROWS,
     PANEL,
@@ -105,12 +106,28 @@ REGIONAL_PURCHASES = statement(
     _FILLED_PRICES,
     leaves(HOURLY),
     hourly_forecast(future_prices="filled_prices"),
+    GRAINED_PANEL,
     """
-    SELECT coalesce(nullif(lower(trim(region, ' ')), ''), 'unknown') AS region, measured_at,
-           count(*) AS group_count, sum(prediction) AS consumption, any_value(eur_per_mwh) AS eur_per_mwh,
-           sum(prediction * eur_per_mwh) AS cost_eur
-    FROM hourly_forecast JOIN filled_prices USING (measured_at) LEFT JOIN customer_groups USING (group_id)
-    GROUP BY 1, 2""",
+    active AS (
+        SELECT group_id, is_monthly, consumption / date_diff('hour', measured_at, covered_until) AS rate
+        FROM (
+            SELECT *, (SELECT max(measured_at) FROM panel) AS origin FROM grained WHERE consumption IS NOT NULL
+            QUALIFY measured_at = max(measured_at) OVER (PARTITION BY group_id)
+        )
+        WHERE if(is_monthly, date_diff('month', measured_at, origin) <= 1, measured_at > origin - INTERVAL 7 DAY)
+    )""",
+    """
+    SELECT *, consumption * eur_per_mwh AS cost_eur
+    FROM (
+        SELECT coalesce(nullif(lower(trim(region, ' ')), ''), 'unknown') AS region, measured_at,
+               count(*) FILTER (NOT is_monthly) AS hourly_groups, count(*) FILTER (is_monthly) AS monthly_groups,
+               count(*) FILTER (is_monthly IS NULL) AS ended_groups,
+               sum(CASE is_monthly WHEN true THEN rate WHEN false THEN prediction ELSE 0 END) AS consumption,
+               any_value(eur_per_mwh) AS eur_per_mwh
+        FROM hourly_forecast JOIN filled_prices USING (measured_at)
+        LEFT JOIN active USING (group_id) LEFT JOIN customer_groups USING (group_id)
+        GROUP BY 1, 2
+    )""",
 )
 
 HISTORY_WITH_LOGGED_MONTHS = statement(

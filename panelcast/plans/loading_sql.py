@@ -1,6 +1,6 @@
 """What the jobs in ``loading`` return, stated in SQL."""
 
-from panelcast.plans.shared_sql import PANEL, PRICES, TOTALS, iso_text, statement, zeroed
+from panelcast.plans.shared_sql import GRAINED_PANEL, PANEL, PRICES, TOTALS, iso_text, statement, zeroed
 
 _WIDE_SHEETS = r"""
 time_parts AS (
@@ -85,3 +85,51 @@ NATIONWIDE_SHEET = statement(
     SELECT measured_at, sum(COLUMNS('^g_[0-9]+$')) FROM areas
     WHERE list_count([*COLUMNS('^g_[0-9]+$')]) > 0 GROUP BY 1""",
 )
+
+PANEL_IN_HOURS = statement(
+    PANEL,
+    GRAINED_PANEL,
+    """
+    segmented AS (
+        SELECT grained.*, coalesce(nullif(lower(trim(segment, ' ')), ''), 'unknown') AS segment
+        FROM grained LEFT JOIN customer_groups USING (group_id)
+    ), pattern AS (
+        SELECT segment, strftime(measured_at, '%u %H') AS slot, avg(consumption) AS weight
+        FROM segmented WHERE NOT is_monthly GROUP BY ALL
+    ), covered AS (
+        SELECT *, strftime(hour_at, '%u %H') AS slot
+        FROM (
+            SELECT *, unnest(range(measured_at, covered_until, INTERVAL 1 HOUR)) AS hour_at
+            FROM segmented WHERE is_monthly
+        )
+    )""",
+    """
+    SELECT group_id, measured_at, consumption, 'kept' AS state FROM segmented WHERE NOT is_monthly
+    UNION ALL
+    SELECT group_id, hour_at,
+           consumption * if(min(coalesce(weight, 0)) OVER reading >= 1e-9,
+                            weight / sum(weight) OVER reading, 1 / count(*) OVER reading),
+           'spread'
+    FROM covered LEFT JOIN pattern USING (segment, slot)
+    WINDOW reading AS (PARTITION BY group_id, measured_at)""",
+)
+
+DESPIKED_PANEL = statement(
+    PANEL,
+    GRAINED_PANEL,
+    """
+    judged AS (
+        SELECT *, median(hourly) OVER near AS level, median(abs(hourly)) OVER week AS scale,
+               count(hourly) OVER near AS level_values
+        FROM (SELECT *, if(is_monthly, NULL, consumption) AS hourly FROM grained)
+        WINDOW near AS (PARTITION BY group_id ORDER BY measured_at
+                        RANGE BETWEEN INTERVAL 2 HOUR PRECEDING AND INTERVAL 2 HOUR FOLLOWING),
+               week AS (PARTITION BY group_id ORDER BY measured_at
+                        RANGE BETWEEN INTERVAL 84 HOUR PRECEDING AND INTERVAL 84 HOUR FOLLOWING)
+    )""",
+    f"""
+    SELECT group_id, measured_at, {zeroed("consumption")} AS original,
+           coalesce(level_values >= 3 AND scale > 1e-9 AND abs(hourly - level) > 2 * scale + 1e-9, false) AS is_spike,
+           if(is_spike, {zeroed("level")}, original) AS consumption
+    FROM judged""",
+)

@@ -59,6 +59,17 @@ panel AS (
     GROUP BY ALL
 )"""
 
+GRAINED_PANEL = """
+grained AS (
+    SELECT group_id, measured_at, consumption,
+           consumption IS NOT NULL AND measured_at = date_trunc('month', measured_at)
+               AND lag(measured_at) OVER series IS DISTINCT FROM measured_at - INTERVAL 1 HOUR
+               AND lead(measured_at) OVER series IS DISTINCT FROM measured_at + INTERVAL 1 HOUR AS is_monthly,
+           least(lead(measured_at) OVER series, measured_at + INTERVAL 1 MONTH) AS covered_until
+    FROM panel
+    WINDOW series AS (PARTITION BY group_id ORDER BY measured_at)
+)"""
+
 PRICES = """
 prices AS (
     SELECT measured_at, if(isnan(eur_per_mwh), NULL, eur_per_mwh) AS eur_per_mwh

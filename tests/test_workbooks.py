@@ -96,6 +96,19 @@ def test_no_damage_to_a_file_stops_the_audit(spark, tmp_path):
     assert set(audit) == {("unreadable", *[None] * 6), ("ok", 2, 6, 2, 1, ONE, THREE)}
 
 
+@pytest.mark.parametrize("sheet", [1, 2, 3])
+def test_all_jobs_pass_over_damaged_cells_in_any_sheet(spark, tmp_path, sheet):
+    damage = b'<row r="99"><c r="A99"><v>n/a</v></c><c r="B99" t="s"><v>7</v></c><c r="!"><v>1</v></c><c><v>1</v></c></row>'
+    damage += b'<row r="last"><c r="A100"><v>1</v></c></row></sheetData>'
+    archive, part = zipfile.ZipFile(io.BytesIO(FIRST)), f"xl/worksheets/sheet{sheet}.xml"
+    parts = {name: archive.read(name) for name in archive.namelist()}
+    damaged = zipped(parts | {part: parts[part].replace(b"</sheetData>", damage)})
+    data_dir = write_tables(tmp_path, workbooks=[(2, "damaged.xlsx", damaged)])
+    assert tuples(workbooks.workbook_audit(spark, data_dir)) == [(2, "ok", 2, 6, 2, 1, ONE, THREE)]
+    jobs = (workbooks.load_workbook_panel, workbooks.price_merge, workbooks.group_upsert)
+    assert [job(spark, data_dir).count() for job in jobs] == [6, 2, 2]
+
+
 def test_later_workbooks_and_rows_win_but_the_first_price_does(spark, delivery, tmp_path):
     assert tuples(workbooks.load_workbook_panel(spark, delivery, str(tmp_path))) == [
         (7, ONE, 1.0, None, 2),
@@ -116,8 +129,8 @@ def test_later_workbooks_and_rows_win_but_the_first_price_does(spark, delivery,
 
 def test_reported_and_metered_figures_are_compared_where_both_exist(spark, delivery):
     assert tuples(workbooks.workbook_reconciliation(spark, delivery)) == [
-        (7, 202403, 2, 1, 1.0, 1.25, 0.25),
-        (8, 202403, 1, 0, None, None, None),
+        (7, 202403, "hour", 2, 1, 1.0, 1.25, -0.25),
+        (8, 202403, "hour", 1, 0, None, None, None),
     ]
 
 
