@@ -21,7 +21,7 @@ from panelcast.sources.table import Table
 
 logger = logging.getLogger(__name__)
 
-_MIN_ROWS_PER_TASK = 25_000
+_MIN_ROWS_PER_TASK = 10_000
 _MAX_ROWS_PER_TASK = 2_000_000
 _TREES_PER_CHECKPOINT = 25
 _NODE_TEXT = re.compile(r"If \(feature (\d+) <= (\S+)\)|Predict: (\S+)")
@@ -61,10 +61,6 @@ class BoostingSettings:
         )
 
 
-# MLlib gives its first tree full weight, so even a short fit yields a usable model.
-QUICK_FIT = BoostingSettings(rounds=10)
-
-
 @dataclass(frozen=True)
 class TrainedModel:
     """An ensemble and how it came about. ``importances`` are in the order of its features."""
@@ -77,6 +73,11 @@ class TrainedModel:
 
     def save(self, table: Table, **properties: object) -> None:
         """Store the trees, the ordered feature names and the settings in one step."""
+        if not self.train_rows:
+            raise ModelError(
+                f"There is nothing to train the {self.ensemble.features.grain} model on: no complete row lies "
+                "before the validation period. Give a longer history or a later cutoff."
+            )
         table.replace(
             self.ensemble.to_rows(table.spark),
             features=self.ensemble.features.names,
@@ -91,10 +92,8 @@ class TrainedModel:
     def load(cls, table: Table, features: FeatureSet) -> Self:
         """Read back what ``save`` stored, provided that it was trained on these features."""
         stored = table.properties()
-        if tuple(stored["features"]) != features.names:
-            raise ModelError(f"The model at {table.path} was trained on other features: {stored['features']}")
         return cls(
-            TreeEnsemble.from_rows(table.read(), features),
+            load_ensemble(table, features),
             BoostingSettings(**stored["settings"]),
             stored["train_rows"],
             stored["train_mean"],
@@ -102,22 +101,30 @@ class TrainedModel:
         )
 
 
+def load_ensemble(table: Table, features: FeatureSet) -> TreeEnsemble:
+    """The trees in a model table, provided that they were trained on these features."""
+    names = table.properties()["features"]
+    if tuple(names) != features.names:
+        raise ModelError(f"The model at {table.path} was trained on other features: {names}")
+    return TreeEnsemble.from_rows(table.read(), features)
+
+
 def fit(rows: DataFrame, features: FeatureSet, settings: BoostingSettings) -> TrainedModel:
     """Fit on all of ``rows``, which must be complete and should be stored.
 
-    Rows are dealt to tasks by key and sorted, so a large group is spread over the cluster and the
-    seeded samples do not depend on how the input happened to be laid out.
+    Rows are dealt by key to a number of tasks that follows from their count, and sorted. So a large group
+    is spread out, and the seeded samples depend on neither the input's layout nor the cluster's size.
+    Without rows the result is a placeholder, which reports null errors and is never saved.
     """
     spark = rows.sparkSession
     count, mean = rows.agg(F.count("*"), F.avg(features.target)).first()
     if count == 0:
-        logger.warning("No complete %s rows lie before the validation cutoff; the model predicts 0.", features.grain)
+        logger.warning("No complete %s rows lie before the validation cutoff; nothing is learnt.", features.grain)
         constant = TreeEnsemble(features, [[Node(leaf_value=0.0)]], [1])
         return TrainedModel(constant, settings, 0, None, [0.0] * len(features.names))
 
     shared_root(spark)  # Long fits cut their lineage with checkpoints.
-    cores = spark.sparkContext.defaultParallelism
-    tasks = max(min(cores, math.ceil(count / _MIN_ROWS_PER_TASK)), math.ceil(count / _MAX_ROWS_PER_TASK))
+    tasks = math.ceil(max(math.sqrt(count / _MIN_ROWS_PER_TASK), count / _MAX_ROWS_PER_TASK))
     arranged = rows.repartition(tasks, *PANEL_KEY).sortWithinPartitions(PANEL_KEY)
     vectors = arranged.select(array_to_vector(feature_vector(features)).alias("features"), features.target)
     try:
@@ -130,7 +137,10 @@ def fit(rows: DataFrame, features: FeatureSet, settings: BoostingSettings) -> Tr
 
 def to_ensemble(fitted: GBTRegressionModel, features: FeatureSet) -> TreeEnsemble:
     """Copy MLlib's trees, which it describes root first, folding each tree's weight into its leaves."""
-    described = iter(_NODE_TEXT.findall(fitted.toDebugString))
+    nodes = _NODE_TEXT.findall(fitted.toDebugString)
+    if len(nodes) != fitted.totalNumNodes:
+        raise ModelError(f"Only {len(nodes)} of the {fitted.totalNumNodes} nodes that MLlib fitted could be read")
+    described = iter(nodes)
 
     def add_subtree(tree: list[Node], weight: float) -> int:
         feature, threshold, value = next(described)

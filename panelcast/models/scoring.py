@@ -11,11 +11,15 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from panelcast.feature_sets import FeatureSet
 from panelcast.models.ensemble import Node, TreeEnsemble
+from panelcast.sources.scratch import materialize
 
 _LEAVES_PER_WORD = 64
 _WORDS_PER_BLOCK = 64
+_ROWS_AT_ONCE = 10_000
 
 # A leaf's value, and per feature the bounds of the rows that reach it: lower < value <= upper.
 Leaf = tuple[float, np.ndarray, np.ndarray]
@@ -101,7 +105,7 @@ def as_numpy(column: pa.Array) -> np.ndarray:
     return column.to_numpy(zero_copy_only=False)
 
 
-def _inputs(model: TreeEnsemble) -> list[Column]:
+def model_inputs(model: TreeEnsemble) -> list[Column]:
     return [F.col(name).cast("double") for name in model.features.names]
 
 
@@ -113,7 +117,34 @@ def prediction(model: TreeEnsemble) -> Column:
     def score_trees(*columns: pa.Array) -> pa.Array:
         return pa.array(scorer.predict([as_numpy(column) for column in columns]))
 
-    return score_trees(*_inputs(model))
+    return score_trees(*model_inputs(model))
+
+
+def predict_by_key(
+    rows: DataFrame, trees: DataFrame, features: FeatureSet, key: str, carried: Sequence[str], spread: int
+) -> DataFrame:
+    """``key``, the ``carried`` columns and the ``prediction`` of each row by its key's own model, in one pass.
+
+    ``trees`` holds any number of models as rows, each with its ``key``; rows without a model are left
+    out. A key's rows are dealt to ``spread`` groups, and its model goes to those that got any.
+    """
+    dealt = rows.withColumn("_part", F.pmod(F.xxhash64(*features.names), F.lit(spread)))
+    copies = trees.select(key, "round_no", "nodes").join(materialize(dealt.select(key, "_part").distinct()), key)
+    schema = StructType([*rows.select(key, *carried).schema]).add("prediction", "double")
+
+    def score_group(group: pa.Table, model: pa.Table) -> pa.Table:
+        if not len(model):
+            return group.select([key, *carried])[:0].append_column("prediction", pa.array([], pa.float64()))
+        model = model.sort_by("round_no")
+        nodes = [[Node(**node) for node in tree] for tree in model["nodes"].to_pylist()]
+        scorer = Scorer(TreeEnsemble(features, nodes, model["round_no"].to_pylist()))
+        predicted = [
+            scorer.predict([as_numpy(batch[name]).astype(float) for name in features.names])
+            for batch in group.to_batches(_ROWS_AT_ONCE)
+        ]
+        return group.select([key, *carried]).append_column("prediction", predicted)
+
+    return dealt.groupBy(key, "_part").cogroup(copies.groupBy(key, "_part")).applyInArrow(score_group, schema)
 
 
 def errors_by_round(rows: DataFrame, model: TreeEnsemble, splits: Sequence[str]) -> DataFrame:
@@ -137,7 +168,7 @@ def errors_by_round(rows: DataFrame, model: TreeEnsemble, splits: Sequence[str])
         error, count = (F.sum(F.when(F.col("split") == split, F.col(name))) for name in ("error", "rows"))
         return F.try_divide(error, count).alias(f"{split}_mae")
 
-    sums = rows.select("split", model.features.target, *_inputs(model)).mapInArrow(
+    sums = rows.select("split", model.features.target, *model_inputs(model)).mapInArrow(
         sum_errors, "round_no bigint, split string, error double, rows bigint"
     )
     every_round = rows.sparkSession.createDataFrame(pa.table({"round_no": list(model.round_numbers)}))

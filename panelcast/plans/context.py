@@ -2,35 +2,39 @@
 
 import logging
 from collections.abc import Sequence
+from datetime import datetime
 from functools import cached_property
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 from panelcast.feature_sets import FeatureSet
-from panelcast.models.boosting import TrainedModel
+from panelcast.models.boosting import load_ensemble
 from panelcast.models.ensemble import TreeEnsemble
 from panelcast.operators.history import HourlyHistory, MonthlyHistory
-from panelcast.operators.panel import PANEL_KEY, build_panel, distinct_readings, sum_by_month
+from panelcast.operators.panel import build_panel, distinct_readings, sum_by_month
 from panelcast.operators.prices import first_prices
+from panelcast.operators.splits import HOURLY_CUTOFF
 from panelcast.sources.filesystem import fingerprint
 from panelcast.sources.schemas import read_input
 from panelcast.sources.scratch import scratch_folder
 from panelcast.sources.table import Table
-from panelcast.sources.templates import name_templates, read_template_folder, unpack_templates
+from panelcast.sources.templates import name_templates, read_template_folder, skipped_templates, unpack_templates
 from panelcast.sources.workbooks import unpack_workbooks
 
 logger = logging.getLogger(__name__)
 
-_FEW_SPLITS = 4
-
 
 class Inputs:
-    """A folder with one ``<name>.parquet`` per input table, and the views that most jobs start from."""
+    """A folder with one ``<name>.parquet`` per input table, and the views that most jobs start from.
+
+    Hours from ``cutoff`` on are held out from training.
+    """
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    def __init__(self, spark: SparkSession, data_dir: str, cutoff: datetime = HOURLY_CUTOFF):
         self.spark = spark
         self.data_dir = data_dir
+        self.cutoff = cutoff
 
     def path(self, name: str) -> str:
         return f"{self.data_dir}/{name}.parquet"
@@ -52,32 +56,18 @@ class Inputs:
         """One price per hour."""
         return first_prices(self.table("spot_prices"))
 
-    @cached_property
-    def spread_readings(self) -> DataFrame:
-        """The readings for a full pass. A feed of just a few splits is first dealt out over all cores."""
-        splits = self.readings.rdd.getNumPartitions()
-        if splits > _FEW_SPLITS or splits >= self.spark.sparkContext.defaultParallelism:
-            return self.readings
-        return self.readings.repartition(*PANEL_KEY)
-
     @cached_property
     def panel(self) -> DataFrame:
-        return build_panel(self.spread_readings)
+        return build_panel(self.readings)
 
     @cached_property
     def totals(self) -> DataFrame:
         """Monthly totals, summed straight from the readings without building the panel."""
-        return sum_by_month(distinct_readings(self.spread_readings))
+        return sum_by_month(distinct_readings(self.readings))
 
     @cached_property
     def hourly(self) -> HourlyHistory:
-        """The hourly history, laid out for a pass over all of it."""
-        return HourlyHistory(rows=self.panel, prices=self.prices)
-
-    @cached_property
-    def hourly_for_forecasts(self) -> HourlyHistory:
-        """The same history straight from the scan, for jobs that skip all but its end."""
-        return HourlyHistory(rows=build_panel(self.readings), prices=self.prices)
+        return HourlyHistory.from_readings(self.readings, prices=self.prices, cutoff=self.cutoff)
 
     @cached_property
     def monthly(self) -> MonthlyHistory:
@@ -87,14 +77,12 @@ class Inputs:
     def stored_model(self, features: FeatureSet, path: str | None = None) -> TreeEnsemble:
         """One grain's model from ``model_trees``, or from ``path``: such a table, or a training job's output."""
         if path and (saved := Outputs(self.spark, path).model_table(features)).exists():
-            return TrainedModel.load(saved, features).ensemble
+            return load_ensemble(saved, features)
         trees = read_input(self.spark, path or self.path("model_trees"), "model_trees")
         return TreeEnsemble.from_rows(trees, features)
 
-    def templates(self, folder: str | None = None) -> DataFrame:
-        """The templates in a folder of files, or else those in ``submission_templates``."""
-        if folder:
-            return read_template_folder(self.spark, folder)
+    def templates(self) -> DataFrame:
+        """The rows of ``submission_templates``, under the names that their files get."""
         return name_templates(self.table("submission_templates"))
 
     def template_folder(self) -> str:
@@ -127,6 +115,14 @@ class Outputs:
         return self.table(name).replace(rows, **properties)
 
 
+def accept_templates(folder: str, outputs: Outputs) -> DataFrame:
+    """The templates in a folder. Its other files are stored as ``rejected_templates``, each with a reason."""
+    spark, table = outputs.spark, outputs.table("rejected_templates")
+    if count := table.build_once(fingerprint(spark, [folder]), lambda: skipped_templates(spark, folder)).count():
+        logger.warning("%d files in %s give no forecast file; %s says why.", count, folder, table.path)
+    return read_template_folder(spark, folder)
+
+
 def report(table: Table, subject: str, summary: DataFrame) -> None:
     """Log a one-row summary and keep it among the properties of the table that it is about."""
     facts = summary.first().asDict()

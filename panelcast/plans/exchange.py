@@ -8,7 +8,7 @@ from panelcast.operators.export import coverage, render_submissions
 from panelcast.operators.forecast_log import RUN_KEY, logged_forecasts
 from panelcast.operators.panel import PANEL_KEY
 from panelcast.operators.reshape import pivot_pages
-from panelcast.plans.context import Inputs, Outputs
+from panelcast.plans.context import Inputs, Outputs, accept_templates
 from panelcast.session import run_together
 from panelcast.sources import eu_csv, submissions
 from panelcast.sources.scratch import materialize, scratch_folder
@@ -16,10 +16,12 @@ from panelcast.sources.table import VersionedFolder
 from panelcast.sources.templates import template_labels
 
 
-def template_scan(spark: SparkSession, data_dir: str, template_dir: str | None = None) -> DataFrame:
+def template_scan(
+    spark: SparkSession, data_dir: str, template_dir: str | None = None, output_dir: str | None = None
+) -> DataFrame:
     """List the header labels of every template file, in order, with the group that each one names."""
-    inputs = Inputs(spark, data_dir)
-    return template_labels(inputs.templates(template_dir or inputs.template_folder())).drop("file_name")
+    folder = template_dir or Inputs(spark, data_dir).template_folder()
+    return template_labels(accept_templates(folder, Outputs(spark, output_dir))).drop("file_name")
 
 
 def template_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,11 +98,12 @@ def export_submissions(
     Columns follow the template. A label that names no forecast group gets zeros, and a time that a
     forecast group lacks gets ``nan``. Files are named after their origin and template.
     """
-    inputs, folder = Inputs(spark, data_dir), Outputs(spark, output_dir).path("submissions")
+    inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
+    folder = outputs.path("submissions")
     forecasts, templates = run_together(
         spark,
         lambda: materialize(logged_forecasts(inputs.table("forecast_log"))),
-        lambda: inputs.templates(template_dir or inputs.template_folder()),
+        lambda: accept_templates(template_dir or inputs.template_folder(), outputs),
     )
     origin = F.translate(F.col("origin_at").cast("string"), " -:", "T")
     documents = render_submissions(forecasts, templates).select(

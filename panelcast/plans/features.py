@@ -1,5 +1,7 @@
 """Jobs that build, publish and inspect the models' features."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,7 +22,7 @@ from panelcast.operators.prices import with_prices
 from panelcast.operators.profiles import describe_features
 from panelcast.operators.ranking import exact_median
 from panelcast.operators.sketches import percentiles, unfold_percentiles
-from panelcast.operators.splits import calendar_cutoff, month_index_cutoff, split_at, training_rows
+from panelcast.operators.splits import HOURLY_CUTOFF, calendar_cutoff, month_index_cutoff, split_at, training_rows
 from panelcast.plans.context import Inputs, Outputs
 
 FEATURE_PERCENTS = range(1, 100)
@@ -103,9 +105,11 @@ def _publish_sets(outputs: Outputs, rows: DataFrame, features: FeatureSet, leadi
     return table.replace(rows.select(*leading, vector, label), features=features.names)
 
 
-def hourly_training_sets(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def hourly_training_sets(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoff: datetime = HOURLY_CUTOFF
+) -> DataFrame:
     """Store hourly feature vectors and labels, in one folder per split, with the feature names."""
-    rows = Inputs(spark, data_dir).hourly.split_table()
+    rows = Inputs(spark, data_dir, cutoff).hourly.split_table()
     return _publish_sets(Outputs(spark, output_dir), rows, HOURLY, [*PANEL_KEY, "split"])
 
 
@@ -123,23 +127,23 @@ def monthly_training_sets(spark: SparkSession, data_dir: str, output_dir: str |
 
 def next_hour_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every group's features for the first hour after the history; missing ones stay null."""
-    history = Inputs(spark, data_dir).hourly_for_forecasts
+    history = Inputs(spark, data_dir).hourly
     return history.next_hour_features(latest_time(history.rows))
 
 
-def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_drift(spark: SparkSession, data_dir: str, cutoff: datetime = HOURLY_CUTOFF) -> DataFrame:
     """Compare each hourly feature's spread, and its link to consumption, between the two splits.
 
     One row per split and feature. A large shift warns that the model is being used outside the
     conditions that it was trained on.
     """
     names = [name for name in HOURLY.names if name != "group_id"]
-    return describe_features(Inputs(spark, data_dir).hourly.split_table(), names, HOURLY.target)
+    return describe_features(Inputs(spark, data_dir, cutoff).hourly.split_table(), names, HOURLY.target)
 
 
-def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_feature_quantiles(spark: SparkSession, data_dir: str, cutoff: datetime = HOURLY_CUTOFF) -> DataFrame:
     """Estimate every percentile of the measured training columns, as the ranges to expect of later data."""
-    history = Inputs(spark, data_dir).hourly
+    history = Inputs(spark, data_dir, cutoff).hourly
     measured = [HOURLY.target, *(name for name in HOURLY.names if name not in ("group_id", *HOUR_CALENDAR))]
     estimates = [percentiles(name, FEATURE_PERCENTS, FEATURE_RANK_ERROR).alias(name) for name in measured]
     by_feature = (

@@ -37,12 +37,12 @@ def series_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reading_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each group's resent, untimed, missing and negative readings, and find its longest delay."""
-    return quality.feed_faults(Inputs(spark, data_dir).spread_readings)
+    return quality.feed_faults(Inputs(spark, data_dir).readings)
 
 
 def stuck_meters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find meters that repeat one non-zero value for six hours or more, which a group's sum conceals."""
-    return quality.stuck_stretches(Inputs(spark, data_dir).spread_readings)
+    return quality.stuck_stretches(Inputs(spark, data_dir).readings)
 
 
 def global_median(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ started again skips the stages that it finished, and redoes them once anything h
 """
 
 from collections.abc import Callable
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from datetime import datetime
 from typing import Any
 
@@ -15,20 +15,20 @@ from pyspark.sql import functions as F
 from panelcast.feature_sets import HOURLY, MONTHLY, FeatureSet
 from panelcast.functions.clock import iso_text
 from panelcast.functions.text import TIME_LABEL, line_fields
-from panelcast.models.boosting import QUICK_FIT, BoostingSettings, TrainedModel
+from panelcast.models.boosting import BoostingSettings, TrainedModel
 from panelcast.models.ensemble import TreeEnsemble
 from panelcast.operators.evaluation import validation_report
 from panelcast.operators.export import render_submissions
 from panelcast.operators.history import History, HourlyHistory, MonthlyHistory
 from panelcast.operators.panel import sum_by_month
 from panelcast.operators.splits import HOURLY_CUTOFF
-from panelcast.plans.context import Inputs, Outputs, report
+from panelcast.plans.context import Inputs, Outputs, accept_templates, report
 from panelcast.plans.training import train
 from panelcast.plans.workbooks import load_workbook_folder
 from panelcast.session import run_together
 from panelcast.sources.eu_csv import read_line_files, write_line_files
 from panelcast.sources.filesystem import fingerprint
-from panelcast.sources.templates import read_template_folder, unpack_templates
+from panelcast.sources.templates import unpack_templates
 from panelcast.sources.workbooks import unpack_workbooks
 
 _VALIDATION_TYPES = {
@@ -53,17 +53,23 @@ class _Run:
         return renamed.withColumn("grain", F.lit(features.grain))
 
     def model(self, features: FeatureSet, history: Callable[[], History], settings: BoostingSettings) -> TreeEnsemble:
-        """Train, save and validate one grain's model, and return it as saved."""
+        """Train, save and validate one grain's model, and return it as saved.
+
+        Having nothing to learn from is an error, unless there is no group to forecast either.
+        """
         table = self.outputs.model_table(features)
         if not table.was_built_from(self.fingerprint):
             rows, model = train(history(), settings)
+            if not model.train_rows and history().rows.isEmpty():
+                return model.ensemble
             model.save(table)
             report(table, "validation", validation_report(rows, model))
             table.annotate(built_from=self.fingerprint)
         return TrainedModel.load(table, features).ensemble
 
     def validation(self, features: FeatureSet) -> dict[str, Any]:
-        return self.outputs.model_table(features).properties()["validation"]
+        table = self.outputs.model_table(features)
+        return table.properties()["validation"] if table.was_built_from(self.fingerprint) else {}
 
     def write_files(self, forecasts: DataFrame, templates: DataFrame) -> DataFrame:
         """Write one file per template, under the template's name, and return their listing."""
@@ -91,7 +97,7 @@ def hourly_submission(
     data_dir: str,
     output_dir: str | None = None,
     template_dir: str | None = None,
-    settings: BoostingSettings = QUICK_FIT,
+    settings: BoostingSettings = BoostingSettings(),
     cutoff: datetime = HOURLY_CUTOFF,
 ) -> DataFrame:
     """Train on the readings, forecast 48 hours and write a file per hourly template; return its cells.
@@ -99,12 +105,11 @@ def hourly_submission(
     The model, its validation error and the long forecast of all groups are stored beside the files. The
     result is read back from the files: one row per template, step and group label.
     """
-    inputs = Inputs(spark, data_dir)
-    templates = inputs.templates(template_dir)
-    sources = inputs.fingerprint("meter_readings", "spot_prices")
-    run = _Run(Outputs(spark, output_dir), f"{sources} {settings} {cutoff}")
-    model = run.model(HOURLY, lambda: replace(inputs.hourly, cutoff=cutoff), settings)
-    forecast = run.forecast(HOURLY, lambda: inputs.hourly_for_forecasts.forecast(model))
+    inputs, outputs = Inputs(spark, data_dir, cutoff), Outputs(spark, output_dir)
+    templates = accept_templates(template_dir, outputs) if template_dir else inputs.templates()
+    run = _Run(outputs, f"{inputs.fingerprint('meter_readings', 'spot_prices')} {settings} {cutoff}")
+    model = run.model(HOURLY, lambda: inputs.hourly, settings)
+    forecast = run.forecast(HOURLY, lambda: inputs.hourly.forecast(model))
     return run.read_cells(run.write_files(forecast, templates))
 
 
@@ -113,16 +118,16 @@ def monthly_submission(
     data_dir: str,
     output_dir: str | None = None,
     template_dir: str | None = None,
-    settings: BoostingSettings = QUICK_FIT,
+    settings: BoostingSettings = BoostingSettings(),
 ) -> DataFrame:
     """Train on the readings, forecast 12 months and write a file per monthly template; return its cells.
 
     The model, its validation error and the long forecast of all groups are stored beside the files. The
     result is read back from the files: one row per template, step and group label.
     """
-    inputs = Inputs(spark, data_dir)
-    templates = inputs.templates(template_dir)
-    run = _Run(Outputs(spark, output_dir), f"{inputs.fingerprint('meter_readings')} {settings}")
+    inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
+    templates = accept_templates(template_dir, outputs) if template_dir else inputs.templates()
+    run = _Run(outputs, f"{inputs.fingerprint('meter_readings')} {settings}")
     model = run.model(MONTHLY, lambda: inputs.monthly, settings)
     forecast = run.forecast(MONTHLY, lambda: inputs.monthly.forecast(model))
     return run.read_cells(run.write_files(forecast, templates))
@@ -140,14 +145,15 @@ def stored_model_submissions(
     ``model_path`` is a Parquet table of trees or the output folder of the training jobs. Both long
     forecasts are stored beside the files. Line 0 of each file is its template's header.
     """
-    inputs = Inputs(spark, data_dir)
-    trees, templates = model_path or inputs.path("model_trees"), inputs.templates(template_dir)
+    inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
+    templates = accept_templates(template_dir, outputs) if template_dir else inputs.templates()
+    trees = model_path or inputs.path("model_trees")
     sources = [inputs.path("meter_readings"), inputs.path("spot_prices"), trees]
-    run = _Run(Outputs(spark, output_dir), fingerprint(spark, sources))
+    run = _Run(outputs, fingerprint(spark, sources))
     for_hours, for_months = (inputs.stored_model(features, trees) for features in (HOURLY, MONTHLY))
     hourly, monthly = run_together(
         spark,
-        lambda: run.forecast(HOURLY, lambda: inputs.hourly_for_forecasts.forecast(for_hours)),
+        lambda: run.forecast(HOURLY, lambda: inputs.hourly.forecast(for_hours)),
         lambda: run.forecast(MONTHLY, lambda: inputs.monthly.forecast(for_months)),
     )
     listing = run.write_files(hourly.unionByName(monthly), templates)
@@ -166,7 +172,8 @@ def forecast_workbooks(
 
     Returns one row per written file, with its shape, its horizon and its model's validation error.
     """
-    outputs, templates = Outputs(spark, output_dir), read_template_folder(spark, template_dir)
+    outputs = Outputs(spark, output_dir)
+    templates = accept_templates(template_dir, outputs)
     delivery, table = fingerprint(spark, [workbook_dir]), outputs.table("panel")
     if not table.was_built_from(delivery):
         load_workbook_folder(spark, workbook_dir, output_dir)
@@ -191,7 +198,7 @@ def forecast_workbooks(
 
 def _describe_files(listing: DataFrame, hourly: dict[str, Any], monthly: dict[str, Any]) -> DataFrame:
     validation = [
-        F.when(F.col("grain") == HOURLY.grain, hourly[name]).otherwise(monthly[name]).cast(kind).alias(name)
+        F.when(F.col("grain") == HOURLY.grain, hourly.get(name)).otherwise(monthly.get(name)).cast(kind).alias(name)
         for name, kind in _VALIDATION_TYPES.items()
     ]
     return listing.select(
@@ -207,7 +214,11 @@ def _describe_files(listing: DataFrame, hourly: dict[str, Any], monthly: dict[st
 
 
 def workbooks_to_submissions(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: BoostingSettings = QUICK_FIT
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: BoostingSettings = BoostingSettings(),
+    cutoff: datetime = HOURLY_CUTOFF,
 ) -> DataFrame:
     """Restore the workbook and template tables to folders and run ``forecast_workbooks`` on them."""
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
@@ -217,4 +228,4 @@ def workbooks_to_submissions(
         lambda: unpack_workbooks(inputs.table("workbooks"), outputs.path(f"inbox/{delivery}/workbooks")),
         lambda: unpack_templates(inputs.templates(), outputs.path(f"inbox/{delivery}/templates")),
     )
-    return forecast_workbooks(spark, *folders, outputs.output_dir, settings)
+    return forecast_workbooks(spark, *folders, outputs.output_dir, settings, cutoff)

@@ -20,18 +20,29 @@ def unpack_templates(named_templates: DataFrame, folder: str) -> str:
 
 
 def read_template_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The files with ``hourly`` or ``monthly`` in their name, as a table of templates.
+    """The files with ``hourly`` or ``monthly`` in their name, in any case, as a table of templates.
 
     The id is the number in a name like ``17__north_hourly.csv``, or else a hash of the name.
     """
+    return _as_templates(files.read_files(spark, folder)).where(F.col("grain") != "")
+
+
+def skipped_templates(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``file_name`` of every file that cannot serve as a template; the ``reason`` is no_grain or no_header."""
+    found = files.read_files(spark, folder).unionByName(files.empty_files(spark, folder), allowMissingColumns=True)
+    has_header = F.coalesce(F.size(header_labels(F.col("content"))) > 0, F.lit(False))
+    reason = F.when(F.col("grain") == "", "no_grain").when(~has_header, "no_header")
+    return _as_templates(found).select("file_name", reason.alias("reason")).dropna()
+
+
+def _as_templates(found: DataFrame) -> DataFrame:
     name = F.col("file_name")
-    templates = files.read_files(spark, folder).select(
+    return found.select(
         F.coalesce(files.file_number(name), F.xxhash64(name)).alias("template_id"),
-        F.regexp_extract(name, r".*(hourly|monthly)", 1).alias("grain"),
+        F.regexp_extract(F.lower(name), r".*(hourly|monthly)", 1).alias("grain"),
         name,
         F.col("content").cast("string"),
     )
-    return templates.where(F.col("grain") != "")
 
 
 def template_labels(templates: DataFrame) -> DataFrame:
