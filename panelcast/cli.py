@@ -20,6 +20,7 @@ from panelcast.plans import (
     loading,
     maintenance,
     profiling,
+    promotion,
     streams,
     submissions,
     training,
@@ -34,6 +35,7 @@ _JOB_MODULES = (
     profiling,
     features,
     training,
+    promotion,
     experiments,
     forecasting,
     evaluation,
@@ -62,6 +64,8 @@ def _add_options(command: argparse.ArgumentParser, job: Callable[..., DataFrame]
                 command.add_argument(_flag(field.name), type=field.type, help=f"default: {field.default}")
         elif parameter.name == "line_end":
             command.add_argument("--lf", dest="line_end", action="store_const", const="\n", default=CRLF)
+        elif parameter.annotation == Sequence[int]:
+            command.add_argument(_flag(parameter.name), type=int, nargs="+")
         else:
             kind = {int: int, datetime: datetime.fromisoformat}.get(parameter.annotation, str)
             command.add_argument(_flag(parameter.name), type=kind, required=parameter.default is parameter.empty)
@@ -88,7 +92,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one job and show the start of its result. Models get the full production settings."""
+    """Run one job and show the start of its result."""
     options = vars(_parser().parse_args(arguments))
     job, result_folder = jobs()[options.pop("job")], options.pop("result", None)
     if "settings" in inspect.signature(job).parameters:
