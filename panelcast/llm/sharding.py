@@ -17,6 +17,8 @@ from panelcast.llm.words import text_or_empty
 from panelcast.sources.scratch import materialize
 
 RANGES_PER_SHARD = 64
+# A range is sorted by one task, so very large shards are cut into more of them.
+MAX_RANGE_SIZE = 1 << 30
 SAMPLES_PER_RANGE = 16
 MAX_SAMPLE = 1_000_000
 # The low bits of a key tell copies of a text apart, and the high bits are the text's.
@@ -102,7 +104,7 @@ def _cut_into_ranges(keys: DataFrame, wanted: int) -> list[_Range]:
         ranged = keys.withColumn("range", range_number(F.col("key"), splitters))
         measured = ranged.groupBy("range").agg(F.count("*"), F.sum("size"), F.min("key"), F.max("key"))
         ranges = sorted(_Range(*row) for row in measured.collect())
-        target = sum(part.size for part in ranges) / wanted
+        target = min(sum(part.size for part in ranges) / wanted, MAX_RANGE_SIZE)
         overfull = {part.number: part for part in ranges if part.size > 2 * target and part.lowest < part.highest}
         if not overfull:
             return ranges
