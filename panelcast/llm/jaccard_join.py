@@ -1,7 +1,7 @@
 """An exact self-join of documents by the Jaccard similarity of their word shingles.
 
 Jaccard distance is a metric, so regions are divided recursively among pivot documents, with the sets
-near a boundary repeated on its other side (Jacox and Samet, 2008; Wang et al., 2013); see ``regions``.
+near a boundary repeated on its other side (Jacox and Samet, 2008; Wang et al., 2013); see ``metric_join``.
 
 The first pivots cannot be random: unrelated texts are all at distance 1 from one another, so nearly
 every document would lie on every boundary. Instead each document goes to the pivots that hold one of its
@@ -12,23 +12,19 @@ Shingles and whole sets are identified by 63-bit and 64-bit hashes.
 
 from dataclasses import dataclass
 from fractions import Fraction
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.llm.arrays import HASH_RANGE, Ragged, hashed_words, scramble, shingles, spans
 from panelcast.llm.batches import map_texts, struct_of
 from panelcast.llm.components import connected_components
 from panelcast.llm.frames import match_rows, row_key, stored_lookup, whole_row, with_group_totals
-from panelcast.llm.regions import MAX_WORK_LEFT, PIVOTS, divide, join_region
+from panelcast.llm.metric_join import MEMBER_COLUMNS, join_regions
 from panelcast.sources.scratch import materialize
 
-_MEMBER_COLUMNS = ["region", "set_id", "copies", "shingles", "tags"]
-
 
 @dataclass(frozen=True)
 class JoinSettings:
@@ -90,15 +86,8 @@ def _classify(docs: DataFrame, settings: JoinSettings) -> DataFrame:
     sets = profiles.where(F.col("set_id").isNotNull()).groupBy("set_id", "prefix_length")
     sets = sets.agg(F.count("*").alias("copies"), F.min("row_key").alias("row_key"))
     members = _first_regions(docs, profiles, sets, settings)
+    found = materialize(join_regions(members, settings.exact_threshold, settings.block_sets, settings.block_shingles))
 
-    threshold = settings.exact_threshold
-    regions = _bounded_regions(members, settings).groupBy("region")
-    found = materialize(
-        regions.applyInArrow(
-            lambda key, region: join_region(region, key[0].as_py(), threshold),
-            "set_id bigint, reaches bigint, links bigint",
-        )
-    )
     roots = connected_components(found.select(F.col("set_id").alias("node"), F.col("reaches").alias("other")))
     linked = found.groupBy("set_id").agg(F.sum("links").alias("links"))
     linked = linked.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left")
@@ -166,61 +155,4 @@ def _first_regions(docs: DataFrame, profiles: DataFrame, sets: DataFrame, settin
     texts = docs.select(row_key().alias("row_key"), "text").join(unsettled, "row_key").dropDuplicates(["set_id"])
     placed = texts.join(pivots.drop("needed"), "set_id").select("set_id", "copies", "pivots", whole_set.alias("shingles"))
     members = materialize(placed).select("*", F.posexplode("pivots").alias("place", "region"))
-    return members.withColumn("tags", F.slice("pivots", 1, F.col("place"))).select(_MEMBER_COLUMNS)
-
-
-def _bounded_regions(members: DataFrame, settings: JoinSettings) -> DataFrame:
-    """Divide regions among pivots, round by round, until each fits a task.
-
-    Pivots cannot separate a crowd of sets that are all close to one another. It is cut into tiles instead.
-    """
-    finished = []
-    while True:
-        size = F.greatest(F.count("*") / settings.block_sets, F.sum(F.size("shingles")) / settings.block_shingles)
-        sizes = members.groupBy("region").agg(F.count("*").alias("sets"), F.ceil(size).alias("blocks"))
-        sizes = materialize(sizes.where(F.col("sets") > 1))
-        finished.append(members.join(sizes.where(F.col("blocks") == 1), "region", "semi"))
-        large = sizes.where(F.col("blocks") > 1)
-        if large.isEmpty():
-            return reduce(DataFrame.unionByName, finished)
-
-        crowded = members.join(large, "region").withColumn("block", F.pmod(F.xxhash64("set_id"), F.col("blocks")))
-        children = materialize(_divide_blocks(crowded, settings.exact_threshold))
-        work = children.groupBy("parent", "region").count().groupBy("parent").agg(F.sum(F.col("count") ** 2).alias("left"))
-        verdicts = work.withColumnRenamed("parent", "region").join(large, "region")
-        divided = materialize(verdicts.where(F.col("left") <= MAX_WORK_LEFT * F.col("sets") ** 2).select("region"))
-        finished.append(_tiles(crowded.join(divided, "region", "anti")))
-        members = children.join(divided.withColumnRenamed("region", "parent"), "parent", "semi").drop("parent")
-
-
-def _each_block() -> Column:
-    return F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-
-
-def _divide_blocks(crowded: DataFrame, threshold: Fraction) -> DataFrame:
-    """Draw each region's pivots, hand them to all its blocks, and let every block find its members' new regions."""
-    draw = F.xxhash64("region", "set_id")
-    drawn = crowded.groupBy("region", "blocks", F.pmod(draw, F.lit(PIVOTS)).alias("pivot"))
-    pivots = drawn.agg(F.min_by("shingles", draw).alias("shingles")).withColumn("block", _each_block())
-
-    def divide_block(key: tuple, block: pa.Table) -> pa.Table:
-        is_pivot = pc.is_valid(block["pivot"])
-        sets = block.filter(pc.invert(is_pivot)).select(_MEMBER_COLUMNS).rename_columns({"region": "parent"})
-        children = divide(sets, block.filter(is_pivot).sort_by("pivot"), key[0].as_py(), threshold)
-        parts = [part.append_column("region", pa.repeat(child, len(part))) for child, part in children]
-        return pa.concat_tables(parts) if parts else sets.append_column("region", pa.array([], pa.int64()))
-
-    blocks = crowded.unionByName(pivots, allowMissingColumns=True).groupBy("region", "block")
-    return blocks.applyInArrow(
-        divide_block,
-        "parent bigint, set_id bigint, copies bigint, shingles array<bigint>, tags array<bigint>, region bigint",
-    )
-
-
-def _tiles(crowded: DataFrame) -> DataFrame:
-    """A region for each block and for each two blocks, the latter without the pairs inside either."""
-    paired = crowded.withColumn("other", _each_block())
-    tile = F.xxhash64("region", F.least("block", "other"), F.greatest("block", "other"))
-    own_side = F.array_append("tags", F.xxhash64("region", "block"))
-    tags = F.when(F.col("block") == F.col("other"), F.col("tags")).otherwise(own_side)
-    return paired.withColumns({"region": tile, "tags": tags}).select(_MEMBER_COLUMNS)
+    return members.withColumn("tags", F.slice("pivots", 1, F.col("place"))).select(MEMBER_COLUMNS)

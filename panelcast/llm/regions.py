@@ -6,6 +6,7 @@ several regions, yet each pair must be counted once: two sets that share a tag a
 
 from collections.abc import Iterator
 from fractions import Fraction
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +20,15 @@ MAX_WORK_LEFT = 0.8
 _COLUMNS_AT_ONCE = 4096
 
 
+class Child(NamedTuple):
+    """A pivot's region: its id and members, and per member whether it lives there and its distances to all pivots."""
+
+    region: int
+    members: pa.Table
+    is_home: np.ndarray
+    distances: np.ndarray
+
+
 def overlaps(left: Ragged, right: Ragged) -> np.ndarray:
     """The size of the intersection of every set on the left with every set on the right."""
     elements, right_columns = np.unique(right.values, return_inverse=True)
@@ -40,8 +50,8 @@ def overlaps(left: Ragged, right: Ragged) -> np.ndarray:
     return common
 
 
-def divide(members: pa.Table, pivots: pa.Table, region: int, threshold: Fraction) -> Iterator[tuple[int, pa.Table]]:
-    """The Voronoi regions of ``pivots``, each with a new id and its members.
+def divide(members: pa.Table, pivots: pa.Table, region: int, threshold: Fraction) -> Iterator[Child]:
+    """The Voronoi regions of ``pivots``.
 
     A set lives in the region of its nearest pivot. If it is within ``r`` of a set that lives with pivot
     ``p``, the triangle inequality puts ``p`` at most ``2 r`` further away than its own pivot. It visits
@@ -55,8 +65,8 @@ def divide(members: pa.Table, pivots: pa.Table, region: int, threshold: Fraction
     children = scramble(scramble(np.array([region]).view(np.uint64)) + np.arange(1, len(centres) + 1, dtype=np.uint64))
     for number, child in enumerate(children.view(np.int64).tolist()):
         rows = np.flatnonzero((homes >= number) & (distances[:, number] <= window))
-        if len(rows):
-            yield child, _with_tag(members.take(rows), homes[rows] != number, child)
+        is_home = homes[rows] == number
+        yield Child(child, _with_tag(members.take(rows), ~is_home, child), is_home, distances[rows])
 
 
 def link_matrices(members: pa.Table, region: int, threshold: Fraction) -> Iterator[tuple[pa.Table, np.ndarray]]:
@@ -64,9 +74,10 @@ def link_matrices(members: pa.Table, region: int, threshold: Fraction) -> Iterat
     if len(members) > LEAF_SETS:
         draws = scramble((members["set_id"].to_numpy() ^ region).view(np.uint64))
         children = list(divide(members, members.take(np.argsort(draws)[:PIVOTS]), region, threshold))
-        if sum(len(part) ** 2 for _, part in children) <= MAX_WORK_LEFT * len(members) ** 2:
-            for child, part in children:
-                yield from link_matrices(part, child, threshold)
+        if sum(len(child.members) ** 2 for child in children) <= MAX_WORK_LEFT * len(members) ** 2:
+            for child in children:
+                if len(child.members):
+                    yield from link_matrices(child.members, child.region, threshold)
             return
     sets, tags = Ragged.from_arrow(members["shingles"]), Ragged.from_arrow(members["tags"])
     common = overlaps(sets, sets)

@@ -6,7 +6,7 @@ from fractions import Fraction
 import pyarrow as pa
 import pytest
 
-from panelcast.llm import jaccard_join, jobs
+from panelcast.llm import jobs, metric_join
 from panelcast.llm.components import connected_components
 from panelcast.llm.jaccard_join import JoinSettings, drop_near_duplicates, jaccard_classes
 from panelcast.llm.regions import link_matrices
@@ -52,9 +52,9 @@ def families(chance):
 
 def clusters(chance, count, size):
     """Tight clusters of one-word shingles, all drawn from a vocabulary so small that no word is rare."""
-    vocabulary = [f"w{number}" for number in range(60)]
-    centres = [chance.sample(vocabulary, 20) for _ in range(count)]
-    return [" ".join(chance.sample(centre, 19) + chance.sample(vocabulary, 1)) for centre in centres for _ in range(size)]
+    vocabulary = [f"w{number}" for number in range(100)]
+    centres = [chance.sample(vocabulary, 50) for _ in range(count)] * size
+    return [" ".join(chance.sample(centre, 49) + chance.sample(vocabulary, 2)) for centre in centres]
 
 
 @pytest.mark.parametrize(
@@ -68,13 +68,24 @@ def test_families_of_near_copies(spark, settings):
 
 
 def test_pivots_divide_large_regions_over_several_rounds(spark, monkeypatch):
-    rounds, divide_blocks = [], jaccard_join._divide_blocks
-    monkeypatch.setattr(jaccard_join, "_divide_blocks", lambda *given: rounds.append(1) or divide_blocks(*given))
-    rows, settings = list(enumerate(clusters(random.Random(2), 60, 6))), JoinSettings(1, 0.8, block_sets=8)
+    rounds, divide_blocks = [], metric_join._divide_blocks
+    monkeypatch.setattr(metric_join, "_divide_blocks", lambda *given: rounds.append(1) or divide_blocks(*given))
+    rows, settings = list(enumerate(clusters(random.Random(2), 10, 40))), JoinSettings(1, 0.93, block_sets=16)
     assert tuples(jaccard_classes(documents(spark, rows), settings)) == all_pairs(rows, settings)
     assert len(rounds) > 1
 
 
+def test_a_tight_crowd_is_linked_without_comparing_its_pairs(spark, monkeypatch):
+    tiled, tiles = [], metric_join._tiles
+    monkeypatch.setattr(metric_join, "_tiles", lambda crowds: tiled.append(tiles(crowds).count()) or tiles(crowds))
+    words = [f"w{number}" for number in range(300)]
+    crowd = [" ".join([*words[: at % 300], f"edit{at}", *words[at % 300 + 1 :]]) for at in range(6000)]
+    docs = numbered(spark, [*crowd, crowd[0], " ".join(words[:280]), " ".join(words[:200])])
+    classes = jaccard_classes(docs, JoinSettings(block_sets=32))
+    assert tuples(classes.groupBy("component_id", "n_links").count()) == [(0, 6001, 6002), (6002, 0, 1)]
+    assert sum(tiled) < 10 * len(crowd)
+
+
 @pytest.mark.parametrize("seed", range(5))
 def test_a_region_finds_each_link_once_with_a_fraction_of_the_comparisons(seed):
     chance = random.Random(seed)
