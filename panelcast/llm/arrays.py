@@ -65,15 +65,15 @@ class Ragged:
         totals[filled] = np.add.reduceat(amounts, self.offsets[:-1][filled], dtype=np.float64)
         return totals
 
-    def distinct(self) -> "Ragged":
-        """Each row's different values in ascending order."""
+    def distinct(self, repeats: int = 1) -> "Ragged":
+        """Each row's values in ascending order, none of them more often than ``repeats``."""
         values = self.values.copy()
         for start, end in pairwise(self.offsets.tolist()):
             values[start:end].sort()
-        is_new = np.ones(len(values) + 1, bool)
-        is_new[1:-1] = values[1:] != values[:-1]
-        is_new[self.offsets] = True
-        return Ragged(values, self.offsets).where(is_new[:-1])
+        is_kept = np.ones(len(values) + repeats, bool)
+        is_kept[repeats:-repeats] = values[repeats:] != values[:-repeats]
+        is_kept[self.offsets[:, None] + np.arange(repeats)] = True
+        return Ragged(values, self.offsets).where(is_kept[:-repeats])
 
     def to_arrow(self) -> pa.ListArray:
         return pa.ListArray.from_arrays(pa.array(self.offsets, pa.int32()), pa.array(self.values))

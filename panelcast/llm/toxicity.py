@@ -20,7 +20,9 @@ from panelcast.sources.scratch import materialize
 SUBWORD_LENGTHS = (3, 4, 5, 6, 7, 8)
 BUCKET_BITS = 21
 # How far a subword's log rate ratio is discounted for chance.
-STANDARD_ERRORS = 1.5
+STANDARD_ERRORS = 2.0
+# A subword that recurs in a text says more than a single one, but no one text may make it look common.
+MAX_COUNT_PER_TEXT = 3
 
 
 @dataclass(frozen=True)
@@ -100,8 +102,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, settings: ToxicitySettings
     """
     sample = materialize(labelled_sample(docs, labels, settings.max_examples))
     class_sizes = np.array(sample.agg(*[F.count_if(F.col("label") == label) for label in (0, 1)]).first())
-    holders = count_in_texts(sample, F.col("label"), (2, 1 << BUCKET_BITS), _distinct_subwords)
-    vocabulary = _telling_subwords(holders, class_sizes, settings.max_subwords)
+    sightings = count_in_texts(sample, F.col("label"), (2, 1 << BUCKET_BITS), _counted_subwords)
+    vocabulary = _telling_subwords(sightings, class_sizes, settings.max_subwords)
     if not len(vocabulary.buckets):
         return ToxicityModel(vocabulary, np.zeros((0, 1)), np.zeros((1, 2)), np.log(class_sizes + [2, 1]))
 
@@ -121,19 +123,20 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return docs.select("doc_id", map_texts("text", model.score, "double").alias("score"))
 
 
-def _distinct_subwords(texts: pa.Array) -> np.ndarray:
-    return np.concatenate([grams.distinct().values for grams in subwords(texts, SUBWORD_LENGTHS, BUCKET_BITS)])
+def _counted_subwords(texts: pa.Array) -> np.ndarray:
+    by_length = subwords(texts, SUBWORD_LENGTHS, BUCKET_BITS)
+    return np.concatenate([grams.distinct(MAX_COUNT_PER_TEXT).values for grams in by_length])
 
 
-def _telling_subwords(holders: np.ndarray, class_sizes: np.ndarray, limit: int) -> Vocabulary:
+def _telling_subwords(sightings: np.ndarray, class_sizes: np.ndarray, limit: int) -> Vocabulary:
     """Keep the subwords whose rate differs most surely between the classes.
 
     Insults are a percent or two of a toxic text. Vectors for all the other subwords would let the
     model memorise its examples instead.
     """
-    seen = np.flatnonzero(holders.sum(axis=0) * class_sizes.min())
+    seen = np.flatnonzero(sightings.sum(axis=0) * class_sizes.min())
     sizes = np.maximum(class_sizes, 1)[:, None]
-    counts = holders[:, seen] + sizes / sizes.sum()
+    counts = sightings[:, seen] + sizes / sizes.sum()
     clean_rate, toxic_rate = counts / sizes
     salience = np.abs(np.log(toxic_rate / clean_rate)) - STANDARD_ERRORS * np.sqrt((1 / counts).sum(axis=0))
     best = np.argsort(-salience, kind="stable")[:limit]
