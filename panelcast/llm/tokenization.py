@@ -21,7 +21,7 @@ from panelcast.llm.lattice import BestScore, Lattice, MergeOrder, Pieces
 
 SPACE_MARK = "▁"
 # Words repeat more in a large batch, while the lattice is faster on what fits the processor's cache.
-BATCH_BYTES, LATTICE_BYTES = 1 << 23, 1 << 17
+BATCH_BYTES, LATTICE_BYTES = 3 << 20, 1 << 17
 # What SentencePiece charges for an unknown character, on top of the rarest piece.
 _UNKNOWN_PENALTY = 10.0
 _Kind = ModelProto.SentencePiece
