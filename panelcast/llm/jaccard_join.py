@@ -60,7 +60,7 @@ def jaccard_classes(docs: DataFrame, settings: JoinSettings = JoinSettings()) ->
     ones too) has none and is linked with nothing. A similarity exactly at the threshold links.
 
     Repeated rows are copies of each other. A row with a null id links like any other, but names no
-    component. Other columns are ignored.
+    component. Long texts are compared whole, other columns are ignored, and no rows give no rows.
     """
     return _classify(docs, settings).select("doc_id", "n_shingles", "component_id", "n_links")
 
@@ -121,8 +121,8 @@ def _profile(docs: DataFrame, settings: JoinSettings) -> DataFrame:
             probes=probes.to_arrow(),
         )
 
-    profile = map_texts("text", describe, "set_id bigint, n_shingles bigint, prefix_length bigint, probes array<bigint>")
-    described = docs.select("doc_id", row_key().alias("row_key"), profile.alias("profile"))
+    fields = "set_id bigint, n_shingles bigint, prefix_length bigint, probes array<bigint>"
+    described = docs.select("doc_id", row_key().alias("row_key"), map_texts("text", describe, fields).alias("profile"))
     return materialize(described.select("doc_id", "row_key", "profile.*"))
 
 
@@ -153,6 +153,6 @@ def _first_regions(docs: DataFrame, profiles: DataFrame, sets: DataFrame, settin
 
     whole_set = map_texts("text", lambda texts: settings.shingle_sets(texts).to_arrow(), "array<bigint>")
     texts = docs.select(row_key().alias("row_key"), "text").join(unsettled, "row_key").dropDuplicates(["set_id"])
-    placed = texts.join(pivots.drop("needed"), "set_id").select("set_id", "copies", "pivots", whole_set.alias("shingles"))
+    placed = texts.join(pivots, "set_id").select("set_id", "copies", "pivots", whole_set.alias("shingles"))
     members = materialize(placed).select("*", F.posexplode("pivots").alias("place", "region"))
     return members.withColumn("tags", F.slice("pivots", 1, F.col("place"))).select(MEMBER_COLUMNS)

@@ -99,7 +99,10 @@ def fit_language_model(docs: DataFrame) -> LanguageModel:
 
 
 def identify_languages(
-    texts: DataFrame, model: LanguageModel, ids: Sequence[str] = ("doc_id",), settings: FusionSettings = FusionSettings()
+    texts: DataFrame,
+    model: LanguageModel,
+    ids: Sequence[str] = ("doc_id",),
+    settings: FusionSettings = FusionSettings(),
 ) -> DataFrame:
     """The ``ids`` of every row with its ``language``, that language's posterior ``confidence``, and ``kept``.
 
@@ -109,7 +112,8 @@ def identify_languages(
 
     A text without letters (null and empty ones too) is undetermined with confidence 0. A tie goes to
     the language that sorts first. ``kept`` means a known language at ``min_confidence`` or more; a
-    model that knows no language keeps whatever has letters. Only a few numbers per row are shuffled.
+    model that knows no language keeps whatever has letters. Long texts are read whole, rows that repeat
+    or lack an id each count, and no rows give no rows. Only a few numbers per row are shuffled.
     """
     judged = texts.select(
         F.struct(*ids).alias("ids"),

@@ -154,7 +154,8 @@ def scan_licenses(docs: DataFrame, index: LicenseIndex) -> DataFrame:
     Words are runs of digits, letters and non-ASCII characters; the case of A to Z and whatever stands
     between words make no difference. A match gives its ``template`` (by number), ``label``, ``score``
     and the ``word``, from 0, at which its first key phrase starts. Matches are in order of that word,
-    ties in order of template. A null or empty text has none, and other columns are ignored.
+    ties in order of template. A null or empty text has none, and a long one is read to its end. Rows that
+    repeat or lack an id are scanned like any other, other columns are ignored, and no rows give no rows.
     """
     return docs.select("doc_id", map_texts("text", index.scan, _SCAN_TYPE).alias("scan")).select("doc_id", "scan.*")
 

@@ -95,7 +95,8 @@ def _plan(children: DataFrame, large: DataFrame) -> DataFrame:
     cores = bonded.groupBy("parent").agg(F.max(F.struct(sets, "copies", "set_id", "bond")).alias("core"))
 
     pairs = F.sum(sets) ** 2 - F.max(F.when(F.col("bond").isNotNull(), sets).otherwise(0)) ** 2
-    left = classes.groupBy("parent", "region").agg(pairs.alias("pairs")).groupBy("parent").agg(F.sum("pairs").alias("left"))
+    by_child = classes.groupBy("parent", "region").agg(pairs.alias("pairs"))
+    left = by_child.groupBy("parent").agg(F.sum("pairs").alias("left"))
     plans = large.withColumnRenamed("region", "parent").join(cores, "parent").join(left, "parent")
     return plans.withColumn("is_divided", F.col("left") < MAX_WORK_LEFT * (sets**2 - core["sets"] ** 2))
 
@@ -119,7 +120,8 @@ def _tiles(crowds: DataFrame) -> DataFrame:
     share = F.col("core.sets") / F.col("sets")
     outer, inner = F.ceil(F.col("blocks") * (1 - share)), F.ceil(F.col("blocks") * share)
     placed = crowds.withColumn("block", F.when(_in_core(), outer + _one_below(inner)).otherwise(_one_below(outer)))
-    paired = placed.where(outer > 0).withColumn("other", _each_below(F.when(_in_core(), outer).otherwise(outer + inner)))
+    partners = F.when(_in_core(), outer).otherwise(outer + inner)
+    paired = placed.where(outer > 0).withColumn("other", _each_below(partners))
     tile = F.xxhash64("parent", F.least("block", "other"), F.greatest("block", "other"))
     own_side = F.array_append("tags", F.xxhash64("parent", "block"))
     tags = F.when(F.col("block") == F.col("other"), F.col("tags")).otherwise(own_side)

@@ -58,7 +58,7 @@ class Mix:
     seed: int
 
     def allocate(self, measured: DataFrame) -> DataFrame:
-        """Each measured row with its source's ``source_size`` and ``target``, its ``copies`` and the words ``taken``."""
+        """Each measured row with its source's ``source_size`` and ``target``, its ``copies`` and words ``taken``."""
         decided = self._with_copies(measured)
         taken = (F.col("copies") * F.col("size")).alias("taken")
         return decided.select("doc_id", "size", "source_size", "target", taken, "copies", "source")
@@ -80,9 +80,10 @@ def plan_mix(measured: DataFrame, weights: DataFrame, settings: MixSettings = Mi
     is filled once, in a seeded random order, and is met to within half of the document at which it ends.
 
     The null source is a source like any other. One without a positive weight, or without words, gets
-    nothing; weights given twice add up. Null and empty texts have size 0. Rows equal in id and text tie
-    in the order and are taken equally often. If every source reaches its cap, the mix is smaller than
-    the budget. The result depends on neither the order nor the partitioning of the rows.
+    nothing; weights given twice add up. Null and empty texts have size 0, and long ones are never split.
+    Rows equal in id (null or not) and text tie in the order and are taken equally often. If every source
+    reaches its cap the mix is smaller than the budget, and without rows it is empty. The result depends
+    neither on other columns nor on the order and partitioning of the rows.
     """
     drawn = _with_draws(measured, settings.seed).select("source_key", "draw", "size", _bucket().alias("bucket"))
     buckets = materialize(drawn.groupBy("source_key", "bucket").agg(F.sum("size").alias("size")))

@@ -100,7 +100,8 @@ def classify_quality(
     ``texts`` has ``text``, ``host`` and ``folder``, as ``panelcast.llm.web`` gives them; other columns
     are ignored. A row without folder or host takes the prior of the level above. A text without words
     (null and empty ones too) scores 0. A score equal to ``threshold`` is kept, so a neutral model keeps
-    every other text. Only a few numbers per row are shuffled.
+    every other text. Long texts are read whole, rows that repeat or lack an id each count, and no rows
+    give no rows. Only a few numbers per row are shuffled.
     """
     judged = texts.select(
         F.struct(*ids).alias("ids"),

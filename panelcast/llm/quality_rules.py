@@ -64,8 +64,9 @@ def apply_quality_rules(docs: DataFrame, log_ratios: list[int], rules: QualityRu
     counts lines with a word that equal an earlier line, and ``n_repeat_words`` the words in any run of
     three that occurs twice. ``base_failed`` is the verdict of the word rules, ``kept`` that of all.
 
-    A null or empty text has all figures 0 and fails for its length. A figure exactly on its limit
-    passes. Repeated rows get the same result each, and other columns are ignored.
+    A null or empty text has all figures 0 and fails for its length, and a long one is measured whole.
+    A figure exactly on its limit passes. Rows that repeat or lack an id each get their result, other
+    columns are ignored, and no rows give no rows.
     """
     text, words = F.col("text"), F.col("words")
     texts = docs.select("doc_id", row_key().alias("row_key"), text_or_empty().alias("text"))

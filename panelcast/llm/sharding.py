@@ -60,7 +60,8 @@ def assign_shards(
     falls among them, which keeps shards even when one text is much of the corpus.
 
     Rows with the same key, such as repeated ones, take consecutive slots of one shard. Shards can stay
-    empty when there are few rows. Columns already named ``shard`` or ``slot`` are replaced.
+    empty when there are few rows or very long ones, and no rows give no rows. All columns are kept, but
+    those already named ``shard`` or ``slot`` are replaced.
     """
     if shards < 1 or ranges_per_shard < 1:
         raise ValueError("There must be at least one shard and one range per shard.")

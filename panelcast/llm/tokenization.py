@@ -148,7 +148,12 @@ def decode(ids: Column | str, tokenizer: Tokenizer) -> Column:
 
 
 def tokenize_documents(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
-    """``doc_id``, ``ids`` and ``n_tokens`` of every row, repeated ones included, without a shuffle."""
+    """``doc_id``, ``ids`` and ``n_tokens`` of every row, without a shuffle.
+
+    A null or empty text has no ids, and a long one is never cut. Ties between merges go to the leftmost,
+    and between paths to the longer last piece. Rows that repeat or lack an id are encoded like any other,
+    other columns are ignored, and no rows give no rows.
+    """
     return docs.select("doc_id", encode("text", tokenizer).alias("ids")).withColumn("n_tokens", F.size("ids"))
 
 

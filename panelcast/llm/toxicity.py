@@ -118,7 +118,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """``doc_id`` and ``score``, the probability that the text is toxic, for every row and without a shuffle.
 
     Only the text decides, so equal texts tie. A text that is null, empty or without letters gets the
-    score of a text with no telling subword. Other columns are ignored.
+    score of a text with no telling subword, and a long one is averaged whole. Rows that repeat or lack
+    an id are scored like any other, other columns are ignored, and no rows give no rows.
     """
     return docs.select("doc_id", map_texts("text", model.score, "double").alias("score"))
 

@@ -10,8 +10,8 @@ _DECLARED_LANGUAGE = r"""(?i)<html\b[^<>]*?\s(?:xml:)?lang\s*=\s*["']?\s*([a-z]{
 _MARKUP = (
     r"(?is)<(?:!--.*?(?:-->|\z)|(script|style|nav|footer)\b.*?(?:</\1\s*>|\z)|[a-z/!?][^<>]*+>)|&#?[a-z0-9]{1,8};"
 )
-# Labels under which national registries hand out names, as in example.co.uk.
-_REGISTRY_LABELS = "ac|co|com|edu|gov|net|org"
+# A name and its suffix, which may include a label under which a national registry hands out names.
+_DOMAIN = r"([^.]+\.(?:(?:ac|co|com|edu|gov|net|org)\.[a-z]{2}|[a-z]+))\.?$"
 
 
 def from_documents(docs: DataFrame) -> DataFrame:
@@ -27,24 +27,24 @@ def from_pages(pages: DataFrame) -> DataFrame:
 
     Whatever a page or its address does not state is null.
     """
-
-    def part(text: Column, pattern: str) -> Column:
-        return F.nullif(F.regexp_extract(text, pattern, 1), F.lit(""))
-
     return pages.select(
         "page_id",
         F.regexp_replace("html", _MARKUP, " ").alias("text"),
-        part(F.lower("url"), _HOST).alias("host"),
-        part(F.col("url"), _FIRST_FOLDER).alias("folder"),
-        F.lower(part(F.col("html"), _DECLARED_LANGUAGE)).alias("declared_lang"),
+        _part(F.lower("url"), _HOST).alias("host"),
+        _part(F.col("url"), _FIRST_FOLDER).alias("folder"),
+        F.lower(_part(F.col("html"), _DECLARED_LANGUAGE)).alias("declared_lang"),
     )
 
 
 def address_suffix(host: Column | str) -> Column:
     """A host's top-level domain; null for a name without a dot."""
-    return F.nullif(F.regexp_extract(host, r"\.([a-z]+)\.?$", 1), F.lit(""))
+    return _part(host, r"\.([a-z]+)\.?$")
 
 
 def registered_domain(host: Column | str) -> Column:
     """The name that a host's owner registered, such as example.co.uk; null for a name without a dot."""
-    return F.nullif(F.regexp_extract(host, rf"([^.]+\.(?:(?:{_REGISTRY_LABELS})\.[a-z]{{2}}|[a-z]+))\.?$", 1), F.lit(""))
+    return _part(host, _DOMAIN)
+
+
+def _part(text: Column | str, pattern: str) -> Column:
+    return F.nullif(F.regexp_extract(text, pattern, 1), F.lit(""))

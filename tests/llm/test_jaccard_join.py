@@ -59,8 +59,12 @@ def clusters(chance, count, size):
 
 @pytest.mark.parametrize(
     "settings",
-    [JoinSettings(), JoinSettings(4, 0.85, block_sets=16), JoinSettings(2, 0.4, block_shingles=4000), JoinSettings(3, 1)],
-    ids=str,
+    [
+        pytest.param(JoinSettings(), id="defaults"),
+        pytest.param(JoinSettings(4, 0.85, block_sets=16), id="few sets per block"),
+        pytest.param(JoinSettings(2, 0.4, block_shingles=4000), id="few shingles per block"),
+        pytest.param(JoinSettings(3, 1), id="equal sets only"),
+    ],
 )
 def test_families_of_near_copies(spark, settings):
     rows = list(enumerate(families(random.Random(1))))

@@ -27,12 +27,13 @@ def languages(spark, model, pages):
 
 def test_pages_and_addresses_are_taken_apart(spark):
     pages = [
-        (1, "HTTPS://me@Shop.Example.co.uk:80/News/1?x=/y/", "<HTML Lang='de-AT'><p>a<script>b</p></script>&amp;c<!--d"),
+        (1, "HTTPS://me@Shop.Example.co.uk:80/News/1?x=/y/", "<HTML Lang='de-AT'>a<script>b</p></script>&amp;c<!--d"),
         (2, "example.fr/page", "<p lang=fr>1 < 2"),
         (3, "http://localhost", ""),
         (4, None, None),
     ]
-    parts = web.from_pages(frame(spark, PAGES, pages)).select("*", web.registered_domain("host"), web.address_suffix("host"))
+    texts = web.from_pages(frame(spark, PAGES, pages))
+    parts = texts.select("*", web.registered_domain("host"), web.address_suffix("host"))
     assert [(text and text.split(), *rest) for _, text, *rest in tuples(parts)] == [
         (["a", "c"], "shop.example.co.uk", "News", "de", "example.co.uk", "uk"),
         (["1", "<", "2"], "example.fr", None, None, "example.fr", "fr"),

@@ -14,16 +14,16 @@ NAMES = {("mit", "license"): "mit", ("apache", "license"): "apache", ("general",
 
 def mentions(text):
     words = re.findall(r"[^\x00-\x2f\x3a-\x60\x7b-\x7f]+", (text or "").encode().lower().decode())
-    found = [
-        (at, label) for at in range(len(words)) for name, label in NAMES.items() if name == (*words[at : at + len(name)],)
-    ]
+    runs = ((at, tuple(words[at : at + length])) for length in (2, 3) for at in range(len(words) - length + 1))
+    found = [(at, NAMES[run]) for at, run in runs if run in NAMES]
     places, labels = [at for at, _ in found], sorted({label for _, label in found})
     return len(words), len(found), min(places, default=None), max(places, default=None), ",".join(labels)
 
 
 def matches(spark, texts, templates=NOTICES, **options):
     docs = numbered(spark, texts)
-    return [row.matches for row in sorted(scan_licenses(docs, build_license_index(docs, templates, **options)).collect())]
+    index = build_license_index(docs, templates, **options)
+    return [row.matches for row in sorted(scan_licenses(docs, index).collect())]
 
 
 def test_every_mention_of_a_common_name_is_found(spark, tmp_path):

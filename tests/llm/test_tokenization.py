@@ -73,7 +73,8 @@ def test_other_models_get_the_ids_of_the_package(model_type):
     for seed in range(20):
         chance, model = random.Random(seed), made_up_model(seed, model_type).SerializeToString()
         texts = ["".join(chance.choices("aaabbcc  z", k=length)) for length in range(120)]
-        assert parse_model(model).encode(pa.array(texts)).to_pylist() == SentencePieceProcessor(model_proto=model).encode(texts)
+        expected = SentencePieceProcessor(model_proto=model).encode(texts)
+        assert parse_model(model).encode(pa.array(texts)).to_pylist() == expected
 
 
 def test_unsupported_models_are_refused():
@@ -90,7 +91,8 @@ def test_odd_rows_survive_the_round_trip(odd_docs, no_docs, tokenizer, package):
 
 def test_odd_ids_decode_to_defined_texts(spark, tokenizer, package):
     word, broken = package.piece_to_id(["▁word", "<0xC3>"])
-    lists = frame(spark, "n int, ids array<bigint>", enumerate([None, [], [1, word, 2], [word, broken], [word, None, 10**9]]))
+    odd_ids = [None, [], [1, word, 2], [word, broken], [word, None, 10**9]]
+    lists = frame(spark, "n int, ids array<bigint>", enumerate(odd_ids))
     decoded = [text for _, text in tuples(lists.select("n", decode("ids", tokenizer)))]
     assert decoded == ["", "", "word", "word�", "word ⁇  ⁇ "]
 
