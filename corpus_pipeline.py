@@ -5,6 +5,8 @@ tables the two classifiers learn. All but the last return their input's columns,
 and no rows give no rows. The operators in ``panelcast.llm`` say more about ties and nulls.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from panelcast.llm.language import fit_language_model, identify_languages
 from panelcast.llm.mixing import measure_documents
 from panelcast.llm.quality import classify_quality
 from panelcast.llm.tokenization import tokenize_documents
+from panelcast.session import build_session
 from panelcast.sources.scratch import scratch_folder
 
 
@@ -74,3 +77,11 @@ def _keyed_texts(docs: DataFrame) -> DataFrame:
 def _drop_rejected(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     """Rows equal in id and text go together if any of them is rejected."""
     return match_rows(docs, verdicts.where(~F.col("kept")), "anti")
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("output_dir", help="a new folder for the result of each stage")
+    options = parser.parse_args()
+    run(build_session(), options.data_dir, options.output_dir).show(truncate=60)
