@@ -50,7 +50,7 @@ def configure(spark):
 
 def _sample_tables(scale: str) -> str:
     if "TEST_DATA_DIR" not in os.environ:
-        pytest.fail("Set TEST_DATA_DIR to the folder that holds the sample tables in sf0.001 and sf0.01.", pytrace=False)
+        pytest.fail("Set TEST_DATA_DIR to the folder with the sample tables sf0.001 and sf0.01.", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 

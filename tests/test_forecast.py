@@ -76,7 +76,7 @@ def test_a_young_series_borrows_its_yearly_lag_from_the_last_month(spark):
 
 
 def test_a_missing_last_total_takes_the_median_of_all_totals(spark):
-    totals = frame(spark, PANEL, [(group, datetime(2024, 9, 1), total) for group, total in enumerate([None, 10, 30, 90])])
+    totals = frame(spark, PANEL, [(at, datetime(2024, 9, 1), total) for at, total in enumerate([None, 10, 30, 90])])
     history = MonthlyHistory(rows=totals.withColumnRenamed("consumption", MONTHLY.target))
     forecast = history.forecast(copying_model(MONTHLY, "lag_1m", plus=1))
     assert predictions(forecast.where("group_id = 0")) == [*range(31, 43)]

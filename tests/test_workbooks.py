@@ -98,8 +98,8 @@ def test_no_damage_to_a_file_stops_the_audit(spark, tmp_path):
 
 @pytest.mark.parametrize("sheet", [1, 2, 3])
 def test_all_jobs_pass_over_damaged_cells_in_any_sheet(spark, tmp_path, sheet):
-    damage = b'<row r="99"><c r="A99"><v>n/a</v></c><c r="B99" t="s"><v>7</v></c><c r="!"><v>1</v></c><c><v>1</v></c></row>'
-    damage += b'<row r="last"><c r="A100"><v>1</v></c></row></sheetData>'
+    damage = b'<row r="99"><c r="A99"><v>n/a</v></c><c r="B99" t="s"><v>7</v></c><c r="!"><v>1</v></c>'
+    damage += b'<c><v>1</v></c></row><row r="last"><c r="A100"><v>1</v></c></row></sheetData>'
     archive, part = zipfile.ZipFile(io.BytesIO(FIRST)), f"xl/worksheets/sheet{sheet}.xml"
     parts = {name: archive.read(name) for name in archive.namelist()}
     damaged = zipped(parts | {part: parts[part].replace(b"</sheetData>", damage)})
