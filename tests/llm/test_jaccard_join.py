@@ -90,6 +90,14 @@ def test_a_tight_crowd_is_linked_without_comparing_its_pairs(spark, monkeypatch)
     assert sum(tiled) < 10 * len(crowd)
 
 
+def test_a_passage_that_makes_up_most_of_every_document_causes_no_tiles(spark, monkeypatch):
+    monkeypatch.setattr(metric_join, "_tiles", None)
+    passage = prose(random.Random(4), 70)
+    texts = [" ".join([passage, *(f"own{at}.{number}" for number in range(30))]) for at in range(3000)]
+    classes = jaccard_classes(numbered(spark, [*texts, texts[7] + " more"]), JoinSettings(block_sets=32))
+    assert tuples(classes.where("n_links > 0"), "doc_id", "component_id") == [(7, 7), (3000, 7)]
+
+
 @pytest.mark.parametrize("seed", range(5))
 def test_a_region_finds_each_link_once_with_a_fraction_of_the_comparisons(seed):
     chance = random.Random(seed)
