@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from panelcast.sources.scratch import materialize
 
 # Rows of a few numbers each, so some tens of megabytes at most.
-MAX_BROADCAST_ROWS = 2_000_000
+MAX_BROADCAST_ROWS = 1_000_000
 
 
 def row_key() -> Column:
