@@ -149,10 +149,21 @@ def _first_regions(docs: DataFrame, profiles: DataFrame, sets: DataFrame, settin
     probes = profiles.select("row_key", "probes").join(unsettled, "row_key").dropDuplicates(["set_id"])
     nominated = probes.select("set_id", "needed", F.explode("probes").alias("probe")).join(census, "probe")
     rarest = F.slice(F.sort_array(F.collect_list(F.struct("count", "probe", "pivot"))), 1, F.col("needed"))
-    pivots = nominated.groupBy("set_id", "needed").agg(F.sort_array(F.array_distinct(rarest["pivot"])).alias("pivots"))
+    pivots = nominated.groupBy("set_id", "needed").agg(F.array_distinct(rarest["pivot"]).alias("pivots"))
+    pivots = _merge_regions(materialize(pivots))
 
     whole_set = map_texts("text", lambda texts: settings.shingle_sets(texts).to_arrow(), "array<bigint>")
     texts = docs.select(row_key().alias("row_key"), "text").join(unsettled, "row_key").dropDuplicates(["set_id"])
     placed = texts.join(pivots, "set_id").select("set_id", "copies", "pivots", whole_set.alias("shingles"))
     members = materialize(placed).select("*", F.posexplode("pivots").alias("place", "region"))
     return members.withColumn("tags", F.slice("pivots", 1, F.col("place"))).select(MEMBER_COLUMNS)
+
+
+def _merge_regions(pivots: DataFrame) -> DataFrame:
+    """Replace every pivot by the least of its own ``pivots``; sets that shared a region still do.
+
+    Near copies share many chance edits, each of which would otherwise repeat them in a region of its own.
+    """
+    homes = pivots.select(F.col("set_id").alias("pivot"), F.array_min("pivots").alias("home"))
+    moved = pivots.select("set_id", F.explode("pivots").alias("pivot")).join(homes, "pivot", "left")
+    return moved.groupBy("set_id").agg(F.sort_array(F.collect_set(F.coalesce("home", "pivot"))).alias("pivots"))
