@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelcast.sources.scratch import materialize
+from panelcast.llm.frames import store_narrow
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -13,23 +13,24 @@ def connected_components(edges: DataFrame) -> DataFrame:
     stores the smaller graph. Nodes should be hashes: in random order, a round removes a constant share
     of them. Hubs are reduced before each shuffle, and adaptive execution splits their joins.
     """
-    contractions = []
-    remaining = _descending(edges)
-    while not remaining.isEmpty():
-        parents = materialize(remaining.groupBy("node").agg(F.min("other").alias("root")))
+    contractions, edge_count = [], edges.count()
+    remaining = store_narrow(_descending(edges), edge_count)
+    while count := remaining.count():
+        parents = store_narrow(remaining.groupBy("node").agg(F.min("other").alias("root")), count)
         contractions.append(parents)
-        remaining = _descending(_follow(_follow(remaining, "node", parents), "other", parents))
+        remaining = store_narrow(_descending(_follow(_follow(remaining, "node", parents), "other", parents)), count)
 
     roots = contractions.pop() if contractions else remaining.withColumnRenamed("other", "root")
     for parents in reversed(contractions):
         # A node that was contracted in this round lends later rounds only its name.
-        roots = materialize(_follow(parents, "root", roots).unionByName(roots.join(parents, "node", "anti")))
+        roots = _follow(parents, "root", roots).unionByName(roots.join(parents, "node", "anti"))
+        roots = store_narrow(roots, edge_count)
     return roots.select("node", "root")
 
 
 def _descending(edges: DataFrame) -> DataFrame:
     ends = edges.select(F.greatest("node", "other").alias("node"), F.least("node", "other").alias("other"))
-    return materialize(ends.where(F.col("node") != F.col("other")).distinct())
+    return ends.where(F.col("node") != F.col("other")).distinct()
 
 
 def _follow(rows: DataFrame, column: str, parents: DataFrame) -> DataFrame:

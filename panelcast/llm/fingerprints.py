@@ -34,7 +34,11 @@ def sketch(text: Column | str, fraction: float = FRACTION, width: int = SHINGLE_
 
 
 def fingerprint_documents(docs: DataFrame, fraction: float = FRACTION, width: int = SHINGLE_WORDS) -> DataFrame:
-    """``doc_id`` and ``sketch`` of every row, without a shuffle. Equal texts get equal sketches."""
+    """``doc_id`` and ``sketch`` of every row, without a shuffle.
+
+    Equal texts get equal sketches: an empty one if they are null or empty, a long one if they are long.
+    Rows that repeat or lack an id each get theirs, other columns are ignored, and no rows give no rows.
+    """
     return docs.select("doc_id", sketch("text", fraction, width).alias("sketch"))
 
 

@@ -9,6 +9,7 @@ from panelcast.sources.scratch import materialize
 
 # Rows of a few numbers each, so some tens of megabytes at most.
 MAX_BROADCAST_ROWS = 1_000_000
+NARROW_ROWS_PER_TASK = 100_000
 
 
 def row_key() -> Column:
@@ -47,6 +48,11 @@ def range_number(key: Column, splitters: Sequence[int]) -> Column:
     return bind(key, search)
 
 
+def store_narrow(rows: DataFrame, expected_rows: int) -> DataFrame:
+    """Store a table of a few numbers per row, in as many tasks as its own length calls for and not the corpus's."""
+    return materialize(rows.coalesce(1 + expected_rows // NARROW_ROWS_PER_TASK))
+
+
 def stored_lookup(rows: DataFrame) -> DataFrame:
     """Store a table of a few numeric columns and count it; joins broadcast it only if it is small."""
     stored = materialize(rows)

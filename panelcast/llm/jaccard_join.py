@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from panelcast.llm.arrays import HASH_RANGE, Ragged, hashed_words, scramble, shingles, spans
 from panelcast.llm.batches import map_texts, struct_of
 from panelcast.llm.components import connected_components
-from panelcast.llm.frames import match_rows, row_key, stored_lookup, whole_row, with_group_totals
+from panelcast.llm.frames import match_rows, row_key, store_narrow, stored_lookup, whole_row, with_group_totals
 from panelcast.llm.metric_join import MEMBER_COLUMNS, join_regions
 from panelcast.sources.scratch import materialize
 
@@ -93,8 +93,9 @@ def _classify(docs: DataFrame, settings: JoinSettings) -> DataFrame:
     linked = linked.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left")
 
     counted = with_group_totals(rows, "set_id", copies=(F.sum, F.lit(1)))
-    rooted = counted.join(materialize(linked), "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
-    named = with_group_totals(materialize(rooted), "root", first_id=(F.min, F.col("doc_id")))
+    rooted = counted.join(store_narrow(linked, found.count()), "set_id", "left")
+    rooted = store_narrow(rooted.withColumn("root", F.coalesce("root", "set_id")), rows.count())
+    named = with_group_totals(rooted, "root", first_id=(F.min, F.col("doc_id")))
     n_links = F.coalesce(F.col("copies") - 1, F.lit(0)) + F.coalesce("links", F.lit(0))
     return named.withColumns({"component_id": F.coalesce("first_id", "doc_id"), "n_links": n_links})
 

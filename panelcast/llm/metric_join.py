@@ -16,6 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from panelcast.llm.frames import store_narrow
 from panelcast.llm.regions import MAX_WORK_LEFT, PIVOTS, Child, divide, join_region
 from panelcast.sources.scratch import materialize
 
@@ -28,23 +29,24 @@ def join_regions(members: DataFrame, threshold: Fraction, block_sets: int, block
     A set's ``links`` add up to the documents of other sets that it is linked with, and the edges from
     ``set_id`` to ``reaches`` have the same connected components as the links.
     """
+    member_count = members.count()
 
     def measure(regions: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The ``sets`` and ``blocks`` of the regions that fit a task, and of those that do not."""
         size = F.greatest(F.count("*") / block_sets, F.sum(F.size("shingles")) / block_shingles)
         sizes = regions.groupBy("region").agg(F.count("*").alias("sets"), F.ceil(size).alias("blocks"))
-        sizes = materialize(sizes.where(F.col("sets") > 1))
+        sizes = store_narrow(sizes.where(F.col("sets") > 1), member_count)
         return sizes.where(F.col("blocks") == 1), sizes.where(F.col("blocks") > 1)
 
     small, large = measure(members)
     parts, cliques = [members.join(small, "region", "semi")], []
     if not large.isEmpty():
-        members = materialize(_drop_loners(members.join(large, "region", "semi"), threshold))
+        members = materialize(_drop_loners(members.join(large, "region", "semi"), threshold, member_count))
         small, large = measure(members)
         parts.append(members.join(small, "region", "semi"))
     while not large.isEmpty():
         children = materialize(_divide_blocks(members.join(large, "region"), threshold))
-        plans = materialize(_plan(children, large))
+        plans = store_narrow(_plan(children, large), member_count)
         crowds = children.where("is_home").join(plans.where(~F.col("is_divided")), "parent")
         parts.append(_tiles(crowds))
         cliques.append(_core_links(crowds))
@@ -60,17 +62,17 @@ def join_regions(members: DataFrame, threshold: Fraction, block_sets: int, block
     return reduce(DataFrame.unionByName, cliques, compared)
 
 
-def _drop_loners(members: DataFrame, threshold: Fraction) -> DataFrame:
+def _drop_loners(members: DataFrame, threshold: Fraction, member_count: int) -> DataFrame:
     """Leave out the sets that share too few shingles with all of their region together to link with anyone in it.
 
     This empties the regions of documents that have only a popular passage in common.
     """
     postings = members.select("region", "set_id", F.explode("shingles").alias("shingle"))
     holders = postings.groupBy("region", "shingle").agg(F.min("set_id").alias("set_id"), F.count("*").alias("holders"))
-    private = holders.where(F.col("holders") == 1).groupBy("region", "set_id").count()
+    private = store_narrow(holders.where(F.col("holders") == 1).groupBy("region", "set_id").count(), member_count)
     size = F.size("shingles").cast("bigint")
     may_link = (size - F.coalesce("count", F.lit(0))) * threshold.denominator >= size * threshold.numerator
-    return members.join(materialize(private), ["region", "set_id"], "left").where(may_link).select(MEMBER_COLUMNS)
+    return members.join(private, ["region", "set_id"], "left").where(may_link).select(MEMBER_COLUMNS)
 
 
 def _divide_blocks(members: DataFrame, threshold: Fraction) -> DataFrame:
