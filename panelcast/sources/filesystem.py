@@ -3,10 +3,14 @@
 import json
 import uuid
 from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import SparkSession
 
+_scope: ContextVar[ExitStack | None] = ContextVar("temporary_scope", default=None)
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -51,14 +55,27 @@ def folder_bytes(spark: SparkSession, folder: str) -> int:
 
 
 def make_temporary_folder(spark: SparkSession, parent: str, label: str) -> str:
-    """Create a new, uniquely named folder that is removed again when the application ends."""
+    """Create a new, uniquely named folder that lasts as long as its ``temporary_scope``, or the application."""
     path = f"{parent.rstrip('/')}/{label}-{uuid.uuid4().hex}"
     system, location = _locate(spark, path)
     system.mkdirs(location)
     system.deleteOnExit(location)
+    if (removals := _scope.get()) is not None:
+        removals.callback(lambda: system.delete(location, True) and system.cancelDeleteOnExit(location))
     return path
 
 
+@contextmanager
+def temporary_scope() -> Iterator[None]:
+    """Remove the temporary folders that are made inside the block once it ends, whether or not it fails.
+
+    The block must write what it wants to keep elsewhere, since rows that read those folders go with them.
+    """
+    with ExitStack() as removals:
+        removals.callback(_scope.reset, _scope.set(removals))
+        yield
+
+
 def create_json(spark: SparkSession, path: str, document: dict[str, Any]) -> None:
     """Create a JSON file that appears whole or not at all; an existing file is an error."""
     system, location = _locate(spark, path)

@@ -21,7 +21,7 @@ def shared_root(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """A new folder in the shared scratch space; it lasts until the application ends."""
+    """A new folder in the shared scratch space; it lasts until its ``temporary_scope`` or the application ends."""
     return make_temporary_folder(spark, shared_root(spark), "panelcast")
 
 

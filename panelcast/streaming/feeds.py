@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from panelcast.sources.files import FILE_SCHEMA, with_file_name
+from panelcast.sources.filesystem import temporary_scope
 from panelcast.sources.schemas import schema_text
 from panelcast.sources.table import Table
 from panelcast.sources.workbooks import identify_workbooks
@@ -47,9 +48,15 @@ def follow(stream: DataFrame, live: LiveTable, interval: str | None = None) -> S
     """Apply a stream to a live table: until it has caught up, or for good at the given interval.
 
     Progress is kept with the table, so a query that is started again carries on where it stopped.
+    Each batch frees its scratch tables, so they do not pile up however long the query runs.
     """
+
+    def apply_batch(batch: DataFrame, _: int) -> None:
+        with temporary_scope():
+            live.apply(batch)
+
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    writer = stream.writeStream.foreachBatch(lambda batch, _: live.apply(batch)).trigger(**trigger)
+    writer = stream.writeStream.foreachBatch(apply_batch).trigger(**trigger)
     return writer.option("checkpointLocation", f"{live.table.path}/_progress").start()
 
 
