@@ -18,6 +18,7 @@ from panelcast.llm.mixing import measure_documents
 from panelcast.llm.quality import classify_quality
 from panelcast.llm.tokenization import tokenize_documents
 from panelcast.session import build_session
+from panelcast.sources.filesystem import temporary_scope
 from panelcast.sources.scratch import scratch_folder
 
 
@@ -61,11 +62,13 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     """Apply the stages to the folder's documents, writing each result as Parquet for the next to read.
 
     The results go to new folders, named after the stages, in ``output_dir`` or the shared scratch space.
+    A stage's working tables are freed as soon as its result is written.
     """
     folder = output_dir or scratch_folder(spark)
     docs = jobs.read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
+        with temporary_scope():
+            stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")
     return docs
 

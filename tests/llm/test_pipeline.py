@@ -1,4 +1,5 @@
 from collections import Counter
+from pathlib import Path
 
 import pytest
 
@@ -6,6 +7,7 @@ import corpus_pipeline
 from panelcast.llm import jobs
 from panelcast.llm.jaccard_join import JoinSettings
 from panelcast.llm.tokenization import decode
+from panelcast.sources import scratch
 from tests.compare import tuples
 from tests.llm.corpus import documents, odd_rows, plain_words
 from tests.llm.test_jaccard_join import all_pairs
@@ -49,3 +51,16 @@ def test_empty_tables_give_an_empty_result(spark, small_tables, tmp_path):
     for name in ("documents", "labels"):
         jobs.read_table(spark, small_tables, name).limit(0).write.parquet(str(tmp_path / f"{name}.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
+
+
+def test_working_tables_go_once_their_stage_is_written(spark, small_tables, monkeypatch):
+    folders, held = [], []
+
+    def pass_on(spark, docs, sf_dir):
+        folders.append(Path(scratch.scratch_folder(spark).removeprefix("file:")))
+        held.append(sum(folder.exists() for folder in folders))
+        return scratch.materialize(docs)
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", pass_on), ("second", pass_on)])
+    assert tuples(corpus_pipeline.run(spark, small_tables)) == tuples(jobs.read_table(spark, small_tables, "documents"))
+    assert held == [1, 1] and not any(folder.exists() for folder in folders)
