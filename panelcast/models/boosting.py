@@ -109,6 +109,16 @@ def load_ensemble(table: Table, features: FeatureSet) -> TreeEnsemble:
     return TreeEnsemble.from_rows(table.read(), features)
 
 
+def task_count(rows: int) -> int:
+    """Over how many tasks a fit spreads that many rows.
+
+    Every level of every tree waits for its last task. A power of two fills whole waves on the usual
+    numbers of cores, where one task more would run alone.
+    """
+    balanced = max(round(math.log2(rows / _MIN_ROWS_PER_TASK) / 2), 0)
+    return 2 ** max(balanced, math.ceil(math.log2(rows / _MAX_ROWS_PER_TASK)))
+
+
 def fit(rows: DataFrame, features: FeatureSet, settings: BoostingSettings) -> TrainedModel:
     """Fit on all of ``rows``, which must be complete and should be stored.
 
@@ -124,8 +134,7 @@ def fit(rows: DataFrame, features: FeatureSet, settings: BoostingSettings) -> Tr
         return TrainedModel(constant, settings, 0, None, [0.0] * len(features.names))
 
     shared_root(spark)  # Long fits cut their lineage with checkpoints.
-    tasks = math.ceil(max(math.sqrt(count / _MIN_ROWS_PER_TASK), count / _MAX_ROWS_PER_TASK))
-    arranged = rows.repartition(tasks, *PANEL_KEY).sortWithinPartitions(PANEL_KEY)
+    arranged = rows.repartition(task_count(count), *PANEL_KEY).sortWithinPartitions(PANEL_KEY)
     vectors = arranged.select(array_to_vector(feature_vector(features)).alias("features"), features.target)
     try:
         fitted = settings.estimator(features.target).fit(vectors.persist())
