@@ -17,6 +17,9 @@ settings.register_profile(
 )
 settings.load_profile("spark")
 
+# Tests run many plans over few rows, so the JVM is kept to its quick compiler.
+JVM_OPTIONS = "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -25,7 +28,7 @@ def spark():
         "local[*]",
         {
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+            "spark.driver.extraJavaOptions": JVM_OPTIONS,
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "Europe/Helsinki",
         },
