@@ -1,7 +1,8 @@
 """Each corpus operator applied to the whole tables of a data folder, with the settings used in production.
 
 The folder holds ``documents.parquet`` (``doc_id``, ``text``, ``lang``, ``source``), ``labels.parquet``
-(``doc_id``, ``quality``, ``toxic``) and ``pages.parquet`` (``page_id``, ``url``, ``html``).
+(``doc_id``, ``quality``, ``toxic``), ``pages.parquet`` (``page_id``, ``url``, ``html``) and
+``conversations.parquet`` (``conv_id``, ``turn``, ``role``, ``text``).
 """
 
 import os
@@ -10,6 +11,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.llm import web
+from panelcast.llm.chat_events import as_events
+from panelcast.llm.chat_format import format_chats
+from panelcast.llm.collocations import mine_collocations
 from panelcast.llm.jaccard_join import JoinSettings, jaccard_classes
 from panelcast.llm.language import fit_language_model, identify_languages
 from panelcast.llm.license_templates import COMMON_NAMES
@@ -135,6 +139,21 @@ def quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     return classify_quality(_documents_and_pages(spark, data_dir), trained_quality_model(spark, data_dir), _TEXT_IDS)
 
 
+def formatted_chats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Render every conversation as training text, with the spans of the assistant's turns as its loss mask."""
+    return format_chats(as_events(read_table(spark, data_dir, "conversations")))
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 tightest phrases of two or three words, among those that occur ten times or more.
+
+    ``a`` counts the phrase, ``l`` and ``r`` the sides of its weakest cut, and ``n`` the language's words.
+    """
+    ranked = mine_collocations(read_table(spark, data_dir, "documents"))
+    short = ranked.withColumnsRenamed({"count": "a", "left_count": "l", "right_count": "r", "n_words": "n"})
+    return short.select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
+
+
 def _documents_and_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     docs, pages = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "pages")
     return web.from_documents(docs).unionByName(web.from_pages(pages), allowMissingColumns=True)
