@@ -47,12 +47,9 @@ def read_workbook_folder(spark: SparkSession, folder: str) -> DataFrame:
 def open_workbooks(workbooks: DataFrame, sheets: Sequence[str] = SHEETS) -> DataFrame:
     """Decode the given sheets into blocks with each workbook's status. A bad file never raises.
 
-    A zip file cannot be split, but its blocks can: they are dealt out again, so that all cores
-    share the further work on a very large workbook.
+    All cores share the decoding of, and the further work on, even a single large workbook.
     """
-    headers, tasks = F.col("headers"), files.decoding_tasks(workbooks)
-    decoded = decode_sheets(workbooks.repartition(tasks), SHEETS, sheets)
-    blocks = decoded.repartition(tasks, "workbook_id", F.get("rows", 0)["row_no"])
+    headers, blocks = F.col("headers"), decode_sheets(workbooks, SHEETS, sheets, files.decoding_tasks(workbooks))
     labels = headers[CONSUMPTION]
     label_count = F.size(F.array_compact(labels["texts"])) + F.size(F.array_compact(labels["numbers"]))
     distinct_groups = F.size(F.array_distinct(F.array_compact("group_ids")))
