@@ -7,7 +7,8 @@ from pyspark.sql.types import IntegralType, NumericType, TimestampNTZType
 from panelcast.functions.clock import iso_text
 from panelcast.functions.numbers import decimal_comma, integer_decimal_comma
 from panelcast.functions.text import CRLF, SEPARATOR
-from panelcast.sources.files import read_files, write_files
+from panelcast.sources.file_sets import publish_files
+from panelcast.sources.files import read_files
 
 
 def eu_text_columns(rows: DataFrame) -> list[Column]:
@@ -40,9 +41,9 @@ def write_eu_csv(rows: DataFrame, folder: str, line_end: str = CRLF) -> None:
 
 
 def write_line_files(documents: DataFrame, folder: str, line_end: str = CRLF) -> DataFrame:
-    """Write each row's ``lines`` as the file ``file_name`` and return the listing from ``write_files``."""
+    """Publish each row's ``lines`` as the file ``file_name``, all files or none, and return the other columns."""
     content = F.concat(F.array_join("lines", line_end), F.lit(line_end))
-    return write_files(documents.withColumn("content", content).drop("lines"), folder)
+    return publish_files(documents.withColumn("content", content).drop("lines"), folder)
 
 
 def read_line_files(listing: DataFrame, folder: str, line_end: str = CRLF) -> DataFrame:

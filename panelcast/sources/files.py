@@ -71,7 +71,7 @@ def write_files(files: DataFrame, folder: str) -> DataFrame:
     schema = StructType([*files.drop("content").schema, StructField("written", BooleanType())])
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, root = _open_folder(target)
+        system, root = open_folder(target)
         for batch in batches:
             written = [
                 _put(system, root, root + drafts, name.as_py(), content.as_py() or b"")
@@ -79,7 +79,7 @@ def write_files(files: DataFrame, folder: str) -> DataFrame:
             ]
             yield batch.drop_columns("content").append_column("written", pa.array(written, pa.bool_()))
 
-    system, root = _open_folder(target)
+    system, root = open_folder(target)
     system.create_dir(root)
     system.create_dir(root + drafts)
     try:
@@ -88,7 +88,7 @@ def write_files(files: DataFrame, folder: str) -> DataFrame:
         system.delete_dir(root + drafts)
 
 
-def _open_folder(location: str) -> tuple[pyarrow.fs.FileSystem, str]:
+def open_folder(location: str) -> tuple[pyarrow.fs.FileSystem, str]:
     """PyArrow's file system and path for a location as Hadoop spells it."""
     if location.startswith("file:"):
         return pyarrow.fs.LocalFileSystem(), location.removeprefix("file:")

@@ -23,6 +23,18 @@ def qualified(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    system, location = _locate(spark, path)
+    return system.exists(location)
+
+
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder a path that is not taken."""
+    (system, location), (_, target) = _locate(spark, path), _locate(spark, new_path)
+    if system.exists(target) or not system.rename(location, target):
+        raise OSError(f"{path} could not be renamed to {new_path}")
+
+
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of a folder's entries; none if it does not exist."""
     system, location = _locate(spark, folder)
@@ -66,14 +78,18 @@ def make_temporary_folder(spark: SparkSession, parent: str, label: str) -> str:
 
 
 @contextmanager
-def temporary_scope() -> Iterator[None]:
+def temporary_scope() -> Iterator[ExitStack]:
     """Remove the temporary folders that are made inside the block once it ends, whether or not it fails.
 
     The block must write what it wants to keep elsewhere, since rows that read those folders go with them.
+    It is given the pending removals, so that it can put them off with ``pop_all``.
     """
     with ExitStack() as removals:
-        removals.callback(_scope.reset, _scope.set(removals))
-        yield
+        outer = _scope.set(removals)
+        try:
+            yield removals
+        finally:
+            _scope.reset(outer)
 
 
 def create_json(spark: SparkSession, path: str, document: dict[str, Any]) -> None:

@@ -1,10 +1,12 @@
 """Scratch space that every executor can reach and that outlives the loss of any of them."""
 
 import tempfile
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from panelcast.sources.filesystem import make_temporary_folder
+from panelcast.sources.filesystem import make_temporary_folder, temporary_scope
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -34,3 +36,18 @@ def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
     path = f"{scratch_folder(spark)}/rows"
     rows.write.parquet(path, partitionBy=list(partition_by) or None)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def relay() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A ``materialize`` for iterations, which frees each table as soon as the next has been made from it."""
+    with ExitStack() as latest:
+
+        def store(rows: DataFrame) -> DataFrame:
+            with temporary_scope() as removals:
+                stored = materialize(rows)
+                latest.close()
+                latest.enter_context(removals.pop_all())
+            return stored
+
+        yield store

@@ -7,7 +7,7 @@ import pytest
 
 from panelcast.session import run_together
 from panelcast.sources.filesystem import temporary_scope
-from panelcast.sources.scratch import materialize
+from panelcast.sources.scratch import materialize, relay
 from panelcast.sources.table import Table
 from panelcast.streaming import feeds
 from tests.compare import tuples
@@ -36,6 +36,14 @@ def test_a_scope_that_fails_frees_its_tables(spark):
     assert not folder.exists() and folder.parent.exists()
 
 
+def test_a_relay_holds_one_table_at_a_time(spark):
+    with relay() as store:
+        first = store(spark.range(3))
+        second = store(first.selectExpr("id + 1"))
+        assert not folder_of(first).exists() and tuples(second) == [(1,), (2,), (3,)]
+    assert not folder_of(second).exists()
+
+
 def test_a_stream_holds_the_scratch_tables_of_one_batch_at_a_time(spark, tmp_path):
     folders, held = [], []
 
