@@ -21,6 +21,7 @@ from panelcast.plans import (
     maintenance,
     profiling,
     promotion,
+    routine,
     streams,
     submissions,
     training,
@@ -38,6 +39,7 @@ _JOB_MODULES = (
     promotion,
     experiments,
     forecasting,
+    routine,
     evaluation,
     exchange,
     maintenance,
@@ -67,7 +69,7 @@ def _add_options(command: argparse.ArgumentParser, job: Callable[..., DataFrame]
         elif parameter.annotation == Sequence[int]:
             command.add_argument(_flag(parameter.name), type=int, nargs="+")
         else:
-            kind = {int: int, datetime: datetime.fromisoformat}.get(parameter.annotation, str)
+            kind = {int: int, int | None: int, datetime: datetime.fromisoformat}.get(parameter.annotation, str)
             command.add_argument(_flag(parameter.name), type=kind, required=parameter.default is parameter.empty)
 
 

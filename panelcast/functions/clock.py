@@ -60,6 +60,16 @@ def hours_between(start: Column, end: Column) -> Column:
     return ((end - start).cast("bigint") / _SECONDS_PER_HOUR).cast("bigint")
 
 
+def day_number(time: Column) -> Column:
+    """The time's day, counted from 1970-01-01."""
+    return F.unix_date(time.cast("date"))
+
+
+def day_number_of(moment: datetime) -> int:
+    """``day_number`` for a Python value."""
+    return (moment - datetime(1970, 1, 1)).days
+
+
 def month_start(time: Column, months_later: Column | int = 0) -> Column:
     """Midnight on the first day of the time's month, or of a month that many later."""
     return F.add_months(F.trunc(time.cast("date"), "month"), months_later).cast("timestamp_ntz")

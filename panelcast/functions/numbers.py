@@ -42,3 +42,8 @@ def is_decimal_comma(text: Column) -> Column:
 def parse_decimal_comma(text: Column) -> Column:
     """Read digits with an optional minus and decimal comma; null for points, grouping or words."""
     return F.when(text.rlike(_READABLE_NUMBER), F.replace(text, F.lit(","), F.lit(".")).try_cast("double"))
+
+
+def single_bit(place: Column) -> Column:
+    """The 64-bit number with just the bit at ``place`` set."""
+    return F.call_function("shiftleft", F.lit(1).cast("bigint"), place)

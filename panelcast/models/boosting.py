@@ -3,18 +3,19 @@
 import logging
 import math
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import asdict, dataclass
-from typing import Self
+from typing import Any, Self
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
+from pyspark.ml.regression import GBTRegressionModel, GBTRegressor, RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.feature_sets import FeatureSet
+from panelcast.models.bins import FeatureBins
 from panelcast.models.ensemble import ModelError, Node, TreeEnsemble
-from panelcast.operators.features import feature_vector
 from panelcast.operators.panel import PANEL_KEY
 from panelcast.sources.scratch import shared_root
 from panelcast.sources.table import Table
@@ -40,36 +41,41 @@ class BoostingSettings:
     min_leaf_rows: int = 20
     seed: int = 1
 
+    @property
+    def step(self) -> float:
+        """MLlib fits each tree to twice the residual, so half the learning rate is a step of the intended size."""
+        return self.learning_rate / 2
+
     def estimator(self, target: str) -> GBTRegressor:
-        """The MLlib learner that comes closest to these settings.
-
-        MLlib grows trees level by level, so ``leaves`` becomes a depth. It also fits each tree to
-        twice the residual, so half the learning rate gives a step of the intended size.
-        """
-        return GBTRegressor(
-            labelCol=target,
-            lossType="squared",
-            maxIter=self.rounds,
-            stepSize=self.learning_rate / 2,
-            maxDepth=math.ceil(math.log2(self.leaves)),
-            featureSubsetStrategy=str(float(self.feature_fraction)),
-            subsamplingRate=self.row_fraction,
-            maxBins=self.bins,
-            minInstancesPerNode=self.min_leaf_rows,
-            checkpointInterval=_TREES_PER_CHECKPOINT,
-            seed=self.seed,
-        )
+        """The MLlib learner that comes closest to these settings."""
+        boosting = {"maxIter": self.rounds, "stepSize": self.step, "checkpointInterval": _TREES_PER_CHECKPOINT}
+        return GBTRegressor(labelCol=target, lossType="squared", seed=self.seed, **boosting, **self._tree_options())
+
+    def tree_estimator(self, gradient: str, round_no: int) -> RandomForestRegressor:
+        """A learner for one round alone, which samples the rows and features that ``estimator`` does in that round."""
+        seed = self.seed + round_no - 1
+        return RandomForestRegressor(labelCol=gradient, numTrees=1, bootstrap=False, seed=seed, **self._tree_options())
+
+    def _tree_options(self) -> dict[str, Any]:
+        """MLlib grows trees level by level, so ``leaves`` becomes a depth."""
+        return {
+            "maxDepth": math.ceil(math.log2(self.leaves)),
+            "featureSubsetStrategy": str(float(self.feature_fraction)),
+            "subsamplingRate": self.row_fraction,
+            "maxBins": self.bins,
+            "minInstancesPerNode": self.min_leaf_rows,
+        }
 
 
 @dataclass(frozen=True)
 class TrainedModel:
-    """An ensemble and how it came about. ``importances`` are in the order of its features."""
+    """An ensemble and how it came about. Only a fit in one go has ``importances``, in the order of its features."""
 
     ensemble: TreeEnsemble
     settings: BoostingSettings
     train_rows: int
     train_mean: float | None
-    importances: Sequence[float]
+    importances: Sequence[float] | None
 
     def save(self, table: Table, **properties: object) -> None:
         """Store the trees, the ordered feature names and the settings in one step."""
@@ -119,33 +125,44 @@ def task_count(rows: int) -> int:
     return 2 ** max(balanced, math.ceil(math.log2(rows / _MAX_ROWS_PER_TASK)))
 
 
-def fit(rows: DataFrame, features: FeatureSet, settings: BoostingSettings) -> TrainedModel:
+@contextmanager
+def arranged(binned: DataFrame, count: int) -> Iterator[DataFrame]:
+    """Keep ``count`` binned rows in memory, with their ``features`` as a vector, in the one order that fits use."""
+    shared_root(binned.sparkSession)  # Long fits cut their lineage with checkpoints.
+    rows = binned.repartition(task_count(count), *PANEL_KEY).sortWithinPartitions(PANEL_KEY)
+    rows = rows.withColumn("features", array_to_vector(F.col("features"))).persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
+
+
+def fit(
+    rows: DataFrame, features: FeatureSet, settings: BoostingSettings, bins: FeatureBins | None = None
+) -> TrainedModel:
     """Fit on all of ``rows``, which must be complete and should be stored.
 
     Rows are dealt by key to a number of tasks that follows from their count, and sorted. So a large group
     is spread out, and the seeded samples depend on neither the input's layout nor the cluster's size.
     Without rows the result is a placeholder, which reports null errors and is never saved.
     """
-    spark = rows.sparkSession
     count, mean = rows.agg(F.count("*"), F.avg(features.target)).first()
     if count == 0:
         logger.warning("No complete %s rows lie before the validation cutoff; nothing is learnt.", features.grain)
         constant = TreeEnsemble(features, [[Node(leaf_value=0.0)]], [1])
         return TrainedModel(constant, settings, 0, None, [0.0] * len(features.names))
 
-    shared_root(spark)  # Long fits cut their lineage with checkpoints.
-    arranged = rows.repartition(task_count(count), *PANEL_KEY).sortWithinPartitions(PANEL_KEY)
-    vectors = arranged.select(array_to_vector(feature_vector(features)).alias("features"), features.target)
-    try:
-        fitted = settings.estimator(features.target).fit(vectors.persist())
-    finally:
-        vectors.unpersist()
+    bins = bins or FeatureBins.learn(rows, count, features, settings.bins)
+    with arranged(bins.apply(rows), count) as vectors:
+        fitted = settings.estimator(features.target).fit(vectors)
     importances = fitted.featureImportances.toArray().tolist()
-    return TrainedModel(to_ensemble(fitted, features), settings, count, mean, importances)
+    return TrainedModel(bins.restore(to_ensemble(fitted, features)), settings, count, mean, importances)
 
 
-def to_ensemble(fitted: GBTRegressionModel, features: FeatureSet) -> TreeEnsemble:
-    """Copy MLlib's trees, which it describes root first, folding each tree's weight into its leaves."""
+def to_ensemble(
+    fitted: GBTRegressionModel | RandomForestRegressionModel, features: FeatureSet, scale: float = 1.0
+) -> TreeEnsemble:
+    """Copy MLlib's trees, which it describes root first, folding ``scale`` and each tree's weight into its leaves."""
     nodes = _NODE_TEXT.findall(fitted.toDebugString)
     if len(nodes) != fitted.totalNumNodes:
         raise ModelError(f"Only {len(nodes)} of the {fitted.totalNumNodes} nodes that MLlib fitted could be read")
@@ -163,5 +180,5 @@ def to_ensemble(fitted: GBTRegressionModel, features: FeatureSet) -> TreeEnsembl
     trees = []
     for weight in fitted.treeWeights:
         trees.append([])
-        add_subtree(trees[-1], weight)
+        add_subtree(trees[-1], scale * weight)
     return TreeEnsemble(features, trees, list(range(1, len(trees) + 1)))

@@ -65,10 +65,10 @@ class TreeEnsemble:
         nodes = [[Node(*node) for node in row.nodes] for row in rows]
         return cls(features, nodes, [row.round_no for row in rows])
 
-    def to_rows(self, spark: SparkSession) -> DataFrame:
+    def to_rows(self, spark: SparkSession, first_id: int = 1) -> DataFrame:
         """The inverse of ``from_rows``."""
         columns = {
-            "tree_id": pa.array(range(1, len(self.trees) + 1), pa.int64()),
+            "tree_id": pa.array(range(first_id, first_id + len(self.trees)), pa.int64()),
             "grain": pa.array([self.features.grain] * len(self.trees), pa.string()),
             "round_no": pa.array(self.round_numbers, pa.int32()),
             "nodes": pa.array(self.trees, pa.list_(NODE_TYPE)),

@@ -5,6 +5,7 @@ every leaf is instead one bit: a feature's value looks up the leaves that it all
 all features leaves one bit per tree. That is a handful of array operations for 64 trees at a time.
 """
 
+from collections import deque
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -120,6 +121,18 @@ def prediction(model: TreeEnsemble) -> Column:
     return score_trees(*model_inputs(model))
 
 
+def prediction_in_order(model: TreeEnsemble) -> Column:
+    """``prediction``, added up tree by tree, which gives to the last bit the sums that boosting itself had."""
+    scorer = Scorer(model)
+
+    @F.arrow_udf("double")
+    def add_trees(*columns: pa.Array) -> pa.Array:
+        ((_, total),) = deque(scorer.predict_by_round([as_numpy(column) for column in columns]), maxlen=1)
+        return pa.array(total)
+
+    return add_trees(*model_inputs(model))
+
+
 def predict_by_key(
     rows: DataFrame, trees: DataFrame, features: FeatureSet, key: str, carried: Sequence[str], spread: int
 ) -> DataFrame:

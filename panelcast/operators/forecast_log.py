@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from panelcast.feature_sets import HOURLY
 from panelcast.functions.clock import hours_between, months_between
-from panelcast.operators.panel import PANEL_KEY, last_per_key
+from panelcast.operators.panel import PANEL_KEY, days_of, last_per_key
 from panelcast.sources.table import Table
 
 RUN_KEY = ["grain", "origin_at"]
@@ -36,15 +36,14 @@ def merge_into_serving(serving: Table, log: DataFrame) -> None:
     A stored row remembers the origins that it has seen, at most one per step of a horizon, so
     merging the same rows again or in another order changes nothing.
     """
-    rows = usable_entries(log).select(
-        *SERVING_KEY, "origin_at", "forecast_id", "prediction", F.array("origin_at").alias("origins_seen")
-    )
-    if serving.exists():
-        rows = rows.unionByName(serving.read(rows.select(SERVING_KEY)))
-    sightings = rows.withColumn("seen", F.explode("origins_seen")).drop("origins_seen")
-    origins_seen = F.sort_array(F.collect_set("seen")).alias("origins_seen")
-    newest = last_per_key(sightings, SERVING_KEY, ["origin_at", "forecast_id"], origins_seen)
-    serving.upsert(newest.drop("seen"))
+    entry = ["origin_at", "forecast_id", "prediction"]
+    rows = usable_entries(log).select(*SERVING_KEY, *entry)
+    newest = last_per_key(rows, SERVING_KEY, entry, F.collect_set("origin_at").alias("origins_seen"))
+    compared = serving.with_stored(newest, days_of(rows))
+    winner = F.greatest(F.struct(*entry), F.struct(*(f"stored.{name}" for name in entry)))
+    seen = F.sort_array(F.array_union("origins_seen", F.coalesce("stored.origins_seen", "origins_seen")))
+    columns = [*(winner[name].alias(name) for name in entry), seen.alias("origins_seen")]
+    serving.upsert(compared.select(*SERVING_KEY, *columns))
 
 
 def served_forecasts(serving: Table) -> DataFrame:

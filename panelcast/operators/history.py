@@ -31,6 +31,8 @@ class History(ABC):
     rows: DataFrame
     features: FeatureSet
     constants: tuple[str, ...] = ()
+    # Some rows and their latest time, known without a scan. It counts only while they are still ``rows``.
+    known_end: tuple[DataFrame | None, datetime | None] = (None, None)
 
     @abstractmethod
     def validation_start(self) -> datetime | None:
@@ -62,7 +64,8 @@ class History(ABC):
 
     def origins(self, steps_back: Sequence[int] = (0,)) -> list[datetime]:
         """Times that many steps before the latest of all groups; none for an empty history."""
-        latest = latest_time(self.rows)
+        described, end = self.known_end
+        latest = end if described is self.rows else latest_time(self.rows)
         return [self._steps_before(latest, steps) for steps in steps_back] if latest else []
 
     def rows_after(self, origins: Sequence[datetime]) -> DataFrame:
@@ -108,12 +111,16 @@ class History(ABC):
 
 @dataclass(frozen=True, kw_only=True)
 class HourlyHistory(History):
-    """A panel with its prices. With ``fill_prices``, unpriced future hours take the day before's."""
+    """A panel with its prices. With ``fill_prices``, unpriced future hours take the day before's.
+
+    Rows that are ``priced`` already keep their own ``eur_per_mwh``, and so their partitioning.
+    """
 
     prices: DataFrame
     features: FeatureSet = HOURLY
     cutoff: datetime = HOURLY_CUTOFF
     fill_prices: bool = False
+    priced: bool = False
     # The raw readings and the panel that was built from them, which counts only while it is still ``rows``.
     _built_from: tuple[DataFrame, DataFrame] | tuple[None, None] = (None, None)
 
@@ -137,8 +144,11 @@ class HourlyHistory(History):
     def _steps_before(self, moment: datetime, steps: int) -> datetime:
         return moment - timedelta(hours=steps)
 
+    def _with_past_prices(self, rows: DataFrame) -> DataFrame:
+        return rows if self.priced else with_prices(rows, self.prices)
+
     def with_features(self) -> DataFrame:
-        rows = with_history_features(with_prices(self.rows, self.prices), self.features)
+        rows = with_history_features(self._with_past_prices(self.rows), self.features)
         return rows.withColumns(hour_calendar(F.col("measured_at")))
 
     def since(self, start: datetime | None) -> Self:
@@ -153,11 +163,11 @@ class HourlyHistory(History):
 
     def trails(self, origins: Sequence[datetime]) -> DataFrame:
         needed = self.since(min(origins, default=None)).rows
-        return series_trails(with_prices(needed, self.prices), origins, self.features, self.constants)
+        return series_trails(self._with_past_prices(needed), origins, self.features, self.constants)
 
     def next_hour_features(self, origin: datetime | None = None) -> DataFrame:
         """Each group's feature row for the hour after ``origin``, or else after its own last row."""
-        known = with_prices(self.since(origin).until(origin).rows if origin else self.rows, self.prices)
+        known = self._with_past_prices(self.since(origin).until(origin).rows if origin else self.rows)
         next_hour = add_hours(time_literal(origin) if origin else F.max("measured_at"), 1)
         return (
             newest_rows(known, self.features.depth)

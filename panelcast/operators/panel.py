@@ -7,15 +7,16 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from panelcast.functions.calendar import month_calendar
-from panelcast.functions.clock import month_index, month_start, time_literal
-from panelcast.functions.numbers import nan_to_null
-from panelcast.sources.scratch import materialize
+from panelcast.functions.clock import day_number, month_index, month_start, time_literal
+from panelcast.functions.numbers import nan_to_null, single_bit
+from panelcast.operators.bloom import BloomFilter
 
 PANEL_KEY = ["group_id", "measured_at"]
 MONTH_KEY = ["group_id", "ym_index"]
 
 # The 744 hours of the longest month fit into this many 64-bit words.
 _WORDS_PER_MONTH = 12
+_EVERY_MONTH = 0
 
 
 def series_order(series: str = "group_id", time: str = "measured_at") -> WindowSpec:
@@ -102,29 +103,45 @@ def in_months(rows: DataFrame, months: DataFrame) -> DataFrame:
     return with_month(rows).join(months.select(MONTH_KEY), MONTH_KEY, "semi").select(rows.columns)
 
 
+def days_of(rows: DataFrame) -> list[int]:
+    """The days on which ``rows`` were measured, for ``Table.read``. The calendar bounds their number."""
+    return sorted(rows.agg(F.collect_set(day_number(F.col("measured_at")))).first()[0])
+
+
+def days_in_months_of(rows: DataFrame) -> list[int]:
+    """All days of the months in which ``rows`` were measured."""
+    time = F.col("measured_at")
+    months = rows.select(month_start(time).alias("measured_at")).distinct()
+    return days_of(months.select(F.explode(F.sequence(time.cast("date"), F.last_day(time))).alias("measured_at")))
+
+
 def trim_history(rows: DataFrame, start: datetime | None, depth: int) -> DataFrame:
     """Leave out old readings or panel rows that no lag of up to ``depth`` rows reaches from ``start`` on.
 
-    A short stretch before ``start`` is read with a plain time filter, and is all that most groups need.
-    Lags count rows, however, so sparse and ended groups reach further back. A pass over the keys alone
-    finds the older months that they need, and only those are fetched.
+    A short stretch before ``start`` is all that most groups need. Lags count rows, however, so sparse and
+    ended groups reach further back. A pass over the keys alone finds the older months that they need, and a
+    Bloom filter of those drops the other rows as they are scanned, before any shuffle. A month that passes
+    by mistake is older than all that its group needs, so it changes no result.
     """
     if start is None:
         return rows
-    time = F.col("measured_at")
+    time, hours = F.col("measured_at"), F.col("hours")
     is_recent = time >= time_literal(start - timedelta(hours=2 * depth))
     periods = with_month(rows.where(time < time_literal(start))).groupBy(*MONTH_KEY, is_recent.alias("is_recent"))
-    newest_first = Window.partitionBy("group_id").orderBy(F.desc("ym_index"), F.desc("is_recent"))
-    sizes = periods.agg(_distinct_hours(time).alias("hours"))
-    ranked = sizes.withColumn("later_hours", F.sum("hours").over(newest_first) - F.col("hours"))
-    needed = materialize(ranked.where(~F.col("is_recent") & (F.col("later_hours") < depth)).select(MONTH_KEY))
-    return rows.where(is_recent).union(in_months(rows.where(~is_recent), needed))
+    group = Window.partitionBy("group_id").orderBy(F.desc("ym_index"), F.desc("is_recent"))
+    ranked = periods.agg(_distinct_hours(time).alias("hours")).withColumn("later", F.sum(hours).over(group) - hours)
+    # A group that is read monthly needs its whole history, which takes one key instead of one per month.
+    needs_all = F.max("later").over(group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)) < depth
+    months = ranked.withColumn("ym_index", F.when(needs_all, _EVERY_MONTH).otherwise(F.col("ym_index")))
+    needed = BloomFilter.of(months.where(~F.col("is_recent") & (F.col("later") < depth)).select(MONTH_KEY))
+    wholly, this_month = (needed.may_contain("group_id", month) for month in (F.lit(_EVERY_MONTH), month_index(time)))
+    return timed(rows).where(is_recent | wholly | this_month)
 
 
 def _distinct_hours(time: Column) -> Column:
     """An aggregate over one month: its different hours, counted in a bitmap so that none is shuffled."""
     hour = (F.dayofmonth(time) - 1) * 24 + F.hour(time)
-    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), hour % 64)
+    bit = single_bit(hour % 64)
     words = [F.bit_or(bit * (F.shiftright(hour, 6) == word).cast("int")) for word in range(_WORDS_PER_MONTH)]
     return sum(map(F.bit_count, words))
 

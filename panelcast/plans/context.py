@@ -15,7 +15,8 @@ from panelcast.operators.history import HourlyHistory, MonthlyHistory
 from panelcast.operators.panel import build_panel, distinct_readings, sum_by_month
 from panelcast.operators.prices import first_prices
 from panelcast.operators.splits import HOURLY_CUTOFF
-from panelcast.sources.filesystem import fingerprint
+from panelcast.sources.buckets import Buckets
+from panelcast.sources.filesystem import fingerprint, folder_bytes
 from panelcast.sources.schemas import read_input
 from panelcast.sources.scratch import scratch_folder
 from panelcast.sources.table import Table
@@ -24,6 +25,9 @@ from panelcast.sources.workbooks import unpack_workbooks
 
 logger = logging.getLogger(__name__)
 
+# Some forty years of hourly prices.
+MAX_BROADCAST_PRICE_BYTES = 4 << 20
+
 
 class Inputs:
     """A folder with one ``<name>.parquet`` per input table, and the views that most jobs start from.
@@ -47,6 +51,10 @@ class Inputs:
         """A short text that changes whenever one of the named tables does."""
         return fingerprint(self.spark, [self.path(name) for name in names])
 
+    def buckets(self, name: str = "meter_readings") -> Buckets:
+        """Buckets by group for a table that is about as large as the named input."""
+        return Buckets.for_folder(self.spark, self.path(name))
+
     @cached_property
     def readings(self) -> DataFrame:
         return self.table("meter_readings")
@@ -56,6 +64,12 @@ class Inputs:
         """One price per hour."""
         return first_prices(self.table("spot_prices"))
 
+    @cached_property
+    def broadcast_prices(self) -> DataFrame:
+        """``prices`` for joins with bucketed rows, which stay in their buckets as long as the price files are small."""
+        is_small = folder_bytes(self.spark, self.path("spot_prices")) <= MAX_BROADCAST_PRICE_BYTES
+        return self.prices.hint("broadcast") if is_small else self.prices
+
     @cached_property
     def panel(self) -> DataFrame:
         return build_panel(self.readings)
@@ -104,12 +118,15 @@ class Outputs:
     def path(self, name: str) -> str:
         return f"{self.output_dir}/{name}"
 
-    def table(self, name: str, key: Sequence[str] = (), **layout: Sequence[str]) -> Table:
+    def table(self, name: str, key: Sequence[str] = (), **layout: Any) -> Table:
         return Table(self.spark, self.path(name), key, **layout)
 
     def model_table(self, features: FeatureSet) -> Table:
         return self.table(f"{features.grain}_model")
 
+    def progress_table(self, features: FeatureSet) -> Table:
+        return self.table(f"{features.grain}_fit_progress")
+
     def write(self, name: str, rows: DataFrame, **properties: Any) -> DataFrame:
         """Replace the named table and return its rows as stored."""
         return self.table(name).replace(rows, **properties)

@@ -1,7 +1,8 @@
 """Jobs that keep stored tables current by merging in what changed, instead of rebuilding them.
 
 The first run on an ``output_dir`` stores the uncorrected tables. Later runs only merge, for as long
-as the readings and other inputs that those tables were built from stay the same.
+as the readings and other inputs that those tables were built from stay the same. The tables are bucketed
+by group, so a merge shuffles the changes alone, however many groups they touch.
 """
 
 from dataclasses import replace
@@ -15,7 +16,7 @@ from panelcast.functions.clock import month_index, time_literal
 from panelcast.operators.corrections import correctable, merge_corrections, refresh_feature_table
 from panelcast.operators.forecast_log import SERVING_KEY, merge_into_serving, served_forecasts
 from panelcast.operators.history import HourlyHistory
-from panelcast.operators.panel import MONTH_KEY, PANEL_KEY, in_months, timed, totals_table, untimed
+from panelcast.operators.panel import MONTH_KEY, PANEL_KEY, days_in_months_of, in_months, timed, totals_table, untimed
 from panelcast.plans.context import Inputs, Outputs
 from panelcast.session import run_together
 
@@ -26,7 +27,7 @@ class _StoredPanel:
     """The panel table of an output folder, and the corrections that are due to be merged into it."""
 
     def __init__(self, inputs: Inputs, outputs: Outputs):
-        self.table = outputs.table("corrected_panel", PANEL_KEY, cluster_by=PANEL_KEY)
+        self.table = outputs.table("corrected_panel", PANEL_KEY, buckets=inputs.buckets(), day_of="measured_at")
         self.fingerprint = inputs.fingerprint("meter_readings")
         self.uncorrected = inputs.panel
         if not self.table.was_built_from(self.fingerprint):
@@ -58,8 +59,8 @@ def hourly_features_refresh(spark: SparkSession, data_dir: str, output_dir: str
     """Store the hourly features, then rewrite only the rows that the corrections reach."""
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
     panel = _StoredPanel(inputs, outputs)
-    features = outputs.table("corrected_hourly_features", PANEL_KEY, cluster_by=PANEL_KEY)
-    history = HourlyHistory(rows=panel.uncorrected, prices=inputs.prices)
+    features = outputs.table("corrected_hourly_features", PANEL_KEY, buckets=inputs.buckets())
+    history = HourlyHistory(rows=panel.uncorrected, prices=inputs.broadcast_prices)
     sources = inputs.fingerprint("meter_readings", "spot_prices")
     run_together(spark, lambda: features.build_once(sources, history.feature_table), panel.merge)
 
@@ -72,10 +73,12 @@ def monthly_totals_refresh(spark: SparkSession, data_dir: str, output_dir: str |
     """Store the monthly totals, sum the corrected months again, and report each one's old and new total."""
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
     panel = _StoredPanel(inputs, outputs)
-    totals = outputs.table("corrected_monthly_totals", MONTH_KEY, cluster_by=["group_id"])
+    by_month = replace(inputs.buckets(), columns=MONTH_KEY)
+    original = outputs.table("uncorrected_monthly_totals", MONTH_KEY, buckets=by_month)
+    totals = outputs.table("corrected_monthly_totals", MONTH_KEY, buckets=by_month)
 
     def store_totals() -> DataFrame:
-        first = outputs.table("monthly_totals").build_once(panel.fingerprint, lambda: totals_table(panel.uncorrected))
+        first = original.build_once(panel.fingerprint, lambda: totals_table(panel.uncorrected))
         totals.build_once(panel.fingerprint, lambda: first)
         return first
 
@@ -83,10 +86,11 @@ def monthly_totals_refresh(spark: SparkSession, data_dir: str, output_dir: str |
     month = month_index(F.col("measured_at")).alias("ym_index")
     times = F.count_distinct("measured_at").alias("corrected_times")
     restated = panel.corrections.groupBy("group_id", month).agg(times)
-    totals.upsert(totals_table(in_months(panel.table.read(near=panel.corrections), restated)))
+    their_days = panel.table.read(days=days_in_months_of(panel.corrections))
+    totals.upsert(totals_table(in_months(their_days, panel.table.aligned(restated))))
     old = uncorrected.select(*MONTH_KEY, F.col("month_consumption").alias("old_total"))
-    new = totals.read(near=restated).select(*MONTH_KEY, F.col("month_consumption").alias("new_total"))
-    return restated.join(old, MONTH_KEY, "left").join(new, MONTH_KEY)
+    new = totals.read().select(*MONTH_KEY, F.col("month_consumption").alias("new_total"))
+    return totals.aligned(restated).join(old, MONTH_KEY, "left").join(new, MONTH_KEY)
 
 
 def reforecast_after_corrections(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -97,19 +101,19 @@ def reforecast_after_corrections(spark: SparkSession, data_dir: str, output_dir:
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
     model, origins = inputs.stored_model(HOURLY), inputs.hourly.origins()
     panel = _StoredPanel(inputs, outputs)
-    table = outputs.table("corrected_hourly_forecast", ["group_id", "step"], cluster_by=["group_id"])
-    history = HourlyHistory(rows=panel.uncorrected, prices=inputs.prices)
+    table = outputs.table("corrected_hourly_forecast", ["group_id", "step"], buckets=inputs.buckets())
+    history = HourlyHistory(rows=panel.uncorrected, prices=inputs.broadcast_prices)
 
     def first_forecast() -> DataFrame:
         unrevised = {"previous": F.col(HOURLY.target), "affected": F.lit(False)}
         return history.forecast(model, origins).withColumns(unrevised)
 
     sources = inputs.fingerprint("meter_readings", "spot_prices", "model_trees")
-    stored, _ = run_together(spark, lambda: table.build_once(sources, first_forecast), panel.merge)
+    run_together(spark, lambda: table.build_once(sources, first_forecast), panel.merge)
     counted = panel.corrections.where(F.col("measured_at") <= time_literal(max(origins, default=None)))
     affected = replace(history, rows=panel.table.read(counted.select("group_id")))
-    revised = affected.forecast(model, origins).join(stored.select(*table.key, "previous"), table.key, "left")
-    table.upsert(revised.withColumn("affected", F.lit(True)))
+    revised = table.with_stored(affected.forecast(model, origins))
+    table.upsert(revised.withColumns({"previous": F.col("stored.previous"), "affected": F.lit(True)}))
     return table.read().drop("origin_at")
 
 
@@ -121,8 +125,9 @@ def latest_forecast_upsert(
     Per grain, group and time the latest origin wins, then the last entry. A failed prediction never
     erases an older one.
     """
-    log = Inputs(spark, data_dir).table("forecast_log")
-    serving = Outputs(spark, output_dir).table("latest_forecasts", SERVING_KEY, cluster_by=PANEL_KEY)
+    inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
+    log, buckets = inputs.table("forecast_log"), inputs.buckets("forecast_log")
+    serving = outputs.table("latest_forecasts", SERVING_KEY, buckets=buckets, day_of="measured_at")
     first, last = log.agg(F.min("forecast_id"), F.max("forecast_id")).fillna(0).first()
     bounds = [first + (last + 1 - first) * batch // batches for batch in range(batches + 1)]
     for start, end in pairwise(bounds):

@@ -1,84 +1,103 @@
-"""Jobs that replay the stored readings or workbooks as a stream and return the live table at the end.
+"""Jobs that apply readings or workbooks as a stream and return the live table at the end.
 
-Started again on the same ``output_dir``, a job resumes after its last finished micro-batch. To follow
-a folder that keeps filling, pass its stream and the same live table to ``streaming.feeds.follow``.
+With ``feed_dir``, a folder that keeps filling with Parquet files of readings is streamed where it lies.
+Without it, the stored readings are replayed: each of their files is delivered once, in small pieces, to an
+inbox beside the table. Started again on the same ``output_dir``, a job resumes after its last finished
+micro-batch. To follow a folder for good, pass its stream and the live table to ``streaming.feeds.follow``.
 """
 
+import math
+from collections.abc import Callable
+from functools import partial
+from hashlib import sha256
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.feature_sets import HOURLY
 from panelcast.operators.forecast_log import logged_forecasts
 from panelcast.plans.context import Inputs, Outputs
-from panelcast.sources.filesystem import child_names, create_json
-from panelcast.sources.scratch import materialize
+from panelcast.sources.arrivals import ArrivalLedger
+from panelcast.sources.buckets import Buckets
+from panelcast.sources.filesystem import qualified
 from panelcast.sources.workbooks import unpack_workbooks
 from panelcast.streaming import feeds, readings
+from panelcast.streaming.readings import LiveReadings
 from panelcast.streaming.workbooks import LiveWorkbookPanel
 
 REPLAY_BATCHES = 3
 
 
-def _reading_folder(inputs: Inputs, inbox: str) -> str:
-    """The readings' own folder or, if it has too few files for several batches, a copy cut by arrival.
-
-    When such a source changes, only its new readings are added to the copy.
-    """
-    spark = inputs.spark
-    if len(inputs.readings.inputFiles()) >= REPLAY_BATCHES:
-        return inputs.path("meter_readings")
-    receipt = f"_copied_{inputs.fingerprint('meter_readings')}.json"
-    if receipt not in (present := child_names(spark, inbox)):
-        files = REPLAY_BATCHES * spark.sparkContext.defaultParallelism
-        delivered = spark.read.schema(inputs.readings.schema).parquet(*([inbox] if present else []))
-        fresh = inputs.readings.join(delivered, "reading_id", "anti")
-        fresh.repartitionByRange(files, "received_at", "reading_id").write.parquet(inbox, mode="append")
-        create_json(spark, f"{inbox}/{receipt}", {"source": inputs.path("meter_readings")})
+def _deliver_readings(inputs: Inputs, path: str) -> str:
+    """Copy the new files of readings to the inbox and return it. After a stop they may be sent twice."""
+    spark, inbox = inputs.spark, f"{path}/inbox"
+    delivered = ArrivalLedger(spark, inputs.path("meter_readings"), f"{path}/delivered")
+    if (unseen := delivered.unseen()) is not None:
+        pieces = REPLAY_BATCHES * spark.sparkContext.defaultParallelism
+        unseen.write.option("maxRecordsPerFile", math.ceil(unseen.count() / pieces)).parquet(inbox, mode="append")
+        delivered.record(unseen)
     return inbox
 
 
-def _replay_readings(inputs: Inputs, live: feeds.LiveTable) -> DataFrame:
-    spark, folder = inputs.spark, _reading_folder(inputs, f"{live.table.path}/inbox")
+def _feed_name(spark: SparkSession, folder: str) -> str:
+    return sha256(qualified(spark, folder).encode()).hexdigest()[:16]
+
+
+def _stream_readings(inputs: Inputs, feed_dir: str | None, open_table: Callable[[Buckets], LiveReadings]) -> DataFrame:
+    spark = inputs.spark
+    live = open_table(Buckets.for_folder(spark, feed_dir or inputs.path("meter_readings")))
+    folder = feed_dir or _deliver_readings(inputs, live.table.path)
     stream = feeds.reading_stream(spark, folder, feeds.files_per_batch(spark, folder, REPLAY_BATCHES))
-    return feeds.catch_up(stream, live)
+    return feeds.catch_up(stream, live, _feed_name(spark, folder))
 
 
-def stream_panel(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_panel(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, feed_dir: str | None = None
+) -> DataFrame:
     """Keep the priced panel current from a stream of readings, however late or often they arrive."""
     inputs, path = Inputs(spark, data_dir), Outputs(spark, output_dir).path("live_panel")
-    return _replay_readings(inputs, readings.LivePanel(spark, path, inputs.prices))
+    return _stream_readings(inputs, feed_dir, partial(readings.LivePanel, spark, path, inputs.broadcast_prices))
 
 
-def stream_monthly_totals(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_monthly_totals(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, feed_dir: str | None = None
+) -> DataFrame:
     """Keep each group's month-to-date consumption current from a stream of readings."""
     inputs, path = Inputs(spark, data_dir), Outputs(spark, output_dir).path("live_monthly_totals")
-    return _replay_readings(inputs, readings.LiveMonthlyTotals(spark, path))
+    return _stream_readings(inputs, feed_dir, partial(readings.LiveMonthlyTotals, spark, path))
 
 
-def stream_hourly_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_hourly_features(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, feed_dir: str | None = None
+) -> DataFrame:
     """Keep the hourly feature table current from a stream of readings.
 
     A late reading changes or inserts an hour, so the 168 rows after it are revised, added or removed.
     """
     inputs, path = Inputs(spark, data_dir), Outputs(spark, output_dir).path("live_hourly_features")
-    return _replay_readings(inputs, readings.LiveHourlyFeatures(spark, path, inputs.prices))
+    live = partial(readings.LiveHourlyFeatures, spark, path, inputs.broadcast_prices)
+    return _stream_readings(inputs, feed_dir, live)
 
 
-def stream_next_hour_forecast(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_next_hour_forecast(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, feed_dir: str | None = None
+) -> DataFrame:
     """Keep a fresh next-hour prediction for every group as its readings arrive."""
     inputs, path = Inputs(spark, data_dir), Outputs(spark, output_dir).path("live_next_hour_forecast")
-    live = readings.LiveNextHourForecast(spark, path, inputs.prices, inputs.stored_model(HOURLY))
-    return _replay_readings(inputs, live)
+    live = partial(readings.LiveNextHourForecast, spark, path, inputs.broadcast_prices, inputs.stored_model(HOURLY))
+    return _stream_readings(inputs, feed_dir, live)
 
 
-def stream_forecast_error(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_forecast_error(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, feed_dir: str | None = None
+) -> DataFrame:
     """Track each logged hourly forecast's error per group as the actual readings arrive.
 
     Errors compare whole group hours, so a late reading revises the hour's actual and the run's error.
     """
     inputs, path = Inputs(spark, data_dir), Outputs(spark, output_dir).path("live_forecast_error")
     forecasts = logged_forecasts(inputs.table("forecast_log").where(F.col("grain") == HOURLY.grain))
-    return _replay_readings(inputs, readings.LiveForecastError(spark, path, materialize(forecasts)))
+    return _stream_readings(inputs, feed_dir, partial(readings.LiveForecastError, spark, path, forecasts))
 
 
 def stream_workbook_panel(
@@ -89,9 +108,9 @@ def stream_workbook_panel(
     The latest delivery wins whatever the order of arrival. Rejected workbooks are quarantined.
     """
     inputs, path = Inputs(spark, data_dir), Outputs(spark, output_dir).path("live_workbook_panel")
-    live = LiveWorkbookPanel(spark, path)
     folder = workbook_dir or unpack_workbooks(inputs.table("workbooks"), f"{path}/inbox")
+    live = LiveWorkbookPanel(spark, path, Buckets.for_folder(spark, folder))
     stream = feeds.workbook_stream(spark, folder, feeds.files_per_batch(spark, folder, REPLAY_BATCHES))
-    rows = feeds.catch_up(stream, live)
+    rows = feeds.catch_up(stream, live, _feed_name(spark, folder))
     live.set_aside_empty_files(folder)
     return rows

@@ -2,6 +2,7 @@
 
 Each stage's result is stored with a fingerprint of the run's inputs and settings. A run that is
 started again skips the stages that it finished, and redoes them once anything has changed.
+Within a stage, a long fit carries on after its last saved round.
 """
 
 from collections.abc import Callable
@@ -19,11 +20,12 @@ from panelcast.models.boosting import BoostingSettings, TrainedModel
 from panelcast.models.ensemble import TreeEnsemble
 from panelcast.operators.evaluation import validation_report
 from panelcast.operators.export import render_submissions
-from panelcast.operators.history import History, HourlyHistory, MonthlyHistory
+from panelcast.operators.history import History, MonthlyHistory
 from panelcast.operators.panel import sum_by_month
 from panelcast.operators.splits import HOURLY_CUTOFF
+from panelcast.operators.stored_panel import StoredPanel
 from panelcast.plans.context import Inputs, Outputs, accept_templates, report
-from panelcast.plans.training import train
+from panelcast.plans.training import train_with_saves
 from panelcast.plans.workbooks import load_workbook_folder
 from panelcast.session import run_together
 from panelcast.sources.eu_csv import read_line_files, write_line_files
@@ -59,7 +61,7 @@ class _Run:
         """
         table = self.outputs.model_table(features)
         if not table.was_built_from(self.fingerprint):
-            rows, model = train(history(), settings)
+            rows, model = train_with_saves(history(), settings, self.outputs)
             if not model.train_rows and history().rows.isEmpty():
                 return model.ensemble
             model.save(table)
@@ -174,10 +176,10 @@ def forecast_workbooks(
     """
     outputs = Outputs(spark, output_dir)
     templates = accept_templates(template_dir, outputs)
-    delivery, table = fingerprint(spark, [workbook_dir]), outputs.table("panel")
-    if not table.was_built_from(delivery):
+    delivery, panel = fingerprint(spark, [workbook_dir]), StoredPanel(spark, outputs.path("panel"))
+    if not panel.table.was_built_from(delivery):
         load_workbook_folder(spark, workbook_dir, output_dir)
-        table.annotate(built_from=delivery)
+        panel.table.annotate(built_from=delivery)
 
     run = _Run(outputs, f"{delivery} {settings} {cutoff}")
 
@@ -185,11 +187,11 @@ def forecast_workbooks(
         model = run.model(history.features, lambda: history, settings)
         return run.forecast(history.features, lambda: history.forecast(model))
 
-    panel, prices = table.read(), outputs.table("prices").read()
-    totals = outputs.table("panel_by_month").build_once(delivery, lambda: sum_by_month(panel))
+    hours = panel.history(prices=outputs.table("prices").read(), cutoff=cutoff)
+    totals = outputs.table("panel_by_month").build_once(delivery, lambda: sum_by_month(hours.rows))
     hourly, monthly = run_together(
         spark,
-        lambda: train_and_forecast(HourlyHistory(rows=panel, prices=prices, cutoff=cutoff)),
+        lambda: train_and_forecast(hours),
         lambda: train_and_forecast(MonthlyHistory(rows=totals)),
     )
     listing = run.write_files(hourly.unionByName(monthly), templates)

@@ -7,19 +7,20 @@ the previous result in force. One job at a time may write to a path. Nothing is
 """
 
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Collection, Sequence
+from dataclasses import asdict, replace
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType, TimestampNTZType
+from pyspark.sql.types import StructType
 
-from panelcast.functions.clock import month_index
+from panelcast.functions.clock import day_number
 from panelcast.sources import filesystem
+from panelcast.sources.buckets import Buckets, bucket_count, joins_within_buckets
 
 MAX_CHANGE_SETS = 16
 MAX_CHANGED_SHARE = 0.25
-BUCKETS = 32
 
 
 class VersionedFolder:
@@ -40,6 +41,10 @@ class VersionedFolder:
         """The facts stored with the content, such as feature names or a run's report."""
         return self._state()["properties"]
 
+    def property(self, name: str, default: Any = None) -> Any:
+        """One stored fact, or ``default`` if it or the whole folder is absent."""
+        return self.properties().get(name, default) if self.exists() else default
+
     def annotate(self, **properties: Any) -> None:
         """Store further facts with the current content."""
         state = self._state()
@@ -80,14 +85,14 @@ class VersionedFolder:
 
 
 class Table(VersionedFolder):
-    """A Parquet table with full replacement and upserts by ``key``, whose columns are never null.
+    """A Parquet table that is replaced, upserted by ``key`` (never null), or appended to if it has no key.
 
-    An upsert writes only the changed rows, and ``read`` lays them over the last full write, so a
-    small merge never rewrites a large table.
+    An upsert writes only the changed rows, and ``read`` takes each key's newest. With ``buckets``, whose
+    columns are part of the key, all writes are bucketed alike. Changes then meet the stored rows inside each
+    bucket, and neither a merge nor a read shuffles the table.
 
-    ``cluster_by`` names key columns that divide the table into *cells*: a time gives a folder per month,
-    and one other column a hash bucket by which files are sorted. The commit lists each write's cells,
-    so a lookup opens only those that it can match, and only cells with changes are joined with them.
+    ``day_of`` names a time column, also part of the key, by whose day each file is sorted. Parquet's
+    statistics then let a read of some ``days`` pass over the rest.
     """
 
     def __init__(
@@ -97,49 +102,59 @@ class Table(VersionedFolder):
         key: Sequence[str] = (),
         sort_by: Sequence[str] = (),
         partition_by: Sequence[str] = (),
-        cluster_by: Sequence[str] = (),
+        buckets: Buckets | None = None,
+        day_of: str | None = None,
+        max_change_sets: int | None = None,
     ):
         super().__init__(spark, path)
         self.key = list(key)
         self.sort_by = list(sort_by)
         self.partition_by = list(partition_by)
-        self.cluster_by = list(cluster_by)
+        self.buckets = buckets
+        self.day_of = day_of
+        self.max_change_sets = max_change_sets
 
-    def read(self, matching: DataFrame | None = None, near: DataFrame | None = None) -> DataFrame:
+    def read(self, matching: DataFrame | None = None, days: Collection[int] | None = None) -> DataFrame:
         """The table as it is now; later writes do not affect the returned rows.
 
-        With ``matching``, which has some of the key columns, only rows equal to one of its rows are
-        read. With ``near``, the whole cells into which its rows fall are.
+        With ``matching``, which has some of the key columns and all bucket columns, only rows equal to one of
+        its rows are read. With ``days``, as ``day_number`` counts them, a table with ``day_of`` leaves out others.
         """
         state = self._state()
-        wanted = _cells_of(state, [state["snapshot"], *state["changes"]])
-        if state.get("cluster_by") and (probe := near if matching is None else matching) is not None:
-            places = set(map(tuple, probe.select(_month_and_bucket(probe, state["cluster_by"])).distinct().collect()))
-            wanted = {cell for cell in wanted if _is_among(cell, places)}
-        changed = wanted & _cells_of(state, state["changes"])
-
-        def scan(schema: StructType, versions: list[str], cells: set[int]) -> DataFrame:
-            rows = self._scan(state, schema, versions, cells)
-            if matching is None:
-                return rows
-            return rows.join(matching.distinct(), matching.columns, "semi").select(rows.columns)
-
-        schema, snapshot = StructType.fromJson(state["schema"]), [state["snapshot"]]
-        rows = scan(schema, snapshot, wanted - changed)
-        if changed:
-            changes = scan(_change_schema(state), state["changes"], changed)
-            written = scan(schema, snapshot, changed).unionByName(changes.where("NOT _deleted").drop("_deleted"))
-            rows = rows.unionByName(_not_superseded(written, changes, state["key"]))
-        return rows.drop("version")
-
-    def replace(self, rows: DataFrame, **properties: Any) -> DataFrame:
-        """Make ``rows`` the table's content and return them as stored."""
-        self._store(rows, self.cluster_by, properties)
+        rows = self._scan(state, [state["snapshot"], *state["changes"]])
+        if days is not None and state.get("day_of"):
+            rows = rows.where(f"_day IN ({', '.join(map(str, days)) or 'NULL'})")
+        if matching is not None:
+            rows = rows.join(_aligned(matching.distinct(), state), matching.columns, "semi")
+        if state["key"] and state["changes"]:
+            rows = _newest(rows, state["key"]).where("_deleted IS NOT TRUE")
+        return rows.selectExpr(*(f"`{field['name']}`" for field in state["schema"]["fields"]))
+
+    def aligned(self, rows: DataFrame) -> DataFrame:
+        """``rows`` dealt to tasks as the table's are, so that a join with the table moves only them."""
+        return _aligned(rows, self._state() if self.exists() else self._layout())
+
+    def with_stored(self, rows: DataFrame, days: Collection[int] | None = None) -> DataFrame:
+        """Add ``stored``, the table's row with the same key or null, to rows that are about to be upserted.
+
+        ``days`` must cover the days of all ``rows``.
+        """
+        if not self.exists():
+            return self.aligned(rows).withColumn("stored", F.lit(None).cast(rows.schema))
+        stored = self.read(days=days).select(*self.key, F.struct("*").alias("stored"))
+        return self.aligned(rows).join(stored.hint("merge"), self.key, "left")
+
+    def replace(self, rows: DataFrame, *profile: Column, **properties: Any) -> DataFrame:
+        """Make ``rows`` the table's content and return them as stored.
+
+        The named aggregates in ``profile`` are gathered as the rows are written, and become that property.
+        """
+        self._store(rows, self._layout(), properties, profile)
         return self.read()
 
     def was_built_from(self, fingerprint: str) -> bool:
         """Whether a run with this fingerprint of inputs and settings has finished the table."""
-        return self.exists() and self.properties().get("built_from") == fingerprint
+        return self.property("built_from") == fingerprint
 
     def build_once(self, fingerprint: str, build: Callable[[], DataFrame]) -> DataFrame:
         """Store ``build()``, unless an earlier run with the same fingerprint already has."""
@@ -147,98 +162,104 @@ class Table(VersionedFolder):
             return self.read()
         return self.replace(build(), built_from=fingerprint)
 
-    def upsert(self, rows: DataFrame, delete_where: Column | None = None) -> None:
-        """Insert or replace ``rows``, one per key; those matching ``delete_where`` remove their key."""
+    def upsert(self, rows: DataFrame, delete_where: Column | None = None, **properties: Any) -> None:
+        """Insert or replace ``rows``, one per key; those matching ``delete_where`` remove their key.
+
+        ``properties`` change in the same step, so they can record how far a merge has come.
+        """
         if not self.key:
             raise ValueError(f"The table at {self.path} needs a key to take upserts")
         deleted = F.lit(False) if delete_where is None else F.coalesce(delete_where, F.lit(False))
-        if not self.exists():
-            self._store(rows.where(~deleted), self.cluster_by, {})
-            return
-        state = {**self._state(), "key": self.key}
-        schema = _change_schema(state)
-        change_set = self._write(rows.withColumn("_deleted", deleted).select(schema.names).to(schema), state)
-        state["changes"].append(change_set)
+        if self.exists():
+            self._add(rows.withColumn("_deleted", deleted), properties)
+        else:
+            self._store(rows.where(~deleted), self._layout(), properties)
+
+    def append(self, rows: DataFrame, **properties: Any) -> None:
+        """Add ``rows`` and change ``properties`` in one step."""
+        if self.key:
+            raise ValueError(f"The table at {self.path} has a key, so it takes upserts")
+        if self.exists():
+            self._add(rows.withColumn("_deleted", F.lit(False)), properties)
+        else:
+            self._store(rows, self._layout(), properties)
+
+    def _layout(self) -> dict[str, Any]:
+        return {"key": self.key, "buckets": self.buckets and asdict(self.buckets), "day_of": self.day_of}
+
+    def _store(
+        self, rows: DataFrame, layout: dict[str, Any], properties: dict[str, Any], profile: Sequence[Column] = ()
+    ) -> None:
+        state = {**layout, "changes": [], "schema": rows.schema.toNullable().jsonValue(), "properties": properties}
+        rows, observation = _aligned(rows, state), Observation()
+        # Only in a job's last stage does Spark count a task once however often it is retried.
+        state["snapshot"] = self._write(rows.observe(observation, *profile) if profile else rows, state)
+        if profile:
+            state["properties"] = {**properties, "profile": observation.get}
         self._commit(state)
-        if len(state["changes"]) >= MAX_CHANGE_SETS:
-            self._compact(state)
 
-    def _store(self, rows: DataFrame, cluster_by: list[str], properties: dict[str, Any]) -> None:
-        schema = rows.schema.toNullable().jsonValue()
-        state = {"changes": [], "key": self.key, "cluster_by": cluster_by, "schema": schema, "properties": properties}
-        state["snapshot"] = self._write(rows, state)
+    def _add(self, changes: DataFrame, properties: dict[str, Any]) -> None:
+        state = {**self._state(), "key": self.key}
+        schema = StructType.fromJson(state["schema"]).add("_deleted", "boolean")
+        state["changes"].append(self._write(_aligned(changes.select(schema.names).to(schema), state), state))
+        state["properties"].pop("profile", None)
+        state["properties"].update(properties)
         self._commit(state)
+        if len(state["changes"]) >= (self.max_change_sets or MAX_CHANGE_SETS):
+            self._compact(state)
 
     def _compact(self, state: dict[str, Any]) -> None:
         """Keep reads cheap: fold the newest change sets into one, or all into the table once they are large.
 
         An older set is left alone while it outweighs all later ones, so a row is not rewritten at every fold.
+        A table that has outgrown its buckets gets more of them when it is rewritten.
         """
         names = state["changes"]
         stored, *sizes = (filesystem.folder_bytes(self.spark, f"{self.path}/{n}") for n in [state["snapshot"], *names])
         if sum(sizes) > MAX_CHANGED_SHARE * stored:
-            self._store(self.read(), state.get("cluster_by", []), state["properties"])
+            if buckets := _buckets(state):
+                buckets = asdict(replace(buckets, count=max(buckets.count, bucket_count(stored + sum(sizes)))))
+            self._store(self.read(), {**state, "buckets": buckets}, state["properties"])
             return
-        kept = next((at for at, size in enumerate(sizes) if size <= sum(sizes[at + 1 :])), len(names) // 2)
-        changes = self._scan(state, _change_schema(state), names[kept:], _cells_of(state, names))
-        folded = self._write(_not_superseded(changes, changes, self.key).drop("version"), state)
-        cells = {name: found for name, found in state.get("cells", {}).items() if name not in names[kept:]}
-        self._commit({**state, "changes": [*names[:kept], folded], "cells": cells})
-
-    def _write(self, rows: DataFrame, state: dict[str, Any]) -> str:
-        """Write a new version folder, note its cells in ``state``, and return its name."""
-        if not state.get("cluster_by"):
-            ordered = rows.sortWithinPartitions(self.partition_by + self.sort_by) if self.sort_by else rows
-            return self._new_version(ordered.write.partitionBy(self.partition_by).parquet)
-        month, bucket = (F.coalesce(part, F.lit(0)) for part in _month_and_bucket(rows, state["cluster_by"]))
-        placed = rows.withColumns({"_month": month, "_cell": month * BUCKETS + bucket}).hint("rebalance", "_month")
-        name = self._new_version(placed.sortWithinPartitions("_month", "_cell").write.partitionBy("_month").parquet)
-        written = self.spark.read.schema("_cell int").parquet(f"{self.path}/{name}").select("_cell")
-        state.setdefault("cells", {})[name] = sorted(cell for (cell,) in written.distinct().collect())
-        return name
-
-    def _scan(self, state: dict[str, Any], schema: StructType, versions: list[str], cells: set[int]) -> DataFrame:
-        versioned = StructType([*schema]).add("version", "string")
-        if state.get("cluster_by"):
-            found = {(name, cell // BUCKETS) for name in versions for cell in cells.intersection(state["cells"][name])}
-            folders = [f"{self.path}/{name}/_month={month}" for name, month in sorted(found)]
-            reader = self.spark.read.schema(StructType([*versioned]).add("_cell", "integer").add("_month", "integer"))
-        else:
-            folders, reader = [f"{self.path}/{name}" for name in versions if cells], self.spark.read.schema(versioned)
-        rows = reader.option("basePath", self.path).parquet(*folders)
-        if not folders:
-            rows = rows.where("false")
-        elif not _cells_of(state, versions) <= cells:
-            rows = rows.where(f"_cell IN ({', '.join(map(str, sorted(cells)))})")
-        return rows.selectExpr(*(f"`{name}`" for name in versioned.names))
-
-
-def _month_and_bucket(rows: DataFrame, cluster_by: list[str]) -> list[Column]:
-    """The two parts of each row's cell; a part is null if ``rows`` lacks its column."""
-    month = bucket = F.lit(None).cast("int")
-    for field in rows.schema:
-        if field.name in cluster_by and isinstance(field.dataType, TimestampNTZType):
-            month = month_index(F.col(field.name))
-        elif field.name in cluster_by:
-            bucket = F.pmod(F.hash(F.col(field.name).cast("string")), F.lit(BUCKETS))
-    return [month.alias("month"), bucket.alias("bucket")]
-
-
-def _is_among(cell: int, places: set[tuple[int | None, int | None]]) -> bool:
-    month, bucket = divmod(cell, BUCKETS)
-    return not places.isdisjoint([(month, bucket), (month, None), (None, bucket), (None, None)])
-
-
-def _cells_of(state: dict[str, Any], versions: Iterable[str]) -> set[int]:
-    """The cells that the versions have rows in. A table that is not clustered is the one cell 0."""
-    return {cell for name in versions for cell in state.get("cells", {}).get(name, [0])}
-
-
-def _change_schema(state: dict[str, Any]) -> StructType:
-    return StructType.fromJson(state["schema"]).add("_deleted", "boolean")
-
-
-def _not_superseded(rows: DataFrame, changes: DataFrame, key: list[str]) -> DataFrame:
-    same_key = (f"own.`{name}` = later.`{name}`" for name in key)
-    is_superseded = F.expr(" AND ".join([*same_key, "own.version < later.version"]))
-    return rows.alias("own").join(changes.alias("later"), is_superseded, "anti")
+        kept = next((at for at, size in enumerate(sizes) if size <= sum(sizes[at + 1 :])), (len(names) - 1) // 2)
+        changes = self._scan(state, names[kept:])
+        folded = _newest(changes, state["key"]) if state["key"] else changes
+        name = self._write(_aligned(folded.drop("version"), state), state)
+        self._commit({**state, "changes": [*names[:kept], name]})
+
+    def _write(self, aligned: DataFrame, state: dict[str, Any]) -> str:
+        """Write a new version folder and return its name."""
+        buckets = _buckets(state)
+        order = self.sort_by or (state["key"] if buckets else [])
+        if state.get("day_of"):
+            # Spark hands no filter on a zone-less time to Parquet, so the day gets a column of its own.
+            aligned, order = aligned.withColumn("_day", day_number(F.col(state["day_of"]))), ["_day", *order]
+        if buckets:
+            with joins_within_buckets(aligned.sparkSession):
+                return self._new_version(lambda folder: buckets.write(aligned, folder, order))
+        ordered = aligned.sortWithinPartitions(self.partition_by + order) if order else aligned
+        return self._new_version(ordered.write.partitionBy(self.partition_by).parquet)
+
+    def _scan(self, state: dict[str, Any], versions: list[str]) -> DataFrame:
+        schema = StructType.fromJson(state["schema"]).add("_deleted", "boolean")
+        if state.get("day_of"):
+            schema.add("_day", "integer")
+        schema.add("version", "string")
+        if buckets := _buckets(state):
+            return buckets.read(self.spark, schema, self.path, versions)
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
+        return reader.parquet(*(f"{self.path}/{name}" for name in versions))
+
+
+def _buckets(state: dict[str, Any]) -> Buckets | None:
+    return state.get("buckets") and Buckets(**state["buckets"])
+
+
+def _aligned(rows: DataFrame, state: dict[str, Any]) -> DataFrame:
+    buckets = _buckets(state)
+    return buckets.align(rows) if buckets else rows
+
+
+def _newest(rows: DataFrame, key: list[str]) -> DataFrame:
+    later = F.lead("version").over(Window.partitionBy(key).orderBy("version"))
+    return rows.withColumn("_later", later).where("_later IS NULL").drop("_later")

@@ -1,7 +1,6 @@
 """Tables that follow a stream of readings or workbooks.
 
 Readings may be late or resent without limit, so no watermark could ever release them from a state
-store. They are logged by month and group bucket instead, and each micro-batch sums just the hours
-that it touches. Recomputing and upserting are idempotent: a batch that is
-replayed after a stop leaves the same tables.
+store. They are logged in buckets instead, and each live table adds up the part of the log that it has not
+seen. It stores how far it has come together with its rows, so a batch that is replayed after a stop counts once.
 """

@@ -44,10 +44,11 @@ def files_per_batch(spark: SparkSession, folder: str, batches: int) -> int:
     return max(1, math.ceil(spark.read.format("binaryFile").load(folder).count() / batches))
 
 
-def follow(stream: DataFrame, live: LiveTable, interval: str | None = None) -> StreamingQuery:
+def follow(stream: DataFrame, live: LiveTable, interval: str | None = None, feed: str = "feed") -> StreamingQuery:
     """Apply a stream to a live table: until it has caught up, or for good at the given interval.
 
-    Progress is kept with the table, so a query that is started again carries on where it stopped.
+    Progress is kept with the table under the name ``feed``, so a query that is started again carries on where
+    it stopped. A table that moves on to another source needs another name for it.
     Each batch frees its scratch tables, so they do not pile up however long the query runs.
     """
 
@@ -57,12 +58,12 @@ def follow(stream: DataFrame, live: LiveTable, interval: str | None = None) -> S
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(apply_batch).trigger(**trigger)
-    return writer.option("checkpointLocation", f"{live.table.path}/_progress").start()
+    return writer.option("checkpointLocation", f"{live.table.path}/_progress/{feed}").start()
 
 
-def catch_up(stream: DataFrame, live: LiveTable) -> DataFrame:
+def catch_up(stream: DataFrame, live: LiveTable, feed: str = "feed") -> DataFrame:
     """Apply all that the stream holds now and return the live table, which is empty if nothing ever came."""
-    follow(stream, live).awaitTermination()
+    follow(stream, live, feed=feed).awaitTermination()
     if not live.table.exists():
         live.apply(stream.sparkSession.createDataFrame([], stream.schema))
     return live.table.read()

@@ -1,202 +1,197 @@
-"""Tables that are kept current from a stream of late, resent and out-of-order readings."""
+"""Tables that are kept current from a stream of late, resent and out-of-order readings.
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+``buckets`` is the layout that a new table starts with; one that outgrows it is given more buckets.
+"""
+
+from abc import ABC, abstractmethod
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelcast.feature_sets import HOURLY
-from panelcast.functions.clock import time_literal
+from panelcast.functions.clock import day_number
 from panelcast.functions.metrics import mean_absolute_error
+from panelcast.functions.numbers import single_bit
 from panelcast.models.ensemble import TreeEnsemble
 from panelcast.models.scoring import prediction
 from panelcast.operators.corrections import refresh_feature_table
 from panelcast.operators.history import HourlyHistory
-from panelcast.operators.panel import (
-    MONTH_KEY,
-    PANEL_KEY,
-    build_panel,
-    distinct_groups,
-    distinct_readings,
-    in_months,
-    newest_rows,
-    timed,
-    untimed,
-    with_month,
-)
+from panelcast.operators.panel import MONTH_KEY, PANEL_KEY, days_of, untimed, with_month
 from panelcast.operators.prices import with_prices
+from panelcast.operators.recent_hours import RecentHours
 from panelcast.session import run_together
-from panelcast.sources.scratch import materialize
+from panelcast.sources.buckets import Buckets, joins_within_buckets
+from panelcast.sources.scratch import materialize, scratch_folder
 from panelcast.sources.table import Table
+from panelcast.streaming.log import ReadingLog, plus, running_aggregates
 
+_DAY_KEY = ["group_id", "day"]
 
-class ReadingLog:
-    """Every timed reading seen so far, by month and group bucket."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        self.table = Table(spark, path, ["reading_id", *PANEL_KEY], cluster_by=PANEL_KEY)
-
-    def append(self, readings: DataFrame) -> None:
-        self.table.upsert(distinct_readings(readings))
 
-    def sum_hours(self, batch: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
-        """The panel rows of the hours that ``batch`` touches, from its own and the logged readings.
+class LiveReadings(ABC):
+    """A table that follows a log of readings."""
 
-        With ``wanted``, it is the hours of that table's rows which are completed from the log.
-        """
-        keys = timed(batch if wanted is None else wanted).select(PANEL_KEY)
-        readings = batch.unionByName(self.table.read(keys)) if self.table.exists() else batch
-        return build_panel(readings, F.count("*").alias("readings"), F.max("received_at").alias("last_received_at"))
+    def __init__(self, table: Table):
+        self.table = table
+        self.log = ReadingLog(table.spark, f"{table.path}/readings", table.buckets)
 
-
-class LivePanel:
+    def apply(self, batch: DataFrame) -> None:
+        self.log.append(batch)
+        self._catch_up()
+
+    @abstractmethod
+    def _catch_up(self) -> None:
+        """Bring the table up to date with the log."""
+
+    def _inner_table(self, name: str, key: list[str], day_of: str | None = None) -> Table:
+        return Table(self.table.spark, f"{self.table.path}/{name}", key, buckets=self.table.buckets, day_of=day_of)
+
+    def _sum_hours(self, panel: Table, prices: DataFrame | None = None) -> None:
+        aggregates = {
+            "consumption": (F.sum("consumption"), plus),
+            "readings": (F.count("*"), plus),
+            "last_received_at": (F.max("received_at"), F.greatest),
+        }
+        for readings, progress in self.log.unseen_by(panel):
+            hours = running_aggregates(panel, readings, aggregates)
+            if prices is not None:
+                hours = with_prices(hours, prices).select(*hours.columns, "eur_per_mwh")
+            panel.upsert(hours, **progress)
+
+
+class LivePanel(LiveReadings):
     """The priced panel, with each hour's number of readings and the arrival of its latest one."""
 
-    def __init__(self, spark: SparkSession, path: str, prices: DataFrame):
-        self.spark = spark
+    def __init__(self, spark: SparkSession, path: str, prices: DataFrame, buckets: Buckets = Buckets()):
+        super().__init__(Table(spark, path, PANEL_KEY, buckets=buckets, day_of="measured_at"))
         self.prices = prices
-        self.table = Table(spark, path, PANEL_KEY, cluster_by=PANEL_KEY)
-        self.log = ReadingLog(spark, f"{path}/readings")
         self.rejected = Table(spark, f"{path}/rejected_readings", ["reading_id"])
 
     def apply(self, batch: DataFrame) -> None:
-        hours = self.log.sum_hours(batch)
-        run_together(
-            self.spark,
-            lambda: self.table.upsert(with_prices(hours, self.prices).select(*hours.columns, "eur_per_mwh")),
-            lambda: self.log.append(batch),
-            lambda: self.rejected.upsert(untimed(batch).distinct()),
-        )
+        merge = super().apply
+        run_together(self.table.spark, lambda: merge(batch), lambda: self.rejected.upsert(untimed(batch).distinct()))
 
+    def _catch_up(self) -> None:
+        self._sum_hours(self.table, self.prices)
 
-class LiveMonths:
-    """Aggregates per group and month over a stored panel, so that only touched hours are summed from readings."""
 
-    def __init__(self, spark: SparkSession, path: str, *aggregates: Column):
-        self.spark = spark
-        self.aggregates = aggregates
-        self.table = Table(spark, path, MONTH_KEY, cluster_by=["group_id"])
-        self.log = ReadingLog(spark, f"{path}/readings")
-        self.panel = Table(spark, f"{path}/panel", PANEL_KEY, cluster_by=PANEL_KEY)
-
-    def apply(self, batch: DataFrame) -> None:
-        changed = months = materialize(self.log.sum_hours(batch).drop("last_received_at"))
-        if self.panel.exists():
-            stored = in_months(self.panel.read(near=changed), with_month(changed).select(MONTH_KEY).distinct())
-            months = changed.unionByName(stored.join(changed, PANEL_KEY, "anti"))
-        run_together(
-            self.spark,
-            lambda: self.table.upsert(with_month(months).groupBy(MONTH_KEY).agg(*self.aggregates)),
-            lambda: self.panel.upsert(changed),
-            lambda: self.log.append(batch),
-        )
-
-
-class LiveMonthlyTotals(LiveMonths):
+class LiveMonthlyTotals(LiveReadings):
     """Month-to-date consumption per group; a late reading counts in the month it was measured."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        total = F.coalesce(F.sum("consumption"), F.lit(0.0)).alias("month_consumption")
-        extent = F.sum("readings").alias("readings"), F.max("measured_at").alias("last_time")
-        super().__init__(spark, path, total, *extent)
+    def __init__(self, spark: SparkSession, path: str, buckets: Buckets = Buckets()):
+        super().__init__(Table(spark, path, MONTH_KEY, buckets=buckets))
+
+    def _catch_up(self) -> None:
+        aggregates = {
+            "month_consumption": (F.coalesce(F.sum("consumption"), F.lit(0.0)), plus),
+            "readings": (F.count("*"), plus),
+            "last_time": (F.max("measured_at"), F.greatest),
+        }
+        for readings, progress in self.log.unseen_by(self.table):
+            self.table.upsert(running_aggregates(self.table, with_month(readings), aggregates), **progress)
 
 
-class LiveHourlyFeatures:
+class LiveHourlyFeatures(LiveReadings):
     """The hourly feature table; a late reading revises, adds or removes the rows within its reach.
 
-    Each group's number of rows per month is kept too. It tells which months a change can reach.
+    Which hours a group has on each day is kept too, as bits. That tells which days a change can reach.
     """
 
-    def __init__(self, spark: SparkSession, path: str, prices: DataFrame):
+    def __init__(self, spark: SparkSession, path: str, prices: DataFrame, buckets: Buckets = Buckets()):
+        super().__init__(Table(spark, path, PANEL_KEY, buckets=buckets))
         self.prices = prices
-        self.table = Table(spark, path, PANEL_KEY, cluster_by=PANEL_KEY)
-        extent = F.count("*").alias("hours"), F.min("measured_at").alias("measured_at")
-        self.months = LiveMonths(spark, f"{path}/months", *extent)
-        self.log = self.months.log
-
-    def apply(self, batch: DataFrame) -> None:
-        self.months.apply(batch)
-        touched = materialize(timed(batch).select(PANEL_KEY).distinct()).withColumn("touched", F.lit(True))
-        needed = materialize(self._months_in_reach(touched))
-        panel = in_months(self.months.panel.read(near=needed), needed).join(touched, PANEL_KEY, "left")
-        refresh_feature_table(self.table, HourlyHistory(rows=panel, prices=self.prices), F.col("touched"))
-
-    def _months_in_reach(self, touched: DataFrame) -> DataFrame:
-        """Per group, the months with a row that is at most the longest lag away from a touched hour."""
-        time = F.col("measured_at")
-        spans = with_month(touched).groupBy(MONTH_KEY).agg(F.min(time).alias("first"), F.max(time).alias("last"))
-        places = (
-            with_month(self.months.panel.read(near=touched))
-            .join(spans, MONTH_KEY)
-            .groupBy(MONTH_KEY)
-            .agg(*(F.count_if(time < F.col(end)).alias(end) for end in ("first", "last")))
-        )
-        oldest_first = Window.partitionBy("group_id").orderBy("ym_index")
-        newest_first = Window.partitionBy("group_id").orderBy(F.desc("ym_index"))
-        start, hours = F.col("start"), F.col("hours")
-        is_read_by_change = F.min(start + F.col("first")).over(newest_first) - HOURLY.depth < start + hours
-        reads_change = F.max(start + F.col("last")).over(oldest_first) + HOURLY.depth >= start
+        self.panel = self._inner_table("panel", PANEL_KEY, day_of="measured_at")
+        self.calendar = self._inner_table("calendar", _DAY_KEY)
+
+    def _catch_up(self) -> None:
+        run_together(self.table.spark, lambda: self._sum_hours(self.panel, self.prices), self._mark_hours)
+        for readings, progress in self.log.unseen_by(self.table):
+            with joins_within_buckets(self.table.spark):
+                needed = materialize(self._days_in_reach(readings))
+            rows = _with_day(self.panel.read(days=needed.agg(F.collect_set("day")).first()[0]))
+            touched = readings.select(PANEL_KEY).distinct().withColumn("touched", F.lit(True))
+            rows = rows.join(self.panel.aligned(needed), _DAY_KEY, "semi")
+            rows = rows.join(self.panel.aligned(touched), PANEL_KEY, "left")
+            history = HourlyHistory(rows=rows, prices=self.prices, priced=True)
+            refresh_feature_table(self.table, history, F.col("touched"), **progress)
+
+    def _mark_hours(self) -> None:
+        bits = F.bit_or(single_bit(F.hour("measured_at")))
+        aggregates = {"hours": (bits, lambda new, stored: F.coalesce(new.bitwiseOR(stored), new))}
+        for readings, progress in self.log.unseen_by(self.calendar):
+            self.calendar.upsert(running_aggregates(self.calendar, _with_day(readings), aggregates), **progress)
+
+    def _days_in_reach(self, readings: DataFrame) -> DataFrame:
+        """Per group, the days with a row that is at most the longest lag away from a day with new readings."""
+        touched = _with_day(readings).select(_DAY_KEY).distinct().withColumn("touched", F.lit(True))
+        oldest_first = Window.partitionBy("group_id").orderBy("day")
+        newest_first = Window.partitionBy("group_id").orderBy(F.desc("day"))
+        first, last = F.col("last") - F.bit_count("hours") + 1, F.col("last")
+        is_read_by_change = F.min(F.when(F.col("touched"), first)).over(newest_first) - HOURLY.depth <= last
+        reads_change = F.max(F.when(F.col("touched"), last)).over(oldest_first) + HOURLY.depth >= first
         return (
-            self.months.table.read(touched.select("group_id"))
-            .join(places, MONTH_KEY, "left")
-            .withColumn("start", F.sum(hours).over(oldest_first) - hours)
+            self.calendar.read(readings.select("group_id"))
+            .join(self.calendar.aligned(touched), _DAY_KEY, "left")
+            .withColumn("last", F.sum(F.bit_count("hours")).over(oldest_first))
             .withColumn("in_reach", is_read_by_change | reads_change)
             .where("in_reach")
-            .select(*MONTH_KEY, time)
+            .select(_DAY_KEY)
         )
 
 
-class LiveNextHourForecast:
-    """Each group's prediction for the hour after its own latest reading.
+class LiveNextHourForecast(LiveReadings):
+    """Each group's prediction for the hour after its own latest reading."""
 
-    Only a group's newest panel rows can matter, so just those are kept between batches.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, prices: DataFrame, model: TreeEnsemble):
-        self.spark = spark
+    def __init__(
+        self, spark: SparkSession, path: str, prices: DataFrame, model: TreeEnsemble, buckets: Buckets = Buckets()
+    ):
+        super().__init__(Table(spark, path, ["group_id"], buckets=buckets))
         self.prices = prices
-        self.features = model.features
         self.prediction = prediction(model).alias("prediction")
-        self.table = Table(spark, path, ["group_id"], cluster_by=["group_id"])
-        self.log = ReadingLog(spark, f"{path}/readings")
-        self.recent = Table(spark, f"{path}/recent_hours", ["group_id"], cluster_by=["group_id"])
+        self.recent = RecentHours(spark, f"{path}/recent_hours", model.features, buckets)
 
-    def apply(self, batch: DataFrame) -> None:
-        groups, hours = distinct_groups(batch), self.log.sum_hours(batch).select(*PANEL_KEY, "consumption")
-        if self.recent.exists():
-            stored = self._recent_hours(groups).withColumn("is_new", F.lit(False))
-            both = hours.withColumn("is_new", F.lit(True)).unionByName(stored)
-            hours = both.groupBy(PANEL_KEY).agg(F.max_by("consumption", "is_new").alias("consumption"))
-        listed = F.collect_list(F.struct("measured_at", "consumption")).alias("hours")
-        newest = newest_rows(hours, self.features.depth).groupBy("group_id").agg(listed)
-        run_together(self.spark, lambda: self.recent.upsert(newest), lambda: self.log.append(batch))
+    def _catch_up(self) -> None:
+        for readings, progress in self.log.unseen_by(self.recent.table):
+            self.recent.add(readings.groupBy(PANEL_KEY).agg(F.sum("consumption").alias("consumption")), **progress)
+        for readings, progress in self.log.unseen_by(self.table):
+            history = self.recent.history(self.prices, readings.select("group_id"))
+            self.table.upsert(history.next_hour_features().select(*PANEL_KEY, self.prediction), **progress)
 
-        history = HourlyHistory(rows=self._recent_hours(groups), prices=self.prices, features=self.features)
-        self.table.upsert(history.next_hour_features().select(*PANEL_KEY, self.prediction))
 
-    def _recent_hours(self, groups: DataFrame) -> DataFrame:
-        return self.recent.read(groups).select("group_id", F.inline("hours"))
-
-
-class LiveForecastError:
+class LiveForecastError(LiveReadings):
     """The error of given hourly forecasts per origin and group, as far as actuals have arrived."""
 
-    def __init__(self, spark: SparkSession, path: str, forecasts: DataFrame):
-        self.spark = spark
-        self.forecasts = forecasts
-        self.span = forecasts.agg(F.min("measured_at"), F.max("measured_at")).first()
-        self.table = Table(spark, path, ["origin_at", "group_id"], cluster_by=["origin_at", "group_id"])
-        self.log = ReadingLog(spark, f"{path}/readings")
+    def __init__(self, spark: SparkSession, path: str, forecasts: DataFrame, buckets: Buckets = Buckets()):
+        super().__init__(Table(spark, path, ["origin_at", "group_id"], buckets=buckets))
+        self.actuals = self._inner_table("actuals", PANEL_KEY, day_of="measured_at")
+        self.forecasts = Table(spark, scratch_folder(spark), buckets=buckets, day_of="measured_at")
+        time = F.col("measured_at")
+        span = F.min(time).cast("string").alias("first"), F.max(time).cast("string").alias("last")
+        self.forecasts.replace(forecasts, *span)
 
     def apply(self, batch: DataFrame) -> None:
-        relevant = batch.where(F.col("measured_at").between(*map(time_literal, self.span)))
-        touched = self.forecasts.join(relevant.select(PANEL_KEY).distinct(), PANEL_KEY, "semi")
-        due = materialize(self.forecasts.join(touched.select(self.table.key), self.table.key, "semi"))
-        errors = (
-            due.join(self.log.sum_hours(relevant, due).dropna(subset=["consumption"]), PANEL_KEY)
-            .groupBy(self.table.key)
-            .agg(
-                F.count("*").alias("scored_hours"),
-                mean_absolute_error(F.col("prediction"), F.col("consumption")).alias("mae"),
-                F.max("measured_at").alias("last_scored_at"),
+        span = (F.lit(end).cast("timestamp_ntz") for end in self.forecasts.property("profile").values())
+        super().apply(batch.where(F.col("measured_at").between(*span)))
+
+    def _catch_up(self) -> None:
+        self._sum_hours(self.actuals)
+        for readings, progress in self.log.unseen_by(self.table):
+            touched = self.forecasts.read(readings.select(PANEL_KEY), days_of(readings))
+            due = self.forecasts.read(touched.select(self.table.key))
+            with joins_within_buckets(self.table.spark):
+                actuals = self.actuals.read(days=days_of(due)).dropna(subset=["consumption"])
+            errors = (
+                self.actuals.aligned(due)
+                .join(actuals, PANEL_KEY)
+                .groupBy(self.table.key)
+                .agg(
+                    F.count("*").alias("scored_hours"),
+                    mean_absolute_error(F.col("prediction"), F.col("consumption")).alias("mae"),
+                    F.max("measured_at").alias("last_scored_at"),
+                )
             )
-        )
-        run_together(self.spark, lambda: self.table.upsert(errors), lambda: self.log.append(relevant))
+            self.table.upsert(errors, **progress)
+
+
+def _with_day(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("day", day_number(F.col("measured_at")))

@@ -7,6 +7,7 @@ from panelcast.operators.corrections import merge_deliveries
 from panelcast.operators.panel import PANEL_KEY
 from panelcast.session import run_together
 from panelcast.sources import workbooks
+from panelcast.sources.buckets import Buckets
 from panelcast.sources.files import empty_files
 from panelcast.sources.table import Table
 
@@ -16,9 +17,9 @@ _SHEETS = [workbooks.CONSUMPTION]
 class LiveWorkbookPanel:
     """One reading per group and time. A workbook that arrives late never overrides a newer one."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, buckets: Buckets = Buckets()):
         self.spark = spark
-        self.table = Table(spark, path, PANEL_KEY, cluster_by=PANEL_KEY)
+        self.table = Table(spark, path, PANEL_KEY, buckets=buckets, day_of="measured_at")
         self.quarantine = Table(spark, f"{path}/quarantine", ["workbook_id", "sheet", "row_no"])
 
     def apply(self, batch: DataFrame) -> None:

@@ -56,6 +56,21 @@ def series(group_id: int, values: Iterable[float | None], first_hour: int = 0) -
     return [(group_id, hour(at), value) for at, value in enumerate(values, start=first_hour)]
 
 
+def fleet(spark: SparkSession, groups: range, hours: range) -> DataFrame:
+    """A reading for each of the groups in each of the hours from ``START``, received an hour later."""
+    cells = spark.range(len(groups) * len(hours), numPartitions=4).selectExpr(
+        f"{groups.start} + id % {len(groups)} AS group_id", f"{hours.start} + id div {len(groups)} * {hours.step} AS at"
+    )
+    return cells.selectExpr(
+        "xxhash64(group_id, at) AS reading_id",
+        "group_id",
+        "group_id AS meter_id",
+        f"timestampadd(HOUR, at, timestamp_ntz'{START}') AS measured_at",
+        "pmod(xxhash64(at, group_id), 100) / 4 AS consumption",
+        f"timestampadd(HOUR, at + 1, timestamp_ntz'{START}') AS received_at",
+    )
+
+
 def random_tree(chance: random.Random, features: FeatureSet, leaves: int) -> list[Node]:
     """A lopsided tree that splits on any of the features."""
     tree = [Node(leaf_value=1.0)]

@@ -51,6 +51,12 @@ def configure(spark):
         spark.conf.unset(name)
 
 
+@pytest.fixture
+def no_broadcasts(configure):
+    """Plan joins as for tables that are too large to broadcast."""
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+
+
 def _sample_tables(scale: str) -> str:
     if "TEST_DATA_DIR" not in os.environ:
         pytest.fail("Set TEST_DATA_DIR to the folder with the sample tables sf0.001 and sf0.01.", pytrace=False)

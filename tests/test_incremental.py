@@ -1,13 +1,11 @@
 """Merges and streams must end in the same table whatever the batches, their order or a stop."""
 
 import random
-import re
 from datetime import datetime
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrameReader
 
 from panelcast.feature_sets import HOURLY
 from panelcast.operators.corrections import correctable, merge_corrections
@@ -123,13 +121,14 @@ def test_a_running_stream_is_current_after_every_delivery(spark, tmp_path):
         query.stop()
 
 
-def test_an_archive_of_many_files_is_streamed_in_place_in_several_batches(spark, odd_tables, tmp_path):
-    Inputs(spark, odd_tables).readings.repartition(6).write.parquet(str(tmp_path / "meter_readings.parquet"))
+def test_a_feed_is_streamed_in_place_in_several_batches_and_may_give_way_to_another(spark, odd_tables, tmp_path):
+    Inputs(spark, odd_tables).readings.repartition(6).write.parquet(str(tmp_path / "feed"))
     for _ in range(2):
-        totals = streams.stream_monthly_totals(spark, str(tmp_path), str(tmp_path))
+        totals = streams.stream_monthly_totals(spark, str(tmp_path), str(tmp_path), str(tmp_path / "feed"))
     assert_same_rows(totals, run_sql(streams_sql.FINAL_MONTHLY_TOTALS, odd_tables))
     assert len(list(tmp_path.glob("live_monthly_totals/version=*"))) == streams.REPLAY_BATCHES
     assert not (tmp_path / "live_monthly_totals/inbox").exists()
+    assert_same_rows(streams.stream_monthly_totals(spark, odd_tables, str(tmp_path)), totals)
 
 
 @pytest.mark.parametrize(
@@ -137,14 +136,27 @@ def test_an_archive_of_many_files_is_streamed_in_place_in_several_batches(spark,
     [
         (streams.stream_panel, streams_sql.FINAL_PANEL),
         (streams.stream_monthly_totals, streams_sql.FINAL_MONTHLY_TOTALS),
+        (streams.stream_hourly_features, features_sql.HOURLY_FEATURES),
         (streams.stream_next_hour_forecast, streams_sql.NEXT_HOUR_PREDICTIONS),
         (streams.stream_forecast_error, streams_sql.HOURLY_RUN_ERRORS),
     ],
-    ids=["panel", "totals", "next hour", "errors"],
+    ids=["panel", "totals", "features", "next hour", "errors"],
 )
-def test_batches_too_large_to_broadcast_give_the_same_tables(spark, odd_tables, configure, job, definition):
-    configure("spark.sql.autoBroadcastJoinThreshold", -1)
-    assert_same_rows(job(spark, odd_tables), run_sql(definition, odd_tables))
+def test_a_source_that_grows_from_one_file_to_three_is_resumed_without_broadcasts(
+    spark, odd_tables, tmp_path, monkeypatch, no_broadcasts, job, definition
+):
+    monkeypatch.setattr(streams, "REPLAY_BATCHES", 1)
+    for name in ("spot_prices", "model_trees", "forecast_log"):
+        (tmp_path / f"{name}.parquet").symlink_to(f"{odd_tables}/{name}.parquet")
+    (source := tmp_path / "meter_readings.parquet").mkdir()
+    for parts in ([0], [1, 2]):
+        for part in parts:
+            rows = datasets.meter_readings()[part::3]
+            pq.write_table(datasets.arrow_table("meter_readings", rows), source / f"{part}.parquet")
+        live = job(spark, str(tmp_path), str(tmp_path / "out"))
+    assert_same_rows(live, run_sql(definition, odd_tables))
+    (inbox,) = tmp_path.glob("out/*/inbox")
+    assert spark.read.parquet(str(inbox)).count() == len(datasets.meter_readings())
 
 
 def test_a_batch_leaves_the_recent_hours_of_other_groups_whole(spark, odd_tables, tmp_path):
@@ -152,66 +164,27 @@ def test_a_batch_leaves_the_recent_hours_of_other_groups_whole(spark, odd_tables
     live = readings.LiveNextHourForecast(spark, str(tmp_path), inputs.prices, inputs.stored_model(HOURLY))
     for condition in ("true", "group_id = 4", "group_id = 6 AND month(measured_at) = 9"):
         live.apply(inputs.readings.where(condition))
-    assert tuples(live.recent.read().where("group_id = 6").selectExpr("size(hours)")) == [(HOURLY.depth,)]
+    assert tuples(live.recent.table.read().where("group_id = 6").selectExpr("size(hours)")) == [(HOURLY.depth,)]
     assert_same_rows(live.table.read(), run_sql(streams_sql.NEXT_HOUR_PREDICTIONS, odd_tables))
 
 
-@pytest.fixture
-def opened_months(monkeypatch, configure):
-    """The month folders that are opened from now on, with broadcasts off."""
-    configure("spark.sql.autoBroadcastJoinThreshold", -1)
-    months, read = set(), DataFrameReader.parquet
-
-    def note_and_read(reader, *paths):
-        months.update(map(int, re.findall(r"_month=(\d{6})", " ".join(paths))))
-        return read(reader, *paths)
-
-    monkeypatch.setattr(DataFrameReader, "parquet", note_and_read)
-    return months
-
-
-def last_change_set(spark, folder):
-    return spark.read.parquet(str(max(folder.glob("version=*"))))
-
-
 @pytest.mark.parametrize(
-    ("kind", "day", "months", "rewritten"),
-    [
-        (readings.LivePanel, 10, {202409}, 1),
-        (readings.LiveMonthlyTotals, 10, {202409}, 1),
-        (readings.LiveHourlyFeatures, 10, {202409}, 1 + HOURLY.depth),
-        (readings.LiveHourlyFeatures, 3, {202408, 202409}, 1 + HOURLY.depth),
-    ],
+    ("kind", "rewritten"),
+    [(readings.LivePanel, 1), (readings.LiveMonthlyTotals, 1), (readings.LiveHourlyFeatures, 1 + HOURLY.depth)],
 )
-def test_one_reading_opens_and_rewrites_only_what_it_reaches(
-    spark, odd_tables, tmp_path, opened_months, kind, day, months, rewritten
-):
+def test_one_reading_rewrites_only_what_it_reaches(spark, odd_tables, tmp_path, kind, rewritten):
     inputs = Inputs(spark, odd_tables)
     live = kind(spark, str(tmp_path), *LIVE_TABLES[kind][0](inputs))
     live.apply(inputs.readings)
-    opened_months.clear()
-    live.apply(frame(spark, "meter_readings", [(-1, 1, 1, datetime(2024, 9, day), 3.0, datasets.END)]))
-    assert opened_months == months
-    assert last_change_set(spark, tmp_path).count() == rewritten
-
-
-def test_one_correction_neither_opens_nor_later_shuffles_other_months(spark, odd_tables, tmp_path, opened_months):
-    panel = Table(spark, str(tmp_path), PANEL_KEY, cluster_by=PANEL_KEY)
-    count = panel.replace(correctable(Inputs(spark, odd_tables).panel)).count()
-    opened_months.clear()
-    merge_corrections(panel, frame(spark, "panel_corrections", [(1, datasets.END, 1, datetime(2024, 9, 10), 3.0)]))
-    assert opened_months == {202409} and last_change_set(spark, tmp_path).count() == 1
-
-    merged = Table(spark, str(tmp_path)).read()
-    untouched, joined = merged._jdf.queryExecution().executedPlan().toString().split("SortMergeJoin", 1)
-    assert "Exchange" not in untouched and set(re.findall(r"\((\d+) paths\)", joined)) == {"1"}
-    assert tuples(merged.groupBy("outcome").count()) == [("kept", count - 1), ("updated", 1)]
+    live.apply(frame(spark, "meter_readings", [(-1, 1, 1, datetime(2024, 9, 3), 3.0, datasets.END)]))
+    assert spark.read.parquet(str(max(tmp_path.glob("version=*")))).count() == rewritten
 
 
-def test_a_single_file_that_grows_is_copied_only_once(spark, tmp_path):
+def test_a_file_is_delivered_again_only_if_it_is_rewritten_and_still_counts_once(spark, tmp_path):
     rows = sorted(set(datasets.meter_readings()), key=lambda row: row[0])[:300]
-    for delivered in (rows[:200], rows):
-        data_dir = datasets.write_tables(tmp_path / "data", meter_readings=delivered)
+    for delivered in (rows[:200], rows, None):
+        if delivered:
+            data_dir = datasets.write_tables(tmp_path / "data", meter_readings=delivered)
         totals = streams.stream_monthly_totals(spark, data_dir, str(tmp_path))
     assert_same_rows(totals, run_sql(streams_sql.FINAL_MONTHLY_TOTALS, data_dir))
-    assert spark.read.parquet(str(tmp_path / "live_monthly_totals/inbox")).count() == len(rows)
+    assert spark.read.parquet(str(tmp_path / "live_monthly_totals/inbox")).count() == 200 + 300

@@ -5,7 +5,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from panelcast.plans import exchange, loading
+from panelcast.sources import buckets as buckets_module
 from panelcast.sources import table as table_module
+from panelcast.sources.buckets import Buckets
 from panelcast.sources.eu_csv import write_eu_csv
 from panelcast.sources.files import write_files
 from panelcast.sources.schemas import SchemaError, conform
@@ -15,9 +17,9 @@ from tests.builders import NAN, PANEL, frame, hour
 from tests.compare import run_sql, tuples
 
 
-@pytest.fixture(params=[[], ["id"]], ids=["plain", "clustered"])
+@pytest.fixture(params=[None, Buckets(["id"], 4)], ids=["plain", "bucketed"])
 def table(spark, tmp_path, request):
-    return Table(spark, str(tmp_path / "a table"), key=["id"], cluster_by=request.param)
+    return Table(spark, str(tmp_path / "a table"), key=["id"], buckets=request.param)
 
 
 def items(spark, *rows):
@@ -66,6 +68,26 @@ def test_change_sets_are_folded_and_only_large_ones_rewrite_the_table(
     assert len(table.superseded_folders()) == 3 + is_rewritten
 
 
+def test_appended_rows_and_their_properties_appear_together(spark, tmp_path):
+    log = Table(spark, str(tmp_path), buckets=Buckets(["id"], 2), max_change_sets=2)
+    log.append(spark.range(10, 50_000).withColumn("name", F.lit("old")), entries=0)
+    for entry in (1, 2, 3):
+        log.append(items(spark, (1, "a")), entries=entry)
+    with pytest.raises(Exception, match="stopped"):
+        log.append(failing(spark), entries=4)
+    assert tuples(log.read().where("id < 10")) == [(1, "a")] * 3 and log.properties() == {"entries": 3}
+
+
+def test_a_table_that_outgrows_its_buckets_gets_more_and_leaves_the_session_as_it_was(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(buckets_module, "BYTES_PER_BUCKET", 1000)
+    grown = Table(spark, str(tmp_path / "it's 100%"), ["id"], buckets=Buckets(["id"], 2), max_change_sets=1)
+    for first in (0, 1000, 1500):
+        grown.upsert(grown.with_stored(spark.range(first, first + 1000)).drop("stored"))
+    assert tuples(grown.read()) == [(number,) for number in range(2500)]
+    assert len(list(Path(grown.current_folder()).glob("*.parquet"))) >= 16
+    assert spark.conf.get("spark.sql.requireAllClusterKeysForCoPartition") == "true" and not spark.catalog.listTables()
+
+
 def test_a_table_is_rebuilt_only_for_a_new_fingerprint(spark, table):
     assert tuples(table.build_once("monday", lambda: items(spark, (1, "a")))) == [(1, "a")]
     assert tuples(table.build_once("monday", lambda: failing(spark))) == [(1, "a")]
