@@ -4,6 +4,7 @@ A paragraph settles the question by itself. The other evidence matters for the h
 pages whose few words fit several languages.
 """
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -19,6 +20,8 @@ from panelcast.llm.shrinkage import shrink, with_peers
 from panelcast.llm.web import address_suffix, registered_domain
 from panelcast.sources.scratch import materialize
 
+logger = logging.getLogger(__name__)
+
 UNDETERMINED = "und"
 MAX_LANGUAGES = 256
 GRAM_LENGTH = 3
@@ -49,12 +52,14 @@ class FusionSettings:
 
     The odds multiply the likelihood of the language that markup or suffix names. ``prior_strength``
     is the number of documents at which a site's own mix counts as much as that of the level above.
+    ``languages`` names the ones to keep, if not all.
     """
 
     markup_odds: float = 20.0
     suffix_odds: float = 5.0
     prior_strength: float = 10.0
     min_confidence: float = 0.5
+    languages: Sequence[str] | None = None
 
 
 @dataclass(frozen=True)
@@ -78,15 +83,25 @@ class LanguageModel:
         return struct_of(has_letters=grams.counts > 0, likelihoods=by_text.to_arrow())
 
 
-def fit_language_model(docs: DataFrame) -> LanguageModel:
-    """Count the trigrams of every ``text`` under its ``lang``. Rows with a null or empty ``lang`` are skipped.
+def primary_language(tag: Column | str) -> Column:
+    """The language of a tag such as ``en``, ``EN-gb`` or ``en_US``, in lower case; null for what is no such tag."""
+    return F.nullif(F.regexp_extract(F.lower(tag), r"\A\s*([a-z]{2,3})(?:[-_][a-z0-9]{1,8})*+\s*\z", 1), F.lit(""))
+
+
+def fit_language_model(docs: DataFrame, max_languages: int | None = MAX_LANGUAGES) -> LanguageModel:
+    """Count the trigrams of every ``text`` under the ``primary_language`` of its ``lang``.
 
-    More than ``MAX_LANGUAGES`` different values are an error.
+    A row whose ``lang`` is null, empty, malformed or ``UNDETERMINED`` is unlabelled and teaches nothing. Each
+    language takes a quarter of a megabyte in every task, so only the ``max_languages`` with most rows are
+    learnt, with a warning that names the others. ``None`` learns all.
     """
-    labelled = docs.where(~F.col("lang").isin("", UNDETERMINED))
-    languages = sorted(row.lang for row in labelled.select("lang").distinct().take(MAX_LANGUAGES + 1))
-    if len(languages) > MAX_LANGUAGES:
-        raise ValueError(f"The column lang has more than {MAX_LANGUAGES} different values.")
+    tagged = docs.select(primary_language("lang").alias("lang"), "text").where(F.col("lang") != UNDETERMINED)
+    # There are fewer than 20,000 tags of two or three letters.
+    by_size = sorted(tagged.groupBy("lang").count().collect(), key=lambda row: (-row["count"], row.lang))
+    languages = sorted(row.lang for row in by_size[:max_languages])
+    if rare := [row.lang for row in by_size[len(languages) :]]:
+        logger.warning("Raise max_languages to learn these languages too: %s", " ".join(rare))
+    labelled = tagged.where(F.col("lang").isin(languages))
     classes, buckets = [*languages, UNDETERMINED], 1 << BUCKET_BITS
     number = F.array_position(F.lit(classes), F.col("lang")) - 1
     counts = count_in_texts(labelled, number, (len(classes), buckets), lambda texts: _trigrams(texts).values)
@@ -111,7 +126,7 @@ def identify_languages(
     refined by the other rows of the same registered domain and then of the same host.
 
     A text without letters (null and empty ones too) is undetermined with confidence 0. A tie goes to
-    the language that sorts first. ``kept`` means a known language at ``min_confidence`` or more; a
+    the language that sorts first. ``kept`` means a known, wanted language at ``min_confidence`` or more; a
     model that knows no language keeps whatever has letters. Long texts are read whole, rows that repeat
     or lack an id each count, and no rows give no rows. Only a few numbers per row are shuffled.
     """
@@ -149,6 +164,8 @@ def identify_languages(
     confidence = F.when(F.col("has_letters"), F.array_max("posterior")).otherwise(0.0)
     is_known = (language != UNDETERMINED) & (confidence >= settings.min_confidence)
     kept = is_known if count > 1 else F.col("has_letters")
+    if settings.languages is not None:
+        kept &= language.isin(list(settings.languages))
     return fused.select("ids.*", language.alias("language"), confidence.alias("confidence"), kept.alias("kept"))
 
 

@@ -1,15 +1,26 @@
 """Bring extracted documents and raw pages into one form: a text and what is known of where it came from."""
 
+import html
+import re
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from panelcast.llm.batches import map_values
+
 _HOST = r"^\s*(?:[a-z][a-z0-9+.-]*://)?(?:[^/?#@]*@)?([^/?#:\s]*)"
 _FIRST_FOLDER = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*://)?+[^/?#]*/([^/?#]*)/"
 _DECLARED_LANGUAGE = r"""(?i)<html\b[^<>]*?\s(?:xml:)?lang\s*=\s*["']?\s*([a-z]{2,3})(?![a-z])"""
-# Comments, elements that hold no prose of the page's own, all other tags, and character references.
 _MARKUP = (
-    r"(?is)<(?:!--.*?(?:-->|\z)|(script|style|nav|footer)\b.*?(?:</\1\s*>|\z)|[a-z/!?][^<>]*+>)|&#?[a-z0-9]{1,8};"
+    r"(?is)<(?:!--.*?(?:-->|\z)"
+    # Code runs to its end tag or, as in a browser, to the end of the page.
+    r"|(script|style)(?:\s[^<>]*+)?+(?<!/)>.*?(?:</\1\s*>|\z)"
+    # Navigation goes only if it is closed. Otherwise it is one more tag, and the prose after it stays.
+    r"|(nav|footer)(?=[\s>])(?:[^<]++|<(?!/?\2[\s>]))*+</\2\s*>"
+    r"|[a-z/!?][^<>]*+>)"
 )
+_ENDLESS_NUMBER = re.compile(r"&#[0-9]{100,};?")
 # A name and its suffix, which may include a label under which a national registry hands out names.
 _DOMAIN = r"([^.]+\.(?:(?:ac|co|com|edu|gov|net|org)\.[a-z]{2}|[a-z]+))\.?$"
 
@@ -25,11 +36,13 @@ def from_documents(docs: DataFrame) -> DataFrame:
 def from_pages(pages: DataFrame) -> DataFrame:
     """``page_id``, the ``text`` of ``html``, its ``declared_lang``, and the ``host`` and top ``folder`` of ``url``.
 
-    Whatever a page or its address does not state is null.
+    The text is the page without comments, code, navigation and tags, and with character references decoded.
+    Whatever a page or its address does not state is null. Long pages are read whole, rows that repeat each
+    get their result, other columns are ignored, and no pages give no rows.
     """
     return pages.select(
         "page_id",
-        F.regexp_replace("html", _MARKUP, " ").alias("text"),
+        map_values(F.regexp_replace("html", _MARKUP, " "), _decode_references, "string").alias("text"),
         _part(F.lower("url"), _HOST).alias("host"),
         _part(F.col("url"), _FIRST_FOLDER).alias("folder"),
         F.lower(_part(F.col("html"), _DECLARED_LANGUAGE)).alias("declared_lang"),
@@ -46,5 +59,11 @@ def registered_domain(host: Column | str) -> Column:
     return _part(host, _DOMAIN)
 
 
+def _decode_references(texts: pa.Array) -> pa.Array:
+    """A no-break space becomes a plain one, at which words are split."""
+    decoded = (text and html.unescape(_ENDLESS_NUMBER.sub("\ufffd", text)) for text in texts.to_pylist())
+    return pa.array([text and text.replace("\xa0", " ") for text in decoded], pa.string())
+
+
 def _part(text: Column | str, pattern: str) -> Column:
     return F.nullif(F.regexp_extract(text, pattern, 1), F.lit(""))

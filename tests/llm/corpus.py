@@ -3,6 +3,7 @@
 import random
 import re
 from collections.abc import Iterable, Sequence
+from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -75,6 +76,19 @@ def plain_shingles(text: str | None, width: int) -> set[tuple]:
     return {tuple(words[start : start + width]) for start in range(max(len(words) - width + 1, bool(words)))}
 
 
+def plain_subwords(text: str, lengths: Sequence[int], bits: int) -> list[int]:
+    """The hash of every character n-gram of every word, with a zero for either end of the word."""
+    hashes = []
+    for word, length in product(re.findall(r"[^\W\d_]+", text.lower()), lengths):
+        codes = [0, *map(ord, word), 0]
+        for start in range(len(codes) - length + 1):
+            value = 1
+            for code in codes[start : start + length]:
+                value = ((value ^ (value >> 15)) + code) * 0x9E3779B1 % 2**32
+            hashes.append(value >> (32 - bits))
+    return hashes
+
+
 def in_order(rows: Iterable[Sequence]) -> list[tuple]:
     """Sorted as ``tests.compare.tuples`` sorts."""
     return sorted(map(tuple, rows), key=lambda row: [(value is not None, value) for value in row])

@@ -1,12 +1,14 @@
 import random
+from itertools import product
 
+import numpy as np
 import pytest
 
 from panelcast.llm import jobs, web
-from panelcast.llm.language import fit_language_model, identify_languages
+from panelcast.llm.language import BUCKET_BITS, SUFFIXES_BY_LANGUAGE, fit_language_model, identify_languages
 from tests.builders import frame
 from tests.compare import tuples
-from tests.llm.corpus import SYLLABLES, documents, odd_rows, prose, with_clashing_columns
+from tests.llm.corpus import SYLLABLES, documents, odd_rows, plain_subwords, prose, with_clashing_columns
 
 PAGES = "page_id bigint, url string, html string"
 # A word that the training texts of all languages use equally often.
@@ -35,13 +37,62 @@ def test_pages_and_addresses_are_taken_apart(spark):
     texts = web.from_pages(frame(spark, PAGES, pages))
     parts = texts.select("*", web.registered_domain("host"), web.address_suffix("host"))
     assert [(text and text.split(), *rest) for _, text, *rest in tuples(parts)] == [
-        (["a", "c"], "shop.example.co.uk", "News", "de", "example.co.uk", "uk"),
+        (["a", "&c"], "shop.example.co.uk", "News", "de", "example.co.uk", "uk"),
         (["1", "<", "2"], "example.fr", None, None, "example.fr", "fr"),
         ("", "localhost", None, None, None, None),
         (None, None, None, None, None, None),
     ]
 
 
+def test_no_prose_is_lost_to_odd_markup_and_references_are_decoded(spark):
+    expected = {
+        "<nav-bar>menu</nav-bar><p>Der ganze Text.</p>": "menu Der ganze Text.",
+        "<NAV id=a><a>menu</a></nav >prose<footer>legal</footer>": "prose",
+        "<nav>open<p>prose<nav>menu</nav>more<footer>end": "open prose more end",
+        '<script src="a"/>prose<style-guide>more</style-guide><script>cut off': "prose more",
+        "Gr&uuml;&szlig;e&nbsp;caf&#233; &#x1F642; &lt;b&gt; &amp;amp; &nosuch;": "Grüße café 🙂 <b> &amp; &nosuch;",
+        f"&#0; &#xD800; &#{'9' * 5000};": "\ufffd \ufffd \ufffd",
+        "<nav>" * 100_000 + "<footer>" + "<b>legal</b>" * 200_000 + "</footer>" + "< " * 3 + "end": "< < < end",
+    }
+    texts = web.from_pages(frame(spark, PAGES, [(at, None, page) for at, page in enumerate(expected)]))
+    assert [" ".join(filter(None, text.split(" "))) for _, text, *_ in tuples(texts)] == list(expected.values())
+
+
+def test_a_dirty_language_column_is_normalised_and_stops_nothing(spark):
+    chance = random.Random(7)
+    tags = ["en", " EN-gb", "en_US", "de", "de-AT", *(f"junk {number}" for number in range(300))]
+    docs = documents(spark, [(at, prose(chance, 50, "de" if "de" in tag else "en"), tag) for at, tag in enumerate(tags)])
+    model = fit_language_model(docs)
+    assert model.classes == ["de", "en", "und"]
+    assert identify_languages(web.from_documents(docs), model).where("language = 'en' AND kept").count() == 303
+
+    plausible = documents(spark, [(0, "text", "".join(letters)) for letters in product("qrstuvw", repeat=3)])
+    assert fit_language_model(docs.union(plausible), max_languages=3).classes == ["de", "en", "qqq", "und"]
+    assert len(fit_language_model(docs.union(plausible), max_languages=None).classes) == 343 + 3
+
+
+def test_posteriors_equal_a_plain_computation(spark, model):
+    chance, hosts = random.Random(4), ["a.one.de", "b.one.de", "two.fr", "three.com", None]
+    rows = [
+        (at, prose(chance, at % 2, chance.choice(list(SYLLABLES))) or SHARED, *map(chance.choice, (hosts, [None, "fr"])))
+        for at in range(60)
+    ]
+    shares = []
+    for _, text, host, declared in rows:
+        logs = model.log_probabilities[:, plain_subwords(text, [3], BUCKET_BITS)].sum(axis=1, dtype=float)
+        suffixes = [(host or "").split(".")[-1] in SUFFIXES_BY_LANGUAGE.get(name, ()) for name in model.classes]
+        odds = np.exp(logs / 3) * 20.0 ** (np.array(model.classes) == declared) * 5.0 ** np.array(suffixes)
+        shares.append(odds / odds.sum())
+    texts = frame(spark, "doc_id bigint, text string, host string, declared_lang string", rows)
+    for (at, _, host, _), (_, language, confidence, _) in zip(rows, tuples(identify_languages(texts, model))):
+        prior = (1 + sum(shares)) / (len(model.classes) + len(rows))
+        for site in [".".join(host.split(".")[-2:]), host] if host else []:
+            peers = [shares[other] for other, _, theirs, _ in rows if other != at and (theirs or "").endswith(site)]
+            prior = (sum(peers) + 10 * prior) / (len(peers) + 10)
+        posterior = shares[at] * prior / (shares[at] @ prior)
+        assert (language, confidence) == (model.classes[posterior.argmax()], pytest.approx(posterior.max()))
+
+
 def test_markup_and_suffix_settle_an_ambiguous_text_but_not_a_clear_one(spark, model):
     pages = [
         *((None, f'<html lang="{lang}">{SHARED}') for lang in ("de", "en", "fr")),
@@ -99,3 +150,11 @@ def test_held_out_sample_documents_are_identified(spark, medium_tables):
 def test_the_job_covers_documents_and_pages(spark, small_tables):
     counts = jobs.language_id(spark, small_tables).selectExpr("count(doc_id)", "count(page_id)").first()
     assert list(counts) == [jobs.read_table(spark, small_tables, name).count() for name in ("documents", "pages")]
+
+
+@pytest.mark.parametrize("job", [jobs.language_id, jobs.quality_classifier])
+def test_a_folder_without_pages_gives_its_documents(spark, small_tables, tmp_path, job):
+    for name in ("documents.parquet", "labels.parquet"):
+        (tmp_path / name).symlink_to(f"{small_tables}/{name}")
+    frame(spark, PAGES, []).write.parquet(str(tmp_path / "pages.parquet"))
+    assert job(spark, str(tmp_path)).count() == jobs.read_table(spark, small_tables, "documents").count()

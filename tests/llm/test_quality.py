@@ -37,6 +37,27 @@ def test_sites_settle_open_cases_as_far_as_their_record_reaches(spark):
     assert scores[6] > 0.99 and scores[7] < 0.01
 
 
+def test_scores_equal_a_plain_shrinkage(spark):
+    chance, rows = random.Random(3), []
+    for at in range(300):
+        host, folder = chance.randrange(12), chance.randrange(3)
+        text = chance.choices([GOOD, POOR, OPEN], [1 + host + 9 * folder, 6, 2])[0]
+        rows.append((at, text, str(host) if host else None, str(folder) if folder else None))
+    evidence = np.array([{GOOD: 10, POOR: -10, OPEN: 0}[row[1]] for row in rows])
+    own = 1 / (1 + np.exp(-evidence))
+    prior = np.full(len(rows), (own.sum() + 1) / (len(rows) + 2))
+    for sites in ([row[2:3] for row in rows], [row[2:] for row in rows]):
+        is_peer = np.array([[None not in one and one == other for other in sites] for one in sites])
+        np.fill_diagonal(is_peer, False)
+        peers, total = is_peer.sum(axis=1), is_peer @ own
+        own_gap, peer_gap = (own - prior)[peers > 0], (total / np.maximum(peers, 1) - prior)[peers > 0]
+        strength = own_gap @ own_gap / (own_gap @ peer_gap) - 1
+        assert 2 < strength < 1000
+        prior = (total + strength * prior) / (peers + strength)
+    scores = [score for _, score in tuples(classify_quality(frame(spark, TEXTS, rows), BY_CAPITALS), "doc_id", "score")]
+    assert scores == pytest.approx(prior / (prior + (1 - prior) * np.exp(-evidence)))
+
+
 @pytest.mark.parametrize(("true_strength", "low", "high"), [(4, 3, 5.5), (30, 18, 55), (1e9, 150, 1e9)])
 def test_the_strength_of_the_prior_is_recovered(spark, true_strength, low, high):
     chance = random.Random(1)
