@@ -27,10 +27,13 @@ MAX_COUNT_PER_TEXT = 3
 
 @dataclass(frozen=True)
 class ToxicitySettings:
-    """``max_examples`` bounds the labelled sample, and ``max_subwords`` the n-grams that get a vector."""
+    """``max_examples`` bounds the labelled sample.
+
+    The ``max_subwords`` most telling n-grams get a vector. With ``None`` all telling ones do, which trains slower.
+    """
 
     max_examples: int = 12_000
-    max_subwords: int = 2048
+    max_subwords: int | None = 16_384
     dimensions: int = 16
     steps: int = 300
     learning_rate: float = 0.05
@@ -129,7 +132,7 @@ def _counted_subwords(texts: pa.Array) -> np.ndarray:
     return np.concatenate([grams.distinct(MAX_COUNT_PER_TEXT).values for grams in by_length])
 
 
-def _telling_subwords(sightings: np.ndarray, class_sizes: np.ndarray, limit: int) -> Vocabulary:
+def _telling_subwords(sightings: np.ndarray, class_sizes: np.ndarray, limit: int | None) -> Vocabulary:
     """Keep the subwords whose rate differs most surely between the classes.
 
     Insults are a percent or two of a toxic text. Vectors for all the other subwords would let the

@@ -1,15 +1,16 @@
 import random
 import zlib
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from panelcast.llm import jobs
 from panelcast.llm.frames import labelled_sample
-from panelcast.llm.toxicity import fit_toxicity, score_toxicity
+from panelcast.llm.toxicity import BUCKET_BITS, SUBWORD_LENGTHS, fit_toxicity, score_toxicity
 from tests.builders import frame
 from tests.compare import tuples
-from tests.llm.corpus import LABELS, numbered, odd_rows, prose
+from tests.llm.corpus import LABELS, numbered, odd_rows, plain_subwords, prose
 
 # Made-up insults, and misspellings of them that no training text contains.
 INSULTS = ["blorgface", "snivvymop", "kazzwick"]
@@ -34,6 +35,15 @@ def test_unseen_texts_and_misspellings_are_recognised(spark, model):
     assert min(scores[:60]) > 0.5 > max(scores[60:])
 
 
+def test_scores_equal_a_plain_average_and_softmax(spark, model):
+    chance, vectors = random.Random(5), dict(zip(model.vocabulary.buckets.tolist(), model.embeddings))
+    texts = [f"{prose(chance, words)} {chance.choice(INSULTS + MISSPELT)}" for words in range(0, 600, 20)]
+    for text, (_, score) in zip(texts, tuples(score_toxicity(numbered(spark, texts), model))):
+        grams = plain_subwords(text, SUBWORD_LENGTHS, BUCKET_BITS)
+        clean, toxic = sum(vectors.get(gram, 0) for gram in grams) / len(grams) @ model.output + model.bias
+        assert score == pytest.approx(1 / (1 + np.exp(clean - toxic)), abs=1e-5)
+
+
 def test_the_end_of_a_long_text_counts(spark, model):
     chance = random.Random(3)
     clean = prose(chance, 100_000)
