@@ -22,11 +22,11 @@ def whole_row() -> Column:
     return F.struct("*").alias("row")
 
 
-def constant_array(values: Sequence[int]) -> Column:
-    """A literal array of longs, handed over as one text rather than by a call per element."""
+def constant_array(values: Sequence[int], kind: str = "bigint") -> Column:
+    """A literal array of whole numbers, handed over as one text rather than by a call per element."""
     if len(values) == 0:
-        return F.array().cast("array<bigint>")
-    return F.split(F.lit(",".join(map(str, values))), ",").cast("array<bigint>")
+        return F.array().cast(f"array<{kind}>")
+    return F.split(F.lit(",".join(map(str, values))), ",").cast(f"array<{kind}>")
 
 
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -34,9 +34,9 @@ def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
-def range_number(key: Column, splitters: Sequence[int]) -> Column:
+def range_number(key: Column, splitters: Sequence[int], kind: str = "bigint") -> Column:
     """How many of the ascending ``splitters`` are at most ``key``, by binary search."""
-    table = constant_array(splitters)
+    table = constant_array(splitters, kind)
     steps = constant_array([1 << power for power in reversed(range(len(splitters).bit_length()))]).cast("array<int>")
 
     def search(wanted: Column) -> Column:
@@ -70,6 +70,14 @@ def salt_count(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def join_lookup(rows: DataFrame, lookup: DataFrame, key: str, spread_by: str, how: str = "inner") -> DataFrame:
+    """Join a stored table of a few numbers per ``key``: broadcast if it is small, and else with every key salted."""
+    if lookup.count() <= MAX_BROADCAST_ROWS:
+        return rows.join(F.broadcast(lookup), key, how)
+    salted = rows.withColumn("salt", F.pmod(F.xxhash64(spread_by), F.lit(salt_count(rows))))
+    return salted.join(salted.select(key, "salt").distinct().join(lookup, key), [key, "salt"], how).drop("salt")
+
+
 def with_group_totals(
     rows: DataFrame, key: str, source: DataFrame | None = None, **totals: tuple[Callable[[Column], Column], Column]
 ) -> DataFrame:
@@ -89,8 +97,14 @@ def with_group_totals(
 
 
 def sample_ids(ids: DataFrame, limit: int) -> DataFrame:
-    """Up to ``limit`` different non-null values of ``doc_id``, chosen by hash and so the same in every run."""
-    return ids.select("doc_id").dropna().distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit)
+    """Up to ``limit`` different non-null values of ``doc_id``, chosen by hash and so the same in every run.
+
+    Hashes far too high to be chosen are dropped first, so that tasks do not each send on ``limit`` of them.
+    """
+    known = ids.select("doc_id").dropna()
+    share = (2 * limit + 100) / max(known.agg(F.approx_count_distinct("doc_id")).first()[0], 1)
+    likely = known.where(F.xxhash64("doc_id") / 2.0**64 <= share - 0.5)
+    return likely.distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit)
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:

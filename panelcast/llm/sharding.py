@@ -70,7 +70,8 @@ def assign_shards(
         F.coalesce(key, F.lit(0)).cast("bigint").alias("key"),
         F.greatest(size, F.lit(1)).cast("bigint").alias("size"),
     )
-    ranges = _cut_into_ranges(materialize(keyed.select("key", "size")), shards * ranges_per_shard)
+    keys = materialize(keyed.groupBy("key").agg(F.count("*").alias("rows"), F.sum("size").alias("size")))
+    ranges = _cut_into_ranges(keys, shards * ranges_per_shard)
 
     total = sum(part.size for part in ranges)
     ends = accumulate(part.size for part in ranges)
@@ -103,7 +104,7 @@ def _cut_into_ranges(keys: DataFrame, wanted: int) -> list[_Range]:
     splitters: list[int] = []
     while True:
         ranged = keys.withColumn("range", range_number(F.col("key"), splitters))
-        measured = ranged.groupBy("range").agg(F.count("*"), F.sum("size"), F.min("key"), F.max("key"))
+        measured = ranged.groupBy("range").agg(F.sum("rows"), F.sum("size"), F.min("key"), F.max("key"))
         ranges = sorted(_Range(*row) for row in measured.collect())
         target = min(sum(part.size for part in ranges) / wanted, MAX_RANGE_SIZE)
         overfull = {part.number: part for part in ranges if part.size > 2 * target and part.lowest < part.highest}
@@ -113,14 +114,17 @@ def _cut_into_ranges(keys: DataFrame, wanted: int) -> list[_Range]:
 
 
 def _sample_splitters(ranged: DataFrame, overfull: dict[int, _Range], target: float) -> list[int]:
-    """Quantiles of a size-weighted priority sample (Duffield, Lund and Thorup, 2007) of the overfull ranges."""
+    """Quantiles of a size-weighted threshold sample (Duffield, Lund and Thorup, 2005) of the overfull ranges.
+
+    The threshold follows from their known size, so tasks send on only the sample, however many they are.
+    """
     parts = sum(math.ceil(part.size / target) for part in overfull.values())
     wanted = min(parts * SAMPLES_PER_RANGE, MAX_SAMPLE)
     is_overfull = F.get(constant_array([int(n in overfull) for n in range(max(overfull) + 1)]), F.col("range")) == 1
     uniform = (F.shiftrightunsigned(F.xxhash64("key", "range"), 11) + 1) / float(1 << 53)
-    drawn = ranged.where(is_overfull).select("range", "key", "size", (F.col("size") / uniform).alias("priority"))
-    sample = drawn.orderBy(F.desc("priority"), "key").take(wanted + 1)
-    least_weight = sample.pop().priority if len(sample) > wanted else 0
+    least_weight = sum(part.size for part in overfull.values()) / wanted
+    drawn = ranged.where(is_overfull & (F.col("size") >= uniform * least_weight))
+    sample = drawn.select("range", "key", "size").collect()
 
     # A range for which the sample proposes nothing still loses its highest key, so that cutting ends.
     found = {number: [part.highest] for number, part in overfull.items()}
@@ -130,6 +134,7 @@ def _sample_splitters(ranged: DataFrame, overfull: dict[int, _Range], target: fl
         quantiles = [before // step for before in accumulate(weights, initial=0)]
         cuts = [key for key, earlier, own in zip(keys[1:], quantiles, quantiles[1:]) if own > earlier]
         # A key that fills a range alone is cut out on both sides.
-        cuts += [key + 1 for key, later in zip(cuts, cuts[1:]) if key == later and key < overfull[number].highest]
-        found[number] = [key for key in cuts if key > overfull[number].lowest] or found[number]
+        cuts += [key + after for key, weight in zip(keys, weights) if weight >= step for after in (0, 1)]
+        part = overfull[number]
+        found[number] = [key for key in cuts if part.lowest < key <= part.highest] or found[number]
     return [key for cuts in found.values() for key in cuts]

@@ -28,6 +28,19 @@ def by_source(allocated):
     return tuples(allocated.groupBy("source", "target").agg(F.sum("taken"), F.min("copies"), F.max("copies")))
 
 
+def test_the_draw_equals_a_plain_walk_through_each_source(spark):
+    rows = [(at, "word " * (1 + at * 7 % 40), None, "abc"[at % 7 % 3]) for at in range(3000)]
+    docs = documents(spark, rows)
+    draws = dict(docs.selectExpr("doc_id", "shiftrightunsigned(xxhash64(5, xxhash64(doc_id, text)), 2)").collect())
+    allocated = allocation(docs, [("a", 1), ("b", 2), ("c", 2.5)], budget=1.1, seed=5).collect()
+    filled = Counter()
+    for row in sorted(allocated, key=lambda row: draws[row.doc_id]):
+        whole, rest = divmod(row.target, row.source_size)
+        assert row.copies == whole + (filled[row.source] + row.size / 2 <= rest)
+        filled[row.source] += row.size
+    assert len(allocated) == len(rows)
+
+
 def test_excess_is_reshared_until_no_source_is_over_its_cap(docs):
     # Of 4,000 words, a gets 2,000 and is capped at 200. Then b gets 760 and is capped at 600,
     # which leaves 3,200 words to share one to three.

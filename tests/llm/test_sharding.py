@@ -3,7 +3,7 @@ import zlib
 import pytest
 from pyspark.sql import functions as F
 
-from panelcast.llm import jobs
+from panelcast.llm import jobs, sharding
 from panelcast.llm.sharding import RANGES_PER_SHARD, assign_shards, shard_key, text_size, write_shards
 from tests.compare import tuples
 from tests.llm.corpus import numbered, runs_python
@@ -27,6 +27,18 @@ def test_shards_are_even_ranges_when_one_text_is_a_third_of_all_rows(spark):
     assert tuples(assign_shards(docs.repartition(5), 7, shard_key(), text_size())) == tuples(placed)
 
 
+@pytest.mark.parametrize("partitions", [8, 64])
+def test_places_follow_a_plain_running_sum_from_a_sample_of_one_size(spark, monkeypatch, partitions):
+    rows = spark.range(100_000, numPartitions=partitions).selectExpr("id", "xxhash64(id) AS at", "1 + id % 50 AS bytes")
+    fetched, collect = [], type(rows).collect
+    monkeypatch.setattr(type(rows), "collect", lambda self: fetched.append(collect(self)) or fetched[-1])
+    placed = assign_shards(rows, 4, F.col("at"), F.col("bytes"), tie_break="id").toArrow().sort_by("at").to_pandas()
+    assert max(map(len, fetched)) == pytest.approx(4 * RANGES_PER_SHARD * sharding.SAMPLES_PER_RANGE, rel=0.1)
+    ideal = 4 * placed.bytes.cumsum() / placed.bytes.sum()
+    assert (ideal - placed.shard).between(-1 / RANGES_PER_SHARD, 1 + 1 / RANGES_PER_SHARD).all()
+    assert (placed.slot == placed.groupby("shard").cumcount()).all()
+
+
 def test_rows_that_share_one_key_stay_together_and_the_rest_is_cut_evenly(spark):
     rows = spark.range(30_000).withColumn("tied", F.when(F.col("id") >= 10_000, F.col("id")))
     placed = assign_shards(rows, 3, F.col("tied"), F.lit(None), tie_break="id")
