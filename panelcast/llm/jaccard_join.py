@@ -157,7 +157,8 @@ def _first_regions(docs: DataFrame, profiles: DataFrame, sets: DataFrame, settin
     texts = docs.select(row_key().alias("row_key"), "text").join(unsettled, "row_key").dropDuplicates(["set_id"])
     placed = texts.join(pivots, "set_id").select("set_id", "copies", "pivots", whole_set.alias("shingles"))
     members = materialize(placed).select("*", F.posexplode("pivots").alias("place", "region"))
-    return members.withColumn("tags", F.slice("pivots", 1, F.col("place"))).select(MEMBER_COLUMNS)
+    described = {"size": F.size("shingles"), "tags": F.slice("pivots", 1, F.col("place"))}
+    return members.withColumns(described).select(MEMBER_COLUMNS)
 
 
 def _merge_regions(pivots: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """Join regions of any size exactly, by dividing them among pivots until every part fits a task.
 
-Members are rows of ``region``, ``set_id``, ``copies``, ``shingles`` and ``tags``, as ``regions`` describes.
+Members are rows of ``region``, ``set_id``, ``copies``, ``size``, ``shingles`` and ``tags``, as ``regions`` describes.
 
 Pivots cannot separate a *crowd*, whose sets are all close to one another. But the sets within half the
 radius of one pivot are linked in every pair by the triangle inequality, and sets that share a tag are
@@ -16,11 +16,13 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelcast.llm.frames import store_narrow
-from panelcast.llm.regions import MAX_WORK_LEFT, PIVOTS, Child, divide, join_region
+from panelcast.llm.frames import join_lookup, store_narrow
+from panelcast.llm.regions import MAX_WORK_LEFT, PIVOTS, Child, divide, join_region, recentre
 from panelcast.sources.scratch import materialize
 
-MEMBER_COLUMNS = ["region", "set_id", "copies", "shingles", "tags"]
+MEMBER_COLUMNS = ["region", "set_id", "copies", "size", "shingles", "tags"]
+# A set is copied to a tile for every block of its crowd. Beyond enough blocks to share the work, they grow instead.
+_SHARED_BLOCKS, _MAX_BLOCK_GROWTH = 8, 4
 
 
 def join_regions(members: DataFrame, threshold: Fraction, block_sets: int, block_shingles: int) -> DataFrame:
@@ -39,20 +41,20 @@ def join_regions(members: DataFrame, threshold: Fraction, block_sets: int, block
         return sizes.where(F.col("blocks") == 1), sizes.where(F.col("blocks") > 1)
 
     small, large = measure(members)
-    parts, cliques = [members.join(small, "region", "semi")], []
+    parts, cliques = [_among(members, small, "region")], []
     if not large.isEmpty():
-        members = materialize(_drop_loners(members.join(large, "region", "semi"), threshold, member_count))
+        members = materialize(_drop_loners(_among(members, large, "region"), threshold, member_count))
         small, large = measure(members)
-        parts.append(members.join(small, "region", "semi"))
+        parts.append(_among(members, small, "region"))
     while not large.isEmpty():
-        children = materialize(_divide_blocks(members.join(large, "region"), threshold))
-        plans = store_narrow(_plan(children, large), member_count)
-        crowds = children.where("is_home").join(plans.where(~F.col("is_divided")), "parent")
+        children = materialize(_divide_blocks(join_lookup(members, large, "region", "set_id"), threshold))
+        plans = store_narrow(_plan(children, large, block_sets, block_shingles), member_count)
+        crowds = join_lookup(children.where("is_home"), plans.where(~F.col("is_divided")), "parent", "set_id")
         parts.append(_tiles(crowds))
         cliques.append(_core_links(crowds))
-        members = children.join(plans.where("is_divided"), "parent", "semi").select(MEMBER_COLUMNS)
+        members = _among(children, plans.where("is_divided"), "parent").select(MEMBER_COLUMNS)
         small, large = measure(members)
-        parts.append(members.join(small, "region", "semi"))
+        parts.append(_among(members, small, "region"))
 
     def join_part(key: tuple, part: pa.Table) -> pa.Table:
         return join_region(part, key[0].as_py(), threshold)
@@ -62,6 +64,10 @@ def join_regions(members: DataFrame, threshold: Fraction, block_sets: int, block
     return reduce(DataFrame.unionByName, cliques, compared)
 
 
+def _among(members: DataFrame, regions: DataFrame, key: str) -> DataFrame:
+    return join_lookup(members, regions.select(key), key, "set_id", "semi")
+
+
 def _drop_loners(members: DataFrame, threshold: Fraction, member_count: int) -> DataFrame:
     """Leave out the sets that share too few shingles with all of their region together to link with anyone in it.
 
@@ -83,7 +89,8 @@ def _divide_blocks(members: DataFrame, threshold: Fraction) -> DataFrame:
     """
     draw = F.xxhash64("region", "set_id")
     drawn = members.groupBy("region", "blocks", F.pmod(draw, F.lit(PIVOTS)).alias("pivot"))
-    pivots = drawn.agg(F.min_by("shingles", draw).alias("shingles")).withColumn("block", _each_below(F.col("blocks")))
+    pivots = drawn.agg(*(F.min_by(name, draw).alias(name) for name in ("size", "shingles")))
+    pivots = pivots.withColumn("block", _each_below(F.col("blocks")))
     half_radius = max(float(1 - threshold) / 2 - 1e-9, 0)
 
     def as_rows(child: Child) -> pa.Table:
@@ -96,6 +103,7 @@ def _divide_blocks(members: DataFrame, threshold: Fraction) -> DataFrame:
 
     def divide_block(key: tuple, block: pa.Table) -> pa.Table:
         is_pivot = pc.is_valid(block["pivot"])
+        block = recentre(block, block.filter(is_pivot))
         sets = block.filter(pc.invert(is_pivot)).select(MEMBER_COLUMNS).rename_columns({"region": "parent"})
         children = divide(sets, block.filter(is_pivot).sort_by("pivot"), key[0].as_py(), threshold)
         return pa.concat_tables(map(as_rows, children))
@@ -103,25 +111,29 @@ def _divide_blocks(members: DataFrame, threshold: Fraction) -> DataFrame:
     blocks = members.withColumn("block", _one_below(F.col("blocks"))).unionByName(pivots, allowMissingColumns=True)
     divided = blocks.groupBy("region", "block").applyInArrow(
         divide_block,
-        "parent bigint, set_id bigint, copies bigint, shingles array<bigint>, tags array<bigint>, "
+        "parent bigint, set_id bigint, copies bigint, size int, shingles array<bigint>, tags array<bigint>, "
         "region bigint, is_home boolean, close_pivot bigint",
     )
     return divided.withColumn("bond", F.when(F.col("is_home"), F.coalesce(F.get("tags", 0), "close_pivot")))
 
 
-def _plan(children: DataFrame, large: DataFrame) -> DataFrame:
-    """Per parent, its ``core`` and whether it ``is_divided``: if that leaves fewer pairs to compare than tiles."""
+def _plan(children: DataFrame, large: DataFrame, block_sets: int, block_shingles: int) -> DataFrame:
+    """Per parent, its ``core``, its ``blocks`` for tiles, and whether it ``is_divided`` as that leaves fewer pairs."""
     sets, core = F.col("sets"), F.col("core")
     totals = F.sum(sets).alias("sets"), F.sum("copies").alias("copies"), F.min("set_id").alias("set_id")
-    classes = children.withColumn("sets", F.lit(1)).groupBy("parent", "region", "bond").agg(*totals)
+    listed = F.sum(F.when(F.col("is_home"), F.size("shingles"))).alias("listed")
+    classes = children.withColumn("sets", F.lit(1)).groupBy("parent", "region", "bond").agg(*totals, listed)
     bonded = classes.dropna(subset=["bond"]).groupBy("parent", "bond").agg(*totals)
     cores = bonded.groupBy("parent").agg(F.max(F.struct(sets, "copies", "set_id", "bond")).alias("core"))
 
     pairs = F.sum(sets) ** 2 - F.max(F.when(F.col("bond").isNotNull(), sets).otherwise(0)) ** 2
-    by_child = classes.groupBy("parent", "region").agg(pairs.alias("pairs"))
-    left = by_child.groupBy("parent").agg(F.sum("pairs").alias("left"))
+    by_child = classes.groupBy("parent", "region").agg(pairs.alias("pairs"), F.sum("listed").alias("listed"))
+    left = by_child.groupBy("parent").agg(F.sum("pairs").alias("left"), F.sum("listed").alias("listed"))
     plans = large.withColumnRenamed("region", "parent").join(cores, "parent").join(left, "parent")
-    return plans.withColumn("is_divided", F.col("left") < MAX_WORK_LEFT * (sets**2 - core["sets"] ** 2))
+    to_fit = F.ceil(F.greatest(sets / (_MAX_BLOCK_GROWTH * block_sets), F.col("listed") / block_shingles))
+    blocks = F.greatest(to_fit, F.least("blocks", F.lit(_SHARED_BLOCKS)))
+    is_divided = F.col("left") < MAX_WORK_LEFT * (sets**2 - core["sets"] ** 2)
+    return plans.withColumns({"blocks": blocks, "is_divided": is_divided})
 
 
 def _in_core() -> Column:

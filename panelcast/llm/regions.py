@@ -1,7 +1,10 @@
 """What a task does with a bounded group of shingle sets: divide it among pivots, or compare it exactly.
 
-Sets are rows of an Arrow table with ``set_id``, ``copies``, ``shingles`` and ``tags``. A set can be in
-several regions, yet each pair must be counted once: two sets that share a tag are left to another region.
+Sets are rows of an Arrow table with ``set_id``, ``copies``, ``size``, ``shingles`` and ``tags``. A set can be
+in several regions, yet each pair must be counted once: two sets that share a tag are left to another region.
+
+Similarity follows from two sets' sizes and the shingles in which they differ. So ``shingles`` may as well
+list only how a set differs from one that all of its region are measured against.
 """
 
 from collections.abc import Iterator
@@ -50,6 +53,25 @@ def overlaps(left: Ragged, right: Ragged) -> np.ndarray:
     return common
 
 
+def recentre(members: pa.Table, pivots: pa.Table) -> pa.Table:
+    """Give each set as its difference from the shingles that most ``pivots`` have: little, for a near copy."""
+    shingles, holders = np.unique(Ragged.from_arrow(pivots["shingles"]).values, return_counts=True)
+    usual, sets = shingles[2 * holders > len(pivots)], Ragged.from_arrow(members["shingles"])
+    changes = [np.setxor1d(own, usual, assume_unique=True) for own in np.split(sets.values, sets.offsets[1:-1])]
+    return members.set_column(members.column_names.index("shingles"), "shingles", pa.array(changes))
+
+
+def _differences_and_unions(left: pa.Table, right: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """For every pair of two different sets, the shingles that just one has and those that either has."""
+    ours, theirs = Ragged.from_arrow(left["shingles"]), Ragged.from_arrow(right["shingles"])
+    listed = ours.counts[:, None] + theirs.counts
+    if left is right:
+        _, places, holders = np.unique(ours.values, return_inverse=True, return_counts=True)
+        ours = theirs = ours.where(holders[places] > 1)
+    differences = listed - 2 * overlaps(ours, theirs)
+    return differences, (left["size"].to_numpy()[:, None] + right["size"].to_numpy() + differences) // 2
+
+
 def divide(members: pa.Table, pivots: pa.Table, region: int, threshold: Fraction) -> Iterator[Child]:
     """The Voronoi regions of ``pivots``.
 
@@ -57,12 +79,10 @@ def divide(members: pa.Table, pivots: pa.Table, region: int, threshold: Fraction
     ``p``, the triangle inequality puts ``p`` at most ``2 r`` further away than its own pivot. It visits
     the earlier regions within that window, so a linked pair meets in the earlier of its two homes.
     """
-    sets, centres = Ragged.from_arrow(members["shingles"]), Ragged.from_arrow(pivots["shingles"])
-    common = overlaps(sets, centres)
-    distances = 1 - common / (sets.counts[:, None] + centres.counts - common)
+    distances = np.divide(*_differences_and_unions(members, pivots))
     homes = distances.argmin(axis=1)
     window = distances.min(axis=1) + 2 * float(1 - threshold) + 1e-9
-    children = scramble(scramble(np.array([region]).view(np.uint64)) + np.arange(1, len(centres) + 1, dtype=np.uint64))
+    children = scramble(scramble(np.array([region]).view(np.uint64)) + np.arange(1, len(pivots) + 1, dtype=np.uint64))
     for number, child in enumerate(children.view(np.int64).tolist()):
         rows = np.flatnonzero((homes >= number) & (distances[:, number] <= window))
         is_home = homes[rows] == number
@@ -79,10 +99,9 @@ def link_matrices(members: pa.Table, region: int, threshold: Fraction) -> Iterat
                 if len(child.members):
                     yield from link_matrices(child.members, child.region, threshold)
             return
-    sets, tags = Ragged.from_arrow(members["shingles"]), Ragged.from_arrow(members["tags"])
-    common = overlaps(sets, sets)
-    either = sets.counts[:, None] + sets.counts - common
-    linked = (threshold.denominator * common >= threshold.numerator * either) & (overlaps(tags, tags) == 0)
+    (differences, either), tags = _differences_and_unions(members, members), Ragged.from_arrow(members["tags"])
+    linked = threshold.denominator * (either - differences) >= threshold.numerator * either
+    linked &= overlaps(tags, tags) == 0
     np.fill_diagonal(linked, False)
     yield members, linked
 

@@ -6,13 +6,14 @@ from fractions import Fraction
 import pyarrow as pa
 import pytest
 
-from panelcast.llm import jobs, metric_join
+from panelcast.llm import frames, jobs, metric_join
 from panelcast.llm.components import connected_components
 from panelcast.llm.jaccard_join import JoinSettings, drop_near_duplicates, jaccard_classes
 from panelcast.llm.regions import link_matrices
 from tests.builders import frame
 from tests.compare import tuples
 from tests.llm.corpus import documents, in_order, numbered, odd_rows, plain_shingles, prose
+from tests.work import measured
 
 
 def all_pairs(rows, settings):
@@ -90,6 +91,30 @@ def test_a_tight_crowd_is_linked_without_comparing_its_pairs(spark, monkeypatch)
     assert sum(tiled) < 10 * len(crowd)
 
 
+def borderline_crowd(count):
+    """Copies with two words changed, which link just if the changes of both lie close together."""
+    chance = random.Random(6)
+    changed = [chance.sample(range(200), 2) for _ in range(count)]
+    return [" ".join(f"e{at}.{n}" if n in changed[at] else f"w{n}" for n in range(200)) for at in range(count)]
+
+
+def test_a_borderline_crowd_is_spread_and_its_tiles_stay_small_without_broadcasts(
+    spark, monkeypatch, configure, no_broadcasts
+):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    monkeypatch.setattr(frames, "MAX_BROADCAST_ROWS", -1)
+    tiled, tiles = [], metric_join._tiles
+    monkeypatch.setattr(metric_join, "_tiles", lambda crowds: tiled.append(tiles(crowds)) or tiled[-1])
+    rows, settings = list(enumerate(borderline_crowd(400))), JoinSettings(4, 0.85, block_sets=16)
+    with measured(spark) as work:
+        assert tuples(jaccard_classes(documents(spark, rows), settings)) == all_pairs(rows, settings)
+    stages = [tasks for tasks in work.by_task("Shuffle Read Metrics", "Local Bytes Read") if sum(tasks) > 100_000]
+    assert stages and all(max(tasks) < sum(tasks) / 2 for tasks in stages)
+    copies, shingles = tiled[0].selectExpr("count(*)", "avg(size(shingles))").first()
+    # Each changed word takes four shingles away and adds four.
+    assert copies <= 9 * len(rows) and shingles <= 16
+
+
 def test_a_passage_that_makes_up_most_of_every_document_causes_no_tiles(spark, monkeypatch):
     monkeypatch.setattr(metric_join, "_tiles", None)
     passage = prose(random.Random(4), 70)
@@ -103,7 +128,8 @@ def test_a_region_finds_each_link_once_with_a_fraction_of_the_comparisons(seed):
     chance = random.Random(seed)
     sets = [range(start := chance.randrange(200), start + chance.randint(90, 110)) for _ in range(600)]
     tags = pa.array([[]] * len(sets), pa.list_(pa.int64()))
-    members = pa.table({"set_id": range(len(sets)), "shingles": list(map(list, sets)), "tags": tags})
+    described = {"size": list(map(len, sets)), "shingles": list(map(list, sets)), "tags": tags}
+    members = pa.table({"set_id": range(len(sets)), **described})
     leaves = [(leaf["set_id"].to_numpy(), linked) for leaf, linked in link_matrices(members, seed, Fraction(19, 20))]
     found = sorted((ids[a], ids[b]) for ids, linked in leaves for a, b in zip(*linked.nonzero()))
     plain = list(enumerate(map(set, sets)))
