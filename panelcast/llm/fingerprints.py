@@ -7,12 +7,13 @@ fixed-size signature of the book would hold nothing of the paragraph.
 Sketches are sorted arrays of longs, comparable if made with the same width and fraction.
 """
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelcast.llm.arrays import HASH_RANGE, hashed_words, shingles
-from panelcast.llm.batches import map_texts
+from panelcast.llm.arrays import HASH_RANGE, hashed_words, scramble, shingles, spans
+from panelcast.llm.batches import map_texts, struct_of
 
 FRACTION = 1 / 8
 SHINGLE_WORDS = 5
@@ -24,22 +25,30 @@ def sketch(text: Column | str, fraction: float = FRACTION, width: int = SHINGLE_
     A text with fewer words is one shingle. The sketch of a null or empty text is empty, as that of a
     text with no more than about ``1 / fraction`` shingles can be.
     """
+    return fingerprint(text, fraction, width)["sketch"]
+
+
+def fingerprint(text: Column | str, fraction: float = FRACTION, width: int = SHINGLE_WORDS) -> Column:
+    """A text's ``sketch`` together with ``words_hash``, which tells apart texts that are too short to have one."""
     highest = _highest_kept(fraction)
 
-    def retain(texts: pa.Array) -> pa.ListArray:
-        hashes = shingles(hashed_words(texts), width)
-        return hashes.where(hashes.values <= highest).distinct().to_arrow()
+    def retain(texts: pa.Array) -> pa.StructArray:
+        words = hashed_words(texts)
+        hashes = shingles(words, width)
+        placed = scramble(words.values + spans(1, words.counts).view(np.uint64))
+        whole = np.diff(np.append(np.uint64(0), np.cumsum(placed))[words.offsets]).view(np.int64)
+        return struct_of(sketch=hashes.where(hashes.values <= highest).distinct().to_arrow(), words_hash=whole)
 
-    return map_texts(text, retain, "array<bigint>")
+    return map_texts(text, retain, "sketch array<bigint>, words_hash bigint")
 
 
 def fingerprint_documents(docs: DataFrame, fraction: float = FRACTION, width: int = SHINGLE_WORDS) -> DataFrame:
-    """``doc_id`` and ``sketch`` of every row, without a shuffle.
+    """``doc_id``, ``sketch`` and ``words_hash`` of every row, without a shuffle.
 
     Equal texts get equal sketches: an empty one if they are null or empty, a long one if they are long.
     Rows that repeat or lack an id each get theirs, other columns are ignored, and no rows give no rows.
     """
-    return docs.select("doc_id", sketch("text", fraction, width).alias("sketch"))
+    return docs.select("doc_id", fingerprint("text", fraction, width).alias("found")).select("doc_id", "found.*")
 
 
 def merge(first: Column | str, second: Column | str) -> Column:
@@ -53,9 +62,14 @@ def thin(hashes: Column | str, fraction: float) -> Column:
 
 
 def resemblance(first: Column | str, second: Column | str) -> Column:
-    """The estimated Jaccard similarity of two texts. Two empty sketches are equal and give 1."""
-    either = F.size(F.array_union(first, second))
-    return F.coalesce(F.try_divide(F.size(F.array_intersect(first, second)), either), F.lit(1.0))
+    """The Jaccard similarity of two texts as their sketches estimate it; null if both sketches are empty."""
+    return F.try_divide(F.size(F.array_intersect(first, second)), F.size(F.array_union(first, second)))
+
+
+def likeness(first: Column, second: Column) -> Column:
+    """The ``resemblance`` of two fingerprints. Where neither has a sketch, it is 1 for the same words and else 0."""
+    has_same_words = (first["words_hash"] == second["words_hash"]).cast("double")
+    return F.coalesce(resemblance(first["sketch"], second["sketch"]), has_same_words)
 
 
 def containment(part: Column | str, whole: Column | str) -> Column:
