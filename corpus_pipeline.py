@@ -6,6 +6,7 @@ and no rows give no rows. The operators in ``panelcast.llm`` say more about ties
 """
 
 import argparse
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,19 +14,22 @@ from pyspark.sql import functions as F
 from panelcast.llm import jobs, web
 from panelcast.llm.frames import match_rows, row_key
 from panelcast.llm.jaccard_join import drop_near_duplicates
-from panelcast.llm.language import fit_language_model, identify_languages
+from panelcast.llm.language import FusionSettings, fit_language_model, identify_languages
 from panelcast.llm.mixing import measure_documents
 from panelcast.llm.quality import classify_quality
-from panelcast.llm.tokenization import tokenize_documents
+from panelcast.llm.tokenization import Tokenizer, tokenize_documents
 from panelcast.session import build_session
 from panelcast.sources.filesystem import temporary_scope
 from panelcast.sources.scratch import scratch_folder
 
 
-def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the rows that have no letters (null and empty texts too) or are in none of the corpus's languages."""
+def keep_known_languages(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, languages: Sequence[str] | None = None
+) -> DataFrame:
+    """Drop the rows without letters (null and empty texts too), and those not in ``languages`` or else the corpus's."""
     model = fit_language_model(jobs.read_table(spark, sf_dir, "documents"))
-    return _drop_rejected(docs, identify_languages(_keyed_texts(docs), model, ["row_key"]))
+    verdicts = identify_languages(_keyed_texts(docs), model, ["row_key"], FusionSettings(languages=languages))
+    return _drop_rejected(docs, verdicts)
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -44,9 +48,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return jobs.standard_mix(measure_documents(docs)).sample(docs)
 
 
-def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str, tokenizer: Tokenizer | None = None) -> DataFrame:
     """``doc_id``, ``ids`` and ``n_tokens`` of every row, repeats included; a null or empty text has no ids."""
-    return tokenize_documents(docs, jobs.default_tokenizer(spark))
+    return tokenize_documents(docs, tokenizer or jobs.default_tokenizer(spark))
 
 
 STAGES = [
@@ -58,17 +62,26 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+def run(
+    spark: SparkSession,
+    sf_dir: str,
+    output_dir: str | None = None,
+    languages: Sequence[str] | None = None,
+    model_path: str | None = None,
+) -> DataFrame:
     """Apply the stages to the folder's documents, writing each result as Parquet for the next to read.
 
     The results go to new folders, named after the stages, in ``output_dir`` or the shared scratch space.
-    A stage's working tables are freed as soon as its result is written.
+    A stage's working tables are freed as soon as its result is written. The tokenizer is loaded first, so that
+    a missing model stops the run before any work is done.
     """
+    tokenizer = jobs.default_tokenizer(spark, model_path)
+    options = {keep_known_languages: {"languages": languages}, tokenize: {"tokenizer": tokenizer}}
     folder = output_dir or scratch_folder(spark)
     docs = jobs.read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         with temporary_scope():
-            stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
+            stage(spark, docs, sf_dir, **options.get(stage, {})).write.parquet(f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")
     return docs
 
@@ -86,5 +99,7 @@ if __name__ == "__main__":
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("data_dir", help="the folder with documents.parquet and labels.parquet")
     parser.add_argument("output_dir", help="a new folder for the result of each stage")
-    options = parser.parse_args()
-    run(build_session(), options.data_dir, options.output_dir).show(truncate=60)
+    parser.add_argument("--languages", nargs="+", help="the languages to keep, such as en de; by default all known")
+    parser.add_argument("--model-path", help="a SentencePiece model; by default the one in $TOKENIZER_DIR")
+    given = parser.parse_args()
+    run(build_session(), given.data_dir, given.output_dir, given.languages, given.model_path).show(truncate=60)
