@@ -43,6 +43,8 @@ def read_labels(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
 
 def default_tokenizer(spark: SparkSession, model_path: str | None = None) -> Tokenizer:
     """The model at ``model_path``, or else ``TOKENIZER_FILE`` in the folder that ``TOKENIZER_DIR`` names."""
+    if not (model_path or os.environ.get("TOKENIZER_DIR")):
+        raise ValueError(f"Give the path of a SentencePiece model, or set TOKENIZER_DIR to {TOKENIZER_FILE}'s folder.")
     return load_tokenizer(spark, model_path or f"{os.environ['TOKENIZER_DIR']}/{TOKENIZER_FILE}")
 
 

@@ -37,6 +37,19 @@ def test_the_language_stage_drops_what_it_cannot_name(spark, small_tables):
     assert tuples(corpus_pipeline.keep_known_languages(spark, docs.union(foreign), small_tables)) == tuples(docs)
 
 
+def test_the_run_keeps_only_the_languages_asked_for(spark, small_tables, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "STAGES", corpus_pipeline.STAGES[:1])
+    expected = jobs.read_table(spark, small_tables, "documents").where("lang IN ('de', 'fr')")
+    assert tuples(corpus_pipeline.run(spark, small_tables, languages=["de", "fr"])) == tuples(expected)
+
+
+def test_a_missing_tokenizer_stops_the_run_before_its_first_stage(spark, small_tables, tmp_path, monkeypatch):
+    monkeypatch.delenv("TOKENIZER_DIR")
+    with pytest.raises(ValueError, match="set TOKENIZER_DIR"):
+        corpus_pipeline.run(spark, small_tables, str(tmp_path))
+    assert not list(tmp_path.iterdir())
+
+
 @pytest.mark.parametrize("name", STAGES)
 def test_stages_take_odd_rows_and_no_rows(spark, small_tables, odd_docs, no_docs, name):
     result = STAGES[name](spark, odd_docs, small_tables)
