@@ -7,11 +7,12 @@ the chance of the rest given the first part, times the chance of the first part
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelcast.llm.frames import salt_count
+from panelcast.llm.frames import join_lookup, salt_count
 from panelcast.llm.phrase_counts import MiningSettings, frequent_phrases
 from panelcast.sources.scratch import materialize
 
 SCORE_UNITS = 1_000_000
+_MERGED_AT_ONCE = 32
 
 
 def mine_collocations(
@@ -25,11 +26,7 @@ def mine_collocations(
     are read whole, rows that repeat or lack an id each count, other columns are ignored, and no rows give none.
     """
     counts = materialize(frequent_phrases(docs, settings))
-    ranked = score_phrases(counts, nested_percent).withColumn("salt", _salt(counts))
-    # A language meets in one task only after each share of it has been cut down to its own best.
-    for group in (["lang", "salt"], ["lang"]):
-        best_first = Window.partitionBy(group).orderBy(F.desc("score"), F.desc("count"), "phrase")
-        ranked = ranked.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= top)
+    ranked = _best_per_language(materialize(score_phrases(counts, nested_percent)), top)
     totals = counts.where(F.col("phrase") == "").select("lang", F.col("count").alias("n_words"))
     rank = F.col("rank").cast("bigint").alias("rank")
     return ranked.join(totals, "lang").select(
@@ -73,6 +70,26 @@ def score_phrases(counts: DataFrame, nested_percent: int = 50) -> DataFrame:
     return weakest.join(fragments, ["lang", "phrase"], "anti").select("lang", "phrase", "count", "weakest.*")
 
 
+def _best_per_language(scored: DataFrame, top: int) -> DataFrame:
+    """Add the ``rank`` of each language's first ``top`` rows, and drop the others before the language meets in a task.
+
+    A histogram gives the lowest score that can still rank. As any number of phrases may tie at that score,
+    what is left is ranked in shares, whose best are merged a few at a time.
+    """
+    downwards, phrases = Window.partitionBy("lang").orderBy(F.desc("score")), F.col("count")
+    histogram = scored.groupBy("lang", "score").count().withColumn("better", F.sum(phrases).over(downwards) - phrases)
+    lowest = materialize(histogram.where(F.col("better") < top).groupBy("lang").agg(F.min("score").alias("lowest")))
+    ranked = join_lookup(scored, lowest, "lang", "phrase").where(F.col("score") >= F.col("lowest"))
+    shares = salt_count(scored)
+    while True:
+        share = Window.partitionBy("lang", F.pmod(F.xxhash64("phrase"), F.lit(shares)))
+        rank = F.row_number().over(share.orderBy(F.desc("score"), F.desc("count"), "phrase"))
+        ranked = ranked.withColumn("rank", rank).where(F.col("rank") <= top)
+        if shares == 1:
+            return ranked
+        shares = -(-shares // _MERGED_AT_ONCE)
+
+
 def _salt(rows: DataFrame) -> Column:
     return F.pmod(F.xxhash64("phrase"), F.lit(salt_count(rows)))
 
