@@ -68,13 +68,15 @@ def frequent_phrases(docs: DataFrame, settings: MiningSettings = MiningSettings(
     buckets = math.ceil(max(sizes.values(), default=1) / settings.block_bytes)
     tasks = buckets * settings.shards
     # Both passes read the same shuffled blocks, and a block's shard is its number modulo the number of shards.
-    placed = texts.select(F.pmod("key", F.lit(tasks)).alias("block"), "lang", F.xxhash64("lang").alias("seed"), "text")
-    blocks = placed.repartition(tasks, "block")
-
-    tallies = _tally_blocks(blocks, buckets, settings).repartition(tasks, "shard", "bucket")
-    candidates = _mine_shards(tallies, local_supports(sizes, settings.min_count))
-    counts = _count_candidates(blocks, _candidates_by_block(tallies, candidates, settings.shards), buckets, settings)
-    totals = counts.groupBy("lang", "phrase").agg(F.sum("count").alias("count"))
+    number, seed = F.pmod("key", F.lit(tasks)).cast("int").alias("block"), F.xxhash64("lang").alias("seed")
+    blocks = texts.select(number, "lang", seed, "text").repartitionById(tasks, "block")
+
+    tallies = _tally_blocks(blocks, buckets, settings).repartitionById(tasks, "cell")
+    candidates = _mine_shards(tallies, local_supports(sizes, settings.min_count), settings.shards)
+    wanted = _candidates_by_block(tallies, candidates, tasks, settings.shards)
+    counts = _count_candidates(blocks, wanted.repartitionById(tasks, "block"), buckets, settings)
+    # A block names each phrase once, so summing again before the shuffle would only cost time.
+    totals = counts.repartition("lang", "phrase").groupBy("lang", "phrase").agg(F.sum("count").alias("count"))
     return totals.where((F.col("count") >= settings.min_count) | (F.col("phrase") == ""))
 
 
@@ -85,7 +87,7 @@ def local_supports(sizes: dict[int, int], min_count: int) -> dict[int, int]:
 
 
 def _tally_blocks(blocks: DataFrame, buckets: int, settings: MiningSettings) -> DataFrame:
-    """Per block and bucket, the ``codes`` of all the block's phrases and their ``counts``."""
+    """The ``codes`` and ``counts`` of all of a block's phrases, by ``cell``: one bucket of the block's shard."""
 
     def tally(key: tuple, texts: pa.Table) -> pa.Table:
         block, tables = key[0].as_py(), []
@@ -94,32 +96,32 @@ def _tally_blocks(blocks: DataFrame, buckets: int, settings: MiningSettings) ->
             addresses = level.addresses[order]
             firsts = np.flatnonzero(np.diff(addresses >> 32, prepend=-1))
             columns = {
-                "shard": np.full(len(firsts), block % settings.shards),
+                "cell": ((addresses[firsts] >> 32) * settings.shards + block % settings.shards).astype(np.int32),
                 "bucket": addresses[firsts] >> 32,
-                "block": np.full(len(firsts), block),
+                "block": np.full(len(firsts), block, np.int32),
                 "codes": _packed(addresses, firsts),
                 "counts": _packed(level.counts[order], firsts),
             }
             tables.append(pa.table(columns))
         return pa.concat_tables(tables)
 
-    schema = "shard bigint, bucket bigint, block bigint, codes binary, counts binary"
+    schema = "cell int, bucket bigint, block int, codes binary, counts binary"
     return blocks.groupBy("block").applyInArrow(tally, schema)
 
 
-def _mine_shards(tallies: DataFrame, supports: dict[int, int]) -> DataFrame:
+def _mine_shards(tallies: DataFrame, supports: dict[int, int], shards: int) -> DataFrame:
     """Per shard and ``bucket``, the ``codes`` that reach the shard's support."""
 
     def mine(key: tuple, group: pa.Table) -> pa.Table:
-        shard, bucket = (part.as_py() for part in key)
+        bucket, shard = divmod(key[0].as_py(), shards)
         codes, numbers = np.unique(_unpacked(group["codes"])[0], return_inverse=True)
         totals = np.bincount(numbers, _unpacked(group["counts"])[0])
         return pa.table({"bucket": [bucket], "codes": _packed(codes[totals >= supports[shard]], [0])})
 
-    return tallies.groupBy("shard", "bucket").applyInArrow(mine, "bucket bigint, codes binary")
+    return tallies.groupBy("cell").applyInArrow(mine, "bucket bigint, codes binary")
 
 
-def _candidates_by_block(tallies: DataFrame, candidates: DataFrame, shards: int) -> DataFrame:
+def _candidates_by_block(tallies: DataFrame, candidates: DataFrame, tasks: int, shards: int) -> DataFrame:
     """Per ``block`` and ``bucket``, those of the block's ``codes`` that any shard found frequent."""
 
     def select(tallied: pa.Table, frequent: pa.Table) -> pa.Table:
@@ -128,10 +130,11 @@ def _candidates_by_block(tallies: DataFrame, candidates: DataFrame, shards: int)
         chosen = _packed(codes[kept], kept.searchsorted(firsts))
         return tallied.select(["block", "bucket"]).append_column("codes", chosen).filter(pc.field("codes") != b"")
 
-    shard = F.explode(F.sequence(F.lit(0), F.lit(shards - 1).cast("bigint")))
-    union = candidates.select(shard.alias("shard"), "bucket", "codes").groupBy("shard", "bucket")
-    paired = tallies.toDF(*tallies.columns).groupBy("shard", "bucket").cogroup(union)
-    return paired.applyInArrow(select, "block bigint, bucket bigint, codes binary")
+    first = (F.col("bucket") * shards).cast("int")
+    union = candidates.select(F.explode(F.sequence(first, first + shards - 1)).alias("cell"), "codes")
+    by_cell = union.repartitionById(tasks, "cell").groupBy("cell")
+    paired = tallies.toDF(*tallies.columns).groupBy("cell").cogroup(by_cell)
+    return paired.applyInArrow(select, "block int, bucket bigint, codes binary")
 
 
 def _count_candidates(blocks: DataFrame, wanted: DataFrame, buckets: int, settings: MiningSettings) -> DataFrame:

@@ -101,7 +101,7 @@ def test_the_first_pass_spares_the_second_most_phrases_and_texts_are_shuffled_on
     frequent = frequent_phrases(documents(spark, rows), MiningSettings(block_bytes=25_000))
     assert len(frequent.collect()) < counted[0].select("phrase").distinct().count() < len(plain_counts(rows, 3)) / 20
     plan = physical_plan(frequent).split("== Initial Plan ==")[0]
-    assert plan.count("ReusedExchange") == 2 and "Broadcast" not in plan
+    assert plan.count("ReusedExchange") == 2 and plan.count("- Exchange") == 5 and "Broadcast" not in plan
 
 
 def test_scores_are_exact_beyond_64_bits_and_ties_take_the_first_cut(spark):
