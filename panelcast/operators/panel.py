@@ -134,8 +134,10 @@ def trim_history(rows: DataFrame, start: datetime | None, depth: int) -> DataFra
     needs_all = F.max("later").over(group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)) < depth
     months = ranked.withColumn("ym_index", F.when(needs_all, _EVERY_MONTH).otherwise(F.col("ym_index")))
     needed = BloomFilter.of(months.where(~F.col("is_recent") & (F.col("later") < depth)).select(MONTH_KEY))
-    wholly, this_month = (needed.may_contain("group_id", month) for month in (F.lit(_EVERY_MONTH), month_index(time)))
-    return timed(rows).where(is_recent | wholly | this_month)
+    wholly, this_month = (needed.may_contain("group_id", month) for month in (F.lit(_EVERY_MONTH), "ym_index"))
+    # A plain column would be inlined into the filter, and worked out again for every bit that is tested.
+    dated = timed(rows).withColumn("ym_index", F.explode(F.array(month_index(time))))
+    return dated.where(is_recent | wholly | this_month).select(rows.columns)
 
 
 def _distinct_hours(time: Column) -> Column:
