@@ -11,7 +11,7 @@ block is told just the candidates that occur in it, so nothing is broadcast or c
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelcast.llm.arrays import hashed_words, scramble, utf8_bytes
+from panelcast.llm.arrays import scramble, spans, utf8_bytes
 from panelcast.llm.frames import row_key
 from panelcast.llm.word_ids import Words, encoded_texts
 from panelcast.llm.words import text_or_empty
@@ -30,6 +30,7 @@ UNKNOWN_LANGUAGE = "und"
 BREAKS = b".,;:!?\n\x0b\x0c\r"
 SPACES = b" \t"
 
+_MARKS_PER_CANDIDATE = 32
 _IS_BREAK = bytes(value in BREAKS for value in range(256))
 _IN_WORD = bytes(value not in BREAKS + SPACES for value in range(256))
 
@@ -91,21 +92,19 @@ def _tally_blocks(blocks: DataFrame, buckets: int, settings: MiningSettings) ->
 
     def tally(key: tuple, texts: pa.Table) -> pa.Table:
         block, tables = key[0].as_py(), []
-        for level in _Block(texts).levels(settings.max_words, buckets):
-            order = np.argsort(level.addresses)
-            addresses = level.addresses[order]
+        for _, found in _Block(texts).occurrences(settings.max_words, buckets):
+            addresses, counts = np.unique(found, return_counts=True)
             firsts = np.flatnonzero(np.diff(addresses >> 32, prepend=-1))
             columns = {
                 "cell": ((addresses[firsts] >> 32) * settings.shards + block % settings.shards).astype(np.int32),
-                "bucket": addresses[firsts] >> 32,
                 "block": np.full(len(firsts), block, np.int32),
                 "codes": _packed(addresses, firsts),
-                "counts": _packed(level.counts[order], firsts),
+                "counts": _packed(counts, firsts),
             }
             tables.append(pa.table(columns))
         return pa.concat_tables(tables)
 
-    schema = "cell int, bucket bigint, block int, codes binary, counts binary"
+    schema = "cell int, block int, codes binary, counts binary"
     return blocks.groupBy("block").applyInArrow(tally, schema)
 
 
@@ -122,51 +121,41 @@ def _mine_shards(tallies: DataFrame, supports: dict[int, int], shards: int) -> D
 
 
 def _candidates_by_block(tallies: DataFrame, candidates: DataFrame, tasks: int, shards: int) -> DataFrame:
-    """Per ``block`` and ``bucket``, those of the block's ``codes`` that any shard found frequent."""
+    """Those of each ``block``'s ``codes`` that any shard found frequent."""
 
     def select(tallied: pa.Table, frequent: pa.Table) -> pa.Table:
         codes, firsts = _unpacked(tallied["codes"])
-        kept = _places_among(codes, _unpacked(frequent["codes"])[0])
+        kept = np.flatnonzero(pc.is_in(pa.array(codes), pa.array(_unpacked(frequent["codes"])[0])))
         chosen = _packed(codes[kept], kept.searchsorted(firsts))
-        return tallied.select(["block", "bucket"]).append_column("codes", chosen).filter(pc.field("codes") != b"")
+        return tallied.select(["block"]).append_column("codes", chosen).filter(pc.field("codes") != b"")
 
     first = (F.col("bucket") * shards).cast("int")
     union = candidates.select(F.explode(F.sequence(first, first + shards - 1)).alias("cell"), "codes")
     by_cell = union.repartitionById(tasks, "cell").groupBy("cell")
     paired = tallies.toDF(*tallies.columns).groupBy("cell").cogroup(by_cell)
-    return paired.applyInArrow(select, "block int, bucket bigint, codes binary")
+    return paired.applyInArrow(select, "block int, codes binary")
 
 
 def _count_candidates(blocks: DataFrame, wanted: DataFrame, buckets: int, settings: MiningSettings) -> DataFrame:
-    """Each block's exact counts of its candidates, which are now spelt out."""
+    """Each block's exact counts of its candidates, which are now spelt out.
+
+    They are recognised by the low bits of their codes. A phrase that so gets in without being a candidate is
+    not frequent, and whatever is counted of it stays below ``min_count``.
+    """
 
     def count(texts: pa.Table, candidates: pa.Table) -> pa.Table:
-        codes, firsts = _unpacked(candidates["codes"])
-        addresses = np.repeat(candidates["bucket"].to_numpy() << 32, np.diff(firsts, append=len(codes))) | codes
+        codes, _ = _unpacked(candidates["codes"])
+        low_bits = (1 << (_MARKS_PER_CANDIDATE * len(codes)).bit_length()) - 1
+        is_marked = np.zeros(low_bits + 1, bool)
+        is_marked[codes & low_bits] = True
         block = _Block(texts)
-        tables = [block.word_totals()]
-        for level in block.levels(settings.max_words, buckets):
-            chosen = _places_among(level.addresses, addresses)
-            tables.append(block.spelt_out(level.places[chosen], level.words, level.counts[chosen]))
-        return pa.concat_tables(tables)
+        found = block.occurrences(settings.max_words, buckets)
+        return pa.concat_tables(block.count(places[is_marked[addresses & low_bits]] for places, addresses in found))
 
     paired = blocks.toDF(*blocks.columns).groupBy("block").cogroup(wanted.groupBy("block"))
     return paired.applyInArrow(count, "lang string, phrase string, count bigint")
 
 
-@dataclass(frozen=True)
-class _Level:
-    """A block's different phrases of so many ``words``: one place where each starts, its count, and its address.
-
-    An address is the phrase's bucket above its 32-bit code, and is the same in every block.
-    """
-
-    words: int
-    places: np.ndarray
-    counts: np.ndarray
-    addresses: np.ndarray
-
-
 class _Block:
     """The numbered words of a block's texts, each with its language and whether a phrase may run on after it."""
 
@@ -183,37 +172,37 @@ class _Block:
         follows[words.starts.searchsorted(breaks)] = False
         self.runs_on = follows[1:]
 
-    def levels(self, max_words: int, buckets: int) -> Iterator[_Level]:
-        """Phrases are numbered by the number of their beginning and their last word, so no hash merges any."""
-        word_hashes = hashed_words(self.vocabulary).values
-        places, numbers, hashes = np.arange(len(self.ids)), self.language_ids.astype(np.int64), self.seeds
+    def occurrences(self, max_words: int, buckets: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each length, the places where a phrase starts and its address: its bucket above its 32-bit code."""
+        letters = utf8_bytes(self.vocabulary)
+        placed = scramble((spans(1, letters.counts) << 8 | letters.values).view(np.uint64))
+        word_hashes = np.add.reduceat(placed, letters.offsets[:-1])[self.ids]
+        places, hashes = np.arange(len(self.ids)), self.seeds[self.language_ids]
         for last in range(max_words):
-            beginnings, endings = numbers, self.ids[places + last]
-            pairs = beginnings * len(self.vocabulary) + endings
-            _, numbers, counts = np.unique(pairs, return_inverse=True, return_counts=True)
-            examples = np.empty(len(counts), np.int64)
-            examples[numbers] = np.arange(len(numbers))
-            hashes = scramble(hashes[beginnings[examples]] + word_hashes[endings[examples]])
-            yield _Level(last + 1, places[examples], counts, (hashes % np.uint64(buckets << 32)).view(np.int64))
+            hashes = scramble(hashes + word_hashes[places + last])
+            yield places, (hashes % np.uint64(buckets << 32)).view(np.int64)
             longer = self.runs_on[places + last]
-            places, numbers = places[longer], numbers[longer]
-
-    def spelt_out(self, places: np.ndarray, words: int, counts: np.ndarray) -> pa.Table:
-        parts = [self.vocabulary.take(self.ids[places + at]) for at in range(words)]
-        phrases = pc.binary_join_element_wise(*parts, " ")
-        return _count_table(self.languages.take(self.language_ids[places]), phrases, counts)
-
-    def word_totals(self) -> pa.Table:
-        counts = np.bincount(self.language_ids, minlength=len(self.languages))
-        return _count_table(self.languages, pa.repeat("", len(counts)), counts)
-
-
-def _count_table(languages: pa.Array, phrases: pa.Array, counts: np.ndarray) -> pa.Table:
-    return pa.table({"lang": languages, "phrase": phrases, "count": counts})
-
-
-def _places_among(values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    return np.flatnonzero(pc.is_in(pa.array(values), pa.array(wanted)))
+            places, hashes = places[longer], hashes[longer]
+
+    def count(self, places_by_length: Iterable[np.ndarray]) -> Iterator[pa.Table]:
+        """Count all words, and the phrases at the given places whose two shorter parts were counted too.
+
+        A phrase is numbered by the number of its beginning and its last word, so no hash merges any.
+        """
+        totals = np.bincount(self.language_ids, minlength=len(self.languages))
+        yield pa.table({"lang": self.languages, "phrase": pa.repeat("", len(totals)), "count": totals})
+        numbers = self.language_ids.astype(np.int64)
+        for last, places in enumerate(places_by_length):
+            if last:
+                places = places[(numbers[places] >= 0) & (numbers[places + 1] >= 0)]
+            pairs = numbers[places] * len(self.vocabulary) + self.ids[places + last]
+            numbers = np.full(len(self.ids), -1)
+            _, numbers[places], counts = np.unique(pairs, return_inverse=True, return_counts=True)
+            examples = np.empty(len(counts), np.int64)
+            examples[numbers[places]] = places
+            words = [self.vocabulary.take(self.ids[examples + at]) for at in range(last + 1)]
+            languages = self.languages.take(self.language_ids[examples])
+            yield pa.table({"lang": languages, "phrase": pc.binary_join_element_wise(*words, " "), "count": counts})
 
 
 def _packed(values: np.ndarray, firsts: np.ndarray) -> pa.BinaryArray:
