@@ -12,6 +12,7 @@ from panelcast.llm.phrase_counts import MiningSettings, frequent_phrases
 from panelcast.sources.scratch import materialize
 
 SCORE_UNITS = 1_000_000
+_BANDS_PER_DOUBLING = 8
 _MERGED_AT_ONCE = 32
 
 
@@ -73,12 +74,14 @@ def score_phrases(counts: DataFrame, nested_percent: int = 50) -> DataFrame:
 def _best_per_language(scored: DataFrame, top: int) -> DataFrame:
     """Add the ``rank`` of each language's first ``top`` rows, and drop the others before the language meets in a task.
 
-    A histogram gives the lowest score that can still rank. As any number of phrases may tie at that score,
+    A coarse histogram gives a score below which nothing can rank. As any number of phrases may tie above it,
     what is left is ranked in shares, whose best are merged a few at a time.
     """
-    downwards, phrases = Window.partitionBy("lang").orderBy(F.desc("score")), F.col("count")
-    histogram = scored.groupBy("lang", "score").count().withColumn("better", F.sum(phrases).over(downwards) - phrases)
-    lowest = materialize(histogram.where(F.col("better") < top).groupBy("lang").agg(F.min("score").alias("lowest")))
+    band = F.floor(_BANDS_PER_DOUBLING * F.log2(F.col("score") + 1))
+    histogram = scored.groupBy("lang", band).agg(F.count("*").alias("phrases"), F.min("score").alias("lowest"))
+    better = F.sum("phrases").over(Window.partitionBy("lang").orderBy(F.desc("lowest"))) - F.col("phrases")
+    reached = histogram.withColumn("better", better).where(F.col("better") < top)
+    lowest = materialize(reached.groupBy("lang").agg(F.min("lowest").alias("lowest")))
     ranked = join_lookup(scored, lowest, "lang", "phrase").where(F.col("score") >= F.col("lowest"))
     shares = salt_count(scored)
     while True:
