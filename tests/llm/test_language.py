@@ -61,7 +61,7 @@ def test_no_prose_is_lost_to_odd_markup_and_references_are_decoded(spark):
 def test_a_dirty_language_column_is_normalised_and_stops_nothing(spark):
     chance = random.Random(7)
     tags = ["en", " EN-gb", "en_US", "de", "de-AT", *(f"junk {number}" for number in range(300))]
-    docs = documents(spark, [(at, prose(chance, 50, "de" if "de" in tag else "en"), tag) for at, tag in enumerate(tags)])
+    docs = documents(spark, [(0, prose(chance, 50, "de" if "de" in tag else "en"), tag) for tag in tags])
     model = fit_language_model(docs)
     assert model.classes == ["de", "en", "und"]
     assert identify_languages(web.from_documents(docs), model).where("language = 'en' AND kept").count() == 303
@@ -73,10 +73,10 @@ def test_a_dirty_language_column_is_normalised_and_stops_nothing(spark):
 
 def test_posteriors_equal_a_plain_computation(spark, model):
     chance, hosts = random.Random(4), ["a.one.de", "b.one.de", "two.fr", "three.com", None]
-    rows = [
-        (at, prose(chance, at % 2, chance.choice(list(SYLLABLES))) or SHARED, *map(chance.choice, (hosts, [None, "fr"])))
-        for at in range(60)
-    ]
+    rows = []
+    for at in range(60):
+        text = prose(chance, at % 2, chance.choice(list(SYLLABLES))) or SHARED
+        rows.append((at, text, chance.choice(hosts), chance.choice([None, "fr"])))
     shares = []
     for _, text, host, declared in rows:
         logs = model.log_probabilities[:, plain_subwords(text, [3], BUCKET_BITS)].sum(axis=1, dtype=float)
