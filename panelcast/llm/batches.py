@@ -1,12 +1,13 @@
 """Run array code over a text column inside Spark tasks, a bounded number of bytes at a time."""
 
 from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.llm.words import text_or_empty
@@ -15,6 +16,24 @@ SLICE_SIZE = 1 << 19
 
 Kernel = Callable[[pa.Array], pa.Array]
 
+_BATCH_LIMITS = {
+    "spark.sql.execution.arrow.maxRecordsPerBatch": 1000,
+    "spark.sql.execution.arrow.maxBytesPerBatch": 8 * SLICE_SIZE,
+}
+
+
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """Have the block's actions send Python a few slices at a time.
+
+    Spark's default batch of texts takes tens of megabytes, several times over, in the JVM and in every worker.
+    """
+    with ExitStack() as earlier:
+        for name, limit in _BATCH_LIMITS.items():
+            earlier.callback(spark.conf.set, name, spark.conf.get(name))
+            spark.conf.set(name, limit)
+        yield
+
 
 def slices(values: pa.Array, max_size: int = SLICE_SIZE) -> Iterator[slice]:
     """Cut texts or lists into runs of rows; only a run's last row can take it beyond ``max_size`` bytes or items."""
