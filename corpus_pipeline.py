@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.llm import jobs, web
+from panelcast.llm.batches import small_batches
 from panelcast.llm.frames import match_rows, row_key
 from panelcast.llm.jaccard_join import drop_near_duplicates
 from panelcast.llm.language import FusionSettings, fit_language_model, identify_languages
@@ -27,20 +28,23 @@ def keep_known_languages(
     spark: SparkSession, docs: DataFrame, sf_dir: str, languages: Sequence[str] | None = None
 ) -> DataFrame:
     """Drop the rows without letters (null and empty texts too), and those not in ``languages`` or else the corpus's."""
-    model = fit_language_model(jobs.read_table(spark, sf_dir, "documents"))
-    verdicts = identify_languages(_keyed_texts(docs), model, ["row_key"], FusionSettings(languages=languages))
+    with small_batches(spark):
+        model = fit_language_model(jobs.read_table(spark, sf_dir, "documents"))
+        verdicts = identify_languages(_keyed_texts(docs), model, ["row_key"], FusionSettings(languages=languages))
     return _drop_rejected(docs, verdicts)
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the rows that have no words or are more likely poor than good, given their text and source."""
-    model = jobs.trained_quality_model(spark, sf_dir)
-    return _drop_rejected(docs, classify_quality(_keyed_texts(docs), model, ["row_key"]))
+    with small_batches(spark):
+        verdicts = classify_quality(_keyed_texts(docs), jobs.trained_quality_model(spark, sf_dir), ["row_key"])
+    return _drop_rejected(docs, verdicts)
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of repeated rows and of documents linked by 80% of their five-word shingles, keep the smallest id once."""
-    return drop_near_duplicates(docs)
+    with small_batches(spark):
+        return drop_near_duplicates(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
