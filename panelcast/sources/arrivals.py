@@ -14,35 +14,45 @@ _FILE_KEY = "xxhash64(_metadata.file_path, _metadata.file_size, _metadata.file_m
 
 
 class ArrivalLedger:
-    """For each file of the readings at ``source``, the span of its ``received_at``, kept in a table at ``path``."""
+    """For each file of the input table at ``source``, when its rows arrived, kept in a table at ``path``.
 
-    def __init__(self, spark: SparkSession, source: str, path: str):
+    ``name`` says which input table it is, and ``arrival`` is the SQL expression for a row's time of arrival.
+    """
+
+    def __init__(
+        self, spark: SparkSession, source: str, path: str, name: str = "meter_readings", arrival: str = "received_at"
+    ):
         self.table = Table(spark, path)
-        self.readings = read_input(spark, source, "meter_readings")
+        # Listed first, so that a file which lands in between is not taken for an empty one.
         listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(source)
         self._files = listing.select(F.expr(_FILE_KEY).alias("file"))
+        self._rows, self._arrival = read_input(spark, source, name), F.expr(arrival)
 
     def unseen(self) -> DataFrame | None:
-        """The readings in the files that have not been recorded, or ``None`` if there is no such file."""
+        """The rows in the files that have not been recorded, or ``None`` if there is no such file."""
         if not self.table.exists():
-            return self.readings
-        files = [file for (file,) in self._files.join(self.table.read(), "file", "anti").collect()]
+            return self._rows
+        files = [file for (file,) in self._new_files().collect()]
         return self._in_files(files) if files else None
 
     def record(self, unseen: DataFrame) -> None:
-        """Record the files that ``unseen`` came from."""
-        span = F.min("received_at").alias("first"), F.max("received_at").alias("last")
-        self.table.append(unseen.groupBy(F.expr(_FILE_KEY).alias("file")).agg(*span))
+        """Record the files that ``unseen`` came from, those without rows too."""
+        span = F.min(self._arrival).alias("first"), F.max(self._arrival).alias("last")
+        spans = unseen.groupBy(F.expr(_FILE_KEY).alias("file")).agg(*span)
+        self.table.append(spans.join(self._new_files(), "file", "full"))
 
     def received_between(self, after: datetime | None, until: datetime) -> DataFrame:
-        """The readings that were received after one time, or ever, and up to another."""
+        """The rows that arrived after one time, or ever, and up to another."""
         if (unseen := self.unseen()) is not None:
             self.record(unseen)
-        received, start, end = F.col("received_at"), time_literal(after), time_literal(until)
+        received, start, end = self._arrival, time_literal(after), time_literal(until)
         if after is None:
-            return self.readings.where(received <= end)
+            return self._rows.where(received <= end)
         due = self.table.read().where((F.col("last") > start) & (F.col("first") <= end))
         return self._in_files([row.file for row in due.collect()]).where((received > start) & (received <= end))
 
+    def _new_files(self) -> DataFrame:
+        return self._files.join(self.table.read(), "file", "anti") if self.table.exists() else self._files
+
     def _in_files(self, files: list[int]) -> DataFrame:
-        return self.readings.where(f"{_FILE_KEY} IN ({', '.join(map(str, files)) or 'NULL'})")
+        return self._rows.where(f"{_FILE_KEY} IN ({', '.join(map(str, files)) or 'NULL'})")
