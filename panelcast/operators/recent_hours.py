@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.feature_sets import HOURLY, FeatureSet
+from panelcast.operators.corrections import winning_corrections
 from panelcast.operators.history import HourlyHistory
 from panelcast.operators.panel import PANEL_KEY, newest_rows
 from panelcast.sources.buckets import Buckets
@@ -28,6 +29,8 @@ class _TrimmedHistory(HourlyHistory):
 class RecentHours:
     """A table with one row per group, whose ``hours`` are at most as many as the longest lag of ``features``."""
 
+    _HOUR_FIELDS = ("measured_at", "consumption")
+
     def __init__(self, spark: SparkSession, path: str, features: FeatureSet = HOURLY, buckets: Buckets = Buckets()):
         self.features = features
         self.table = Table(spark, path, ["group_id"], buckets=buckets, max_change_sets=_MAX_CHANGE_SETS)
@@ -38,8 +41,7 @@ class RecentHours:
         """Add sums per group and hour of readings that were not added before, and change ``properties`` with them."""
         both = self.table.with_stored(self._newest(self.table.aligned(sums)))
         hours = both.select("group_id", F.inline(F.coalesce(F.concat("hours", "stored.hours"), "hours")))
-        merged = hours.groupBy(PANEL_KEY).agg(F.sum("consumption").alias("consumption"))
-        self.table.upsert(self._newest(merged), depth=self.features.depth, **properties)
+        self.table.upsert(self._newest(self._merge(hours)), depth=self.features.depth, **properties)
 
     def history(self, prices: DataFrame, groups: DataFrame | None = None) -> HourlyHistory:
         """The kept hours of all groups, or of some, which give the forecasts that their whole history would."""
@@ -50,7 +52,31 @@ class RecentHours:
         """Each group's ``last_time``."""
         return self.table.read().select("group_id", "last_time")
 
+    def _merge(self, hours: DataFrame) -> DataFrame:
+        return hours.groupBy(PANEL_KEY).agg(F.sum("consumption").alias("consumption"))
+
     def _newest(self, panel: DataFrame) -> DataFrame:
-        hours = F.sort_array(F.collect_list(F.struct("measured_at", "consumption")))
+        hours = F.sort_array(F.collect_list(F.struct(*self._HOUR_FIELDS)))
         kept = newest_rows(panel, self.features.depth).groupBy("group_id")
         return kept.agg(F.max("measured_at").alias("last_time"), hours.alias("hours"))
+
+
+class CorrectedRecentHours(RecentHours):
+    """Recent hours in which a correction replaces the sum of an hour's readings, even of those that come after it.
+
+    Corrections, too, never remove an hour: one without a value leaves it as a row without a value. Each kept
+    hour remembers the correction in force, so the one issued last wins in whatever order they are added.
+    """
+
+    _HOUR_FIELDS = ("measured_at", "consumption", "issued_at", "correction_id")
+
+    def with_corrections(self, sums: DataFrame, corrections: DataFrame) -> DataFrame:
+        """New sums and corrections as one row per group and hour, for ``add`` to store in one step."""
+        changes = sums.unionByName(winning_corrections(corrections), allowMissingColumns=True)
+        return self._merge(self.table.aligned(changes))
+
+    def _merge(self, hours: DataFrame) -> DataFrame:
+        correction = F.when(F.col("correction_id").isNotNull(), F.struct("issued_at", "correction_id", "consumption"))
+        merged = hours.groupBy(PANEL_KEY).agg(F.sum("consumption").alias("total"), F.max(correction).alias("last"))
+        value = F.when(F.col("last").isNull(), F.col("total")).otherwise(F.col("last.consumption"))
+        return merged.select(*PANEL_KEY, value.alias("consumption"), "last.issued_at", "last.correction_id")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from panelcast.feature_sets import HOURLY
 from panelcast.functions.clock import day_number_of, hours_between, time_literal
 from panelcast.operators.panel import build_panel, latest_time, trim_history
-from panelcast.operators.recent_hours import RecentHours
+from panelcast.operators.recent_hours import CorrectedRecentHours, RecentHours
 from panelcast.operators.stored_panel import StoredPanel
 from panelcast.plans.context import Inputs, Outputs
 from panelcast.plans.loading import load_panel
@@ -24,12 +24,17 @@ _RUN_SCHEMA = (
 class _DailyRuns:
     """A run takes in readings and then publishes. Each step stores its ``run_at`` together with its rows."""
 
+    kind, state_type = "uncorrected", RecentHours
+
     def __init__(self, inputs: Inputs, state: Outputs, outputs: Outputs, model_path: str | None):
         self.prices = inputs.broadcast_prices
         self.model = inputs.stored_model(HOURLY, model_path)
         self.arrivals = ArrivalLedger(inputs.spark, inputs.path("meter_readings"), state.path("arrivals"))
-        self.recent = RecentHours(inputs.spark, state.path("recent_hours"), HOURLY, inputs.buckets())
+        self.recent = self.state_type(inputs.spark, state.path("recent_hours"), HOURLY, inputs.buckets())
         self.published = outputs.table("forecast_runs", day_of="run_at")
+        for table in (self.recent.table, self.published):
+            if (stored := table.property("kind", self.kind)) != self.kind:
+                raise ValueError(f"{table.path} is from {stored} runs; give {self.kind} runs folders of their own.")
 
     def run(self, run_at: datetime) -> None:
         taken_in = self.recent.table.property("run_at")
@@ -40,15 +45,20 @@ class _DailyRuns:
             return
         if previous and run_at < previous:
             raise ValueError(f"The run of {run_at} cannot be made up for after that of {previous}")
-        self._take_in(previous, run_at)
+        self.recent.add(self._changes(previous, run_at), run_at=run_at.isoformat(), kind=self.kind)
         self._publish(run_at)
 
-    def _take_in(self, previous: datetime | None, run_at: datetime) -> None:
+    def forecast_of(self, run_at: datetime) -> DataFrame:
+        """The rows of a run, which is made first unless it has been published."""
+        self.run(run_at)
+        return self.published.read(days=[day_number_of(run_at)]).where(F.col("run_at") == time_literal(run_at))
+
+    def _changes(self, previous: datetime | None, run_at: datetime) -> DataFrame:
         # A resent reading keeps the time of its first arrival, so all its copies fall to the same run.
         arrived = self.arrivals.received_between(previous, run_at)
         if previous is None:
             arrived = trim_history(arrived, latest_time(arrived), HOURLY.depth)
-        self.recent.add(build_panel(arrived), run_at=run_at.isoformat())
+        return build_panel(arrived)
 
     def _is_published(self, run_at: datetime) -> bool:
         return run_at.isoformat() in self.published.property("runs", [])
@@ -62,7 +72,22 @@ class _DailyRuns:
             *forecast.drop("origin_at").columns,
             hours_between(F.col("last_time"), F.col("origin_at")).alias("hours_behind"),
         )
-        self.published.append(rows, runs=[*self.published.property("runs", []), run_at.isoformat()])
+        self.published.append(rows, runs=[*self.published.property("runs", []), run_at.isoformat()], kind=self.kind)
+
+
+class _CorrectedDailyRuns(_DailyRuns):
+    """Runs that take in the corrections that have fallen due in the same step as the readings."""
+
+    kind, state_type = "corrected", CorrectedRecentHours
+
+    def __init__(self, inputs: Inputs, state: Outputs, outputs: Outputs, model_path: str | None):
+        super().__init__(inputs, state, outputs, model_path)
+        name, due_at = "panel_corrections", "greatest(issued_at, measured_at)"
+        self.corrections = ArrivalLedger(inputs.spark, inputs.path(name), state.path("corrections"), name, due_at)
+
+    def _changes(self, previous: datetime | None, run_at: datetime) -> DataFrame:
+        due = self.corrections.received_between(previous, run_at)
+        return self.recent.with_corrections(super()._changes(previous, run_at), due)
 
 
 def daily_forecast_run(
@@ -77,18 +102,40 @@ def daily_forecast_run(
     Running again with the same ``run_at``, after a stop or not, counts no reading and publishes no row twice.
     """
     runs = _DailyRuns(Inputs(spark, data_dir), Outputs(spark, state_dir), Outputs(spark, output_dir), model_path)
-    runs.run(run_at)
-    return runs.published.read(days=[day_number_of(run_at)]).where(F.col("run_at") == time_literal(run_at))
+    return runs.forecast_of(run_at)
+
+
+def corrected_daily_run(
+    spark: SparkSession, data_dir: str, state_dir: str, output_dir: str, run_at: datetime, model_path: str | None = None
+) -> DataFrame:
+    """Make a ``daily_forecast_run`` that also takes in the ``panel_corrections`` issued since the last run.
+
+    The forecast equals one from the whole panel as corrected by ``run_at``, on the same 168 hours of state per
+    group. The correction issued last replaces an hour's readings, later ones too, or inserts the hour; one without
+    a value withdraws it. A correction for a future hour waits for that hour, and one without a time is ignored.
+    """
+    folders = Inputs(spark, data_dir), Outputs(spark, state_dir), Outputs(spark, output_dir)
+    return _CorrectedDailyRuns(*folders, model_path).forecast_of(run_at)
 
 
 def daily_forecast_runs(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, model_path: str | None = None
 ) -> DataFrame:
     """Replay ``daily_forecast_run`` at 06:00 on the last measured day and on the days before and after it."""
-    inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
+    return _replay(_DailyRuns, Inputs(spark, data_dir), Outputs(spark, output_dir), model_path)
+
+
+def corrected_daily_runs(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_path: str | None = None
+) -> DataFrame:
+    """Replay ``corrected_daily_run`` at 06:00 on the last measured day and on the days before and after it."""
+    return _replay(_CorrectedDailyRuns, Inputs(spark, data_dir), Outputs(spark, output_dir), model_path)
+
+
+def _replay(runs_type: type[_DailyRuns], inputs: Inputs, outputs: Outputs, model_path: str | None) -> DataFrame:
     if (latest := latest_time(inputs.readings)) is None:
-        return spark.createDataFrame([], _RUN_SCHEMA)
-    runs = _DailyRuns(inputs, Outputs(spark, outputs.path("state")), outputs, model_path)
+        return inputs.spark.createDataFrame([], _RUN_SCHEMA)
+    runs = runs_type(inputs, Outputs(inputs.spark, outputs.path("state")), outputs, model_path)
     for days in (-1, 0, 1):
         runs.run(datetime.combine(latest, RUN_TIME) + timedelta(days))
     return runs.published.read()

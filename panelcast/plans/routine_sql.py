@@ -1,20 +1,38 @@
 """What the daily runs return, stated in SQL as three forecasts that each start from all known readings."""
 
+from collections.abc import Callable
+
 from panelcast.feature_sets import HOURLY
 from panelcast.plans.shared_sql import PRICES, hourly_forecast, leaves, statement
 
 _RUN_DAYS = {"before": -1, "during": 0, "after": 1}
 
 
-def _run(name: str, days: int) -> str:
+def _uncorrected(name: str) -> str:
+    return f"FROM {name}_sums"
+
+
+def _corrected(name: str) -> str:
+    return f"""
+    SELECT group_id, measured_at,
+           CASE WHEN correction_id IS NULL THEN sums.consumption
+                WHEN NOT isnan(winners.consumption) THEN winners.consumption END AS consumption
+    FROM {name}_sums sums FULL JOIN (
+        SELECT * FROM panel_corrections WHERE issued_at <= (FROM {name}_time) AND measured_at <= (FROM {name}_time)
+        QUALIFY row_number() OVER (PARTITION BY group_id, measured_at ORDER BY issued_at DESC, correction_id DESC) = 1
+    ) winners USING (group_id, measured_at)"""
+
+
+def _run(name: str, days: int, panel: str) -> str:
     return f"""
 {name}_time AS (
     SELECT CAST(max(measured_at) AS DATE) + to_hours({24 * days + 6}) AS run_at FROM meter_readings
-), {name}_panel AS (
+), {name}_sums AS (
     SELECT group_id, measured_at, sum(if(isnan(consumption), NULL, consumption)) AS consumption
     FROM (SELECT DISTINCT * FROM meter_readings WHERE measured_at IS NOT NULL AND received_at <= (FROM {name}_time))
     GROUP BY ALL
-), {hourly_forecast(f"{name}_forecast", f"{name}_panel", f"SELECT max(measured_at) FROM {name}_panel")},
+), {name}_panel AS ({panel}),
+{hourly_forecast(f"{name}_forecast", f"{name}_panel", f"SELECT max(measured_at) FROM {name}_panel")},
 {name}_run AS (
     SELECT (FROM {name}_time) AS run_at, group_id, step, measured_at, prediction AS consumption,
            date_diff('hour', last_time, origin_at) AS hours_behind
@@ -23,9 +41,14 @@ def _run(name: str, days: int) -> str:
 )"""
 
 
-DAILY_FORECASTS = statement(
-    PRICES,
-    leaves(HOURLY),
-    *(_run(name, days) for name, days in _RUN_DAYS.items()),
-    " UNION ALL ".join(f"FROM {name}_run" for name in _RUN_DAYS),
-)
+def _runs(panel: Callable[[str], str]) -> str:
+    return statement(
+        PRICES,
+        leaves(HOURLY),
+        *(_run(name, days, panel(name)) for name, days in _RUN_DAYS.items()),
+        " UNION ALL ".join(f"FROM {name}_run" for name in _RUN_DAYS),
+    )
+
+
+DAILY_FORECASTS = _runs(_uncorrected)
+CORRECTED_DAILY_FORECASTS = _runs(_corrected)

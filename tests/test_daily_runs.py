@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 from panelcast.feature_sets import HOURLY
 from panelcast.functions.clock import time_literal
 from panelcast.operators.history import HourlyHistory
+from panelcast.operators.panel import PANEL_KEY, build_panel, newest_rows
 from panelcast.plans import routine
 from panelcast.plans.context import Inputs
 from panelcast.sources import filesystem
+from panelcast.sources.arrivals import ArrivalLedger
 from panelcast.sources.table import Table
 from tests import datasets
-from tests.builders import NAN, fleet, frame, hour
+from tests.builders import NAN, PANEL, fleet, frame, hour
 from tests.compare import assert_same_rows, tuples
 from tests.work import measured
 
@@ -27,6 +29,26 @@ LATECOMERS = [
     (5, 40, 9, -5000, None, 30),  # begins a group
     (6, 1, 9, None, 7.0, 30),
 ]
+# Correction id, hour issued, group, hour measured, value.
+RESTATEMENTS = [
+    (1, -1, 1, -3, 50.0),  # outlasts the late reading for its hour
+    (2, -1, 2, -1, 50.0),
+    (3, 5, 2, -1, 60.0),  # replaces a correction of the run before
+    (3, 5, 2, -1, 60.0),  # and is resent
+    (4, 4, 2, -1, 70.0),  # has a higher id, but was issued earlier
+    (5, 5, 3, -2, NAN),  # withdraws a value
+    (6, 5, 4, -900, 50.0),  # lies before the kept hours
+    (7, 5, 20, -150, 50.0),  # inserts an hour into a sparse series
+    (8, 5, 50, -10, 50.0),  # begins a group
+    (9, -1, 5, 20, 50.0),  # waits for its hour
+    (10, 30, 6, -1, 50.0),  # is issued after both runs
+    (11, 5, 7, None, 50.0),
+]
+# By the hour of the run, the group, hour and value of the corrections in force.
+IN_FORCE = {
+    0: [(1, -3, 50), (2, -1, 50)],
+    24: [(1, -3, 50), (2, -1, 60), (3, -2, None), (4, -900, 50), (20, -150, 50), (50, -10, 50), (5, 20, 50)],
+}
 
 
 @pytest.fixture
@@ -91,3 +113,26 @@ def test_stops_before_either_commit_count_no_reading_twice_and_skip_no_run(spark
     published = Table(spark, f"{folders[2]}/forecast_runs").read()
     assert tuples(published.groupBy("run_at").count()) == [(hour(-24), 13 * 48), (hour(0), 13 * 48)]
     assert_equals_full_forecast(routine.daily_forecast_run(spark, *folders, hour(-24)), folders[0], hour(-24))
+
+
+def test_corrected_runs_keep_the_newest_hours_of_the_whole_corrected_panel(spark, folders):
+    issued = [(number, hour(at), group, of and hour(of), value) for number, at, group, of, value in RESTATEMENTS]
+    frame(spark, "panel_corrections", issued).write.parquet(f"{folders[0]}/panel_corrections.parquet")
+    late = [(*ids, at and hour(at), value, hour(received)) for *ids, at, value, received in LATECOMERS]
+    deliver(fleet(spark, range(10), range(24)).union(frame(spark, "meter_readings", late)), folders)
+    inputs = Inputs(spark, folders[0])
+    for run_hour, in_force in IN_FORCE.items():
+        with measured(spark) as work:
+            run = routine.corrected_daily_run(spark, *folders, hour(run_hour))
+        restated = frame(spark, PANEL, [(group, hour(at), value) for group, at, value in in_force])
+        sums = build_panel(inputs.readings.where(F.col("received_at") <= time_literal(hour(run_hour))))
+        whole = sums.join(restated, PANEL_KEY, "anti").unionByName(restated)
+        kept = Table(spark, f"{folders[1]}/recent_hours").read().select("group_id", F.inline("hours"))
+        assert_same_rows(kept.select(whole.columns), newest_rows(whole, HOURLY.depth).drop("age"))
+
+    assert work.rows_read < 9000
+    expected = HourlyHistory(rows=whole, prices=inputs.prices).stored().forecast(inputs.stored_model(HOURLY))
+    assert_same_rows(run.drop("run_at", "hours_behind"), expected.drop("origin_at"))
+    assert_same_rows(routine.corrected_daily_run(spark, *folders, hour(24)), run)
+    with pytest.raises(ValueError, match="folders of their own"):
+        routine.daily_forecast_run(spark, *folders, hour(48))
