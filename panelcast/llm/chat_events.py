@@ -7,9 +7,10 @@ message's events are sorted by ``seq`` and folded into what its reader saw last.
 A very long conversation is cut into *parts* of consecutive turn numbers, so no task has to take all of it.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from panelcast.llm.frames import whole_row
 from panelcast.llm.words import text_or_empty
 
 # A message is sent, grows by a streamed delta, is edited, is generated anew, or is deleted.
@@ -37,12 +38,39 @@ def as_events(turns: DataFrame) -> DataFrame:
     return turns.select("conv_id", "turn", *sent, F.lit(MESSAGE).alias("kind"), "role", "text")
 
 
+def drop_abandoned(events: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
+    """The events of the last branch, for a service in which an edit or a regeneration discards all later turns.
+
+    An event is abandoned if an earlier turn was rewritten after it. Each part is told only the ``seq`` of the
+    last rewrite in the parts before it, so a long conversation is rewound without meeting in one task.
+
+    A null turn comes last, a null ``seq`` first, and an event with the same ``seq`` as a rewrite stays. A null
+    ``conv_id`` is a conversation like any other. Kept events, repeated ones too, have all their columns and
+    whole texts, and no rows give no rows.
+    """
+    rewrite = F.when(F.col("kind").isin(EDIT, REGENERATE), F.col("seq")).alias("rewrite")
+    keyed = events.select(whole_row(), "conv_id", part_number(turns_per_part).alias("part"), rewrite)
+
+    parts = keyed.groupBy(PART_KEY).agg(F.max("rewrite").alias("rewrite"))
+    by_part = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("part"))
+    inherited = parts.withColumn("rewrite", F.max("rewrite").over(by_part.rowsBetween(Window.unboundedPreceding, -1)))
+
+    # What a part inherits is a row without an event, which is placed before its first turn.
+    is_event, in_part = F.col("row").isNotNull(), Window.partitionBy(PART_KEY)
+    rows = keyed.unionByName(inherited.dropna(subset=["rewrite"]), allowMissingColumns=True)
+    placed = rows.withColumn("place", F.dense_rank().over(in_part.orderBy(is_event, F.asc_nulls_last("row.turn"))))
+    earlier_turns = in_part.orderBy("place").rangeBetween(Window.unboundedPreceding, -1)
+    marked = placed.withColumn("rewound_at", F.max("rewrite").over(earlier_turns))
+    stands = F.col("rewound_at").isNull() | (F.col("row.seq") >= F.col("rewound_at"))
+    return marked.where(is_event & stands).select("row.*")
+
+
 def fold_events(events: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
     """The final messages: ``conv_id``, ``part``, ``turn``, the ``seq`` of the first event, ``role`` and ``text``.
 
     A delta appends its text. A message, edit or regeneration replaces the text by its own, and brings back
     a deleted message; deltas alone do not. ``rewrites`` counts the edits and regenerations. The role is the
-    last one stated. Other turns are never affected, so a service that rewinds must log its deletions.
+    last one stated. Other turns are never affected; see ``drop_abandoned`` for a service that rewinds.
 
     Events may arrive in any order. An exactly repeated one counts once, and one of a null or unknown
     ``kind`` not at all. A null ``seq`` comes first; ties go by kind, role and text. A null text or role is

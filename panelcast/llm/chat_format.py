@@ -8,7 +8,7 @@ from itertools import permutations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelcast.llm.chat_events import PART_KEY, TURNS_PER_PART, fold_events
+from panelcast.llm.chat_events import PART_KEY, TURNS_PER_PART, drop_abandoned, fold_events
 
 
 @dataclass(frozen=True)
@@ -99,10 +99,15 @@ def render_chats(
 
 
 def format_chats(
-    events: DataFrame, template: ChatTemplate = ChatTemplate(), turns_per_part: int = TURNS_PER_PART
+    events: DataFrame,
+    template: ChatTemplate = ChatTemplate(),
+    turns_per_part: int = TURNS_PER_PART,
+    rewind: bool = False,
 ) -> DataFrame:
     """From an event log to texts that train the assistant's turns, with one shuffle.
 
-    ``fold_events`` and ``render_chats`` say what becomes of nulls, ties, repeats and long texts.
+    With ``rewind``, an edit or a regeneration also discards the turns after it, which shuffles the log once more.
+    ``drop_abandoned``, ``fold_events`` and ``render_chats`` say what becomes of nulls, ties, repeats and long texts.
     """
-    return render_chats(fold_events(events, turns_per_part), template)
+    standing = drop_abandoned(events, turns_per_part) if rewind else events
+    return render_chats(fold_events(standing, turns_per_part), template)

@@ -7,11 +7,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from panelcast.llm import jobs
-from panelcast.llm.chat_events import KINDS, as_events, fold_events
+from panelcast.llm.chat_events import KINDS, as_events, drop_abandoned, fold_events
 from panelcast.llm.chat_format import ChatTemplate, format_chats, render_chats
 from tests.builders import frame
 from tests.compare import tuples
 from tests.llm.corpus import in_order, physical_plan, runs_python, with_clashing_columns
+from tests.work import measured
 
 EVENTS = "conv_id bigint, seq bigint, turn bigint, message_id bigint, kind string, role string, text string"
 TURNS = "conv_id bigint, turn bigint, role string, text string"
@@ -84,6 +85,59 @@ def test_events_with_equal_or_null_sequence_numbers_have_one_order(spark):
     assert tuples(fold_events(log), "text") == [("abc",)]
 
 
+def test_an_edit_rewinds_the_conversation_on_request(spark):
+    events = [
+        (1, 1, 0, 10, "message", "user", "Name a colour."),
+        (1, 2, 1, 11, "message", "assistant", "Red."),
+        (1, 3, 2, 12, "message", "user", "Another?"),
+        (1, 4, 0, 10, "edit", None, "Name a tree."),
+        (1, 5, 1, 13, "message", "assistant", "Oak."),
+    ]
+    log, last_branch = frame(spark, EVENTS, events), [("user", "Name a tree."), ("assistant", "Oak.")]
+    assert read_back(format_chats(log, turns_per_part=2, rewind=True)) == ({1: last_branch}, {1: ["Oak."]})
+    assert format_chats(log).first().n_turns == 4
+    assert format_chats(log.limit(0), rewind=True).isEmpty()
+
+
+@pytest.mark.parametrize("turns_per_part", [1, 3, 512])
+def test_abandoned_events_are_those_that_a_comparison_with_every_rewrite_finds(spark, turns_per_part):
+    chance = random.Random(8)
+    choices = [
+        [None, *range(40)],
+        [None, *range(12)],
+        [None, -(2**63), 2**63 - 1, *range(-4, 8)],
+        [None, 1],
+        [*KINDS, *["delta"] * 8, None],
+        [None, "user"],
+        [None, "", "a"],
+    ]
+    events = [tuple(map(chance.choice, choices)) for _ in range(600)]
+    events += [*events[:50], (99, 0, 0, 0, "message", "user", "long " * 200_000)]
+
+    def is_abandoned(conv_id, seq, turn):
+        rewrites = [event for event in events if event[0] == conv_id and event[4] in ("edit", "regenerate")]
+        placed = [event[1:3] for event in rewrites if None not in event[1:3]]
+        return any((seq is None or seq < at) and (turn is None or turn > redone) for at, redone in placed)
+
+    log = frame(spark, EVENTS, events)
+    wide = with_clashing_columns(log).withColumns({"part": F.lit("x"), "rewrite": F.lit(99), "row": F.lit(None)})
+    kept, expected = drop_abandoned(wide, turns_per_part), [one for one in events if not is_abandoned(*one[:3])]
+    assert kept.columns == wide.columns and 100 < len(expected) < 550
+    assert tuples(kept, *log.columns) == in_order(expected)
+
+
+def test_one_huge_conversation_is_rewound_by_many_tasks(spark, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    log = spark.range(60_001).selectExpr(
+        "0 AS conv_id", "id AS seq", "if(id < 60000, id, 700) AS turn", "if(id < 60000, 'message', 'edit') AS kind"
+    )
+    kept = drop_abandoned(log)
+    with measured(spark) as work:
+        assert sorted(row.seq for row in kept.collect()) == [*range(701), 60_000]
+    assert max(map(max, work.by_task("Shuffle Read Metrics", "Total Records Read"))) < 15_000
+    assert not runs_python(kept)
+
+
 @pytest.mark.parametrize("template", [ChatTemplate(), BRACKETS])
 def test_hostile_texts_and_roles_come_back_exactly_and_forge_no_marker(spark, template):
     chance, controls = random.Random(6), template.control_strings
