@@ -1,15 +1,16 @@
-"""The priced panel, stored so that later jobs need neither shuffle it nor scan it to learn its extent."""
+"""Panels that are stored so that later jobs need neither shuffle them nor scan them to learn their extent."""
 
 import logging
 from datetime import datetime
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.functions.clock import month_index
+from panelcast.operators.corrections import correctable, effective_corrections
 from panelcast.operators.history import HourlyHistory
-from panelcast.operators.panel import PANEL_KEY, with_position
+from panelcast.operators.panel import PANEL_KEY, distinct_groups, with_position
 from panelcast.sources.buckets import Buckets
 from panelcast.sources.table import Table
 
@@ -25,35 +26,90 @@ _PROFILE_TYPES = {
 }
 
 
-class StoredPanel:
-    """A panel that is bucketed by group, sorted by time within each, and profiled while it is written."""
+def _profile(rows: Column, missing: Column, groups: Column, first: Column, last: Column) -> list[Column]:
+    figures = rows, missing, groups, first.cast("string"), last.cast("string"), month_index(last)
+    return [figure.alias(name) for name, figure in zip(_PROFILE_TYPES, figures)]
+
+
+def _profile_of_rows(groups: Column) -> list[Column]:
+    missing = F.count_if(F.col("consumption").isNull())
+    return _profile(F.count("*"), missing, groups, F.min("measured_at"), F.max("measured_at"))
+
+
+class _ProfiledPanel:
+    table: Table
+    priced: bool
+
+    def profile(self) -> DataFrame:
+        """What ``describe_panel`` would give, without opening any of the panel's files."""
+        named = (figure.alias(name) for name, figure in self._figures().items())
+        return self.table.spark.range(1, numPartitions=1).select(*named)
+
+    def history(self, **fields: Any) -> HourlyHistory:
+        """The panel as a history, whose windows run inside the buckets and whose origin is the profile's."""
+        rows, end = self.table.read(), self.table.properties()["profile"]["last_time"]
+        known_end = rows, end and datetime.fromisoformat(end)
+        return HourlyHistory(rows=rows, priced=self.priced, known_end=known_end, **fields)
+
+    def _figures(self) -> dict[str, Column]:
+        figures = self.table.properties()["profile"]
+        return {name: F.lit(figures[name]).cast(kind) for name, kind in _PROFILE_TYPES.items()}
+
+
+class StoredPanel(_ProfiledPanel):
+    """A priced panel that is bucketed by group, sorted by time within each, and profiled while it is written."""
+
+    priced = True
 
     def __init__(self, spark: SparkSession, path: str, buckets: Buckets = Buckets()):
         self.table = Table(spark, path, PANEL_KEY, buckets=buckets)
 
     def write(self, priced: DataFrame) -> DataFrame:
         """Replace the panel by rows that have their ``eur_per_mwh``, and return them with their ``position``."""
-        time = F.col("measured_at")
-        profile = {
-            "panel_rows": F.count("*"),
-            "missing_values": F.count_if(F.col("consumption").isNull()),
-            "group_count": F.count_if(F.col("position") == 1),
-            "first_time": F.min(time).cast("string"),
-            "last_time": F.max(time).cast("string"),
-            "last_ym_index": month_index(F.max(time)),
-        }
         rows = with_position(self.table.buckets.align(priced))
-        stored = self.table.replace(rows, *(figure.alias(name) for name, figure in profile.items()))
+        stored = self.table.replace(rows, *_profile_of_rows(groups=F.count_if(F.col("position") == 1)))
         logger.info("profile of %s: %s", self.table.path, self.table.property("profile"))
         return stored
 
-    def profile(self) -> DataFrame:
-        """What ``describe_panel`` would give, without opening any of the panel's files."""
-        figures = self.table.properties()["profile"]
-        typed = (F.lit(figures[name]).cast(kind).alias(name) for name, kind in _PROFILE_TYPES.items())
-        return self.table.spark.range(1, numPartitions=1).select(*typed)
 
-    def history(self, **fields: Any) -> HourlyHistory:
-        """The panel as a history, whose windows run inside the buckets and whose origin is the profile's."""
-        rows, end = self.table.read(), self.table.properties()["profile"]["last_time"]
-        return HourlyHistory(rows=rows, priced=True, known_end=(rows, end and datetime.fromisoformat(end)), **fields)
+class CorrectedPanel(_ProfiledPanel):
+    """A bucketed panel that takes corrections, and whose profile follows each merge from the changed rows alone.
+
+    The new figures are committed together with those rows, so neither a stop nor a repeated batch can set the
+    two apart. To tell a new group without searching the panel, a register lists the merge that brought each.
+    """
+
+    priced = False
+
+    def __init__(self, spark: SparkSession, path: str, buckets: Buckets = Buckets()):
+        self.table = Table(spark, f"{path}/rows", PANEL_KEY, buckets=buckets, day_of="measured_at")
+        self._register = Table(spark, f"{path}/groups", ["group_id"], buckets=buckets)
+
+    def write(self, panel: DataFrame, **properties: Any) -> None:
+        """Start over from an uncorrected panel. ``properties`` are stored last, once it is ready for merges."""
+        stored = self.table.replace(correctable(panel), *_profile_of_rows(groups=F.lit(None).cast("bigint")))
+        self._register.replace(distinct_groups(stored).withColumn("merge_no", F.lit(0)), F.count("*").alias("added"))
+        profile = {**self.table.property("profile"), "group_count": self._register.property("profile")["added"]}
+        self.table.annotate(profile=profile, merges=0, **properties)
+
+    def correct(self, corrections: DataFrame) -> None:
+        """Merge as ``merge_corrections`` does, reading only the corrected days and shuffling no stored row."""
+        merge_no, old, time = self.table.properties()["merges"] + 1, self._figures(), F.col("measured_at")
+        is_new = F.col("stored").isNull()
+        was_missing = ~is_new & F.col("stored.consumption").isNull()
+        profile = _profile(
+            rows=old["panel_rows"] + F.count_if(is_new),
+            missing=old["missing_values"] + F.count_if(F.col("consumption").isNull()) - F.count_if(was_missing),
+            groups=old["group_count"] + self._enrol(distinct_groups(corrections), merge_no),
+            first=F.least(old["first_time"], F.min(time)),
+            last=F.greatest(old["last_time"], F.max(time)),
+        )
+        self.table.upsert(effective_corrections(self.table, corrections), profile=profile, merges=merge_no)
+
+    def _enrol(self, groups: DataFrame, merge_no: int) -> int:
+        """Register and count the new ones among ``groups``, and strike off those of a merge that never finished."""
+        named = self._register.aligned(groups).withColumn("is_named", F.lit(True))
+        entries = self._register.read().join(named, "group_id", "full").fillna({"merge_no": merge_no})
+        pending = entries.where(F.col("merge_no") == merge_no)
+        self._register.upsert(pending, F.col("is_named").isNull(), [F.count("is_named").alias("added")])
+        return self._register.property("profile")["added"]

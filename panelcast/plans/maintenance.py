@@ -17,6 +17,7 @@ from panelcast.operators.corrections import correctable, merge_corrections, refr
 from panelcast.operators.forecast_log import SERVING_KEY, merge_into_serving, served_forecasts
 from panelcast.operators.history import HourlyHistory
 from panelcast.operators.panel import MONTH_KEY, PANEL_KEY, days_in_months_of, in_months, timed, totals_table, untimed
+from panelcast.operators.stored_panel import CorrectedPanel
 from panelcast.plans.context import Inputs, Outputs
 from panelcast.session import run_together
 
@@ -55,6 +56,20 @@ def panel_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = No
     return panel.table.read().drop("issued_at")
 
 
+def corrected_panel_profile(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Merge the corrections into a stored panel and give ``panel_profile``'s row for the result, without scanning it.
+
+    The size, missing values, groups and forecast origin are revised from the changed rows as they are written,
+    so checking a merge does not cost a pass over the whole history.
+    """
+    inputs = Inputs(spark, data_dir)
+    panel = CorrectedPanel(spark, Outputs(spark, output_dir).path("profiled_panel"), inputs.buckets())
+    if not panel.table.was_built_from(source := inputs.fingerprint("meter_readings")):
+        panel.write(inputs.panel, built_from=source)
+    panel.correct(timed(inputs.table("panel_corrections")))
+    return panel.profile()
+
+
 def hourly_features_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the hourly features, then rewrite only the rows that the corrections reach."""
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)

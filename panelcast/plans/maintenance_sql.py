@@ -1,6 +1,7 @@
 """What the jobs in ``maintenance`` end with, stated in SQL as a rebuild from scratch."""
 
 from panelcast.feature_sets import HOURLY
+from panelcast.plans.profiling_sql import extent
 from panelcast.plans.shared_sql import (
     HOURLY_COLUMNS,
     PANEL,
@@ -30,6 +31,8 @@ winners AS (
 
 CORRECTED_PANEL = statement(PANEL, _CORRECTED, "SELECT * FROM corrected")
 
+CORRECTED_PANEL_EXTENT = statement(PANEL, _CORRECTED, extent("corrected"))
+
 CORRECTED_HOURLY_FEATURES = statement(
     PANEL, PRICES, _CORRECTED, hourly_rows("corrected"), f"SELECT {HOURLY_COLUMNS} FROM hourly_rows"
 )

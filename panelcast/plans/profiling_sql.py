@@ -9,14 +9,16 @@ hourly_values AS (
     WHERE consumption IS NOT NULL
 )"""
 
-PANEL_EXTENT = statement(
-    PANEL,
-    f"""
+
+def extent(panel: str) -> str:
+    return f"""
     SELECT count(*) AS panel_rows, count(*) - count(consumption) AS missing_values,
            count(DISTINCT group_id) AS group_count, min(measured_at) AS first_time,
            max(measured_at) AS last_time, {month_index("max(measured_at)")} AS last_ym_index
-    FROM panel""",
-)
+    FROM {panel}"""
+
+
+PANEL_EXTENT = statement(PANEL, extent("panel"))
 
 SERIES_COVERAGE = statement(
     PANEL,

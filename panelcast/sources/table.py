@@ -162,18 +162,21 @@ class Table(VersionedFolder):
             return self.read()
         return self.replace(build(), built_from=fingerprint)
 
-    def upsert(self, rows: DataFrame, delete_where: Column | None = None, **properties: Any) -> None:
+    def upsert(
+        self, rows: DataFrame, delete_where: Column | None = None, profile: Sequence[Column] = (), **properties: Any
+    ) -> None:
         """Insert or replace ``rows``, one per key; those matching ``delete_where`` remove their key.
 
-        ``properties`` change in the same step, so they can record how far a merge has come.
+        ``properties`` change in the same step, so they can record how far a merge has come. So does the
+        ``profile``, whose aggregates see all columns of ``rows``; without any, the outdated one is dropped.
         """
         if not self.key:
             raise ValueError(f"The table at {self.path} needs a key to take upserts")
         deleted = F.lit(False) if delete_where is None else F.coalesce(delete_where, F.lit(False))
         if self.exists():
-            self._add(rows.withColumn("_deleted", deleted), properties)
+            self._add(rows.withColumn("_deleted", deleted), properties, profile)
         else:
-            self._store(rows.where(~deleted), self._layout(), properties)
+            self._store(rows.where(~deleted), self._layout(), properties, profile)
 
     def append(self, rows: DataFrame, **properties: Any) -> None:
         """Add ``rows`` and change ``properties`` in one step."""
@@ -198,12 +201,17 @@ class Table(VersionedFolder):
             state["properties"] = {**properties, "profile": observation.get}
         self._commit(state)
 
-    def _add(self, changes: DataFrame, properties: dict[str, Any]) -> None:
-        state = {**self._state(), "key": self.key}
+    def _add(self, changes: DataFrame, properties: dict[str, Any], profile: Sequence[Column] = ()) -> None:
+        state, observation = {**self._state(), "key": self.key}, Observation()
         schema = StructType.fromJson(state["schema"]).add("_deleted", "boolean")
-        state["changes"].append(self._write(_aligned(changes.select(schema.names).to(schema), state), state))
+        if profile:
+            # No shuffle may follow: Spark would drop the figures together with it if it turned out empty.
+            aligned = _aligned(changes, state).observe(observation, *profile).select(schema.names).to(schema)
+        else:
+            aligned = _aligned(changes.select(schema.names).to(schema), state)
+        state["changes"].append(self._write(aligned, state))
         state["properties"].pop("profile", None)
-        state["properties"].update(properties)
+        state["properties"].update({**properties, "profile": observation.get} if profile else properties)
         self._commit(state)
         if len(state["changes"]) >= (self.max_change_sets or MAX_CHANGE_SETS):
             self._compact(state)
