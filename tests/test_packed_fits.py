@@ -10,9 +10,11 @@ from panelcast.feature_sets import MONTHLY
 from panelcast.models import boosting
 from panelcast.models.boosting import BoostingSettings, fit
 from panelcast.models.scoring import prediction
-from panelcast.plans import training
+from panelcast.plans import experiments, training
+from panelcast.plans.context import Inputs
 from panelcast.sources.scratch import materialize
 from tests.builders import fleet
+from tests.work import measured
 
 BRIEF = BoostingSettings(rounds=2, leaves=7)
 FEATURES = replace(MONTHLY, target="consumption", names=("group_id", "x", "y"))
@@ -55,3 +57,10 @@ def test_packed_models_rely_on_past_consumption(spark, small_tables, packed):
     shares = training.feature_importance(spark, small_tables, settings=BRIEF).toPandas()
     hourly = shares[shares.grain == "hourly"].set_index("feature").importance
     assert hourly.min() >= 0 and hourly.sum() == pytest.approx(1) and hourly.idxmax().startswith(("lag_", "rolling_"))
+
+
+def test_direct_models_share_one_copy_of_the_features(spark, small_tables, packed):
+    with measured(spark) as work:
+        results = experiments.direct_horizon_models(spark, small_tables, settings=BRIEF).collect()
+    assert work.total("Output Metrics", "Records Written") < Inputs(spark, small_tables).panel.count()
+    assert len(results) == 3 and all(row.valid_mae < row.baseline_mae for row in results)
