@@ -64,3 +64,8 @@ def test_direct_models_share_one_copy_of_the_features(spark, small_tables, packe
         results = experiments.direct_horizon_models(spark, small_tables, settings=BRIEF).collect()
     assert work.total("Output Metrics", "Records Written") < Inputs(spark, small_tables).panel.count()
     assert len(results) == 3 and all(row.valid_mae < row.baseline_mae for row in results)
+
+
+def test_a_packed_embedding_model_forecasts_every_group(spark, small_tables, packed):
+    forecast = experiments.group_embedding_model(spark, small_tables, settings=BRIEF)
+    assert forecast.dropna().count() == 48 * Inputs(spark, small_tables).panel.select("group_id").distinct().count()
