@@ -69,3 +69,17 @@ def test_direct_models_share_one_copy_of_the_features(spark, small_tables, packe
 def test_a_packed_embedding_model_forecasts_every_group(spark, small_tables, packed):
     forecast = experiments.group_embedding_model(spark, small_tables, settings=BRIEF)
     assert forecast.dropna().count() == 48 * Inputs(spark, small_tables).panel.select("group_id").distinct().count()
+
+
+def test_segments_reach_their_folders_without_a_sort_of_the_features(spark, small_tables, packed, monkeypatch):
+    in_order = []
+
+    def noted_materialize(rows, *partition_by):
+        if partition_by:
+            places = rows.select(F.spark_partition_id(), *partition_by).collect()
+            in_order.append(places == sorted(places))
+        return materialize(rows, *partition_by)
+
+    monkeypatch.setattr(experiments, "materialize", noted_materialize)
+    results = experiments.segment_models(spark, small_tables, settings=replace(BRIEF, rounds=1)).toPandas()
+    assert in_order == [True] and results.own_mae @ results.valid_rows < results.baseline_mae @ results.valid_rows
