@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 from panelcast.feature_sets import MONTHLY
 from panelcast.models import boosting
 from panelcast.models.boosting import BoostingSettings, fit
+from panelcast.models.resumable import ResumableFit
 from panelcast.models.scoring import prediction
 from panelcast.plans import experiments, training
 from panelcast.plans.context import Inputs
 from panelcast.sources.scratch import materialize
+from panelcast.sources.table import Table
 from tests.builders import fleet
 from tests.work import measured
 
@@ -83,3 +85,12 @@ def test_segments_reach_their_folders_without_a_sort_of_the_features(spark, smal
     monkeypatch.setattr(experiments, "materialize", noted_materialize)
     results = experiments.segment_models(spark, small_tables, settings=replace(BRIEF, rounds=1)).toPandas()
     assert in_order == [True] and results.own_mae @ results.valid_rows < results.baseline_mae @ results.valid_rows
+
+
+def test_a_stopped_packed_fit_ends_with_the_trees_of_an_unstopped_one(spark, rows, packed, tmp_path, monkeypatch):
+    settings, progress = replace(BRIEF, rounds=4), Table(spark, str(tmp_path))
+    ResumableFit(rows, FEATURES, settings, progress).run(1, stop_after=2)
+    resumed = ResumableFit(rows.repartition(3), FEATURES, settings, progress)
+    monkeypatch.setattr("panelcast.models.packed._ROUNDS_PER_LINEAGE", 3)
+    monkeypatch.setattr("panelcast.models.packed._NODES_PER_REFRESH", 20)
+    assert len(resumed.trees) == 2 and resumed.run(1).ensemble == fit(rows, FEATURES, settings).ensemble
