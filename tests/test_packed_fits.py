@@ -11,7 +11,7 @@ from panelcast.models import boosting
 from panelcast.models.boosting import BoostingSettings, fit
 from panelcast.models.resumable import ResumableFit
 from panelcast.models.scoring import prediction
-from panelcast.plans import experiments, training
+from panelcast.plans import experiments, promotion, training
 from panelcast.plans.context import Inputs
 from panelcast.sources.scratch import materialize
 from panelcast.sources.table import Table
@@ -94,3 +94,12 @@ def test_a_stopped_packed_fit_ends_with_the_trees_of_an_unstopped_one(spark, row
     monkeypatch.setattr("panelcast.models.packed._ROUNDS_PER_LINEAGE", 3)
     monkeypatch.setattr("panelcast.models.packed._NODES_PER_REFRESH", 20)
     assert len(resumed.trees) == 2 and resumed.run(1).ensemble == fit(rows, FEATURES, settings).ensemble
+
+
+def test_all_month_ends_share_one_copy_of_the_features(spark, small_tables, packed):
+    with measured(spark) as work:
+        decisions = promotion.retrain_and_promote(spark, small_tables, settings=replace(BRIEF, rounds=1)).toPandas()
+    assert work.total("Output Metrics", "Records Written") < 2.1 * Inputs(spark, small_tables).panel.count()
+    hourly = decisions[decisions.grain == "hourly"].sort_values("ym_index")
+    assert (hourly.train_rows.diff()[1:].to_numpy() == hourly.valid_rows[:-1].to_numpy()).all()
+    assert len(hourly) == 3 and (hourly.candidate_mae < hourly.baseline_mae).all()
