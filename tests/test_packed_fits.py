@@ -11,7 +11,7 @@ from panelcast.models import boosting
 from panelcast.models.boosting import BoostingSettings, fit
 from panelcast.models.resumable import ResumableFit
 from panelcast.models.scoring import prediction
-from panelcast.plans import experiments, promotion, training
+from panelcast.plans import experiments, promotion, submissions, training
 from panelcast.plans.context import Inputs
 from panelcast.sources.scratch import materialize
 from panelcast.sources.table import Table
@@ -103,3 +103,9 @@ def test_all_month_ends_share_one_copy_of_the_features(spark, small_tables, pack
     hourly = decisions[decisions.grain == "hourly"].sort_values("ym_index")
     assert (hourly.train_rows.diff()[1:].to_numpy() == hourly.valid_rows[:-1].to_numpy()).all()
     assert len(hourly) == 3 and (hourly.candidate_mae < hourly.baseline_mae).all()
+
+
+def test_a_packed_model_fills_the_hourly_files(spark, small_tables, packed):
+    cells = submissions.hourly_submission(spark, small_tables, settings=BRIEF).toPandas()
+    assert set(cells.step) == set(range(1, 49)) and cells.cell.str.fullmatch(r"-?\d+,\d{9}").all()
+    assert cells.cell.nunique() > 2
