@@ -109,3 +109,9 @@ def test_a_packed_model_fills_the_hourly_files(spark, small_tables, packed):
     cells = submissions.hourly_submission(spark, small_tables, settings=BRIEF).toPandas()
     assert set(cells.step) == set(range(1, 49)) and cells.cell.str.fullmatch(r"-?\d+,\d{9}").all()
     assert cells.cell.nunique() > 2
+
+
+def test_a_saved_packed_model_beats_the_training_mean(spark, small_tables, packed):
+    report = training.train_hourly(spark, small_tables, settings=BRIEF).first()
+    assert report.train_rows + report.valid_rows == Inputs(spark, small_tables).hourly.feature_table().count()
+    assert report.rounds == 2 and report.valid_mae < report.baseline_mae
