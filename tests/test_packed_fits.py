@@ -115,3 +115,8 @@ def test_a_saved_packed_model_beats_the_training_mean(spark, small_tables, packe
     report = training.train_hourly(spark, small_tables, settings=BRIEF).first()
     assert report.train_rows + report.valid_rows == Inputs(spark, small_tables).hourly.feature_table().count()
     assert report.rounds == 2 and report.valid_mae < report.baseline_mae
+
+
+def test_recursive_forecasts_of_a_packed_model_beat_the_training_mean(spark, small_tables, packed):
+    errors = training.trained_backtest_hourly(spark, small_tables, settings=BRIEF).toPandas()
+    assert len(errors) == 48 and errors.mae.sum() < errors.baseline_mae.sum()
