@@ -120,3 +120,9 @@ def test_a_saved_packed_model_beats_the_training_mean(spark, small_tables, packe
 def test_recursive_forecasts_of_a_packed_model_beat_the_training_mean(spark, small_tables, packed):
     errors = training.trained_backtest_hourly(spark, small_tables, settings=BRIEF).toPandas()
     assert len(errors) == 48 and errors.mae.sum() < errors.baseline_mae.sum()
+
+
+def test_training_error_falls_along_the_curve_of_a_packed_model(spark, small_tables, packed):
+    curve = training.training_curve(spark, small_tables, replace(BRIEF, rounds=3)).where("grain = 'hourly'")
+    first, _, last = sorted(curve.collect())
+    assert 0 < last.train_mae < first.train_mae
