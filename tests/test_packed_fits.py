@@ -126,3 +126,9 @@ def test_training_error_falls_along_the_curve_of_a_packed_model(spark, small_tab
     curve = training.training_curve(spark, small_tables, replace(BRIEF, rounds=3)).where("grain = 'hourly'")
     first, _, last = sorted(curve.collect())
     assert 0 < last.train_mae < first.train_mae
+
+
+def test_bands_around_a_packed_model_are_ordered_and_cover_most_hours(spark, medium_tables, packed):
+    bands = experiments.quantile_forecast(spark, medium_tables, settings=BoostingSettings(rounds=2)).toPandas()
+    assert ((bands.q10 <= bands.q50) & (bands.q50 <= bands.q90)).all()
+    assert 0.65 < bands.consumption.between(bands.q10, bands.q90).mean() < 0.92
