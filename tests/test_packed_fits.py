@@ -132,3 +132,11 @@ def test_bands_around_a_packed_model_are_ordered_and_cover_most_hours(spark, med
     bands = experiments.quantile_forecast(spark, medium_tables, settings=BoostingSettings(rounds=2)).toPandas()
     assert ((bands.q10 <= bands.q50) & (bands.q50 <= bands.q90)).all()
     assert 0.65 < bands.consumption.between(bands.q10, bands.q90).mean() < 0.92
+
+
+def test_candidates_share_one_packed_copy_of_the_rows(spark, small_tables, packed, monkeypatch):
+    packings, pack = [], boosting.PackedRows
+    monkeypatch.setattr(boosting, "PackedRows", lambda *given: packings.append(given) or pack(*given))
+    results = experiments.tune_hourly(spark, small_tables, settings=BRIEF).collect()
+    assert len(packings) == 1 and len({row.valid_mae for row in results}) == 4
+    assert all(row.valid_mae < row.baseline_mae for row in results)
