@@ -24,6 +24,7 @@ from panelcast.operators.ranking import exact_median
 from panelcast.operators.sketches import percentiles, unfold_percentiles
 from panelcast.operators.splits import HOURLY_CUTOFF, calendar_cutoff, month_index_cutoff, split_at, training_rows
 from panelcast.plans.context import Inputs, Outputs
+from panelcast.session import session_setting
 
 FEATURE_PERCENTS = range(1, 100)
 FEATURE_RANK_ERROR = 0.0025
@@ -101,8 +102,10 @@ def incomplete_rows_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _publish_sets(outputs: Outputs, rows: DataFrame, features: FeatureSet, leading: list[str]) -> DataFrame:
     vector, label = feature_vector(features).alias("features"), F.col(features.target).alias("label")
-    table = outputs.table(f"{features.grain}_training_sets", partition_by=["split"])
-    return table.replace(rows.select(*leading, vector, label), features=features.names)
+    table = outputs.table(f"{features.grain}_training_sets", partition_by=["split"], compression="zstd")
+    # Unless a task may keep more files open than there are splits, it first sorts all its vectors by split.
+    with session_setting(outputs.spark, "spark.sql.maxConcurrentOutputFileWriters", "3"):
+        return table.replace(rows.select(*leading, vector, label), features=features.names)
 
 
 def hourly_training_sets(
