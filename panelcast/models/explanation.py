@@ -5,6 +5,7 @@ a row's path credits its feature with the change in expectation, so the credits
 """
 
 from collections.abc import Iterator, Sequence
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from panelcast.functions.numbers import NOISE_FLOOR, snap_to_zero
 from panelcast.models.ensemble import TreeEnsemble
-from panelcast.models.scoring import as_numpy, model_inputs, prediction
+from panelcast.models.scoring import Scorer, as_numpy, model_inputs, prediction
 
 
 class _Nodes:
@@ -31,16 +32,16 @@ class _Nodes:
         ]
         self.features, self.thresholds, self.left, self.right, self.values = map(np.array, zip(*rows))
         self.width = len(names)
+        numbered = [
+            [node._replace(leaf_value=root + place) for place, node in enumerate(tree)]
+            for root, tree in zip(self.roots, model.trees)
+        ]
+        self._leaf_numbers = Scorer(replace(model, trees=numbered))
 
     def leaves(self, columns: Sequence[pa.Array]) -> Iterator[np.ndarray]:
         """Tree by tree, the leaf that each row reaches."""
-        inputs = np.nan_to_num(np.column_stack([as_numpy(column) for column in columns]))
-        rows = np.arange(len(inputs))
-        for root in self.roots:
-            at = np.full(len(inputs), root)
-            while (self.left[at] != at).any():
-                at = np.where(inputs[rows, self.features[at]] <= self.thresholds[at], self.left[at], self.right[at])
-            yield at
+        for numbers in self._leaf_numbers.predict_by_tree([as_numpy(column) for column in columns]):
+            yield numbers.astype(np.intp)
 
     def credits(self, arrivals: np.ndarray) -> tuple[float, np.ndarray]:
         """From the background rows per leaf: the base value, and per node the credits earned on the way there."""
@@ -85,7 +86,7 @@ def with_contributions(rows: DataFrame, background: DataFrame, model: TreeEnsemb
 
     @F.arrow_udf("array<double>")
     def contributions(*columns: pa.Array) -> pa.Array:
-        shares = sum(earned[leaves] for leaves in nodes.leaves(columns))
+        shares = sum(earned.take(leaves, axis=0) for leaves in nodes.leaves(columns))
         shares[np.abs(shares) < NOISE_FLOOR] = 0
         return pa.FixedSizeListArray.from_arrays(shares.ravel(), nodes.width).cast(pa.list_(pa.float64()))
 

@@ -1,5 +1,6 @@
 """Scoring must give what a walk through each tree gives, in little memory."""
 
+import random
 import tracemalloc
 from dataclasses import replace
 
@@ -7,7 +8,7 @@ import numpy as np
 
 from panelcast.feature_sets import HOURLY
 from panelcast.models.scoring import Scorer
-from tests.builders import random_model
+from tests.builders import random_model, random_tree
 
 MODEL = random_model(HOURLY)
 COLUMNS = np.random.default_rng(1).uniform(-1, 25, (len(HOURLY.names), 20_001))
@@ -30,3 +31,9 @@ def test_a_large_batch_is_scored_in_little_more_memory_than_its_leaf_values_take
     assert peak < 2 * values.nbytes
     expected = [64 * walk(trees[0], row) for row in COLUMNS.T[::100]]
     np.testing.assert_allclose(scorer.predict(COLUMNS)[::100], expected)
+
+
+def test_each_tree_gives_its_own_leaf_even_if_it_takes_several_words():
+    trees = [random_tree(random.Random(leaves), HOURLY, leaves) for leaves in (1, 150, 64, 65)]
+    found = Scorer(replace(MODEL, trees=trees, round_numbers=[1, 1, 2, 3])).predict_by_tree(COLUMNS[:, :600])
+    assert [values.tolist() for values in found] == [[walk(tree, row) for row in COLUMNS.T[:600]] for tree in trees]
