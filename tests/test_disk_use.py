@@ -2,7 +2,8 @@
 
 import pyarrow.parquet as pq
 
-from panelcast.plans import features
+from panelcast.plans import evaluation, features
+from panelcast.plans.context import Inputs
 from tests.work import measured
 
 
@@ -21,3 +22,10 @@ def test_training_sets_are_stored_compactly_and_without_a_sort_of_the_vectors(sp
         memory.append(max(task["Peak Execution Memory"] for task in writers))
     assert 0 < memory[1] < 1.2 * memory[0]
     assert codecs(tmp_path / "hourly_training_sets") == {"ZSTD"}
+
+
+def test_both_validation_curves_come_from_one_pass_over_the_readings(spark, small_tables):
+    inputs = Inputs(spark, small_tables)
+    with measured(spark) as work:
+        evaluation.validation_curve(spark, small_tables).collect()
+    assert list(map(sum, work.by_task("Input Metrics", "Records Read"))).count(inputs.readings.count()) == 1
