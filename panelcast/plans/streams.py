@@ -34,7 +34,8 @@ def _deliver_readings(inputs: Inputs, path: str) -> str:
     delivered = ArrivalLedger(spark, inputs.path("meter_readings"), f"{path}/delivered")
     if (unseen := delivered.unseen()) is not None:
         pieces = REPLAY_BATCHES * spark.sparkContext.defaultParallelism
-        unseen.write.option("maxRecordsPerFile", math.ceil(unseen.count() / pieces)).parquet(inbox, mode="append")
+        writer = unseen.write.option("maxRecordsPerFile", math.ceil(unseen.count() / pieces))
+        writer.parquet(inbox, mode="append", compression="zstd")
         delivered.record(unseen)
     return inbox
 

@@ -22,7 +22,8 @@ class ReadingLog:
     """
 
     def __init__(self, spark: SparkSession, path: str, buckets: Buckets):
-        self.table = Table(spark, path, buckets=replace(buckets, columns=["reading_id"]), day_of="measured_at")
+        by_id = replace(buckets, columns=["reading_id"])
+        self.table = Table(spark, path, buckets=by_id, day_of="measured_at", compression="zstd")
 
     def append(self, batch: DataFrame) -> None:
         """Enter the readings that the log does not have yet."""

@@ -63,7 +63,7 @@ class LivePanel(LiveReadings):
     """The priced panel, with each hour's number of readings and the arrival of its latest one."""
 
     def __init__(self, spark: SparkSession, path: str, prices: DataFrame, buckets: Buckets = Buckets()):
-        super().__init__(Table(spark, path, PANEL_KEY, buckets=buckets, day_of="measured_at"))
+        super().__init__(Table(spark, path, PANEL_KEY, buckets=buckets, day_of="measured_at", compression="zstd"))
         self.prices = prices
         self.rejected = Table(spark, f"{path}/rejected_readings", ["reading_id"])
 

@@ -2,7 +2,7 @@
 
 import pyarrow.parquet as pq
 
-from panelcast.plans import evaluation, features
+from panelcast.plans import evaluation, features, streams
 from panelcast.plans.context import Inputs
 from tests.work import measured
 
@@ -29,3 +29,9 @@ def test_both_validation_curves_come_from_one_pass_over_the_readings(spark, smal
     with measured(spark) as work:
         evaluation.validation_curve(spark, small_tables).collect()
     assert list(map(sum, work.by_task("Input Metrics", "Records Read"))).count(inputs.readings.count()) == 1
+
+
+def test_a_streamed_panel_stores_every_copy_of_the_readings_compactly(spark, odd_tables, tmp_path):
+    streams.stream_panel(spark, odd_tables, str(tmp_path))
+    live = tmp_path / "live_panel"
+    assert set().union(*map(codecs, [live / "inbox", live / "readings", *live.glob("version=*")])) == {"ZSTD"}
