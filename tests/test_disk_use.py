@@ -2,7 +2,7 @@
 
 import pyarrow.parquet as pq
 
-from panelcast.plans import evaluation, features, streams
+from panelcast.plans import evaluation, features, streams, workbooks
 from panelcast.plans.context import Inputs
 from tests.work import measured
 
@@ -35,3 +35,10 @@ def test_a_streamed_panel_stores_every_copy_of_the_readings_compactly(spark, odd
     streams.stream_panel(spark, odd_tables, str(tmp_path))
     live = tmp_path / "live_panel"
     assert set().union(*map(codecs, [live / "inbox", live / "readings", *live.glob("version=*")])) == {"ZSTD"}
+
+
+def test_reconciliation_pairs_both_panels_where_they_are(spark, small_tables, no_broadcasts):
+    values = Inputs(spark, small_tables).panel.dropna(subset=["consumption"]).count()
+    with measured(spark) as work:
+        assert workbooks.workbook_reconciliation(spark, small_tables).collect()
+    assert values not in map(sum, work.by_task("Shuffle Write Metrics", "Shuffle Records Written"))
