@@ -140,3 +140,11 @@ def test_candidates_share_one_packed_copy_of_the_rows(spark, small_tables, packe
     results = experiments.tune_hourly(spark, small_tables, settings=BRIEF).collect()
     assert len(packings) == 1 and len({row.valid_mae for row in results}) == 4
     assert all(row.valid_mae < row.baseline_mae for row in results)
+
+
+def test_features_that_share_a_histogram_give_the_trees_of_separate_ones(rows, packed, monkeypatch):
+    models = []
+    for cells in (1, 500, 60_000):
+        monkeypatch.setattr("panelcast.models.packed._CELLS_PER_BUNDLE", cells)
+        models.append(fit(rows, FEATURES, BRIEF).ensemble)
+    assert models[0] == models[1] == models[2] and len(models[0].trees[0]) == 15
