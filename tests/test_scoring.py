@@ -7,6 +7,7 @@ from dataclasses import replace
 import numpy as np
 
 from panelcast.feature_sets import HOURLY
+from panelcast.models import scoring
 from panelcast.models.scoring import Scorer
 from tests.builders import random_model, random_tree
 
@@ -37,3 +38,11 @@ def test_each_tree_gives_its_own_leaf_even_if_it_takes_several_words():
     trees = [random_tree(random.Random(leaves), HOURLY, leaves) for leaves in (1, 150, 64, 65)]
     found = Scorer(replace(MODEL, trees=trees, round_numbers=[1, 1, 2, 3])).predict_by_tree(COLUMNS[:, :600])
     assert [values.tolist() for values in found] == [[walk(tree, row) for row in COLUMNS.T[:600]] for tree in trees]
+
+
+def test_a_large_batch_is_placed_among_the_cuts_at_once_with_the_rounds_of_a_small_one(monkeypatch):
+    sizes, place = [], scoring.cuts_below
+    monkeypatch.setattr(scoring, "cuts_below", lambda cuts, values: sizes.append(len(values)) or place(cuts, values))
+    large = {round_no: total[:99].tolist() for round_no, total in Scorer(MODEL).predict_by_round(COLUMNS)}
+    assert set(sizes) == {COLUMNS.shape[1]}
+    assert large == {round_no: total.tolist() for round_no, total in Scorer(MODEL).predict_by_round(COLUMNS[:, :99])}
