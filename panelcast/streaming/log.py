@@ -6,10 +6,13 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelcast.functions.clock import day_number
 from panelcast.operators.panel import PANEL_KEY, days_of, distinct_readings
 from panelcast.sources.buckets import Buckets
 from panelcast.sources.table import Table
 
+DAY_KEY = ["group_id", "day"]
+
 # An aggregate over new readings, and how its result combines with the stored one, which may be null.
 Running = tuple[Column, Callable[[Column, Column], Column]]
 
@@ -17,27 +20,38 @@ Running = tuple[Column, Callable[[Column, Column], Column]]
 class ReadingLog:
     """Every timed reading seen so far, with the number of the ``entry`` that brought it.
 
-    The log is bucketed by reading id, so a large group is spread over all buckets, and sorted by day. A batch
-    is compared with just its own days, and only the batch is shuffled.
+    The log is bucketed by group and ``day``, so a large group is spread over the buckets, while the copies of a
+    reading meet in one, and hours and days are summed without a shuffle. It is sorted by day. A batch is compared
+    with just its own days, and only the batch is shuffled.
     """
 
     def __init__(self, spark: SparkSession, path: str, buckets: Buckets):
-        by_id = replace(buckets, columns=["reading_id"])
-        self.table = Table(spark, path, buckets=by_id, day_of="measured_at", compression="zstd")
+        by_day = replace(buckets, columns=DAY_KEY)
+        self.table = Table(spark, path, buckets=by_day, day_of="measured_at", compression="zstd")
 
     def append(self, batch: DataFrame) -> None:
         """Enter the readings that the log does not have yet."""
-        columns = ["reading_id", *PANEL_KEY, "consumption", "received_at"]
-        fresh = distinct_readings(self.table.aligned(batch.select(columns)))
+        identity = ["day", "reading_id", *PANEL_KEY]
+        arrived = with_day(batch).select(*identity, "consumption", "received_at")
+        fresh = distinct_readings(self.table.aligned(arrived), "day")
         if entries := self.table.property("entries", 0):
-            fresh = fresh.join(self.table.read(days=days_of(batch)).hint("merge"), "reading_id", "anti")
+            fresh = fresh.join(self._read(days_of(batch)).hint("merge"), identity, "anti")
         self.table.append(fresh.withColumn("entry", F.lit(entries + 1)), entries=entries + 1)
 
     def unseen_by(self, follower: Table) -> Iterator[tuple[DataFrame, dict[str, int]]]:
         """Yield, unless a table is up to date, the readings that it lacks and the properties to store with them."""
         seen, entries = follower.property("log_entries", 0), self.table.property("entries", 0)
         if seen < entries:
-            yield self.table.read().where(F.col("entry") > seen), {"log_entries": entries}
+            yield self._read().where(F.col("entry") > seen), {"log_entries": entries}
+
+    def _read(self, days: list[int] | None = None) -> DataFrame:
+        """The readings of all or some days. A log that was begun with buckets by id does not store the ``day``."""
+        rows = self.table.read(days=days)
+        return rows if "day" in rows.columns else with_day(rows)
+
+
+def with_day(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("day", day_number(F.col("measured_at")))
 
 
 def plus(new: Column, stored: Column) -> Column:
@@ -47,7 +61,10 @@ def plus(new: Column, stored: Column) -> Column:
 
 def running_aggregates(table: Table, readings: DataFrame, aggregates: Mapping[str, Running]) -> DataFrame:
     """The rows of ``table`` that new readings, which have its key columns, add or change."""
-    added = readings.groupBy(table.key).agg(*(value.alias(name) for name, (value, _) in aggregates.items()))
+    # An hour implies its day, but Spark stays within the log's buckets only if that is named too.
+    implied = ["day"] if "measured_at" in table.key else []
+    figures = (value.alias(name) for name, (value, _) in aggregates.items())
+    added = readings.groupBy(*table.key, *implied).agg(*figures).drop(*implied)
     both = table.with_stored(added, days_of(readings) if table.day_of and table.exists() else None)
     merged = (merge(F.col(name), F.col("stored")[name]).alias(name) for name, (_, merge) in aggregates.items())
     return both.select(*table.key, *merged)

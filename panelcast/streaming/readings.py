@@ -5,11 +5,10 @@
 
 from abc import ABC, abstractmethod
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelcast.feature_sets import HOURLY
-from panelcast.functions.clock import day_number
 from panelcast.functions.metrics import mean_absolute_error
 from panelcast.functions.numbers import single_bit
 from panelcast.models.ensemble import TreeEnsemble
@@ -23,9 +22,7 @@ from panelcast.session import run_together
 from panelcast.sources.buckets import Buckets, joins_within_buckets
 from panelcast.sources.scratch import materialize, scratch_folder
 from panelcast.sources.table import Table
-from panelcast.streaming.log import ReadingLog, plus, running_aggregates
-
-_DAY_KEY = ["group_id", "day"]
+from panelcast.streaming.log import DAY_KEY, ReadingLog, plus, running_aggregates, with_day
 
 
 class LiveReadings(ABC):
@@ -44,7 +41,8 @@ class LiveReadings(ABC):
         """Bring the table up to date with the log."""
 
     def _inner_table(self, name: str, key: list[str], day_of: str | None = None) -> Table:
-        return Table(self.table.spark, f"{self.table.path}/{name}", key, buckets=self.table.buckets, day_of=day_of)
+        path = f"{self.table.path}/{name}"
+        return Table(self.table.spark, path, key, buckets=self.table.buckets, day_of=day_of, compression="zstd")
 
     def _sum_hours(self, panel: Table, prices: DataFrame | None = None) -> None:
         aggregates = {
@@ -98,32 +96,32 @@ class LiveHourlyFeatures(LiveReadings):
     """
 
     def __init__(self, spark: SparkSession, path: str, prices: DataFrame, buckets: Buckets = Buckets()):
-        super().__init__(Table(spark, path, PANEL_KEY, buckets=buckets))
+        super().__init__(Table(spark, path, PANEL_KEY, buckets=buckets, compression="zstd"))
         self.prices = prices
         self.panel = self._inner_table("panel", PANEL_KEY, day_of="measured_at")
-        self.calendar = self._inner_table("calendar", _DAY_KEY)
+        self.calendar = self._inner_table("calendar", DAY_KEY)
 
     def _catch_up(self) -> None:
         run_together(self.table.spark, lambda: self._sum_hours(self.panel, self.prices), self._mark_hours)
         for readings, progress in self.log.unseen_by(self.table):
             with joins_within_buckets(self.table.spark):
                 needed = materialize(self._days_in_reach(readings))
-            rows = _with_day(self.panel.read(days=needed.agg(F.collect_set("day")).first()[0]))
-            touched = readings.select(PANEL_KEY).distinct().withColumn("touched", F.lit(True))
-            rows = rows.join(self.panel.aligned(needed), _DAY_KEY, "semi")
-            rows = rows.join(self.panel.aligned(touched), PANEL_KEY, "left")
+            rows = with_day(self.panel.read(days=needed.agg(F.collect_set("day")).first()[0]))
+            rows = rows.join(self.panel.aligned(needed).hint("shuffle_hash"), DAY_KEY)
             history = HourlyHistory(rows=rows, prices=self.prices, priced=True)
-            refresh_feature_table(self.table, history, F.col("touched"), **progress)
+            refresh_feature_table(self.table, history, F.getbit("new_hours", F.hour("measured_at")) == 1, **progress)
 
     def _mark_hours(self) -> None:
-        bits = F.bit_or(single_bit(F.hour("measured_at")))
-        aggregates = {"hours": (bits, lambda new, stored: F.coalesce(new.bitwiseOR(stored), new))}
+        aggregates = {"hours": (_hour_bits(), lambda new, stored: F.coalesce(new.bitwiseOR(stored), new))}
         for readings, progress in self.log.unseen_by(self.calendar):
-            self.calendar.upsert(running_aggregates(self.calendar, _with_day(readings), aggregates), **progress)
+            self.calendar.upsert(running_aggregates(self.calendar, readings, aggregates), **progress)
 
     def _days_in_reach(self, readings: DataFrame) -> DataFrame:
-        """Per group, the days with a row that is at most the longest lag away from a day with new readings."""
-        touched = _with_day(readings).select(_DAY_KEY).distinct().withColumn("touched", F.lit(True))
+        """Per group, the days with a row that is at most the longest lag away from a day with new readings.
+
+        ``new_hours`` has a bit for each of the day's hours that got any.
+        """
+        touched = readings.groupBy(DAY_KEY).agg(_hour_bits().alias("new_hours"), F.lit(True).alias("touched"))
         oldest_first = Window.partitionBy("group_id").orderBy("day")
         newest_first = Window.partitionBy("group_id").orderBy(F.desc("day"))
         first, last = F.col("last") - F.bit_count("hours") + 1, F.col("last")
@@ -131,11 +129,11 @@ class LiveHourlyFeatures(LiveReadings):
         reads_change = F.max(F.when(F.col("touched"), last)).over(oldest_first) + HOURLY.depth >= first
         return (
             self.calendar.read(readings.select("group_id"))
-            .join(self.calendar.aligned(touched), _DAY_KEY, "left")
+            .join(self.calendar.aligned(touched), DAY_KEY, "left")
             .withColumn("last", F.sum(F.bit_count("hours")).over(oldest_first))
             .withColumn("in_reach", is_read_by_change | reads_change)
             .where("in_reach")
-            .select(_DAY_KEY)
+            .select(*DAY_KEY, "new_hours")
         )
 
 
@@ -193,5 +191,6 @@ class LiveForecastError(LiveReadings):
             self.table.upsert(errors, **progress)
 
 
-def _with_day(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("day", day_number(F.col("measured_at")))
+def _hour_bits() -> Column:
+    """An aggregate over one day: a bit for each hour that has a reading."""
+    return F.bit_or(single_bit(F.hour("measured_at")))
