@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from panelcast.functions.numbers import NOISE_FLOOR, snap_to_zero
 from panelcast.models.ensemble import TreeEnsemble
-from panelcast.models.scoring import Scorer, as_numpy, model_inputs, prediction
+from panelcast.models.scoring import Scorer, as_numpy, model_inputs
 
 
 class _Nodes:
@@ -84,11 +84,19 @@ def with_contributions(rows: DataFrame, background: DataFrame, model: TreeEnsemb
     reached, counts = map(as_numpy, counted.groupBy("leaf").sum("rows").toArrow().columns)
     base_value, earned = nodes.credits(np.bincount(reached, counts, len(nodes.values)))
 
-    @F.arrow_udf("array<double>")
-    def contributions(*columns: pa.Array) -> pa.Array:
-        shares = sum(earned.take(leaves, axis=0) for leaves in nodes.leaves(columns))
+    @F.arrow_udf("prediction double, contributions array<double>")
+    def explain(*columns: pa.Array) -> pa.Array:
+        total, shares = np.zeros(len(columns[0])), np.zeros((len(columns[0]), nodes.width))
+        for leaves in nodes.leaves(columns):
+            total += nodes.values.take(leaves)
+            shares += earned.take(leaves, axis=0)
         shares[np.abs(shares) < NOISE_FLOOR] = 0
-        return pa.FixedSizeListArray.from_arrays(shares.ravel(), nodes.width).cast(pa.list_(pa.float64()))
-
-    parts = {"base_value": snap_to_zero(F.lit(base_value)), "contributions": contributions(*model_inputs(model))}
-    return rows.withColumns({"prediction": prediction(model), **parts})
+        lists = pa.FixedSizeListArray.from_arrays(shares.ravel(), nodes.width).cast(pa.list_(pa.float64()))
+        return pa.StructArray.from_arrays([pa.array(total), lists], ["prediction", "contributions"])
+
+    parts = {
+        "prediction": F.col("_explained.prediction"),
+        "base_value": snap_to_zero(F.lit(base_value)),
+        "contributions": F.col("_explained.contributions"),
+    }
+    return rows.withColumn("_explained", explain(*model_inputs(model))).withColumns(parts).drop("_explained")
