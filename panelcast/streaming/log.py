@@ -44,6 +44,11 @@ class ReadingLog:
         if seen < entries:
             yield self._read().where(F.col("entry") > seen), {"log_entries": entries}
 
+    def on_days(self, readings: DataFrame, days: DataFrame) -> DataFrame:
+        """Those of some logged readings whose group and day ``days`` lists. Only ``days`` is shuffled."""
+        listed = self.table.aligned(days) if "day" in self.table.read().columns else days
+        return readings.join(listed.hint("shuffle_hash"), DAY_KEY, "semi")
+
     def _read(self, days: list[int] | None = None) -> DataFrame:
         """The readings of all or some days. A log that was begun with buckets by id does not store the ``day``."""
         rows = self.table.read(days=days)

@@ -150,11 +150,20 @@ class LiveNextHourForecast(LiveReadings):
 
     def _catch_up(self) -> None:
         for readings, progress in self.log.unseen_by(self.recent.table):
-            self.recent.add(readings.groupBy(PANEL_KEY).agg(F.sum("consumption").alias("consumption")), **progress)
+            hours = self._on_newest_days(readings).groupBy(*PANEL_KEY, "day")
+            self.recent.add(hours.agg(F.sum("consumption").alias("consumption")).drop("day"), **progress)
         for readings, progress in self.log.unseen_by(self.table):
             history = self.recent.history(self.prices, readings.select("group_id"))
             self.table.upsert(history.next_hour_features().select(*PANEL_KEY, self.prediction), **progress)
 
+    def _on_newest_days(self, readings: DataFrame) -> DataFrame:
+        """The readings of each group's newest days. Enough hours follow any older one to put it beyond every lag."""
+        newest_first, hours = Window.partitionBy("group_id").orderBy(F.desc("day")), F.col("hours")
+        days = readings.groupBy(DAY_KEY).agg(F.bit_count(_hour_bits()).alias("hours"))
+        ranked = days.withColumn("later", F.sum(hours).over(newest_first) - hours)
+        needed = ranked.where(F.col("later") < self.recent.features.depth).select(DAY_KEY)
+        return self.log.on_days(readings, needed)
+
 
 class LiveForecastError(LiveReadings):
     """The error of given hourly forecasts per origin and group, as far as actuals have arrived."""
