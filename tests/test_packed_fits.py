@@ -148,3 +148,15 @@ def test_features_that_share_a_histogram_give_the_trees_of_separate_ones(rows, p
         monkeypatch.setattr("panelcast.models.packed._CELLS_PER_BUNDLE", cells)
         models.append(fit(rows, FEATURES, BRIEF).ensemble)
     assert models[0] == models[1] == models[2] and len(models[0].trees[0]) == 15
+
+
+def test_blocks_that_are_summed_a_few_at_a_time_give_the_same_trees(rows, packed, monkeypatch):
+    expected = fit(rows, FEATURES, BRIEF).ensemble
+    monkeypatch.setattr("panelcast.models.packed._ROWS_PER_BLOCK", 300)
+    monkeypatch.setattr("panelcast.models.packed._BLOCKS_PER_SUM", 3)
+    assert fit(rows, FEATURES, BRIEF).ensemble == expected
+
+
+def test_a_fit_leaves_the_byte_limit_on_arrow_batches_as_it_was(spark, rows, packed):
+    fit(rows, FEATURES, replace(BRIEF, rounds=1))
+    assert spark.sparkContext.getLocalProperty("spark.sql.execution.arrow.maxBytesPerBatch") is None
